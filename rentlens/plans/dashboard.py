@@ -1,12 +1,51 @@
 """Named queries that feed a dashboard."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.domain import DEFAULT_EDITION, Edition
-from rentlens.operators import dashboard
+from rentlens.domain import DEFAULT_EDITION, TOTAL, Edition
+from rentlens.operators import dashboard, trends
 from rentlens.operators.features import feature_table, scored_markets
 from rentlens.operators.periods import period_changes, pivot_periods
-from rentlens.sources.tables import DataFolder
+from rentlens.sources.tables import DataFolder, read_features, read_forecasts
+
+
+def dashboard_page(
+    spark: SparkSession,
+    features_path: str,
+    forecasts_path: str,
+    bedroom_type: str = TOTAL,
+    cities: Sequence[str] | None = None,
+    edition: Edition = DEFAULT_EDITION,
+) -> dict[str, DataFrame]:
+    """All that a dashboard shows for one choice of bedroom type and cities, from stored tables."""
+    features = read_features(spark, features_path, edition)
+    forecasts = read_forecasts(spark, forecasts_path, optional=True)
+    markets = dashboard.market_slice(features, bedroom_type, cities)
+    shown_forecasts = dashboard.forecast_slice(forecasts, bedroom_type, cities)
+    return {
+        "headlines": dashboard.market_kpis(markets),
+        "rents": dashboard.rent_comparison(markets, edition),
+        "growth": dashboard.growth_leaderboard(markets),
+        "vacancy_against_growth": trends.scatter_points(markets, edition),
+        "tightness": dashboard.tightness_leaderboard(markets),
+        "forecasts": dashboard.forecast_leaderboard(shown_forecasts),
+        "markets": markets.drop("is_cma_total"),
+    }
+
+
+def market_slice(
+    spark: SparkSession, data_dir: str, edition: Edition = DEFAULT_EDITION, bedroom_type: str = TOTAL
+) -> DataFrame:
+    """Every city's features for one bedroom type: the table that a dashboard opens with."""
+    features = feature_table(DataFolder(spark, data_dir).observations(), edition)
+    return dashboard.market_slice(features, bedroom_type)
+
+
+def forecast_slice(spark: SparkSession, data_dir: str, bedroom_type: str = TOTAL) -> DataFrame:
+    """Every city's served forecast for one bedroom type, or for the type that stands in for it."""
+    return dashboard.forecast_slice(DataFolder(spark, data_dir).served_forecasts(), bedroom_type)
 
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:

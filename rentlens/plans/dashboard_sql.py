@@ -39,6 +39,10 @@ def _position(order: str) -> str:
     return f"row_number() OVER (PARTITION BY bedroom_type ORDER BY {order}) AS position"
 
 
+MARKET_SLICE = f"WITH {FEATURES} FROM features WHERE is_cma_total AND bedroom_type = 'Total'"
+
+FORECAST_SLICE = f"WITH {FORECASTS} FROM served WHERE bedroom_type = '1 Bedroom'"
+
 DIMENSION_VALUES = """
 SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY value) AS position
 FROM (

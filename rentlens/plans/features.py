@@ -9,9 +9,10 @@ from pyspark.sql import types as T
 
 from rentlens import schemas
 from rentlens.domain import DEFAULT_EDITION, Edition
+from rentlens.functions.markets import is_headline
 from rentlens.operators import features, periods
 from rentlens.sources.numbered import NumberedParts
-from rentlens.sources.scratch import scratch_path, scratch_scope
+from rentlens.sources.scratch import materialize, scratch_path, scratch_scope
 from rentlens.sources.tables import (
     DataFolder,
     read_features,
@@ -79,6 +80,19 @@ def build_features(
     return read_features(spark, output, edition)
 
 
+def yoy_changes(
+    spark: SparkSession, data_dir: str, edition: Edition = DEFAULT_EDITION
+) -> DataFrame:
+    """Every market's two periods and yearly changes, without the cost of scores and ranks."""
+    return periods.period_changes(DataFolder(spark, data_dir).observations(), edition)
+
+
+def city_ranks(spark: SparkSession, data_dir: str, edition: Edition = DEFAULT_EDITION) -> DataFrame:
+    """Each city's rank by rent growth, by vacancy and by growth in units, from the observations."""
+    headlines = yoy_changes(spark, data_dir, edition).where(is_headline())
+    return features.city_ranks(materialize(headlines), edition)
+
+
 def incremental_feature_refresh(
     spark: SparkSession,
     data_dir: str,

@@ -1,9 +1,13 @@
 """The feature queries in DuckDB's SQL."""
 
-from rentlens.plans.common_sql import BASE, CURRENT, FEATURES, first_reported
+from rentlens.plans.common_sql import BASE, CHANGES, CURRENT, FEATURES, first_reported
 
 FEATURE_TABLE = f"WITH {FEATURES} SELECT * FROM features"
 
+YEARLY_CHANGES = f"WITH {CHANGES} SELECT * FROM changes"
+
+CITY_RANKS = f"WITH {FEATURES} SELECT * FROM city_ranks"
+
 FEATURES_AFTER_LATE_RELEASES = f"""
 WITH {FEATURES},
 early AS (

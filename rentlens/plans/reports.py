@@ -6,6 +6,13 @@ from rentlens.domain import DEFAULT_EDITION, Edition
 from rentlens.operators import reports
 from rentlens.sources.warehouse import ParquetWarehouse
 
+# The reports by name, as functions of a star schema from any kind of warehouse.
+REPORTS = {
+    "city_rankings": reports.city_rankings,
+    "vacancy_rent_dynamics": reports.vacancy_rent_dynamics,
+    "bedroom_breakdown": reports.bedroom_breakdown,
+}
+
 
 def city_rankings(
     spark: SparkSession, data_dir: str, edition: Edition = DEFAULT_EDITION

@@ -135,8 +135,13 @@ class DataFolder:
     def sheet_rows(self) -> DataFrame:
         return read_table(self.spark, self.path("sheet_rows"), schemas.SHEET_ROWS)
 
+    def served_forecasts_path(self) -> str:
+        """``prior_forecasts``, or where there is none, the ``city_forecasts`` of a refresh."""
+        prior = self.path("prior_forecasts")
+        return prior if files.exists(self.spark, prior) else self.path("city_forecasts")
+
     def served_forecasts(self, *, optional: bool = False) -> DataFrame:
-        return read_forecasts(self.spark, self.path("prior_forecasts"), optional=optional)
+        return read_forecasts(self.spark, self.served_forecasts_path(), optional=optional)
 
     def dashboard_filters(self) -> DataFrame:
         return read_table(self.spark, self.path("dashboard_filters"), schemas.DASHBOARD_FILTERS)

@@ -1,6 +1,7 @@
 import pytest
 
 from rentlens import build_session
+from tests.awkward import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,3 +18,13 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=7))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

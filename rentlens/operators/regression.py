@@ -10,12 +10,15 @@ from rentlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# How much the points beyond the Huber threshold add to the curvature in each trial step. At 1 the
-# step is iteratively reweighted least squares, which never does harm but converges slowly; near 0
-# it is Newton's, which lands on the minimum once the right points lie inside the threshold.
-_DAMPINGS = (1.0, 1e-1, 1e-2, 1e-3, 1e-5, 1e-10)
+# A trial step's damping is how much the points beyond the Huber threshold add to the curvature.
+# Near 0 the step is Newton's, which lands on the minimum once the right points are inside the
+# threshold; at 1 it is reweighted least squares, which is slow but never does harm. The dampings
+# between are tried only for groups where Newton's step has just failed, which are tiny ones.
+_USUAL_DAMPINGS = [1e-10, 1.0]
+_ALL_DAMPINGS = _USUAL_DAMPINGS + [0.5**halvings for halvings in range(1, 24)]
 
 _SETTLED_GRADIENT = 1e-10
+_FITTED = ("slope", "intercept", "mean_loss")
 
 
 def least_squares(points: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -56,15 +59,13 @@ def huber_line(
         .agg(F.count("*").alias("copies"))
     )
     flat_line = _line(F.percentile_approx("y", 0.5, 100), F.lit(0.0))
-    groups = materialize(
+    fits = materialize(
         distinct.groupBy(by).agg(
             F.sum("copies").alias("n"),
+            *(F.lit(None).cast("double").alias(name) for name in _FITTED),
             F.when(F.min("x") < F.max("x"), F.array(flat_line)).alias("trials"),
         )
     )
-    fits = groups.select(by, "trials").withColumns(
-        {name: F.lit(None).cast("double") for name in ("slope", "intercept", "mean_loss")}
-    )
     unsettled = F.col("trials").isNotNull()
     passes = 0
     while not fits.where(unsettled).isEmpty():
@@ -74,14 +75,14 @@ def huber_line(
         fits = materialize(improved.unionByName(fits.where(~unsettled)))
         passes += 1
     log.debug("The robust fit settled in %d passes", passes)
-    return groups.join(fits, by).select(by, "n", "slope", "intercept", "mean_loss")
+    return fits.select(by, "n", *_FITTED)
 
 
 def _huber_pass(points: DataFrame, fits: DataFrame, by: str, threshold: float) -> DataFrame:
     """Move each group to its best trial line, and propose new trials unless it has settled."""
     x, y = F.col("x"), F.col("y")
     previous = _line(F.col("intercept"), F.col("slope")).alias("previous")
-    tried = points.join(fits.select(by, previous, F.explode("trials").alias("line")), by)
+    lines = fits.select(by, previous, F.posexplode("trials").alias("trial", "line"))
 
     def fitted(line: str) -> Column:
         return F.col(f"{line}.intercept") + F.col(f"{line}.slope") * x
@@ -95,8 +96,10 @@ def _huber_pass(points: DataFrame, fits: DataFrame, by: str, threshold: float) -
     def moments(weight: Column, count: int) -> Column:
         return F.array(*(mean(weight * power) for power in (F.lit(1.0), x, x * x)[:count]))
 
-    tried = tried.withColumn("error", y - fitted("line")).withColumns(
-        {"pull": clipped(F.col("error")), "old_pull": clipped(y - fitted("previous"))}
+    tried = (
+        points.join(lines, by)
+        .withColumn("error", y - fitted("line"))
+        .withColumns({"pull": clipped(F.col("error")), "old_pull": clipped(y - fitted("previous"))})
     )
     error, pull, old_pull = F.col("error"), F.col("pull"), F.col("old_pull")
     # The new loss less the old, arranged so that a wild point's huge loss cancels exactly.
@@ -104,30 +107,35 @@ def _huber_pass(points: DataFrame, fits: DataFrame, by: str, threshold: float) -
         fitted("previous") - fitted("line")
     )
     inside = F.abs(error) <= threshold
-    scored = tried.groupBy(by, "line").agg(
+    scored = tried.groupBy(by, "trial", "line.intercept", "line.slope").agg(
         mean(loss_change).alias("loss_change"),
+        F.sum("copies").alias("n"),
         mean(pull * (error - pull / 2)).alias("mean_loss"),
         moments(pull, 2).alias("descent"),
         moments(inside.cast("double"), 3).alias("inner"),
         moments(F.when(inside, 0.0).otherwise(threshold / F.abs(error)), 3).alias("outer"),
     )
-    outcome = F.struct("loss_change", "line", "mean_loss", "descent", "inner", "outer")
+    outcome = F.struct("loss_change", *scored.drop(by, "loss_change").columns)
     best = scored.groupBy(by).agg(F.min(outcome).alias("best")).select(by, "best.*")
+    return best.select(by, "n", *_FITTED, _next_trials().alias("trials"))
+
+
+def _next_trials() -> Column:
+    """The lines to try next, or null once the loss is level or has stopped falling."""
     steepness = F.abs(F.col("descent")[0]) + F.abs(F.col("descent")[1])
     improving = F.coalesce(F.col("loss_change") < 0, F.lit(True))
-    trials = F.array_compact(F.array(*map(_damped_step, _DAMPINGS)))
-    unsettled = improving & (steepness > _SETTLED_GRADIENT) & (F.size(trials) > 0)
-    return best.select(by, F.when(unsettled, trials).alias("trials"), "line.*", "mean_loss")
+    dampings = F.when(F.col("trial") == 0, F.lit(_USUAL_DAMPINGS)).otherwise(F.lit(_ALL_DAMPINGS))
+    return F.when(improving & (steepness > _SETTLED_GRADIENT), F.transform(dampings, _damped_step))
 
 
-def _damped_step(damping: float) -> Column:
-    """The line reached by solving the 2 x 2 Newton system, or null if that is singular."""
+def _damped_step(damping: Column) -> Column:
+    """The line reached by solving the 2 x 2 Newton system; the same line if that is singular."""
     h0, h1, h2 = (F.col("inner")[power] + damping * F.col("outer")[power] for power in range(3))
     g0, g1 = F.col("descent")[0], F.col("descent")[1]
     determinant = h0 * h2 - h1 * h1
-    intercept = F.col("line.intercept") + F.try_divide(h2 * g0 - h1 * g1, determinant)
-    slope = F.col("line.slope") + F.try_divide(h0 * g1 - h1 * g0, determinant)
-    return F.when(determinant > 0, _line(intercept, slope))
+    scale = F.when(determinant > 0, 1 / determinant).otherwise(0.0)
+    intercept = F.col("intercept") + (h2 * g0 - h1 * g1) * scale
+    return _line(intercept, F.col("slope") + (h0 * g1 - h1 * g0) * scale)
 
 
 def _line(intercept: Column, slope: Column) -> Column:

@@ -5,9 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rentlens.functions.text import strip_space
-
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# A decimal number in ASCII digits, alone but for white space.
+_NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 
 
 def finite(value: Column) -> Column:
@@ -15,13 +14,24 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def parse_number(cell: Column) -> Column:
-    """Read a cell such as ``" 1,667 "`` as a double; anything but a decimal number gives null.
+def number_text(cell: Column) -> Column:
+    """The number in a cell such as ``" 1,667 "``, or empty text if it holds anything else.
 
     A bare cast would not do, because Spark accepts ``1d``, ``2f`` and ``inf``.
     """
-    text = strip_space(F.replace(cell, F.lit(",")))
-    return finite(F.regexp_substr(text, F.lit(_DECIMAL_NUMBER)).cast("double"))
+    return F.regexp_extract(F.replace(cell, F.lit(",")), _NUMBER, 1)
+
+
+def as_number(digits: Column) -> Column:
+    """The result of ``number_text`` as a double, null if it is empty or out of range."""
+    return F.when(digits != "", finite(digits.cast("double")))
+
+
+def parse_number(cell: Column) -> Column:
+    """A cell's number, or null. In a hot path, give ``number_text`` a column of its own instead:
+    Spark then matches the pattern once a row, not three times.
+    """
+    return as_number(number_text(cell))
 
 
 def truncate(value: Column) -> Column:

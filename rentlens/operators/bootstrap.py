@@ -24,7 +24,7 @@ def with_intervals(
     the interpolated quantiles of prediction plus draw. Draws come from a hash of the seed and the
     forecast's unique ``key``, so they do not depend on partitioning or on retries.
 
-    The pool is numbered in ascending order, so sorting a forecast's drawn numbers sorts its drawn
+    The pool is numbered in ascending order, so sorting a forecast's hashes sorts its drawn
     residuals. Only the two draws around each quantile are then looked up: four rows per forecast
     meet the pool in a join, however many draws there are and however large the pool is.
     """
@@ -35,17 +35,17 @@ def with_intervals(
     if pool_size == 0:
         return forecasts.withColumns({name: F.lit(None).cast("double") for name in places})
 
-    def draw(number: Column) -> Column:
-        return F.pmod(F.xxhash64("stream", number), F.lit(pool_size)) + 1
-
     needed = sorted({side(place) for place in places.values() for side in (math.floor, math.ceil)})
+    numbers = F.sequence(F.lit(1), F.lit(draws))
+    uniform = F.col("hash") / 2.0**64 + 0.5
     picks = (
         forecasts.withColumn("stream", F.xxhash64(F.lit(seed), *key))
-        .withColumn("drawn", F.sort_array(F.transform(F.sequence(F.lit(1), F.lit(draws)), draw)))
+        .withColumn("hashes", F.sort_array(F.transform(numbers, lambda n: F.xxhash64("stream", n))))
         .select(
             *forecasts.columns,
-            F.posexplode(F.array(*(F.col("drawn")[at] for at in needed))).alias("pick", "position"),
+            F.posexplode(F.array(*(F.col("hashes")[at] for at in needed))).alias("pick", "hash"),
         )
+        .withColumn("position", F.least(F.floor(uniform * pool_size) + 1, F.lit(pool_size)))
     )
 
     def bound(place: float) -> Column:

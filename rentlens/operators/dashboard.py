@@ -17,8 +17,8 @@ from rentlens.operators.periods import RENT_GROWTH, first_figures
 from rentlens.operators.ranking import exact_median, with_position, with_position_in_many_groups
 from rentlens.sources.scratch import materialize
 
-# There are no forecasts for all types together, so this type stands in for them.
-DEFAULT_FORECAST_TYPE = "1 Bedroom"
+# There are no forecasts for all types together, so one type is shown in their place.
+STAND_INS = {TOTAL: "1 Bedroom"}
 
 _BY_TYPE = ["bedroom_type"]
 
@@ -35,7 +35,7 @@ def forecast_slice(
     forecasts: DataFrame, bedroom_type: str = TOTAL, cities: Sequence[str] | None = None
 ) -> DataFrame:
     """The forecasts shown for one bedroom type, for all cities or the chosen ones."""
-    rows = forecasts.where(F.col("bedroom_type") == _forecast_type(F.lit(bedroom_type)))
+    rows = forecasts.where(F.col("bedroom_type") == STAND_INS.get(bedroom_type, bedroom_type))
     return _in_cities(rows, cities)
 
 
@@ -51,7 +51,7 @@ def selected_markets(
 
 def selected_forecasts(forecasts: DataFrame, filters: DataFrame) -> DataFrame:
     """``forecast_slice`` for every saved filter at once."""
-    choices = _choices(filters).withColumn("bedroom_type", _forecast_type(F.col("bedroom_type")))
+    choices = _choices(filters).replace(STAND_INS, subset=_BY_TYPE)
     return choices.join(forecasts, ["city", "bedroom_type"]).select("filter_id", *forecasts.columns)
 
 
@@ -161,10 +161,6 @@ def _in_cities(rows: DataFrame, cities: Sequence[str] | None) -> DataFrame:
     return rows if cities is None else rows.where(F.col("city").isin(list(cities)))
 
 
-def _forecast_type(bedroom_type: Column) -> Column:
-    return F.when(bedroom_type == TOTAL, DEFAULT_FORECAST_TYPE).otherwise(bedroom_type)
-
-
 def _choices(filters: DataFrame) -> DataFrame:
     """One row per saved filter and distinct city in its list."""
     return filters.select(

@@ -75,15 +75,15 @@ def with_features(
     wide: DataFrame, edition: Edition = DEFAULT_EDITION, *, growth_tightens: bool = False
 ) -> DataFrame:
     """Add yearly changes, tightness and the city's ranks to every row of period values."""
-    changes = periods.with_yearly_changes(materialize(wide), edition)
+    changes = _stored_changes(wide, edition)
     scored = with_market_tightness(changes, edition, growth_tightens=growth_tightens)
     return scored.join(materialize(city_ranks(changes, edition)), "city", "left")
 
 
 def scored_markets(observations: DataFrame, edition: Edition = DEFAULT_EDITION) -> DataFrame:
     """The feature table without the city ranks, for readers that need only changes and scores."""
-    wide = materialize(periods.pivot_periods(observations, edition))
-    return with_market_tightness(periods.with_yearly_changes(wide, edition), edition)
+    wide = periods.pivot_periods(observations, edition)
+    return with_market_tightness(_stored_changes(wide, edition), edition)
 
 
 def feature_table(
@@ -129,8 +129,15 @@ def in_stored_order(features: DataFrame) -> DataFrame:
     return features.orderBy(F.desc("is_cma_total"), "city", "bedroom_type", "zone")
 
 
+def _stored_changes(wide: DataFrame, edition: Edition) -> DataFrame:
+    """City totals are stored apart, because most readers want only them and they are few."""
+    return periods.with_yearly_changes(materialize(wide, partition_by=["is_cma_total"]), edition)
+
+
 def _with_standings(scorable: DataFrame, edition: Edition) -> DataFrame:
-    """Growth has far more distinct values, so it is joined first: by the time that is done, Spark
+    """Add both average ranks and the number of markets ranked.
+
+    Growth has far more distinct values, so it is joined first: by the time that is done, Spark
     has seen how few vacancy rates there are and can broadcast their ranks.
     """
     rankings = {

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens import schemas
-from rentlens.domain import DEFAULT_EDITION, SHEET_NAMES, SHEETS, Edition, SheetSpec
+from rentlens.domain import DEFAULT_EDITION, METRICS, SHEET_NAMES, SHEETS, Edition
+from rentlens.functions.numbers import as_number, number_text
 from rentlens.functions.text import city_from_path, is_city_total
 from rentlens.operators import sheets
 from rentlens.operators.ranking import with_position
@@ -17,10 +18,10 @@ from rentlens.sources.scratch import materialize
 # How far a sheet got, from worst to best. A file has the status of its worst sheet.
 SHEET_STATUSES = ("missing_sheet", "no_header", "no_records", "ok")
 
-# A label that one sheet repeats more often than this is merged by several tasks.
-MAX_REPEATS_PER_TASK = 100_000
+# A label that a sheet repeats more often than this is merged in several parts.
+MAX_REPEATS = 10_000
 
-_MERGE_KEY = ["path", "zone", "survey_date", "bedroom_type"]
+_LABEL = ["path", "city", "published_at", "zone"]
 
 
 @dataclass(frozen=True)
@@ -50,49 +51,31 @@ def validate_workbooks(decoded: DecodedWorkbooks, edition: Edition = DEFAULT_EDI
     return _file_statuses(layouts, sheets.record_counts(decoded.rows, layouts), decoded.files)
 
 
-def ingest_decoded(decoded: DecodedWorkbooks, edition: Edition = DEFAULT_EDITION) -> Ingested:
-    """Ingest workbooks that were decoded here, whose rows are known to be free of copies."""
-    layouts = materialize(sheets.find_layouts(decoded.rows, edition))
-    return _ingest(decoded.rows, layouts, decoded.files)
-
-
-def ingest_rows(rows: DataFrame, edition: Edition = DEFAULT_EDITION) -> Ingested:
-    """Ingest sheet rows that were decoded elsewhere. A row delivered twice counts once."""
-    layouts = materialize(sheets.find_layouts(rows, edition))
-    return _ingest(rows.distinct(), layouts, None)
-
+def ingest_rows(
+    rows: DataFrame,
+    edition: Edition = DEFAULT_EDITION,
+    files: DataFrame | None = None,
+    max_repeats: int = MAX_REPEATS,
+) -> Ingested:
+    """Merge the three sheets of every file that has records in all of them.
 
-def merge_sheets(
-    records: DataFrame, files: DataFrame, max_repeats: int = MAX_REPEATS_PER_TASK
-) -> DataFrame:
-    """Outer-join the three sheets of each of ``files`` on zone, date and bedroom type.
-
-    A label repeated within a file gives one row per combination. Each metric comes with
-    ``<metric>_cell``, the place in its sheet that it was read from.
+    Sheets are matched on zone label, date and bedroom type, and a figure that some sheet lacks is
+    null. A label repeated within a file gives one observation per combination of its rows, while
+    a row delivered twice counts once. ``files`` is ``DecodedWorkbooks.files``, if there is one.
     """
-    large_files = files.where(F.col("records") > max_repeats)
-    key = _MERGE_KEY
-    if not large_files.isEmpty():
-        records = _salt_repeated_keys(records, large_files, max_repeats)
-        key = [*_MERGE_KEY, "salt"]
-    sides = [_sheet_side(records, sheet, key) for sheet in SHEETS]
-    merged = reduce(lambda left, right: left.join(right, key, "full"), sides)
-    return merged.drop("salt").join(files.drop("records"), "path")
-
-
-def _ingest(rows: DataFrame, layouts: DataFrame, files: DataFrame | None) -> Ingested:
-    records = materialize(sheets.unpivot(rows, layouts), partition_by=["sheet"])
-    counts = records.groupBy("path", "sheet").agg(F.count("*").alias("records"))
-    statuses = materialize(_file_statuses(layouts, counts, files))
+    layouts = materialize(sheets.find_layouts(rows, edition))
+    statuses = materialize(_file_statuses(layouts, sheets.record_counts(rows, layouts), files))
     is_ok = F.col("status") == "ok"
     accepted = statuses.where(is_ok).select(
         "path",
-        "records",
         city_from_path(F.col("path")).alias("city"),
         F.col("modified_at").alias("published_at"),
     )
+    zones = sheets.zone_rows(rows, layouts.join(accepted, "path"))
+    crowded = _crowded_labels(rows, layouts, max_repeats)
+    labels = _gather(zones, _LABEL) if crowded is None else _gather_in_parts(zones, crowded)
     return Ingested(
-        observations=_as_observations(merge_sheets(records, accepted)),
+        observations=_as_observations(_combine_cells(labels, edition)),
         rejected=statuses.where(~is_ok).select(*schemas.REJECTED_FILES.names),
     )
 
@@ -140,51 +123,87 @@ def _file_statuses(layouts: DataFrame, counts: DataFrame, files: DataFrame | Non
     )
 
 
-def _sheet_side(records: DataFrame, sheet: SheetSpec, key: list[str]) -> DataFrame:
-    kind = schemas.OBSERVATIONS[sheet.metric].dataType
-    quality = [F.col("quality").alias(sheet.quality)] if sheet.quality else []
-    return records.where(F.col("sheet") == sheet.name).select(
-        *key,
-        F.col("value").try_cast(kind).alias(sheet.metric),
-        *quality,
-        F.struct("row_idx", "value_col").alias(f"{sheet.metric}_cell"),
+def _gather(zones: DataFrame, key: list[str]) -> DataFrame:
+    """Bring a label's rows together as ``<metric>_rows``, nearly always one from each sheet.
+
+    Whole rows are shuffled once, where joining figure by figure would shuffle ten times as many
+    records twice. ``_crowded_labels`` ensures that no set is much larger than the limit.
+    """
+    row = F.struct("row_idx", "cells", "columns")
+    return zones.groupBy(*key).agg(
+        *(
+            F.collect_set(F.when(F.col("sheet") == sheet.name, row)).alias(f"{sheet.metric}_rows")
+            for sheet in SHEETS
+        )
+    )
+
+
+def _crowded_labels(rows: DataFrame, layouts: DataFrame, limit: int) -> DataFrame | None:
+    """The labels that a sheet repeats beyond the limit, and the parts to split each sheet into."""
+    long_sheets = layouts.where(F.col("last_row").cast("long") - F.col("header_row") > limit)
+    if long_sheets.isEmpty():
+        return None
+    names = [f"{sheet.metric}_parts" for sheet in SHEETS]
+    crowded = materialize(
+        sheets.rows_per_label(sheets.zone_rows(rows, long_sheets), names)
+        .where(F.greatest(*names) > limit)
+        .withColumns({name: F.ceil(F.col(name) / limit) for name in names})
     )
+    return None if crowded.isEmpty() else crowded
 
 
-def _salt_repeated_keys(records: DataFrame, large_files: DataFrame, limit: int) -> DataFrame:
-    """Add a ``salt`` that splits much-repeated keys, as Spark cannot split a full outer join.
+def _gather_in_parts(zones: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``_gather`` with one group for each combination of a part from every sheet.
 
-    The sheet that repeats a key most deals its records among the salts, and the other sheets'
-    records for that key are copied to each salt that was dealt any.
+    A row is dealt to one part of its own sheet and copied to all parts of the other sheets.
     """
-    candidates = records.join(large_files, "path", "left_semi")
-    busiest = (
-        candidates.groupBy(*_MERGE_KEY, "sheet")
-        .agg(F.count("*").alias("repeats"))
-        .where(F.col("repeats") > limit)
-        .groupBy(*_MERGE_KEY)
-        .agg(F.max(F.struct("repeats", "sheet")).alias("busiest"))
-    )
-    marked = records.join(materialize(busiest), _MERGE_KEY, "left")
-    salt = F.pmod(F.xxhash64("row_idx"), F.ceil(F.col("busiest.repeats") / limit))
-    dealt = marked.where(F.col("sheet") == F.col("busiest.sheet")).withColumn("salt", salt)
-    copied = marked.where(F.col("sheet") != F.col("busiest.sheet")).join(
-        materialize(dealt.select(*_MERGE_KEY, "salt").distinct()), _MERGE_KEY
-    )
-    ordinary = marked.where(F.col("busiest").isNull()).withColumn("salt", F.lit(0))
-    return ordinary.unionByName(dealt).unionByName(copied).drop("busiest")
+    salted, key, is_complete = zones.join(crowded, ["path", "zone"], "left"), _LABEL, F.lit(True)
+    for sheet in SHEETS:
+        parts, part = f"{sheet.metric}_parts", f"{sheet.metric}_part"
+        count = F.greatest(parts, F.lit(1))
+        own = F.array(F.pmod(F.xxhash64("row_idx"), count))
+        chosen = F.when(F.col("sheet") == sheet.name, own).otherwise(F.sequence(F.lit(0), count - 1))
+        salted, key = salted.withColumn(part, F.explode(chosen)), [*key, parts, part]
+        # A part that was dealt nothing must not look like a sheet that lacks the label.
+        is_complete &= (count == 1) | (F.size(f"{sheet.metric}_rows") > 0)
+    return _gather(salted, key).where(is_complete)
+
+
+def _combine_cells(labels: DataFrame, edition: Edition) -> DataFrame:
+    """One row per label, date, bedroom type and choice of a cell from each sheet that has any.
+
+    Each metric is still text, and ``<metric>_cell`` tells where in its sheet it was found.
+    """
+    combined = labels.select("*", F.posexplode(sheets.slots(edition)).alias("at", "slot"))
+    figures = []
+    for sheet in SHEETS:
+        rows, row, column = (f"{sheet.metric}_{name}" for name in ("rows", "row", "column"))
+        columns = F.get(rows, 0)["columns"][F.col("at")]
+        combined = combined.withColumn(column, F.explode_outer(columns)).withColumn(
+            row, F.explode_outer(F.when(F.col(column).isNotNull(), F.col(rows)))
+        )
+        figures.append(F.get(f"{row}.cells", F.col(column)).alias(sheet.metric))
+        figures.append(F.struct(f"{row}.row_idx", column).alias(f"{sheet.metric}_cell"))
+        if sheet.quality:
+            figures.append(F.get(f"{row}.cells", F.col(column) + 1).alias(sheet.quality))
+    in_any_sheet = F.coalesce(*(f"{sheet.metric}_column" for sheet in SHEETS)).isNotNull()
+    slot = ["slot.survey_date", "slot.bedroom_type"]
+    return combined.where(in_any_sheet).select(*_LABEL, *slot, *figures)
 
 
-def _as_observations(merged: DataFrame) -> DataFrame:
-    """Sort for storage and number the rows in that order.
+def _as_observations(cells: DataFrame) -> DataFrame:
+    """Sort for storage, number the rows in that order, and parse their figures.
 
     Among rows for one figure, the lowest ``obs_id`` then comes from the first file by path and
     from the first cell of that metric's sheet.
     """
-    cells = [f"{sheet.metric}_cell" for sheet in SHEETS]
+    places = [f"{metric}_cell" for metric in METRICS]
+    kinds = {metric: schemas.OBSERVATIONS[metric].dataType for metric in METRICS}
     return (
-        merged.orderBy("city", "survey_date", "bedroom_type", "zone", "path", *cells)
+        cells.orderBy("city", "survey_date", "bedroom_type", "zone", "path", *places)
         .withColumn("obs_id", F.monotonically_increasing_id() + 1)
         .withColumn("is_cma_total", is_city_total(F.col("zone")))
+        .withColumns({metric: number_text(F.col(metric)) for metric in METRICS})
+        .withColumns({name: as_number(F.col(name)).try_cast(kind) for name, kind in kinds.items()})
         .select(*schemas.INGESTED_OBSERVATIONS.names)
     )

@@ -1,4 +1,4 @@
-"""Turn rows of cells into records: find each sheet's headers, then unpivot the rows below them.
+"""Read rows of cells: find each sheet's headers, then the zone rows and figures below them.
 
 The input has the columns of ``schemas.SHEET_ROWS``, in any row order. Rows meet their sheet's
 header through a join on (path, sheet, band), a band being a fixed run of row numbers, so even an
@@ -17,7 +17,7 @@ from rentlens.domain import (
     ZONE_HEADING,
     Edition,
 )
-from rentlens.functions.numbers import parse_number, truncate
+from rentlens.functions.numbers import as_number, number_text, parse_number, truncate
 from rentlens.functions.text import is_footnote, strip_space
 from rentlens.sources.scratch import materialize
 
@@ -26,42 +26,58 @@ ROWS_PER_BAND = 4096
 _SHEET = ["path", "sheet"]
 
 
+def slots(edition: Edition = DEFAULT_EDITION) -> Column:
+    """An array of every (bedroom_type, survey_date, heading) that a zone can have a figure for."""
+    return F.array(
+        *(
+            F.struct(
+                F.lit(bedroom_type).alias("bedroom_type"),
+                F.lit(period.date).alias("survey_date"),
+                F.lit(period.heading).alias("heading"),
+            )
+            for bedroom_type in BEDROOM_TYPES
+            for period in edition.periods
+        )
+    )
+
+
 def find_layouts(rows: DataFrame, edition: Edition = DEFAULT_EDITION) -> DataFrame:
     """One row per needed sheet that occurs in ``rows``, with its ``header_row`` and ``columns``.
 
     The date header is the first row that starts with ``Zone``, and the bedroom header is the last
-    non-empty row above it. ``columns`` lists the (bedroom_type, value_col, survey_date,
-    quality_col) that they describe, and is null for a sheet that lacks either header.
+    non-empty row above it. For each of the ``slots``, ``columns`` lists the columns that hold its
+    figure: usually one, but none or two where a date label is wrong. ``columns`` is null for a
+    sheet that lacks either header.
     """
     rows = rows.where(F.col("sheet").isin(*SHEET_NAMES))
     header = F.when(F.get("cells", 0) == ZONE_HEADING, F.struct("row_idx", "cells"))
     sheets = (
         rows.select(*_SHEET, "row_idx", header.alias("header"))
         .groupBy(*_SHEET)
-        .agg(F.min("header").alias("header"), F.max("row_idx").alias("last_row"))
-        .select(
-            *_SHEET,
-            F.col("header.row_idx").alias("header_row"),
-            "last_row",
-            F.col("header.cells").alias("date_labels"),
+        .agg(
+            F.min("header")["row_idx"].alias("header_row"),
+            F.min("header")["cells"].alias("date_labels"),
+            F.max("row_idx").alias("last_row"),
         )
     )
-    headed = sheets.where(F.col("header_row").isNotNull()).select(*_SHEET, "header_row")
-    bedroom_headers = (
-        _join_by_band(rows, headed, F.lit(0), F.col("header_row"))
-        .where((F.col("row_idx") < F.col("header_row")) & F.exists("cells", F.isnotnull))
-        .groupBy(*_SHEET)
-        .agg(F.max_by("cells", "row_idx").alias("bedroom_labels"))
-    )
-    columns = F.when(F.col("bedroom_labels").isNotNull(), _value_columns(edition))
-    return sheets.join(bedroom_headers, _SHEET, "left").select(
-        *_SHEET, "header_row", "last_row", columns.alias("columns")
+    # Only a row with a bedroom label in it takes its cells through the shuffle.
+    has_label = F.arrays_overlap("cells", F.lit(list(BEDROOM_TYPES)))
+    labels = F.when(has_label, F.col("cells")).when(F.exists("cells", F.isnotnull), F.array())
+    candidates = rows.select(*_SHEET, "row_idx", labels.alias("labels"))
+    is_above = (F.col("row_idx") < F.col("header_row")) & F.col("labels").isNotNull()
+    return (
+        _join_by_band(candidates, sheets, F.lit(0), F.coalesce("header_row", "last_row"))
+        .groupBy(*sheets.columns)
+        .agg(F.max_by("labels", F.when(is_above, F.col("row_idx"))).alias("bedroom_labels"))
+        .select(*_SHEET, "header_row", "last_row", _value_columns(edition).alias("columns"))
     )
 
 
-def layout_columns(layouts: DataFrame) -> DataFrame:
+def layout_columns(layouts: DataFrame, edition: Edition = DEFAULT_EDITION) -> DataFrame:
     """One row per value column of every sheet."""
-    return layouts.select(*_SHEET, F.inline("columns"), "header_row")
+    return _per_value_column(layouts, edition).select(
+        *_SHEET, "bedroom_type", "value_col", "survey_date", "quality_col", "header_row"
+    )
 
 
 def unusable_sheets(layouts: DataFrame) -> DataFrame:
@@ -69,22 +85,24 @@ def unusable_sheets(layouts: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("header_row").isNull(), f"no row starts with {ZONE_HEADING}")
         .when(F.col("columns").isNull(), f"no row above {ZONE_HEADING}")
-        .when(F.size("columns") == 0, "no known bedroom type over a known date")
+        .when(_column_count() == 0, "no known bedroom type over a known date")
     )
     return layouts.select(*_SHEET, reason.alias("reason")).dropna(subset=["reason"])
 
 
-def unpivot(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """One record per zone row and value column, even where the figure is missing.
+def zone_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The rows that describe a ``zone``, each with every column of its sheet's layout."""
+    found = _below_header(rows, layouts).where(_is_zone_row())
+    return found.withColumn("zone", strip_space(F.get("cells", 0)))
 
-    ``rows`` must not contain copies.
-    """
-    value = parse_number(F.get("cells", F.col("value_col")))
+
+def unpivot(rows: DataFrame, layouts: DataFrame, edition: Edition = DEFAULT_EDITION) -> DataFrame:
+    """One record per zone row and value column, even where the figure is missing."""
+    value = as_number(F.col("digits"))
     whole = F.col("sheet").isin([sheet.name for sheet in SHEETS if sheet.whole_numbers])
     return (
-        _zone_rows(rows, layouts)
-        .select(*_SHEET, "row_idx", "zone", "cells", F.inline("columns"))
-        .withColumn("value", value)
+        _per_value_column(zone_rows(rows.distinct(), layouts), edition)
+        .withColumn("digits", number_text(F.get("cells", F.col("value_col"))))
         .select(
             *_SHEET,
             "row_idx",
@@ -92,15 +110,15 @@ def unpivot(rows: DataFrame, layouts: DataFrame) -> DataFrame:
             "value_col",
             "zone",
             "survey_date",
-            F.when(whole, truncate(F.col("value"))).otherwise(F.col("value")).alias("value"),
+            F.when(whole, truncate(value)).otherwise(value).alias("value"),
             F.get("cells", F.col("quality_col")).alias("quality"),
         )
     )
 
 
 def record_counts(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """How many ``records`` each sheet would give, if any, without parsing a figure."""
-    return _zone_rows(rows, layouts).groupBy(*_SHEET).agg(F.sum(F.size("columns")).alias("records"))
+    """How many ``records`` each sheet gives, if any, without parsing them. Copies count again."""
+    return zone_rows(rows, layouts).groupBy(*_SHEET).agg(F.sum(_column_count()).alias("records"))
 
 
 def parse_losses(rows: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -108,44 +126,38 @@ def parse_losses(rows: DataFrame, layouts: DataFrame) -> DataFrame:
 
     A dropped row holds a number but was taken for a footnote, or has a blank or numeric label.
     """
-    cell = F.get("cells", F.col("value_col"))
-    text = F.coalesce(strip_space(cell), F.lit(""))
+    is_zone, value_columns = F.col("is_zone"), F.flatten("columns")
+    holds_number = F.exists(value_columns, lambda at: parse_number(F.get("cells", at)).isNotNull())
+    text = F.coalesce(strip_space(F.col("cell")), F.lit(""))
     outcome = (
-        F.when(parse_number(cell).isNotNull(), "parsed")
-        .when(text == "", "blank")
+        F.when(~is_zone, F.when(holds_number, "dropped_rows"))
+        .when(as_number(F.col("digits")).isNotNull(), "parsed")
         .when(text == SUPPRESSED, "suppressed")
+        .when(text == "", "blank")
         .otherwise("unparseable")
     )
-    holds_number = F.exists(
-        "columns", lambda column: parse_number(F.get("cells", column["value_col"])).isNotNull()
-    )
-    is_zone = F.col("is_zone")
-    # A zone row gives one entry per value column; a dropped row gives a single one.
+    # A zone row gives one entry per value column; any other row gives a single one.
     entries = (
-        _below_header(rows, layouts)
+        _below_header(rows.distinct(), layouts)
         .withColumn("is_zone", _is_zone_row())
-        .where(is_zone | holds_number)
-        .select(*_SHEET, "cells", "is_zone", F.inline_outer(F.when(is_zone, F.col("columns"))))
-        .withColumn("outcome", F.when(is_zone, outcome).otherwise("dropped_rows"))
+        .withColumn("value_col", F.explode_outer(F.when(is_zone, value_columns)))
+        .withColumn("cell", F.get("cells", F.col("value_col")))
+        .withColumn("digits", number_text(F.col("cell")))
+        .withColumn("outcome", outcome)
     )
     outcomes = ["parsed", "blank", "suppressed", "unparseable", "dropped_rows"]
     counts = entries.groupBy(*_SHEET).agg(
         F.count_if(is_zone).alias("records"),
         *(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes),
     )
-    usable = layouts.where(F.size("columns") > 0).select(*_SHEET)
+    usable = layouts.where(_column_count() > 0).select(*_SHEET)
     return usable.join(counts, _SHEET, "left").fillna(0, ["records", *outcomes])
 
 
 def zone_mismatches(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Zone labels that are not on exactly one row of each sheet, in files that have all three."""
-    counts = dict(zip(SHEET_NAMES, ("vacancy_rows", "rent_rows", "universe_rows"), strict=True))
-    names = list(counts.values())
-    per_zone = materialize(
-        _zone_rows(rows, layouts)
-        .groupBy("path", "zone")
-        .agg(*(F.count_if(F.col("sheet") == sheet).alias(name) for sheet, name in counts.items()))
-    )
+    names = ["vacancy_rows", "rent_rows", "universe_rows"]
+    per_zone = materialize(rows_per_label(zone_rows(rows, layouts), names))
     complete_files = (
         per_zone.groupBy("path")
         .agg(F.least(*map(F.max, names)).alias("fewest"))
@@ -156,31 +168,44 @@ def zone_mismatches(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     return flagged.join(complete_files, "path", "left_semi")
 
 
+def rows_per_label(zones: DataFrame, names: list[str]) -> DataFrame:
+    """Per file and zone label, how many distinct ``zone_rows`` each sheet has, under ``names``."""
+    counts = (
+        F.count_if(F.col("sheet") == sheet).alias(name)
+        for sheet, name in zip(SHEET_NAMES, names, strict=True)
+    )
+    return zones.select(*_SHEET, "zone", "row_idx").distinct().groupBy("path", "zone").agg(*counts)
+
+
 def _value_columns(edition: Edition) -> Column:
-    """The value columns under the known bedroom labels. A repeated label keeps its last block."""
-    labels, sheet = F.col("bedroom_labels"), F.col("sheet")
-    dates = _lookup({period.heading: period.date for period in edition.periods})
-    offsets = _lookup({spec.name: list(spec.value_offsets) for spec in SHEETS})[sheet]
-    has_quality = sheet.isin([spec.name for spec in SHEETS if spec.quality])
-
-    def column(bedroom_type: Column, at: Column) -> Column:
-        return F.struct(
-            bedroom_type.alias("bedroom_type"),
-            at.alias("value_col"),
-            F.try_element_at(dates, F.get("date_labels", at)).alias("survey_date"),
-            F.when(has_quality, at + 1).alias("quality_col"),
-        )
+    """Each slot's columns under its bedroom label. A repeated label keeps its last block."""
+    labels = F.col("bedroom_labels")
+    offsets = F.coalesce(
+        *(F.when(F.col("sheet") == spec.name, F.lit(list(spec.value_offsets))) for spec in SHEETS)
+    )
 
-    def block(bedroom_type: Column) -> Column:
-        start = (F.size(labels) - F.array_position(F.reverse(labels), bedroom_type)).cast("int")
-        return F.transform(offsets, lambda offset: column(bedroom_type, start + offset))
+    def columns_of(slot: Column) -> Column:
+        from_end = F.array_position(F.reverse(labels), slot["bedroom_type"]).cast("int")
+        start = F.when(F.array_contains(labels, slot["bedroom_type"]), F.size(labels) - from_end)
+        block = F.transform(offsets, lambda offset: start + offset)
+        return F.filter(block, lambda at: F.get("date_labels", at) == slot["heading"])
 
-    blocks = F.transform(F.array_intersect(labels, F.lit(list(BEDROOM_TYPES))), block)
-    return F.filter(F.flatten(blocks), lambda found: found["survey_date"].isNotNull())
+    return F.when(labels.isNotNull(), F.transform(slots(edition), columns_of))
 
 
-def _lookup(entries: dict) -> Column:
-    return F.create_map(*(F.lit(item) for entry in entries.items() for item in entry))
+def _column_count() -> Column:
+    return F.size(F.flatten("columns"))
+
+
+def _per_value_column(frame: DataFrame, edition: Edition) -> DataFrame:
+    slot = slots(edition)[F.col("slot")]
+    has_quality = F.col("sheet").isin([sheet.name for sheet in SHEETS if sheet.quality])
+    return (
+        frame.select("*", F.posexplode("columns").alias("slot", "value_cols"))
+        .withColumn("value_col", F.explode("value_cols"))
+        .withColumn("quality_col", F.when(has_quality, F.col("value_col") + 1))
+        .withColumns({name: slot[name] for name in ("bedroom_type", "survey_date")})
+    )
 
 
 def _is_zone_row() -> Column:
@@ -188,14 +213,9 @@ def _is_zone_row() -> Column:
     return F.col("first_is_text") & (strip_space(label) != "") & ~is_footnote(label)
 
 
-def _zone_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    zone_rows = _below_header(rows, layouts).where(_is_zone_row())
-    return zone_rows.withColumn("zone", strip_space(F.get("cells", 0)))
-
-
 def _below_header(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     needed = rows.where(F.col("sheet").isin(*SHEET_NAMES))
-    usable = layouts.where(F.size("columns") > 0)
+    usable = layouts.where(_column_count() > 0)
     joined = _join_by_band(needed, usable, F.col("header_row"), F.col("last_row"))
     return joined.where(F.col("row_idx") > F.col("header_row"))
 

@@ -28,7 +28,7 @@ def run_ingest(
     """
     with scratch_scope(spark):
         decoded = decode_workbooks(read_workbooks(spark, delivery))
-        return _store(ingest.ingest_decoded(decoded, edition), output_dir)
+        return _store(ingest.ingest_rows(decoded.rows, edition, decoded.files), output_dir)
 
 
 def run_row_ingest(
@@ -92,14 +92,14 @@ def sheet_layouts(
     _, layouts = _rows_and_layouts(spark, data_dir, edition)
     unusable = sheets.unusable_sheets(layouts)
     write_problems(unusable, scratch_path(spark, "unusable"), "sheets have no usable headers")
-    return sheets.layout_columns(layouts)
+    return sheets.layout_columns(layouts, edition)
 
 
 def sheet_values(
     spark: SparkSession, data_dir: str, edition: Edition = DEFAULT_EDITION
 ) -> DataFrame:
     """Every figure of every sheet as one cleaned record, before the sheets are merged."""
-    return sheets.unpivot(*_rows_and_layouts(spark, data_dir, edition))
+    return sheets.unpivot(*_rows_and_layouts(spark, data_dir, edition), edition)
 
 
 def sheet_parse_losses(
@@ -120,7 +120,7 @@ def _rows_and_layouts(
     spark: SparkSession, data_dir: str, edition: Edition
 ) -> tuple[DataFrame, DataFrame]:
     rows = DataFolder(spark, data_dir).sheet_rows()
-    return rows.distinct(), materialize(sheets.find_layouts(rows, edition))
+    return rows, materialize(sheets.find_layouts(rows, edition))
 
 
 def _store(ingested: ingest.Ingested, output_dir: str) -> IngestReport:

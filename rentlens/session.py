@@ -11,6 +11,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One city can hold a third of all rows: splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These tables shrink about tenfold in Parquet; say so, lest large ones be taken for small.
+    "spark.sql.sources.fileCompressionFactor": "10",
+    # A delivery has many small files, and by default each is listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # A refresh generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

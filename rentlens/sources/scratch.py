@@ -46,7 +46,7 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     spark = frame.sparkSession
     path = scratch_path(spark, "stage")
     frame.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
 @contextmanager

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentlens import schemas
 from rentlens.domain import DEFAULT_EDITION, Edition
-from rentlens.operators.ingest import ingest_decoded
+from rentlens.operators.ingest import ingest_rows
 from rentlens.sources.deliveries import decode_workbooks, empty_workbooks
 from rentlens.sources.numbered import NumberedParts
 from rentlens.sources.tables import table_path
@@ -31,7 +31,8 @@ def start_workbook_ingest(
     def ingest(batch: DataFrame, batch_id: int) -> None:
         reported = rejected.read(*(number for number in rejected.numbers() if number < batch_id))
         empty = empty_workbooks(spark, folder).join(reported, "path", "left_anti")
-        result = ingest_decoded(decode_workbooks(batch.unionByName(empty)), edition)
+        decoded = decode_workbooks(batch.unionByName(empty))
+        result = ingest_rows(decoded.rows, edition, decoded.files)
         obs_id = F.col("obs_id") + _last_id(observations, before=batch_id)
         rejected.write(result.rejected, batch_id)
         observations.write(result.observations.withColumn("obs_id", obs_id), batch_id)

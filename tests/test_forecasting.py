@@ -193,11 +193,11 @@ def test_intervals_equal_the_quantiles_of_all_their_draws(spark):
     pool = np.sort(np.random.default_rng(8).normal(20, 50, 300).round())
     residuals = spark.createDataFrame(pd.DataFrame({"residual": pool[::-1]}))
     forecasts = spark.range(40).withColumn("predicted_rent", F.col("id") * 100.0)
-    every_draw = F.expr("transform(sequence(1, 200), n -> pmod(xxhash64(xxhash64(42, id), n), 300))")
-    expected = [
-        (number, rent, *np.quantile(rent + pool[drawn], [0.05, 0.95]))
-        for number, rent, drawn in forecasts.select("*", every_draw).collect()
-    ]
+    hashes = F.expr("transform(sequence(1, 200), n -> xxhash64(xxhash64(42, id), n))")
+    expected = []
+    for number, rent, drawn in forecasts.select("*", hashes).collect():
+        draws = pool[[(value + 2**63) * len(pool) >> 64 for value in drawn]]
+        expected.append((number, rent, *np.quantile(rent + draws, [0.05, 0.95])))
     assert len({row[2] - row[1] for row in expected}) > 10
     assert_same_rows(rows_of(with_intervals(forecasts.repartition(3), residuals, ["id"])), expected)
 

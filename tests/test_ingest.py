@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rentlens import Edition, schemas
 from rentlens.domain import SHEET_NAMES
 from rentlens.operators import sheets
-from rentlens.operators.ingest import ingest_rows, merge_sheets
+from rentlens.operators.ingest import ingest_rows
 from rentlens.operators.periods import pivot_periods
 from rentlens.plans import ingest, ingest_sql
 from rentlens.sources.tables import DataFolder, literal_table
@@ -180,10 +180,8 @@ def test_splitting_a_much_repeated_label_changes_no_row(spark):
     book[UNITS_SHEET] += [["Belor CMA", units, units] for units in range(4)]
     book[VACANCY_SHEET] += [["Only here", 1, "a", 2, "a"]] * 5
     rows = grid(spark, {"rmr-belor.xlsx": book})
-    records = sheets.unpivot(rows, sheets.find_layouts(rows)).checkpoint()
-    files = records.groupBy("path").agg(F.count("*").alias("records"))
-    whole, split = (rows_of(merge_sheets(records, files, limit).drop(
-        "vacancy_rate_cell", "avg_rent_cell", "rental_universe_cell")) for limit in (1000, 1))
+    whole = rows_of(ingest_rows(rows).observations.drop("obs_id"))
+    split = rows_of(ingest_rows(rows.union(rows), max_repeats=1).observations.drop("obs_id"))
     assert len(whole) == 2 * (31 * 5 + 5 + 1) and split == whole
 
 

@@ -1,0 +1,67 @@
+"""Physical plans keep the properties that let them scale."""
+
+import re
+
+import pytest
+
+from rentlens.operators.features import feature_table
+from rentlens.plans import analysis, dashboard, ingest, reports, warehouse
+from rentlens.sources.tables import DataFolder
+from tests.support import sample_dir, session_settings
+
+
+def features(spark, data_dir):
+    return feature_table(DataFolder(spark, data_dir).observations())
+
+
+@pytest.fixture
+def plan_of(spark, capsys):
+    """A query's final plan as Spark would make it if no table were small enough to broadcast."""
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+
+    def explain(query) -> str:
+        with session_settings(spark, large):
+            query(spark, sample_dir("sf0.001")).explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        features,
+        reports.city_rankings,
+        dashboard.rent_by_segment,
+        ingest.sheet_values,
+        analysis.fill_suppressed_rents,
+    ],
+)
+def test_no_single_task_no_forced_broadcast_and_no_python(plan_of, query):
+    assert not re.search("SinglePartition|Broadcast|Cartesian|Python|Pandas|Arrow", plan_of(query))
+
+
+def test_city_reports_read_only_their_slice(plan_of):
+    plan = plan_of(reports.vacancy_rent_dynamics)
+    assert plan.count("EqualTo(bedroom_type,Total)") == 2
+    assert "EqualTo(is_cma_total,true)" in plan and "rental_universe" not in plan
+
+
+def test_a_slice_of_the_pivot_reaches_the_scan(plan_of):
+    scan = plan_of(analysis.vacancy_growth_corr).split("PushedFilters")[1]
+    assert "EqualTo(is_cma_total,true)" in scan and "In(survey_date" in scan
+    assert "quality" not in scan and "published_at" not in scan
+
+
+def test_reload_differences_shuffle_on_their_key_once(plan_of):
+    plan = plan_of(warehouse.warehouse_reload_diff)
+    assert len(re.findall(r"Exchange hashpartitioning\(city#", plan)) == 1
+
+
+def test_the_cheapest_cities_are_narrowed_down_before_the_shuffle(plan_of):
+    plan = plan_of(dashboard.affordability_extremes)
+    assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == 2
+
+
+def test_approximate_tightness_is_applied_without_a_shuffle(plan_of):
+    assert "Exchange" not in plan_of(analysis.approx_market_tightness)

@@ -25,8 +25,8 @@ from rentlens.session import build_session
 from rentlens.sources.database import Database, DatabaseWarehouse
 from rentlens.sources.tables import read_observations, read_provinces, write_table
 from rentlens.sources.warehouse import ParquetWarehouse, Warehouse
-from rentlens.streaming import observations as observation_streams
 from rentlens.streaming.feeds import observation_feed
+from rentlens.streaming.observations import LatestObservations, PeriodChanges, QualityMonitor
 from rentlens.streaming.warehouse import start_warehouse_load
 from rentlens.streaming.workbooks import start_workbook_ingest
 
@@ -49,6 +49,9 @@ Arguments = argparse.Namespace
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    if args.run is _list_queries:
+        _list_queries()
+        return
     args.edition = Edition(args.year)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rentlens").setLevel(logging.INFO)
@@ -65,6 +68,12 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _list_queries() -> None:
+    """List the named queries and what each is for."""
+    for name, query in named_queries().items():
+        print(f"{name:30}{query.__doc__.splitlines()[0]}")
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Turn a delivery of workbooks into observations."""
     job = ingest.run_row_ingest if args.decoded else ingest.run_ingest
@@ -148,11 +157,11 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         return
     feed = observation_feed(spark, args.folder, args.files_per_batch)
     if args.job == "latest":
-        query = observation_streams.start_latest_observations(feed, output, every)
+        query = LatestObservations(spark, output).start(feed, every)
     elif args.job == "changes":
-        query = observation_streams.start_period_changes(feed, output, every, args.edition)
+        query = PeriodChanges(spark, output, args.edition).start(feed, every)
     elif args.job == "quality":
-        query = observation_streams.start_quality_monitor(feed, output, every)
+        query = QualityMonitor(spark, output).start(feed, every)
     else:
         provinces = read_provinces(spark, args.provinces)
         query = start_warehouse_load(feed, ParquetWarehouse(spark, output), provinces, every)
@@ -224,8 +233,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_warehouse_options(sub)
     _add_result_options(sub)
 
+    command("queries", _list_queries)
+
     sub = command("query", _query)
-    sub.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    sub.add_argument("name", choices=sorted(named_queries()), metavar="name")
     sub.add_argument("data_dir")
     _add_result_options(sub)
 

@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.domain import DEFAULT_EDITION, RENT, Edition
+from rentlens.functions.markets import first_reported
 from rentlens.operators.bootstrap import with_intervals
 from rentlens.operators.forecasting import KEY
-from rentlens.operators.periods import first_figures
-from rentlens.operators.ranking import exact_median, with_position
+from rentlens.operators.ranking import exact_median, quantile_edges, with_bins, with_position
 from rentlens.sources.scratch import materialize
 
+# A rent that changes by more than this factor in a year is taken for a mistake.
+SUSPECT_FACTOR = 2
+
 _FORECAST_KEY = ["city", "bedroom_type", "forecast_date"]
 
 
@@ -23,7 +26,7 @@ def realized_errors(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
     """The forecasts whose rent has since been published, with ``actual`` and ``residual``."""
     published = observations.where(F.col("is_cma_total") & F.col(RENT).isNotNull())
     dated = published.withColumnRenamed("survey_date", "forecast_date")
-    actuals = first_figures(dated, _FORECAST_KEY).select(*_FORECAST_KEY, F.col(RENT).alias("actual"))
+    actuals = dated.groupBy(_FORECAST_KEY).agg(first_reported(F.col(RENT)).alias("actual"))
     return (
         forecasts.where(F.col("predicted_rent").isNotNull())
         .join(actuals, _FORECAST_KEY)
@@ -59,30 +62,38 @@ def recalibrated_intervals(forecasts: DataFrame, observations: DataFrame) -> Dat
 def error_causes(
     held_out: DataFrame, training: DataFrame, edition: Edition = DEFAULT_EDITION
 ) -> DataFrame:
-    """Split each city's held-out mean absolute error into three causes that add up to it.
+    """Split each city's held-out mean absolute error into four causes that add up to it.
 
-    ``unusual_growth``: the city's rents as a whole grew unlike the median market's.
-    ``uneven_bedrooms``: its bedroom types grew unlike each other, or one figure is mistyped.
+    ``suspect_figures``: a rent is zero, or more than doubled or halved, so is probably mistyped.
+    ``unusual_growth``: the city's other rents together grew unlike the median market's.
+    ``uneven_bedrooms``: its bedroom types grew unlike each other.
     ``model_misfit``: the model would have missed even at median growth, as trees do at rent
     levels that few other cities have.
 
     Causes are in dollars, and one that offsets the others is negative.
     """
     base, actual = F.col(edition.base.column(RENT)), F.col("actual")
-    rows = materialize(held_out.join(training.drop("fold"), KEY))
-    typical = exact_median(rows, F.try_divide(actual, base)).first()["median"] or 1.0
-    direction = F.signum("residual")
+    rows = materialize(held_out.join(training, KEY))
+    believable = (base > 0) & actual.between(base / SUSPECT_FACTOR, base * SUSPECT_FACTOR)
+    typical = exact_median(rows, F.when(believable, actual / base)).first()["median"] or 1.0
+
+    def toward_error(value: Column) -> Column:
+        return F.avg(F.when(believable, F.signum("residual") * value).otherwise(0.0))
+
+    ratio = F.sum(F.when(believable, actual)) / F.sum(F.when(believable, base))
     cities = rows.groupBy("city").agg(
         *_error_sizes(),
         F.avg("residual").alias("bias"),
         F.avg(base).alias("mean_base_rent"),
         F.round(F.sum(F.expm1(edition.base.column("log_universe")))).cast("long").alias("units"),
-        F.coalesce(F.try_divide(F.sum(actual), F.sum(base)), F.lit(typical)).alias("ratio"),
-        F.avg(direction * base).alias("base"),
-        F.avg(direction * actual).alias("actual"),
-        F.avg(direction * F.col("predicted")).alias("predicted"),
+        F.avg(F.when(believable, 0.0).otherwise(F.abs("residual"))).alias("suspect"),
+        F.coalesce(ratio, F.lit(typical)).alias("ratio"),
+        toward_error(base).alias("base"),
+        toward_error(actual).alias("actual"),
+        toward_error(F.col("predicted")).alias("predicted"),
     )
     causes = {
+        "suspect_figures": F.col("suspect"),
         "unusual_growth": (F.col("ratio") - typical) * F.col("base"),
         "uneven_bedrooms": F.col("actual") - F.col("ratio") * F.col("base"),
         "model_misfit": typical * F.col("base") - F.col("predicted"),
@@ -105,6 +116,53 @@ def error_causes(
     )
 
 
+def against_baselines(
+    held_out: DataFrame, training: DataFrame, edition: Edition = DEFAULT_EDITION
+) -> DataFrame:
+    """Per bedroom type, the model's held-out error beside that of two rules that need no model.
+
+    ``no_change`` repeats last year's rent. ``common_growth`` raises it by the overall growth of
+    the other folds, so that it too never sees the city it predicts. ``beats_model`` is the share
+    of rows where the method comes closer than the model.
+    """
+    base, actual = F.col(edition.base.column(RENT)), F.col("actual")
+    rows = materialize(held_out.join(training, KEY))
+    sums = sorted(rows.groupBy("fold").agg(F.sum(base), F.sum(actual)).collect())
+    all_old, all_new = (sum(fold[at] for fold in sums) for at in (1, 2))
+    ratios = [(all_new - new) / (all_old - old) if all_old != old else 1.0 for _, old, new in sums]
+    growth = F.get(F.lit(ratios).cast("array<double>"), F.col("fold"))
+    methods = {"model": F.col("predicted"), "no_change": base, "common_growth": base * growth}
+    errors = rows.withColumns({name: actual - guess for name, guess in methods.items()})
+    closer = F.abs("residual") < F.abs("model_residual")
+    return (
+        errors.withColumnRenamed("residual", "model_residual")
+        .unpivot(["bedroom_type", "model_residual"], list(methods), "method", "residual")
+        .groupBy("bedroom_type", "method")
+        .agg(*_error_sizes(), F.avg(closer.cast("double")).alias("beats_model"))
+    )
+
+
+def interval_coverage(held_out: DataFrame, bands: int = 4) -> DataFrame:
+    """How often held-out rents fall inside their 90% intervals, from cheap markets to dear ones.
+
+    All intervals are drawn from one pool of errors in dollars, so they cover about 90% overall by
+    construction. This shows whether they also do so at each level of predicted rent.
+    """
+    predictions = held_out.select(*KEY, "actual", F.col("predicted").alias("predicted_rent"))
+    edges = quantile_edges(predictions, {"predicted_rent": bands})
+    bounded = with_bins(with_intervals(predictions, held_out, KEY), edges)
+    actual, lower, upper = map(F.col, ("actual", "lower_ci", "upper_ci"))
+    return bounded.groupBy((F.col("predicted_rent_bin") + 1).alias("rent_band")).agg(
+        F.min("predicted_rent").alias("lowest_rent"),
+        F.max("predicted_rent").alias("highest_rent"),
+        F.count("*").alias("n"),
+        F.count_if(actual < lower).alias("below"),
+        F.count_if(actual > upper).alias("above"),
+        F.avg(actual.between(lower, upper).cast("double")).alias("coverage"),
+        F.avg(upper - lower).alias("mean_width"),
+    )
+
+
 def _error_sizes() -> list[Column]:
     residual = F.col("residual")
     return [

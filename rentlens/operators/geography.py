@@ -117,7 +117,7 @@ def province_rollup(observations: DataFrame, provinces: DataFrame) -> DataFrame:
 def per_province_and_overall(
     cities: DataFrame, provinces: DataFrame, scope: Sequence[str], *aggregates: Column
 ) -> DataFrame:
-    """Aggregate city rows at ``level`` "province" and "all". Unknown cities share a null province."""
+    """Aggregate city rows at ``level`` "province" and "all". Unknown provinces are null."""
     level = F.when(F.grouping("province") == 1, "all").otherwise("province")
     grouped = (
         cities.join(provinces, "city", "left")

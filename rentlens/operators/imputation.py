@@ -1,8 +1,8 @@
 """Estimates for suppressed zone rents.
 
 Within each city and date, log rent is fitted by least squares as a zone effect plus a bedroom
-effect. A zone's effect is just its mean of (log rent - bedroom effect), so zones can be solved away,
-leaving four equations per city whose coefficients are plain sums over its zones. The fit is
+effect. A zone's effect is just its mean of (log rent - bedroom effect), so zones can be solved
+away, leaving four equations per city whose coefficients are plain sums over its zones. The fit is
 therefore exact, takes one aggregation, and does not care how many zones a city has.
 """
 

@@ -1,4 +1,4 @@
-"""From sheet rows to observations: judge each file, then merge its three sheets."""
+"""From sheet rows to observations: validate each file, then merge its three sheets."""
 
 from dataclasses import dataclass
 from functools import reduce
@@ -162,7 +162,8 @@ def _gather_in_parts(zones: DataFrame, crowded: DataFrame) -> DataFrame:
         parts, part = f"{sheet.metric}_parts", f"{sheet.metric}_part"
         count = F.greatest(parts, F.lit(1))
         own = F.array(F.pmod(F.xxhash64("row_idx"), count))
-        chosen = F.when(F.col("sheet") == sheet.name, own).otherwise(F.sequence(F.lit(0), count - 1))
+        every = F.sequence(F.lit(0), count - 1)
+        chosen = F.when(F.col("sheet") == sheet.name, own).otherwise(every)
         salted, key = salted.withColumn(part, F.explode(chosen)), [*key, parts, part]
         # A part that was dealt nothing must not look like a sheet that lacks the label.
         is_complete &= (count == 1) | (F.size(f"{sheet.metric}_rows") > 0)

@@ -11,12 +11,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.sources.scratch import materialize
+from rentlens.sources.scratch import broadcast_if_small, materialize
 
 # The largest group that is handed to an ordinary window, and so to a single task.
 MAX_WINDOW_ROWS = 100_000
@@ -41,18 +40,10 @@ def with_position(
     frame: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``position``, which numbers the rows of each group from 1, like ``row_number``."""
-    ranged = _sort_into_ranges(frame, [*within, *order])
-    rows_before, first_serial, _ = _measure_ranges(ranged, F.lit(1))
-    overall = F.col("_serial") + _of_range(rows_before - first_serial) + 1
-    numbered = ranged.select(*frame.columns, overall.alias("position"))
-    if not within:
-        return numbered
-    starts = numbered.groupBy(*within).agg(F.min("position").alias("_start"))
-    return (
-        _attach(numbered, materialize(starts), within)
-        .withColumn("position", F.col("position") - F.col("_start") + 1)
-        .drop("_start")
-    )
+    group = list(within) or ["_whole_table"]
+    ranged = _sort_into_ranges(frame.withColumn("_whole_table", F.lit(True)), [*within, *order])
+    position = F.col("_earlier") + (F.col("_serial") - F.col("_first_serial")) + 1
+    return _with_spans(ranged, group, F.lit(1)).select(*frame.columns, position.alias("position"))
 
 
 def with_ranks(
@@ -153,7 +144,8 @@ def with_bins(frame: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFra
     lower_edges = ([math.nextafter(edge, math.inf) for edge in cuts] for cuts in edges.values())
     splits = [[-math.inf, *(cuts or [sys.float_info.max]), math.inf] for cuts in lower_edges]
     bucketizer = Bucketizer(splitsArray=splits, inputCols=list(edges), outputCols=names)
-    return bucketizer.transform(frame).withColumns({name: F.col(name).cast("int") for name in names})
+    binned = bucketizer.transform(frame)
+    return binned.withColumns({name: F.col(name).cast("int") for name in names})
 
 
 def _value_ladder(
@@ -179,19 +171,10 @@ def _value_ladder(
         .agg(F.count("*").alias("_ties"))
     )
     ranged = _sort_into_ranges(counts, order)
-    rows_before, _, total = _measure_ranges(ranged, F.col("_ties"))
-    so_far = F.sum("_ties").over(Window.partitionBy("_range").orderBy("_serial"))
-    ladder = ranged.withColumn("_before", _of_range(rows_before) + so_far - F.col("_ties"))
-    if within:
-        groups = ladder.groupBy(*group).agg(
-            F.min("_before").alias("_start"), F.sum("_ties").alias("_size")
-        )
-        ladder = _attach(ladder, materialize(groups), group)
-    else:
-        size = F.lit(total // len(rankings)).cast("long")
-        ladder = ladder.withColumns({"_start": F.col("_ranking") * size, "_size": size})
-    before = (F.col("_before") - F.col("_start")).alias("_before")
-    return ladder.select(*group, "_value", "_ties", before, "_size")
+    so_far = F.sum("_ties").over(Window.partitionBy(*group, "_range").orderBy("_serial"))
+    before = (F.col("_earlier") + so_far - F.col("_ties")).alias("_before")
+    placed = _with_spans(ranged, group, F.col("_ties"))
+    return placed.select(*group, "_value", "_ties", before, "_size")
 
 
 def _sort_into_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -203,21 +186,21 @@ def _sort_into_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFr
     return materialize(frame.orderBy(*order).withColumns(marks))
 
 
-def _measure_ranges(ranged: DataFrame, weight: Column) -> tuple[np.ndarray, np.ndarray, int]:
-    """The weight ahead of each range, each range's first serial number, and the total weight.
+def _with_spans(ranged: DataFrame, group: Sequence[str], weight: Column) -> DataFrame:
+    """Tell each row where its group starts in its range, and what the group weighs elsewhere.
 
-    This collects one row per shuffle partition, however large the table is.
+    That is ``_first_serial``, the weight in ``_earlier`` ranges, and the group's whole ``_size``.
+    A window here sees one row per shuffle partition at most, however large the table is.
     """
-    spans = ranged.groupBy("_range").agg(F.sum(weight), F.min("_serial")).collect()
-    ranges = 1 + max((span[0] for span in spans), default=0)
-    weights, first_serial = np.zeros((2, ranges), dtype=np.int64)
-    for index, held, first in spans:
-        weights[index], first_serial[index] = held, first
-    return weights.cumsum() - weights, first_serial, int(weights.sum())
-
-
-def _of_range(per_range: np.ndarray) -> Column:
-    return F.get(F.lit(per_range), F.col("_range"))
+    whole_group = Window.partitionBy(*group)
+    so_far = F.sum("_weight").over(whole_group.orderBy("_range"))
+    spans = (
+        ranged.groupBy(*group, "_range")
+        .agg(F.sum(weight).alias("_weight"), F.min("_serial").alias("_first_serial"))
+        .withColumn("_earlier", so_far - F.col("_weight"))
+        .withColumn("_size", F.sum("_weight").over(whole_group))
+    )
+    return _attach(ranged, broadcast_if_small(materialize(spans)), [*group, "_range"])
 
 
 def _attach(frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -240,7 +223,7 @@ def _by_group_size(
     oversized = materialize(sizes.where(F.col("_rows") > limit))
     if oversized.isEmpty():
         return small(frame)
-    marked = _attach(frame, oversized, within)
+    marked = _attach(frame, broadcast_if_small(oversized), within)
     return small(marked.where(F.col("_rows").isNull()).drop("_rows")).unionByName(
         large(marked.where(F.col("_rows").isNotNull()).drop("_rows"))
     )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.sources.scratch import materialize
+from rentlens.sources.scratch import broadcast_if_small, materialize
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,8 @@ def _huber_pass(points: DataFrame, fits: DataFrame, by: str, threshold: float) -
     """Move each group to its best trial line, and propose new trials unless it has settled."""
     x, y = F.col("x"), F.col("y")
     previous = _line(F.col("intercept"), F.col("slope")).alias("previous")
-    lines = fits.select(by, previous, F.posexplode("trials").alias("trial", "line"))
+    trials = F.posexplode("trials").alias("trial", "line")
+    lines = broadcast_if_small(fits).select(by, previous, trials)
 
     def fitted(line: str) -> Column:
         return F.col(f"{line}.intercept") + F.col(f"{line}.slope") * x

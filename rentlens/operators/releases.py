@@ -1,13 +1,14 @@
-"""Observations by when they were released. These work on streams as well as on tables."""
+"""Observations by when they were released."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.domain import MARKET_KEY, PLAUSIBLE, RENT, VACANCY
-from rentlens.functions.markets import has_metric
+from rentlens.domain import MARKET_KEY, METRICS, PLAUSIBLE, RENT, VACANCY
+from rentlens.functions.markets import first_reported, has_metric
 
 FIGURE_KEY = [*MARKET_KEY, "survey_date"]
 
+_RELEASE_ORDER = ("published_at", "obs_id")
 _SECONDS_PER_DAY = 86_400
 
 
@@ -22,16 +23,36 @@ def latest_releases(releases: DataFrame) -> DataFrame:
     The latest ``published_at`` wins, and then the highest id. It wins whole, nulls included,
     because a revision may withdraw a figure.
     """
-    order = ["published_at", "obs_id"]
-    rest = [name for name in releases.columns if name not in (*FIGURE_KEY, *order, "versions")]
+    rest = releases.drop(*FIGURE_KEY, *_RELEASE_ORDER, "versions").columns
+    latest = F.max(F.struct(*_RELEASE_ORDER, *rest))
     return (
         releases.groupBy(*FIGURE_KEY)
-        .agg(F.max(F.struct(*order, *rest)).alias("latest"), F.sum("versions").alias("versions"))
+        .agg(latest.alias("latest"), F.sum("versions").alias("versions"))
         .select(*FIGURE_KEY, "latest.*", "versions")
         .select(*releases.columns)
     )
 
 
+def revised_figures(observations: DataFrame) -> DataFrame:
+    """The figures whose latest release differs from the first reported one, which features use."""
+    figures = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            first_reported(F.col(metric)).cast("double").alias("first_value"),
+            F.max_by(metric, F.struct(*_RELEASE_ORDER)).cast("double").alias("latest_value"),
+        )
+        for metric in METRICS
+    ]
+    latest = F.col("latest_value")
+    return (
+        observations.groupBy(*FIGURE_KEY)
+        .agg(F.count("*").alias("versions"), F.array(*figures).alias("figures"))
+        .select(*FIGURE_KEY, "versions", F.inline("figures"))
+        .where(~latest.eqNullSafe(F.col("first_value")))
+        .withColumn("change", F.when(latest.isNull(), "withdrawn").otherwise("revised"))
+    )
+
+
 def daily_quality(observations: DataFrame) -> DataFrame:
     """Missing and implausible figures per UTC day of release, for zones and for city totals."""
     day = F.floor(F.unix_seconds("published_at") / _SECONDS_PER_DAY).cast("int")

@@ -57,7 +57,8 @@ def zone_quantiles(observations: DataFrame, provinces: DataFrame) -> DataFrame:
     for metric in (RENT, VACANCY):
         quantiles = F.percentile_approx(metric, [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
         named = (quantiles[at].alias(name) for at, name in enumerate(("p10", "p50", "p90")))
-        summaries.append(F.struct(F.lit(metric).alias("metric"), F.count(metric).alias("n"), *named))
+        count = F.count(metric).alias("n")
+        summaries.append(F.struct(F.lit(metric).alias("metric"), count, *named))
     return (
         zones.join(provinces, "city", "left")
         .groupBy("province", *scope)

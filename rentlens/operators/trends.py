@@ -8,7 +8,7 @@ from rentlens.functions.markets import is_headline
 from rentlens.operators.features import is_scorable
 from rentlens.operators.periods import RENT_GROWTH
 from rentlens.operators.regression import huber_line, least_squares
-from rentlens.sources.scratch import materialize
+from rentlens.sources.scratch import broadcast_if_small, materialize
 
 # A zone whose growth is this many percentage points off the trend counts as an outlier.
 OUTLIER_THRESHOLD = 3.0
@@ -39,8 +39,8 @@ def scatter_with_trend(features: DataFrame, edition: Edition = DEFAULT_EDITION)
     vacancy = edition.current.column(VACANCY)
     points = materialize(scatter_points(features, edition))
     lines = materialize(least_squares(points, vacancy, RENT_GROWTH, by=["bedroom_type"]))
-    fitted = F.col("intercept") + F.col("slope") * F.col(vacancy)
-    return points.join(lines, "bedroom_type").select(*points.columns, fitted.alias("fitted_growth"))
+    fitted = (F.col("intercept") + F.col("slope") * F.col(vacancy)).alias("fitted_growth")
+    return points.join(broadcast_if_small(lines), "bedroom_type").select(*points.columns, fitted)
 
 
 def lagged_vacancy_effect(changes: DataFrame, edition: Edition = DEFAULT_EDITION) -> DataFrame:
@@ -53,7 +53,7 @@ def lagged_vacancy_effect(changes: DataFrame, edition: Edition = DEFAULT_EDITION
 def robust_vacancy_trend(
     changes: DataFrame, edition: Edition = DEFAULT_EDITION, threshold: float = OUTLIER_THRESHOLD
 ) -> DataFrame:
-    """Per bedroom type, a line of zones' growth on current vacancy that mistyped rents can't bend."""
+    """Per bedroom type, the line of zones' growth on current vacancy, resistant to outliers."""
     zones = changes.where(~F.col("is_cma_total"))
     vacancy = edition.current.column(VACANCY)
     return huber_line(zones, vacancy, RENT_GROWTH, "bedroom_type", threshold)

@@ -36,7 +36,10 @@ def dashboard_page(
 
 
 def market_slice(
-    spark: SparkSession, data_dir: str, edition: Edition = DEFAULT_EDITION, bedroom_type: str = TOTAL
+    spark: SparkSession,
+    data_dir: str,
+    edition: Edition = DEFAULT_EDITION,
+    bedroom_type: str = TOTAL,
 ) -> DataFrame:
     """Every city's features for one bedroom type: the table that a dashboard opens with."""
     features = feature_table(DataFolder(spark, data_dir).observations(), edition)

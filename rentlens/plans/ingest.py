@@ -80,9 +80,10 @@ def workbook_validation(
     """Whether each delivered file can be ingested, and if not, which sheet is at fault."""
     delivery = DataFolder(spark, data_dir).delivery()
     decoded = decode_workbooks(read_workbooks(spark, delivery, optional=True))
-    judged = ingest.validate_workbooks(decoded, edition).select("path", "status", "sheet", "records")
+    workbooks = ingest.validate_workbooks(decoded, edition)
     ignored = other_files(spark, delivery).withColumn("status", F.lit("ignored"))
-    return judged.unionByName(ignored, allowMissingColumns=True)
+    every_file = workbooks.unionByName(ignored, allowMissingColumns=True)
+    return every_file.select("path", "status", "sheet", "records")
 
 
 def sheet_layouts(

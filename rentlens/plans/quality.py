@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.domain import DEFAULT_EDITION, Edition
-from rentlens.operators import geography, quality
+from rentlens.operators import geography, quality, releases
 from rentlens.operators.features import feature_table, scored_markets
 from rentlens.operators.periods import pivot_periods
 from rentlens.schemas import STAR_TABLES
@@ -70,3 +70,8 @@ def reconcile_published_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def suppression_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vacancy and rent figures are suppressed or of poor quality."""
     return quality.suppression_profile(DataFolder(spark, data_dir).observations())
+
+
+def revised_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures that a later release changed or withdrew, while the features keep the first one."""
+    return releases.revised_figures(DataFolder(spark, data_dir).observations())

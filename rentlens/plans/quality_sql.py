@@ -138,3 +138,17 @@ SELECT *, row_count / sum(row_count)
     OVER (PARTITION BY metric, is_cma_total, survey_date, bedroom_type) AS share
 FROM grades
 """
+
+REVISED_FIGURES = f"""
+WITH {OBSERVATIONS},
+figures AS (
+    SELECT city, zone, is_cma_total, bedroom_type, survey_date, count(*) AS versions, metric,
+        {first_reported("figure")} AS first_value,
+        last(figure ORDER BY published_at, obs_id) AS latest_value
+    FROM obs UNPIVOT INCLUDE NULLS (figure FOR metric IN (vacancy_rate, avg_rent, rental_universe))
+    GROUP BY ALL
+)
+SELECT *, if(latest_value IS NULL, 'withdrawn', 'revised') AS change
+FROM figures
+WHERE first_value IS DISTINCT FROM latest_value
+"""

@@ -13,7 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # These tables shrink about tenfold in Parquet; say so, lest large ones be taken for small.
     "spark.sql.sources.fileCompressionFactor": "10",
-    # A delivery has many small files, and by default each is listed by a task of its own.
+    # A delivery has many small files: list them and read them in larger groups than by default.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # A refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -4,17 +4,23 @@ Everything is written below a folder with a random name that this process create
 and nothing else, is removed: when its ``scratch_scope`` ends, or else when the application exits.
 """
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentlens.sources import files
 
+# The most Parquet that is broadcast on request. It takes some tens of times as much in memory.
+MAX_BROADCAST_BYTES = 2**20
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -40,8 +46,7 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """Compute a frame once, now, and return it as a scan of a scratch Parquet table.
 
     The result survives the loss of executors. Unlike a cache or an RDD checkpoint it also lets
-    each later reader prune columns and push filters down, and it tells the optimizer its true
-    size: that is how lookup tables get broadcast when they are small and shuffled when not.
+    each later reader prune columns and push filters down, and it tells the optimizer its size.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "stage")
@@ -49,6 +54,13 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a materialized table for broadcast if its files measure small, or else leave it be."""
+    folders = {posixpath.dirname(unquote(file)) for file in stored.inputFiles()}
+    size = sum(files.size_in_bytes(stored.sparkSession, folder) for folder in folders)
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made in this block when it ends. No DataFrame may outlive it."""

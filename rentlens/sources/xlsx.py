@@ -99,6 +99,8 @@ def _joined_runs(item: ElementTree.Element) -> str:
 
 
 def _unescape(text: str) -> str:
+    if "_x" not in text:
+        return text
     return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
 
 

@@ -1,7 +1,7 @@
 """Tables kept current from a stream of observations.
 
-Each job has a ``start_*`` function that returns the running query, and a ``read_*`` function for
-its table. Results do not depend on arrival order, batch sizes or restarts.
+``start`` returns the running query and ``read`` gives the table as of the last complete batch.
+What a table holds does not depend on arrival order, batch sizes or restarts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,69 +16,61 @@ from rentlens.streaming.feeds import start_batches
 from rentlens.streaming.keyed_table import KeyedTable
 
 
-def start_latest_observations(
-    observations: DataFrame, path: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep the latest release of every figure as copies, revisions and late rows arrive."""
-    table = _latest_table(observations.sparkSession, path)
-    return start_batches(releases.as_releases(observations), table.upsert, path, every)
+class LatestObservations:
+    """The latest release of every figure, and how many ``versions`` of it have been seen."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        schema = releases.as_releases(_no_observations(spark)).schema
+        self.path = path
+        self.table = KeyedTable(spark, path, schema, releases.latest_releases)
 
-def read_latest_observations(spark: SparkSession, path: str) -> DataFrame:
-    """Each figure's latest release, and how many ``versions`` of it have been seen."""
-    current = _latest_table(spark, path).read()
-    return current.select(*schemas.PUBLISHED_COLUMNS, "obs_id", "versions")
+    def start(self, observations: DataFrame, every: str | None = None) -> StreamingQuery:
+        rows = releases.as_releases(observations)
+        return start_batches(rows, self.table.upsert, self.path, every)
 
+    def read(self) -> DataFrame:
+        return self.table.read().select(*schemas.PUBLISHED_COLUMNS, "obs_id", "versions")
 
-def start_period_changes(
-    observations: DataFrame, path: str, every: str | None = None, edition: Edition = DEFAULT_EDITION
-) -> StreamingQuery:
-    """Keep every market's two periods and yearly changes up to date."""
-    table = _changes_table(observations.sparkSession, path, edition)
-    return start_batches(periods.period_values(observations, edition), table.upsert, path, every)
 
+class PeriodChanges:
+    """Every market's two periods and yearly changes, as ``periods.period_changes`` gives them."""
 
-def read_period_changes(
-    spark: SparkSession, path: str, edition: Edition = DEFAULT_EDITION
-) -> DataFrame:
-    """What ``periods.period_changes`` would give over all observations so far."""
-    current = _changes_table(spark, path, edition).read()
-    return current.drop(*periods.source_columns(edition).values())
+    def __init__(self, spark: SparkSession, path: str, edition: Edition = DEFAULT_EDITION):
+        self.path = path
+        self.edition = edition
+        schema = self._combine(periods.period_values(_no_observations(spark), edition)).schema
+        self.table = KeyedTable(spark, path, schema, self._combine)
 
+    def start(self, observations: DataFrame, every: str | None = None) -> StreamingQuery:
+        rows = periods.period_values(observations, self.edition)
+        return start_batches(rows, self.table.upsert, self.path, every)
 
-def start_quality_monitor(
-    observations: DataFrame, path: str, every: str | None = None
-) -> StreamingQuery:
-    """Count missing and implausible figures per day of release.
+    def read(self) -> DataFrame:
+        return self.table.read().drop(*periods.source_columns(self.edition).values())
 
-    The counts are Spark's own streaming state. That is two rows a day, so it needs no watermark,
-    and a row counts on its own day however late it comes.
-    """
-    store = _quality_versions(observations.sparkSession, path).write
-    return start_batches(releases.daily_quality(observations), store, path, every, "complete")
-
-
-def read_quality_monitor(spark: SparkSession, path: str) -> DataFrame:
-    """The daily counts as of the last batch."""
-    return _quality_versions(spark, path).read_latest()
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        combined = periods.combine_period_values(rows, self.edition)
+        return periods.with_yearly_changes(combined, self.edition)
 
 
-def _latest_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = releases.as_releases(_no_observations(spark)).schema
-    return KeyedTable(spark, path, schema, releases.latest_releases)
+class QualityMonitor:
+    """Counts of missing and implausible figures per day of release.
 
+    The counts are Spark's own streaming state. That is two rows a day, so it needs no watermark,
+    and a row counts on its own day however late it comes.
+    """
 
-def _changes_table(spark: SparkSession, path: str, edition: Edition) -> KeyedTable:
-    def combine(rows: DataFrame) -> DataFrame:
-        return periods.with_yearly_changes(periods.combine_period_values(rows, edition), edition)
-
-    schema = combine(periods.period_values(_no_observations(spark), edition)).schema
-    return KeyedTable(spark, path, schema, combine)
+    def __init__(self, spark: SparkSession, path: str):
+        schema = releases.daily_quality(_no_observations(spark)).schema
+        self.path = path
+        self.versions = NumberedParts(spark, path, "batch", schema)
 
+    def start(self, observations: DataFrame, every: str | None = None) -> StreamingQuery:
+        counts = releases.daily_quality(observations)
+        return start_batches(counts, self.versions.write, self.path, every, "complete")
 
-def _quality_versions(spark: SparkSession, path: str) -> NumberedParts:
-    schema = releases.daily_quality(_no_observations(spark)).schema
-    return NumberedParts(spark, path, "batch", schema)
+    def read(self) -> DataFrame:
+        return self.versions.read_latest()
 
 
 def _no_observations(spark: SparkSession) -> DataFrame:

@@ -41,7 +41,8 @@ def observation_rows(*changes: dict) -> list[tuple]:
 
 
 def observations(spark, *changes: dict):
-    return clean_observations(literal_table(spark, observation_rows(*changes), schemas.OBSERVATIONS))
+    stored = literal_table(spark, observation_rows(*changes), schemas.OBSERVATIONS)
+    return clean_observations(stored)
 
 
 def market(city, vacancy=(None, None), rent=(None, None), units=(None, None), **others):

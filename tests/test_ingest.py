@@ -102,7 +102,7 @@ def test_ingest_stores_good_files_in_order_and_reports_the_rest(spark, data_dir,
     assert rows_of(rejected, "path", "status", "sheet") == REJECTED
 
 
-def test_validation_judges_every_file(spark, data_dir):
+def test_validation_gives_every_file_a_status(spark, data_dir):
     ignored = ["RMR-LOUD-2025-EN.XLSX", "notes.txt", "year=2024/rmr-belor-2024-en.xlsx"]
     assert set(rows_of(ingest.workbook_validation(spark, data_dir))) == {
         ("rmr-belor-2025-en.xlsx", "ok", None, 12),
@@ -144,7 +144,8 @@ def test_layout_follows_the_headers_not_the_usual_positions(spark):
         ("Studio", 4, OCT25, 5, 2),
         ("Total", 8, OCT24, 9, 2),
     ]
-    assert rows_of(sheets.unusable_sheets(layouts)) == [("a.xlsx", UNITS_SHEET, "no row above Zone")]
+    unusable = sheets.unusable_sheets(layouts)
+    assert rows_of(unusable) == [("a.xlsx", UNITS_SHEET, "no row above Zone")]
 
 
 def test_another_edition_reads_its_own_date_labels(spark):
@@ -164,7 +165,9 @@ def test_rows_far_from_their_header_still_find_it(spark):
 
 
 def test_the_first_file_and_the_first_row_of_each_sheet_supply_a_figure(spark):
-    first = city_sheets({"A": (("**", 1), (None, None), (7, 7)), "A ": ((2, 3), (20, None), (8, 8))})
+    first = city_sheets(
+        {"A": (("**", 1), (None, None), (7, 7)), "A ": ((2, 3), (20, None), (8, 8))}
+    )
     second = city_sheets({"A": ((9, 9), (90, 91), (9, 9))})
     rows = grid(spark, {"rmr-belor-2025-en.xlsx": second, "rmr-belor-2025-2-en.xlsx": first})
     observations = ingest_rows(rows).observations
@@ -201,7 +204,8 @@ def decode_by_pattern(path: str, content: bytes) -> list[tuple]:
     for sheet, link in re.findall(r'name="([^"]*)"[^>]*r:id="(\w+)"', parts["xl/workbook.xml"]):
         cells, is_text = {}, {}
         pattern = r'<c r="([A-Z]+)(\d+)"(?: t="(\w+)")?>(.*?)</c>'
-        for name, row, kind, body in re.findall(pattern, parts[f"xl/worksheets/{links[link]}"], re.S):
+        sheet_xml = parts[f"xl/worksheets/{links[link]}"]
+        for name, row, kind, body in re.findall(pattern, sheet_xml, re.S):
             column = ord(name[-1]) - ord("A") + 26 * (len(name) - 1)
             if value := text(shared[int(text(body))] if kind == "s" else body):
                 cells[int(row) - 1, column], is_text[int(row) - 1, column] = value, bool(kind)

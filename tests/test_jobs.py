@@ -15,7 +15,7 @@ from rentlens.plans.ingest import run_ingest
 from rentlens.sources.database import embedded_database
 from rentlens.sources.tables import DataFolder
 from rentlens.sources.warehouse import ParquetWarehouse
-from rentlens.streaming.observations import read_period_changes
+from rentlens.streaming.observations import PeriodChanges
 from tests.support import assert_matches_sql, rows_of, sample_dir
 from tests.workbook_builder import city_sheets, deliver, workbook
 
@@ -113,7 +113,7 @@ def test_published_records_have_every_key(output, tmp_path):
 
 def test_stream_command_handles_what_has_arrived(spark, output, tmp_path):
     run("stream", "changes", output.path("observations"), tmp_path)
-    assert read_period_changes(spark, str(tmp_path)).count() == 30
+    assert PeriodChanges(spark, str(tmp_path)).read().count() == 30
 
 
 def test_every_named_query_explains_itself():
@@ -145,7 +145,8 @@ def test_full_refresh_equals_its_stages_in_sql(spark, ingested_samples):
         LEFT JOIN (SELECT city, count(*) AS forecast_rows FROM ({SCORING_ROWS}) GROUP BY city)
             USING (city)
     """
-    assert_matches_sql(refresh.full_refresh(spark, sample_dir("sf0.01")), expected, ingested_samples)
+    refreshed = refresh.full_refresh(spark, sample_dir("sf0.01"))
+    assert_matches_sql(refreshed, expected, ingested_samples)
 
 
 def test_rankings_from_workbooks_equal_load_and_report_in_sql(spark, ingested_samples):

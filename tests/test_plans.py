@@ -6,6 +6,7 @@ import pytest
 
 from rentlens.operators.features import feature_table
 from rentlens.plans import analysis, dashboard, ingest, reports, warehouse
+from rentlens.sources import scratch
 from rentlens.sources.tables import DataFolder
 from tests.support import sample_dir, session_settings
 
@@ -15,9 +16,13 @@ def features(spark, data_dir):
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(spark, capsys, monkeypatch):
     """A query's final plan as Spark would make it if no table were small enough to broadcast."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", -1)
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
 
     def explain(query) -> str:
         with session_settings(spark, large):

@@ -67,7 +67,8 @@ def test_ranks(frame, table, within, ties):
 @pytest.mark.parametrize("limit", [100, 10_000])
 def test_oversized_groups_get_the_same_numbers_as_windowed_ones(frame, table, limit):
     numbered = ranking.with_position_in_many_groups(frame, ["id"], ["group"], limit)
-    ranked = ranking.with_rank_in_many_groups(frame, "up", Ranking(F.col("value")), ["group"], limit)
+    by_value = Ranking(F.col("value"))
+    ranked = ranking.with_rank_in_many_groups(frame, "up", by_value, ["group"], limit)
     groups = groups_of(table, ["group"])
     assert column_by_id(numbered, "position") == (groups.cumcount() + 1).tolist()
     assert column_by_id(ranked, "up") == groups["value"].rank("min", na_option="bottom").tolist()

@@ -15,8 +15,9 @@ from rentlens.plans.warehouse import load_warehouse
 from rentlens.sources.numbered import NumberedParts
 from rentlens.sources.tables import DataFolder
 from rentlens.sources.warehouse import ParquetWarehouse
-from rentlens.streaming import keyed_table, observations, workbooks
+from rentlens.streaming import keyed_table, workbooks
 from rentlens.streaming.feeds import observation_feed
+from rentlens.streaming.observations import LatestObservations, PeriodChanges, QualityMonitor
 from rentlens.streaming.warehouse import start_warehouse_load
 from tests.support import observation_rows, rows_of, session_settings, write_parquet
 from tests.workbook_builder import city_sheets, deliver, workbook
@@ -71,10 +72,9 @@ def test_the_latest_release_wins_whole(spark, tmp_path, run_with_a_stop):
         [{"obs_id": 6, "published_at": on_day(20), "avg_rent": float("nan"), "vacancy_rate": 6.0}],
         [{"obs_id": 9, "published_at": on_day(2), "avg_rent": 900.0}, {"obs_id": 1, "city": "Vey"}],
     )
-    output = str(tmp_path / "out")
-    run_with_a_stop(lambda: observations.start_latest_observations(feed, output))
-    latest = observations.read_latest_observations(spark, output)
-    assert rows_of(latest, "city", "obs_id", "vacancy_rate", "avg_rent", "versions") == [
+    latest = LatestObservations(spark, str(tmp_path / "out"))
+    run_with_a_stop(lambda: latest.start(feed))
+    assert rows_of(latest.read(), "city", "obs_id", "vacancy_rate", "avg_rent", "versions") == [
         ("Belor", 6, 6.0, None, 3),
         ("Vey", 1, None, None, 1),
     ]
@@ -82,10 +82,10 @@ def test_the_latest_release_wins_whole(spark, tmp_path, run_with_a_stop):
 
 def test_period_changes(spark, awkward_dir, awkward_feed, tmp_path, run_with_a_stop, monkeypatch):
     monkeypatch.setattr(keyed_table, "MIN_PENDING", 2)
-    output = str(tmp_path / "out")
-    run_with_a_stop(lambda: observations.start_period_changes(awkward_feed, output), "snapshots")
+    changes = PeriodChanges(spark, str(tmp_path / "out"))
+    run_with_a_stop(lambda: changes.start(awkward_feed), "snapshots")
     expected = period_changes(DataFolder(spark, awkward_dir).observations())
-    assert rows_of(observations.read_period_changes(spark, output)) == rows_of(expected)
+    assert rows_of(changes.read()) == rows_of(expected)
 
 
 def test_quality_counts_late_rows_on_their_utc_day(spark, tmp_path, run_with_a_stop):
@@ -96,10 +96,10 @@ def test_quality_counts_late_rows_on_their_utc_day(spark, tmp_path, run_with_a_s
         [{"published_at": on_day(1, 0), "vacancy_rate": -1.0, "avg_rent": 5001.0}],
         [{"published_at": on_day(1, 23), "avg_rent": float("inf")}],
     )
-    output = str(tmp_path / "out")
+    monitor = QualityMonitor(spark, str(tmp_path / "out"))
     with session_settings(spark, {"spark.sql.session.timeZone": "America/Vancouver"}):
-        run_with_a_stop(lambda: observations.start_quality_monitor(feed, output))
-    assert rows_of(observations.read_quality_monitor(spark, output)) == [
+        run_with_a_stop(lambda: monitor.start(feed))
+    assert rows_of(monitor.read()) == [
         (date(2026, 1, 1), True, 2, 1, 1, 1, 1, 1),
         (date(2026, 1, 30), True, 1, 0, 0, 0, 0, 0),
     ]

@@ -67,7 +67,7 @@ def workbook(sheets: dict[str, list[list]], *, inline: bool = False) -> bytes:
 
 
 def raw_workbook(sheet_xml: dict[str, str], shared_xml: str = "") -> bytes:
-    """An archive from the XML of each sheet's rows. Parts are numbered against the sheets' order."""
+    """An archive from the XML of each sheet's rows. Parts are numbered in reverse order."""
     parts = {name: f"sheet{len(sheet_xml) - at}.xml" for at, name in enumerate(sheet_xml)}
     entries = "".join(f'<sheet name={quoteattr(n)} r:id="{part}"/>' for n, part in parts.items())
     links = [(part, "worksheet", f"/xl/worksheets/{part}") for part in parts.values()]

@@ -8,7 +8,7 @@ from rentlens.functions.markets import first_reported
 from rentlens.operators.bootstrap import with_intervals
 from rentlens.operators.forecasting import KEY
 from rentlens.operators.ranking import exact_median, quantile_edges, with_bins, with_position
-from rentlens.sources.scratch import materialize
+from rentlens.sources.scratch import as_lookup, materialize
 
 # A rent that changes by more than this factor in a year is taken for a mistake.
 SUSPECT_FACTOR = 2
@@ -29,7 +29,7 @@ def realized_errors(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
     actuals = dated.groupBy(_FORECAST_KEY).agg(first_reported(F.col(RENT)).alias("actual"))
     return (
         forecasts.where(F.col("predicted_rent").isNotNull())
-        .join(actuals, _FORECAST_KEY)
+        .join(as_lookup(actuals), _FORECAST_KEY)
         .withColumn("residual", F.col("actual") - F.col("predicted_rent"))
     )
 

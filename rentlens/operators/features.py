@@ -8,7 +8,7 @@ from rentlens.functions.markets import is_headline
 from rentlens.operators import periods
 from rentlens.operators.periods import RENT_GROWTH
 from rentlens.operators.ranking import Ranking, with_ranks
-from rentlens.sources.scratch import materialize
+from rentlens.sources.scratch import as_lookup, materialize
 
 
 def is_scorable(edition: Edition = DEFAULT_EDITION) -> Column:
@@ -77,7 +77,7 @@ def with_features(
     """Add yearly changes, tightness and the city's ranks to every row of period values."""
     changes = _stored_changes(wide, edition)
     scored = with_market_tightness(changes, edition, growth_tightens=growth_tightens)
-    return scored.join(materialize(city_ranks(changes, edition)), "city", "left")
+    return scored.join(as_lookup(city_ranks(changes, edition)), "city", "left")
 
 
 def scored_markets(observations: DataFrame, edition: Edition = DEFAULT_EDITION) -> DataFrame:

@@ -15,6 +15,7 @@ from rentlens.functions.numbers import weighted_mean
 from rentlens.functions.text import place_name
 from rentlens.operators.periods import first_figures
 from rentlens.operators.ranking import Ranking, with_rank_in_many_groups
+from rentlens.sources.scratch import as_lookup
 
 
 def zone_directory(observations: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def zone_heatmap(wide: DataFrame, edition: Edition = DEFAULT_EDITION) -> DataFra
     zones = priced.where(~F.col("is_cma_total")).select(*peers, "zone", rent, vacancy)
     dearest_first = Ranking(F.col(rent), descending=True)
     ranked = with_rank_in_many_groups(zones, "rent_rank", dearest_first, within=peers)
-    return ranked.join(benchmarks, peers, "left").select(
+    return ranked.join(as_lookup(benchmarks), peers, "left").select(
         "city",
         "zone",
         "bedroom_type",

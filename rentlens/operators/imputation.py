@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rentlens.domain import RENT, UNIT_TYPES
 from rentlens.functions.markets import first_reported
-from rentlens.sources.scratch import materialize
+from rentlens.sources.scratch import as_lookup, materialize
 
 _FIT = ["city", "survey_date"]
 _TYPES = range(len(UNIT_TYPES))
@@ -28,7 +28,8 @@ def fill_suppressed_rents(observations: DataFrame) -> DataFrame:
     next, links the zone to the type. ``zone_cells`` counts the zone's own usable rents.
     """
     zones = materialize(_zone_rents(observations))
-    gaps = zones.withColumn("gap", F.explode("gaps")).join(_bedroom_effects(zones), _FIT)
+    effects = as_lookup(_bedroom_effects(zones))
+    gaps = zones.withColumn("gap", F.explode("gaps")).join(effects, _FIT)
 
     def of_gap(stem: str) -> Column:
         return F.get(F.array(*(f"{stem}_{t}" for t in _TYPES)), F.col("gap"))

@@ -13,7 +13,7 @@ from rentlens.functions.text import city_from_path, is_city_total
 from rentlens.operators import sheets
 from rentlens.operators.ranking import with_position
 from rentlens.sources.deliveries import DecodedWorkbooks
-from rentlens.sources.scratch import materialize
+from rentlens.sources.scratch import as_lookup, materialize
 
 # How far a sheet got, from worst to best. A file has the status of its worst sheet.
 SHEET_STATUSES = ("missing_sheet", "no_header", "no_records", "ok")
@@ -42,7 +42,7 @@ def list_workbooks(workbooks: DataFrame) -> DataFrame:
     numbered = with_position(materialize(listed), ["path"])
     per_city = numbered.groupBy("city").agg(F.count("*").alias("city_files"))
     columns = ["path", "position", "city", "size_bytes", "city_files"]
-    return numbered.join(per_city, "city").select(*columns)
+    return numbered.join(as_lookup(per_city), "city").select(*columns)
 
 
 def validate_workbooks(decoded: DecodedWorkbooks, edition: Edition = DEFAULT_EDITION) -> DataFrame:

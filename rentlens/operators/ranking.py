@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.sources.scratch import broadcast_if_small, materialize
+from rentlens.sources.scratch import as_lookup, broadcast_if_small, materialize
 
 # The largest group that is handed to an ordinary window, and so to a single task.
 MAX_WINDOW_ROWS = 100_000
@@ -200,7 +200,7 @@ def _with_spans(ranged: DataFrame, group: Sequence[str], weight: Column) -> Data
         .withColumn("_earlier", so_far - F.col("_weight"))
         .withColumn("_size", F.sum("_weight").over(whole_group))
     )
-    return _attach(ranged, broadcast_if_small(materialize(spans)), [*group, "_range"])
+    return _attach(ranged, as_lookup(spans), [*group, "_range"])
 
 
 def _attach(frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from rentlens.domain import (
 )
 from rentlens.functions.numbers import as_number, number_text, parse_number, truncate
 from rentlens.functions.text import is_footnote, strip_space
-from rentlens.sources.scratch import materialize
+from rentlens.sources.scratch import as_lookup, materialize
 
 ROWS_PER_BAND = 4096
 
@@ -165,7 +165,7 @@ def zone_mismatches(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     )
     problem = F.when(F.greatest(*names) > 1, "repeated").when(F.least(*names) == 0, "missing")
     flagged = per_zone.withColumn("problem", problem).dropna(subset=["problem"])
-    return flagged.join(complete_files, "path", "left_semi")
+    return flagged.join(as_lookup(complete_files), "path", "left_semi")
 
 
 def rows_per_label(zones: DataFrame, names: list[str]) -> DataFrame:

@@ -35,7 +35,7 @@ def approximate_tightness(
 
     edges, shares = {}, {}
     for name, found in zip(inputs, quantiles, strict=True):
-        values = np.array(found or [0.0])
+        values = np.clip(found or [0.0], -1e300, 1e300)
         # Each marker gets a bin to itself, and so does each gap between two of them.
         edges[name] = np.union1d(values, np.nextafter(values, -np.inf))
         tops = np.append(edges[name], np.inf)

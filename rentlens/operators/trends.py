@@ -8,7 +8,7 @@ from rentlens.functions.markets import is_headline
 from rentlens.operators.features import is_scorable
 from rentlens.operators.periods import RENT_GROWTH
 from rentlens.operators.regression import huber_line, least_squares
-from rentlens.sources.scratch import broadcast_if_small, materialize
+from rentlens.sources.scratch import as_lookup, materialize
 
 # A zone whose growth is this many percentage points off the trend counts as an outlier.
 OUTLIER_THRESHOLD = 3.0
@@ -38,9 +38,9 @@ def scatter_with_trend(features: DataFrame, edition: Edition = DEFAULT_EDITION)
     """``scatter_points`` with the growth that its bedroom type's trend line expects of each."""
     vacancy = edition.current.column(VACANCY)
     points = materialize(scatter_points(features, edition))
-    lines = materialize(least_squares(points, vacancy, RENT_GROWTH, by=["bedroom_type"]))
+    lines = least_squares(points, vacancy, RENT_GROWTH, by=["bedroom_type"])
     fitted = (F.col("intercept") + F.col("slope") * F.col(vacancy)).alias("fitted_growth")
-    return points.join(broadcast_if_small(lines), "bedroom_type").select(*points.columns, fitted)
+    return points.join(as_lookup(lines), "bedroom_type").select(*points.columns, fitted)
 
 
 def lagged_vacancy_effect(changes: DataFrame, edition: Edition = DEFAULT_EDITION) -> DataFrame:

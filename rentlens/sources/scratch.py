@@ -54,6 +54,15 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def as_lookup(frame: DataFrame) -> DataFrame:
+    """Prepare the one-row-per-key side of a join whose other side may have a hot key.
+
+    If it measures small it is broadcast. If not, storing it still matters: Spark splits a skewed
+    join only between two plain shuffles, not where one side has just been aggregated on the key.
+    """
+    return broadcast_if_small(materialize(frame))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a materialized table for broadcast if its files measure small, or else leave it be."""
     folders = {posixpath.dirname(unquote(file)) for file in stored.inputFiles()}

@@ -80,7 +80,9 @@ class ParquetWarehouse(Warehouse):
         return read_table(self.spark, self.path(table), WAREHOUSE[table])
 
     def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path(table))
+        # The default committer would adopt the files that a killed append left half-committed.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+        writer.parquet(self.path(table), mode="append")
 
     def replace(self, contents: Mapping[str, DataFrame]) -> None:
         for table, rows in contents.items():

@@ -12,7 +12,6 @@ from xml.etree import ElementTree
 
 # Cell types that hold text: shared, inline, and the stored result of a formula.
 _TEXT_TYPES = ("s", "inlineStr", "str")
-_ERROR_TYPE = "e"
 
 # The format's last column is XFD.
 _MAX_COLUMNS = 16_384
@@ -66,7 +65,7 @@ class Workbook:
         for child in cell:
             if child.tag.endswith("}is"):
                 return _joined_runs(child)
-            if child.tag.endswith("}v") and child.text and kind != _ERROR_TYPE:
+            if child.tag.endswith("}v") and child.text:
                 return self._shared_text[int(child.text)] if kind == "s" else _unescape(child.text)
         return None
 

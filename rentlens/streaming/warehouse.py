@@ -1,6 +1,7 @@
 """Load the star schema continuously."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.operators import star
@@ -33,3 +34,14 @@ def start_warehouse_load(
             parts.write(rows, batch_id)
 
     return start_batches(observations, load, warehouse.root, every)
+
+
+def load_progress(warehouse: ParquetWarehouse, starting_cities: DataFrame) -> DataFrame:
+    """Per stored city, whether it is new since ``starting_cities`` and the facts it has so far."""
+    known = starting_cities.select(F.col("id").alias("city_id"), F.lit(False).alias("is_new"))
+    return (
+        star.city_checksums(warehouse.star())
+        .join(known, "city_id", "left")
+        .fillna(True, ["is_new"])
+        .select("city", "city_id", "province", "is_new", "vacancy_facts", "rent_facts", "rent_sum")
+    )

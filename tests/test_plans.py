@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentlens.operators.features import feature_table
+from rentlens.operators.star import observation_facts
 from rentlens.plans import analysis, dashboard, ingest, reports, warehouse
 from rentlens.sources import scratch
 from rentlens.sources.tables import DataFolder
-from tests.support import sample_dir, session_settings
+from tests.support import OCT25, sample_dir, session_settings
 
 
 def features(spark, data_dir):
@@ -70,3 +72,41 @@ def test_the_cheapest_cities_are_narrowed_down_before_the_shuffle(plan_of):
 
 def test_approximate_tightness_is_applied_without_a_shuffle(plan_of):
     assert "Exchange" not in plan_of(analysis.approx_market_tightness)
+
+
+@pytest.fixture
+def hot_city_dir(spark, tmp_path):
+    """Observations of which one city holds most, in several files so that they can be split."""
+    number = F.col("id")
+    spark.range(40_000, numPartitions=8).select(
+        number.alias("obs_id"),
+        F.when(number % 7 > 0, 0).otherwise(number % 300).cast("string").alias("city"),
+        F.floor(number / 2).cast("string").alias("zone"),
+        (number % 11 == 0).alias("is_cma_total"),
+        F.lit(OCT25).alias("survey_date"),
+        F.when(number % 2 == 0, "Studio").otherwise("Total").alias("bedroom_type"),
+        F.when(number % 3 > 0, number.cast("double")).alias("avg_rent"),
+    ).write.parquet(str(tmp_path / "observations.parquet"))
+    return str(tmp_path)
+
+
+def vacancy_facts(spark, data_dir):
+    cities = spark.range(300).withColumn("name", F.col("id").cast("string"))
+    return observation_facts(DataFolder(spark, data_dir).observations(), cities)["vacancy_rates"]
+
+
+@pytest.mark.parametrize("query", [vacancy_facts, features, analysis.fill_suppressed_rents])
+def test_joins_on_a_hot_city_are_split(spark, plan_of, hot_city_dir, query):
+    eager_to_split = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+
+    def executed(spark, _):
+        frame = query(spark, hot_city_dir)
+        frame.collect()
+        return frame
+
+    with session_settings(spark, eager_to_split):
+        assert "SortMergeJoin(skew=true) [city#" in plan_of(executed)

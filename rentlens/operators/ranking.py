@@ -43,7 +43,8 @@ def with_position(
     group = list(within) or ["_whole_table"]
     ranged = _sort_into_ranges(frame.withColumn("_whole_table", F.lit(True)), [*within, *order])
     position = F.col("_earlier") + (F.col("_serial") - F.col("_first_serial")) + 1
-    return _with_spans(ranged, group, F.lit(1)).select(*frame.columns, position.alias("position"))
+    placed = _attach(ranged, as_lookup(_spans(ranged, group, F.lit(1))), [*group, "_range"])
+    return placed.select(*frame.columns, position.alias("position"))
 
 
 def with_ranks(
@@ -60,7 +61,7 @@ def with_ranks(
     Only distinct values are sorted, so a value held by most rows costs no more than any other.
     ``frame`` is read twice; materialize it first if it is costly.
     """
-    ladder = _value_ladder(frame, list(rankings.values()), within)
+    ladder = as_lookup(_value_ladder(frame, list(rankings.values()), within))
     offset = 1 if ties == "min" else (F.col("_ties") + 1) / 2
     ranked = frame
     for index, (name, ranking) in enumerate(rankings.items()):
@@ -173,7 +174,7 @@ def _value_ladder(
     ranged = _sort_into_ranges(counts, order)
     so_far = F.sum("_ties").over(Window.partitionBy(*group, "_range").orderBy("_serial"))
     before = (F.col("_earlier") + so_far - F.col("_ties")).alias("_before")
-    placed = _with_spans(ranged, group, F.col("_ties"))
+    placed = _attach(ranged, _spans(ranged, group, F.col("_ties")), [*group, "_range"])
     return placed.select(*group, "_value", "_ties", before, "_size")
 
 
@@ -186,21 +187,20 @@ def _sort_into_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFr
     return materialize(frame.orderBy(*order).withColumns(marks))
 
 
-def _with_spans(ranged: DataFrame, group: Sequence[str], weight: Column) -> DataFrame:
-    """Tell each row where its group starts in its range, and what the group weighs elsewhere.
+def _spans(ranged: DataFrame, group: Sequence[str], weight: Column) -> DataFrame:
+    """One row per group and range: where the group starts there, and what it weighs elsewhere.
 
     That is ``_first_serial``, the weight in ``_earlier`` ranges, and the group's whole ``_size``.
     A window here sees one row per shuffle partition at most, however large the table is.
     """
     whole_group = Window.partitionBy(*group)
     so_far = F.sum("_weight").over(whole_group.orderBy("_range"))
-    spans = (
+    return (
         ranged.groupBy(*group, "_range")
         .agg(F.sum(weight).alias("_weight"), F.min("_serial").alias("_first_serial"))
         .withColumn("_earlier", so_far - F.col("_weight"))
         .withColumn("_size", F.sum("_weight").over(whole_group))
     )
-    return _attach(ranged, as_lookup(spans), [*group, "_range"])
 
 
 def _attach(frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 # A trial step's damping is how much the points beyond the Huber threshold add to the curvature.
 # Near 0 the step is Newton's, which lands on the minimum once the right points are inside the
 # threshold; at 1 it is reweighted least squares, which is slow but never does harm. The dampings
-# between are tried only for groups where Newton's step has just failed, which are tiny ones.
+# between are tried only for groups where Newton's step has just failed, usually tiny ones.
 _USUAL_DAMPINGS = [1e-10, 1.0]
 _ALL_DAMPINGS = _USUAL_DAMPINGS + [0.5**halvings for halvings in range(1, 24)]
 

@@ -26,7 +26,10 @@ def workbook_feed(
 ) -> DataFrame:
     """The workbooks that land at the top of a folder. Each must appear whole, as by a rename."""
     reader = _file_reader(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILES)
-    return as_workbooks(reader.load(f"{folder}/{WORKBOOK_GLOB}"), folder)
+    # A glob in the path would make every trigger look up each file singly. Listing the folder
+    # takes one request, and ``as_workbooks`` then drops what was found in subfolders.
+    found = reader.load(folder, pathGlobFilter=WORKBOOK_GLOB, recursiveFileLookup=True)
+    return as_workbooks(found, folder)
 
 
 def start_batches(

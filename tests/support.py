@@ -16,6 +16,13 @@ from rentlens.sources.tables import clean_observations, literal_table
 
 OCT23, OCT24, OCT25, OCT26 = (date(year, 10, 1) for year in range(2023, 2027))
 
+# Settings under which Spark treats a few kilobytes as it would a skewed partition of gigabytes.
+EAGER_TO_SPLIT = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 _OBSERVATION_DEFAULTS = {
     "city": "Belor",
     "is_cma_total": True,

@@ -10,7 +10,7 @@ from rentlens.operators.star import observation_facts
 from rentlens.plans import analysis, dashboard, ingest, reports, warehouse
 from rentlens.sources import scratch
 from rentlens.sources.tables import DataFolder
-from tests.support import OCT25, sample_dir, session_settings
+from tests.support import EAGER_TO_SPLIT, OCT25, sample_dir, session_settings
 
 
 def features(spark, data_dir):
@@ -97,16 +97,10 @@ def vacancy_facts(spark, data_dir):
 
 @pytest.mark.parametrize("query", [vacancy_facts, features, analysis.fill_suppressed_rents])
 def test_joins_on_a_hot_city_are_split(spark, plan_of, hot_city_dir, query):
-    eager_to_split = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-
     def executed(spark, _):
         frame = query(spark, hot_city_dir)
         frame.collect()
         return frame
 
-    with session_settings(spark, eager_to_split):
+    with session_settings(spark, EAGER_TO_SPLIT):
         assert "SortMergeJoin(skew=true) [city#" in plan_of(executed)

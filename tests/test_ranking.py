@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rentlens.operators import ranking
 from rentlens.operators.ranking import Ranking
-from tests.support import rows_of, session_settings
+from rentlens.sources import scratch
+from tests.support import EAGER_TO_SPLIT, rows_of, session_settings
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -99,3 +100,15 @@ def test_an_average_rank_counts_lower_values_and_half_the_ties(spark, values):
     ranked = ranking.with_ranks(frame, {"rank": Ranking(F.col("value"))}, ties="average")
     expected = [sum(v < own for v in values) + (values.count(own) + 1) / 2 for own in values]
     assert column_by_id(ranked, "rank") == expected
+
+
+def test_a_value_held_by_most_rows_is_split_when_its_ranks_cannot_be_broadcast(
+    spark, monkeypatch, capsys
+):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", -1)
+    mostly_zero = Ranking(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **EAGER_TO_SPLIT}):
+        ranked = ranking.with_ranks(spark.range(40_000, numPartitions=8), {"rank": mostly_zero})
+        assert sum(row.rank == 1 for row in ranked.collect()) == 36_001
+    ranked.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out

@@ -92,8 +92,8 @@ def unusable_sheets(layouts: DataFrame) -> DataFrame:
 
 def zone_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """The rows that describe a ``zone``, each with every column of its sheet's layout."""
-    found = _below_header(rows, layouts).where(_is_zone_row())
-    return found.withColumn("zone", strip_space(F.get("cells", 0)))
+    labelled = rows.where(_is_zone_row()).withColumn("zone", strip_space(F.get("cells", 0)))
+    return _below_header(labelled, layouts)
 
 
 def unpivot(rows: DataFrame, layouts: DataFrame, edition: Edition = DEFAULT_EDITION) -> DataFrame:

@@ -10,7 +10,6 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,12 +130,14 @@ def _is_packed(delivery: str) -> bool:
 
 
 def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    try:
-        found = spark.read.format("binaryFile").load(f"{folder}/{WORKBOOK_GLOB}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return literal_table(spark, [], schemas.WORKBOOKS)
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"There is no delivery at {folder}")
+    # Subfolders are left out, but Spark would take one named like ``year=2024`` for a partition
+    # and read it in place of the top level. Recursive lookup prevents that; its files are dropped.
+    looks_partitioned = bool(files.matching_paths(spark, f"{folder}/{{*=*,*/*=*}}"))
+    found = spark.read.format("binaryFile").load(
+        folder, pathGlobFilter=WORKBOOK_GLOB, recursiveFileLookup=looks_partitioned
+    )
     return as_workbooks(found, folder).unionByName(empty_workbooks(spark, folder))
 
 

@@ -54,11 +54,11 @@ def with_finite_figures(frame: DataFrame) -> DataFrame:
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: T.StructType, *, optional: bool = False
+    spark: SparkSession, path: str, schema: T.StructType, *, optional: bool = False, **options: bool
 ) -> DataFrame:
-    """Read all Parquet files below a path. A missing table is an error, or empty if optional."""
+    """Read a Parquet table, partitioned or not. A missing one is an error unless optional."""
     if files.exists(spark, path):
-        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+        return spark.read.schema(schema).parquet(path, **options).select(*schema.names)
     if optional:
         return literal_table(spark, [], schema)
     raise FileNotFoundError(f"There is no table at {path}")

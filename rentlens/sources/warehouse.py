@@ -77,7 +77,8 @@ class ParquetWarehouse(Warehouse):
                 self.append(table, literal_table(self.spark, [], schema))
 
     def read(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.path(table), WAREHOUSE[table])
+        # A streaming load adds folders of its own beside the files of a batch load.
+        return read_table(self.spark, self.path(table), WAREHOUSE[table], recursiveFileLookup=True)
 
     def append(self, table: str, rows: DataFrame) -> None:
         # The default committer would adopt the files that a killed append left half-committed.

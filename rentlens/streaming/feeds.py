@@ -16,7 +16,7 @@ _BINARY_FILES = "path string, modificationTime timestamp, length long, content b
 def observation_feed(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The observations in the Parquet files that land in a folder."""
+    """The observations in the Parquet files that land below a folder, each with every column."""
     reader = _file_reader(spark, files_per_batch).option("recursiveFileLookup", True)
     return clean_observations(reader.schema(schemas.OBSERVATIONS).parquet(folder))
 

@@ -15,6 +15,7 @@ from rentlens.operators import sheets
 from rentlens.operators.ingest import ingest_rows
 from rentlens.operators.periods import pivot_periods
 from rentlens.plans import ingest, ingest_sql
+from rentlens.sources.deliveries import read_workbooks
 from rentlens.sources.tables import DataFolder, literal_table
 from tests.support import (
     OCT24,
@@ -125,6 +126,11 @@ def test_scan_pads_rows_and_drops_all_of_a_file_that_fails_halfway(spark, data_d
     assert rows["short", VACANCY_SHEET, 0] == ["x"]
 
 
+def test_subfolders_are_not_read(spark, tmp_path):
+    folder = deliver(tmp_path, {"rmr-a.xlsx": b"x", "old/rmr-b.xlsx": b"x", "old/rmr-c.xlsx": b""})
+    assert rows_of(read_workbooks(spark, folder), "path") == [("rmr-a.xlsx",)]
+
+
 @pytest.mark.parametrize("files", [{}, {"old/rmr-belor-2025-en.xlsx": b"x", "notes.txt": b"x"}])
 def test_a_delivery_without_workbooks_is_an_error(spark, tmp_path, files):
     with pytest.raises(FileNotFoundError, match="matches rmr-"):

@@ -12,8 +12,8 @@ from rentlens.plans.dashboard import selected_forecasts
 from rentlens.sources import files
 from rentlens.sources.json_records import write_json_records
 from rentlens.sources.scratch import materialize, scratch_scope, shared_folder
-from rentlens.sources.tables import literal_table
-from tests.support import OCT26, write_parquet
+from rentlens.sources.tables import literal_table, read_observations
+from tests.support import OCT26, market, observations, rows_of, write_parquet
 
 
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
@@ -31,6 +31,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_observations_may_be_partitioned(spark, tmp_path):
+    rows = observations(spark, *market("Belor", rent=(900, 950)))
+    rows.write.partitionBy("survey_date", "is_cma_total").parquet(str(tmp_path / "table"))
+    assert rows_of(read_observations(spark, str(tmp_path / "table"))) == rows_of(rows)
+
+
 def test_missing_forecasts_select_nothing(spark, tmp_path):
     filters = [(1, None, ["Belor"])]
     write_parquet(tmp_path / "dashboard_filters.parquet", filters, schemas.DASHBOARD_FILTERS)

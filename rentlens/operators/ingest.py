@@ -63,6 +63,7 @@ def ingest_rows(
     null. A label repeated within a file gives one observation per combination of its rows, while
     a row delivered twice counts once. ``files`` is ``DecodedWorkbooks.files``, if there is one.
     """
+    files = _files_named_in(rows) if files is None else files
     layouts = materialize(sheets.find_layouts(rows, edition))
     statuses = materialize(_file_statuses(layouts, sheets.record_counts(rows, layouts), files))
     is_ok = F.col("status") == "ok"
@@ -80,23 +81,24 @@ def ingest_rows(
     )
 
 
-def _file_statuses(layouts: DataFrame, counts: DataFrame, files: DataFrame | None) -> DataFrame:
+def _files_named_in(rows: DataFrame) -> DataFrame:
+    """Of files decoded elsewhere, only the paths are known."""
+    unknown = {"modified_at": "timestamp", "sheet_widths": "map<string, int>", "error": "string"}
+    nulls = {name: F.lit(None).cast(kind) for name, kind in unknown.items()}
+    return rows.select("path").distinct().withColumns(nulls)
+
+
+def _file_statuses(layouts: DataFrame, counts: DataFrame, files: DataFrame) -> DataFrame:
     """Stack all that is known of each sheet, as an index into ``SHEET_STATUSES``, and reduce it."""
     no_header, no_records, ok = (F.lit(stage) for stage in range(1, len(SHEET_STATUSES)))
     header_stage = F.when(F.col("columns").isNull(), no_header).otherwise(no_records)
-    evidence = [
-        layouts.select("path", "sheet", header_stage.alias("stage")).withColumns(
-            {"modified_at": F.lit(None).cast("timestamp"), "error": F.lit(None).cast("string")}
-        ),
-        counts.withColumn("stage", ok),
-    ]
-    if files is not None:
-        present = F.explode_outer(F.map_keys("sheet_widths")).alias("sheet")
-        evidence.append(
-            files.select("path", present, no_header.alias("stage"), "modified_at", "error")
-        )
-    stacked = reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), evidence)
-
+    headers = layouts.select("path", "sheet", header_stage.alias("stage"))
+    present = F.explode_outer(F.map_keys("sheet_widths")).alias("sheet")
+    stacked = (
+        files.select("path", present, no_header.alias("stage"), "modified_at", "error")
+        .unionByName(headers, allowMissingColumns=True)
+        .unionByName(counts.withColumn("stage", ok), allowMissingColumns=True)
+    )
     reached = [
         F.struct(
             F.max(F.when(F.col("sheet") == name, F.col("stage")).otherwise(0)).alias("stage"),

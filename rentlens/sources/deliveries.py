@@ -19,14 +19,19 @@ from rentlens import schemas
 from rentlens.domain import SHEET_NAMES, WORKBOOK_PREFIX, WORKBOOK_SUFFIX
 from rentlens.functions.text import is_workbook
 from rentlens.sources import files, xlsx
-from rentlens.sources.scratch import materialize
+from rentlens.sources.scratch import as_lookup, materialize
 from rentlens.sources.tables import literal_table, read_table
 
 cloudpickle.register_pickle_by_value(xlsx)
 
 WORKBOOK_GLOB = f"{WORKBOOK_PREFIX}*{WORKBOOK_SUFFIX}"
 
-# The decoder emits sheet rows, and after them one row without a sheet that describes the file.
+# Decoding takes about two seconds a megabyte, so a large workbook is divided among tasks: one for
+# each so many bytes, but not so many that sending every one a copy costs more than it saves.
+BYTES_PER_SHARE = 2**18
+MAX_SHARES = 32
+
+# The decoder emits sheet rows, and after them one row without a sheet that describes its share.
 _FILE_SUMMARY = [
     T.StructField("modified_at", T.TimestampType()),
     T.StructField("sheet_widths", T.MapType(T.StringType(), T.IntegerType())),
@@ -52,7 +57,7 @@ class DecodedWorkbooks:
         readable = self.files.where(F.col("error").isNull())
         missing = F.col("sheet_widths")[F.col("sheet")] - F.size("cells")
         padded = F.concat("cells", F.array_repeat(F.lit(None).cast("string"), missing))
-        rows = self.rows.join(readable, "path").withColumn("cells", padded)
+        rows = self.rows.join(as_lookup(readable), "path").withColumn("cells", padded)
         return rows.select(*schemas.SHEET_ROWS.names)
 
 
@@ -90,19 +95,23 @@ def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return literal_table(spark, [(name, None, b"") for name in names], schemas.WORKBOOKS)
 
 
-def decode_workbooks(workbooks: DataFrame, sheets: Sequence[str] = SHEET_NAMES) -> DecodedWorkbooks:
+def decode_workbooks(
+    workbooks: DataFrame,
+    sheets: Sequence[str] = SHEET_NAMES,
+    bytes_per_share: int = BYTES_PER_SHARE,
+) -> DecodedWorkbooks:
     """Decode the named sheets of every workbook, once. A damaged file never fails the job."""
-    output = to_arrow_schema(_DECODED)
+    output, row_columns = to_arrow_schema(_DECODED), schemas.SHEET_ROWS.names
 
-    def records(path: str, modified_at: object, content: bytes) -> Iterator[dict]:
+    def records(path: str, modified_at: object, content: bytes, **share: int) -> Iterator[dict]:
         summary = {"path": path, "modified_at": modified_at}
         try:
             book = xlsx.Workbook(content)
             widths = {sheet: 0 for sheet in sheets if book.has_sheet(sheet)}
             for sheet in widths:
-                for row_idx, first_is_text, cells in book.rows(sheet):
+                for row_idx, first_is_text, cells in book.rows(sheet, **share):
                     widths[sheet] = max(widths[sheet], len(cells))
-                    yield dict(zip(output.names, (path, sheet, row_idx, first_is_text, cells)))
+                    yield dict(zip(row_columns, (path, sheet, row_idx, first_is_text, cells)))
             summary["sheet_widths"] = list(widths.items())
         except MemoryError:
             raise
@@ -116,15 +125,36 @@ def decode_workbooks(workbooks: DataFrame, sheets: Sequence[str] = SHEET_NAMES)
         while chunk := list(islice(found, 10_000)):
             yield pa.RecordBatch.from_pylist(chunk, output)
 
-    inputs = _on_all_cores(workbooks.select(*schemas.WORKBOOKS.names))
-    decoded = materialize(inputs.mapInArrow(decode, _DECODED))
+    decoded = materialize(_into_shares(workbooks, bytes_per_share).mapInArrow(decode, _DECODED))
     is_summary = F.col("sheet").isNull()
     return DecodedWorkbooks(
-        files=decoded.where(is_summary).select("path", *(field.name for field in _FILE_SUMMARY)),
+        files=_combine_shares(decoded.where(is_summary), sheets),
         rows=decoded.where(~is_summary).select(*schemas.SHEET_ROWS.names),
     )
 
 
+def _into_shares(workbooks: DataFrame, bytes_per_share: int) -> DataFrame:
+    """One row per share of each workbook, spread over at least as many tasks as there are cores."""
+    shares = F.least(F.floor(F.length("content") / bytes_per_share) + 1, F.lit(MAX_SHARES))
+    cores = workbooks.sparkSession.sparkContext.defaultParallelism
+    return (
+        workbooks.select(*schemas.WORKBOOKS.names, shares.alias("shares"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .repartition(max(cores, workbooks.rdd.getNumPartitions()), "path", "share")
+    )
+
+
+def _combine_shares(summaries: DataFrame, sheets: Sequence[str]) -> DataFrame:
+    """A sheet is as wide as its widest share, and a file is unreadable if any share of it is."""
+    widest = F.array(*(F.max(F.try_element_at("sheet_widths", F.lit(name))) for name in sheets))
+    widths = F.map_from_arrays(F.lit(list(sheets)), widest)
+    present = F.map_filter(widths, lambda _, width: width.isNotNull())
+    return summaries.groupBy("path", "modified_at").agg(
+        F.when(F.min("error").isNull(), present).alias("sheet_widths"),
+        F.min("error").alias("error"),
+    )
+
+
 def _is_packed(delivery: str) -> bool:
     return delivery.rstrip("/").endswith(".parquet")
 
@@ -144,9 +174,3 @@ def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
 def _relative_path(spark: SparkSession, folder: str) -> Column:
     prefix = files.qualified(spark, folder).rstrip("/") + "/"
     return F.substr("path", F.lit(len(prefix) + 1)).alias("path")
-
-
-def _on_all_cores(workbooks: DataFrame) -> DataFrame:
-    """Decoding costs far more than its input's size suggests, so spread a small scan out."""
-    cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    return workbooks.repartition(cores) if workbooks.rdd.getNumPartitions() < cores else workbooks

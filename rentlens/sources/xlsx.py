@@ -10,6 +10,8 @@ import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
+Row = tuple[int, bool, list[str | None]]
+
 # Cell types that hold text: shared, inline, and the stored result of a formula.
 _TEXT_TYPES = ("s", "inlineStr", "str")
 
@@ -19,6 +21,11 @@ _MAX_COLUMNS = 16_384
 # Characters that XML cannot carry are written as _xHHHH_.
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
+# A sheet's XML is read in blocks of about this size, each ending where a row ends.
+BLOCK_BYTES = 2**18
+_ROW_START = re.compile(rb"""<(?:\w+:)?row(?=[\s/>])(?:[^>]*?\sr\s*=\s*["'](\d+))?""")
+_UP_TO_LAST_ROW_END = re.compile(rb".*</(?:\w+:)?row>", re.DOTALL)
+
 
 class Workbook:
     """An open archive. Rows are parsed as they are asked for, so a sheet is never held whole."""
@@ -43,22 +50,58 @@ class Workbook:
     def has_sheet(self, name: str) -> bool:
         return name in self._sheet_parts
 
-    def rows(self, sheet: str) -> Iterator[tuple[int, bool, list[str | None]]]:
-        """Each non-empty row's index from 0, whether column A is text, and its cells."""
-        number = 0
-        for row in self._elements(self._sheet_parts[sheet], "row"):
-            number = int(row.get("r", number + 1))
-            if not 0 < number < 2**31:
-                raise ValueError(f"Row number {number} is out of range")
-            values, first_is_text, column = {}, False, -1
-            for cell in row:
-                address = cell.get("r")
-                column = _column_index(address) if address else column + 1
-                if value := self._value(cell):
-                    values[column] = value
-                    first_is_text |= column == 0 and cell.get("t") in _TEXT_TYPES
-            if values:
-                yield number - 1, first_is_text, [values.get(at) for at in range(max(values) + 1)]
+    def rows(self, sheet: str, share: int = 0, shares: int = 1) -> Iterator[Row]:
+        """Each non-empty row's index from 0, whether column A is text, and its cells.
+
+        Several readers can divide a sheet by each taking one of ``shares`` shares. Unzipping is
+        quick and parsing slow, so each unzips it all but parses only its own blocks.
+        """
+        parser, number, can_skip = ElementTree.XMLPullParser(), 0, True
+        for index, (block, is_last) in enumerate(self._blocks(self._sheet_parts[sheet])):
+            is_mine = index % shares == share
+            # Only the parser can tell a row from the same text in a comment or the like.
+            can_skip &= b"<!" not in block and block.find(b"<?", 4 if index == 0 else 0) < 0
+            if can_skip and not (is_mine or is_last or index == 0):
+                for stated in _ROW_START.findall(block):
+                    number = int(stated or number + 1)
+                continue
+            parser.feed(block)
+            if is_last:
+                parser.close()
+            else:
+                parser.flush()
+            for _, element in parser.read_events():
+                if element.tag.endswith("}row"):
+                    number = int(element.get("r", number + 1))
+                    if is_mine and (row := self._row(number, element)):
+                        yield row
+                    element.clear()
+
+    def _blocks(self, part: str) -> Iterator[tuple[bytes, bool]]:
+        """A sheet's XML in pieces that end with a row, then the rest; and whether it is that."""
+        rest = b""
+        with self._archive.open(part) as stream:
+            while data := stream.read(BLOCK_BYTES):
+                if whole_rows := _UP_TO_LAST_ROW_END.match(data):
+                    yield rest + whole_rows[0], False
+                    rest = data[whole_rows.end() :]
+                else:
+                    rest += data
+        yield rest, True
+
+    def _row(self, number: int, cells: ElementTree.Element) -> Row | None:
+        if not 0 < number < 2**31:
+            raise ValueError(f"Row number {number} is out of range")
+        values, first_is_text, column = {}, False, -1
+        for cell in cells:
+            address = cell.get("r")
+            column = _column_index(address) if address else column + 1
+            if value := self._value(cell):
+                values[column] = value
+                first_is_text |= column == 0 and cell.get("t") in _TEXT_TYPES
+        if not values:
+            return None
+        return number - 1, first_is_text, [values.get(at) for at in range(max(values) + 1)]
 
     def _value(self, cell: ElementTree.Element) -> str | None:
         kind = cell.get("t")

@@ -15,7 +15,7 @@ from rentlens.operators import sheets
 from rentlens.operators.ingest import ingest_rows
 from rentlens.operators.periods import pivot_periods
 from rentlens.plans import ingest, ingest_sql
-from rentlens.sources.deliveries import read_workbooks
+from rentlens.sources.deliveries import decode_workbooks, read_workbooks
 from rentlens.sources.tables import DataFolder, literal_table
 from tests.support import (
     OCT24,
@@ -126,6 +126,18 @@ def test_scan_pads_rows_and_drops_all_of_a_file_that_fails_halfway(spark, data_d
     assert rows["short", VACANCY_SHEET, 0] == ["x"]
 
 
+def test_a_large_workbook_gives_the_same_when_tasks_share_it(spark):
+    row = '<row><c t="inlineStr"><is><t>Zone {}</t></is></c></row>'
+    top, bottom = ("".join(map(row.format, range(start, start + 8000))) for start in (0, 8000))
+    middles = {"wide": '<row><c r="E1"><v>1</v></c></row>', "torn": "<row><c></row>"}
+    books = [(name, None, raw_workbook({"S": top + xml + bottom})) for name, xml in middles.items()]
+    delivery = literal_table(spark, books, schemas.WORKBOOKS)
+    alone, shared = (decode_workbooks(delivery, ["S"], size) for size in (10**9, 5000))
+    assert rows_of(shared.files, "path", "sheet_widths") == [("torn", None), ("wide", [("S", 5)])]
+    assert rows_of(shared.grid()) == rows_of(alone.grid())
+    assert alone.grid().count() == 16_001
+
+
 def test_subfolders_are_not_read(spark, tmp_path):
     folder = deliver(tmp_path, {"rmr-a.xlsx": b"x", "old/rmr-b.xlsx": b"x", "old/rmr-c.xlsx": b""})
     assert rows_of(read_workbooks(spark, folder), "path") == [("rmr-a.xlsx",)]
@@ -154,6 +166,15 @@ def test_layout_follows_the_headers_not_the_usual_positions(spark):
     assert rows_of(unusable) == [("a.xlsx", UNITS_SHEET, "no row above Zone")]
 
 
+def test_decoded_files_are_rejected_even_if_they_have_no_needed_sheet(spark):
+    good = city_sheets(ZONES)
+    files = {"a": good, "b": {"Contents": [["x"]]}, "c": {**good, RENT_SHEET: [["zone"]]}}
+    assert rows_of(ingest_rows(grid(spark, files)).rejected) == [
+        ("b", "missing_sheet", VACANCY_SHEET, None),
+        ("c", "no_header", RENT_SHEET, None),
+    ]
+
+
 def test_another_edition_reads_its_own_date_labels(spark):
     rows = grid(spark, {"rmr-belor.xlsx": city_sheets(ZONES)})
     dates = ingest_rows(rows, Edition(2026)).observations.select("survey_date").distinct()

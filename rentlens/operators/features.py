@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.domain import DEFAULT_EDITION, MARKET_KEY, VACANCY, Edition
+from rentlens.domain import DEFAULT_EDITION, MARKET_KEY, RENT, VACANCY, Edition
 from rentlens.functions.markets import is_headline
 from rentlens.operators import periods
 from rentlens.operators.periods import RENT_GROWTH
@@ -80,12 +80,6 @@ def with_features(
     return scored.join(as_lookup(city_ranks(changes, edition)), "city", "left")
 
 
-def scored_markets(observations: DataFrame, edition: Edition = DEFAULT_EDITION) -> DataFrame:
-    """The feature table without the city ranks, for readers that need only changes and scores."""
-    wide = periods.pivot_periods(observations, edition)
-    return with_market_tightness(_stored_changes(wide, edition), edition)
-
-
 def feature_table(
     observations: DataFrame, edition: Edition = DEFAULT_EDITION, *, growth_tightens: bool = False
 ) -> DataFrame:
@@ -97,6 +91,17 @@ def feature_table(
     return with_features(wide, edition, growth_tightens=growth_tightens)
 
 
+def city_features(observations: DataFrame, edition: Edition = DEFAULT_EDITION) -> DataFrame:
+    """The city-total rows of ``feature_table``, at less cost than building all of it."""
+    return with_features(_with_bare_zones(observations, edition), edition).where("is_cma_total")
+
+
+def city_scores(observations: DataFrame, edition: Edition = DEFAULT_EDITION) -> DataFrame:
+    """``city_features`` without the three ranks, for readers that need only changes and scores."""
+    changes = _stored_changes(_with_bare_zones(observations, edition), edition)
+    return with_market_tightness(changes, edition).where("is_cma_total")
+
+
 def merge_observations(
     stored: DataFrame | None, observations: DataFrame, edition: Edition = DEFAULT_EDITION
 ) -> DataFrame:
@@ -129,6 +134,14 @@ def in_stored_order(features: DataFrame) -> DataFrame:
     return features.orderBy(F.desc("is_cma_total"), "city", "bedroom_type", "zone")
 
 
+def _with_bare_zones(observations: DataFrame, edition: Edition) -> DataFrame:
+    """Period values in which zones, needed only as rivals in the ranking, keep just its inputs."""
+    wide = periods.pivot_periods(observations, edition)
+    inputs = [edition.current.column(VACANCY), *(period.column(RENT) for period in edition.periods)]
+    others = wide.drop("is_cma_total", *inputs).columns
+    return wide.withColumns({name: F.when(F.col("is_cma_total"), F.col(name)) for name in others})
+
+
 def _stored_changes(wide: DataFrame, edition: Edition) -> DataFrame:
     """City totals are stored apart, because most readers want only them and they are few."""
     return periods.with_yearly_changes(materialize(wide, partition_by=["is_cma_total"]), edition)

@@ -1,7 +1,6 @@
 """From sheet rows to observations: validate each file, then merge its three sheets."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -20,7 +20,7 @@ def vacancy_growth_trend(
 ) -> DataFrame:
     """The points of the chart of rent growth against vacancy, with each type's trend line."""
     observations = DataFolder(spark, data_dir).observations()
-    return trends.scatter_with_trend(features.scored_markets(observations, edition), edition)
+    return trends.scatter_with_trend(features.city_scores(observations, edition), edition)
 
 
 def lagged_vacancy_effect(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.domain import DEFAULT_EDITION, TOTAL, Edition
 from rentlens.operators import dashboard, trends
-from rentlens.operators.features import feature_table, scored_markets
+from rentlens.operators.features import city_features, city_scores
 from rentlens.operators.periods import period_changes, pivot_periods
 from rentlens.sources.tables import DataFolder, read_features, read_forecasts
 
@@ -42,7 +42,7 @@ def market_slice(
     bedroom_type: str = TOTAL,
 ) -> DataFrame:
     """Every city's features for one bedroom type: the table that a dashboard opens with."""
-    features = feature_table(DataFolder(spark, data_dir).observations(), edition)
+    features = city_features(DataFolder(spark, data_dir).observations(), edition)
     return dashboard.market_slice(features, bedroom_type)
 
 
@@ -66,7 +66,7 @@ def selected_markets(
 ) -> DataFrame:
     """The city-level features behind every saved filter."""
     data = DataFolder(spark, data_dir)
-    features = feature_table(data.observations(), edition)
+    features = city_features(data.observations(), edition)
     return dashboard.selected_markets(features, data.dashboard_filters(), edition)
 
 
@@ -82,7 +82,7 @@ def market_kpis(
 ) -> DataFrame:
     """Each bedroom type's fastest and slowest rent growth and its tightest market."""
     observations = DataFolder(spark, data_dir).observations()
-    return dashboard.market_kpis(scored_markets(observations, edition))
+    return dashboard.market_kpis(city_scores(observations, edition))
 
 
 def selection_kpis(
@@ -90,7 +90,7 @@ def selection_kpis(
 ) -> DataFrame:
     """Each saved filter's fastest and slowest rent growth and its tightest market."""
     data = DataFolder(spark, data_dir)
-    markets = scored_markets(data.observations(), edition)
+    markets = city_scores(data.observations(), edition)
     return dashboard.selection_kpis(markets, data.dashboard_filters())
 
 
@@ -123,7 +123,7 @@ def tightness_leaderboard(
 ) -> DataFrame:
     """Cities by market tightness within each bedroom type, tightest first."""
     observations = DataFolder(spark, data_dir).observations()
-    return dashboard.tightness_leaderboard(scored_markets(observations, edition))
+    return dashboard.tightness_leaderboard(city_scores(observations, edition))
 
 
 def forecast_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

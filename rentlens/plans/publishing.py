@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens import schemas
 from rentlens.domain import DEFAULT_EDITION, Edition
-from rentlens.operators.features import feature_table
+from rentlens.operators.features import city_features
 from rentlens.sources.json_records import read_json_records, write_json_records
 from rentlens.sources.scratch import scratch_path, scratch_scope
 from rentlens.sources.tables import DataFolder, read_features, read_forecasts
@@ -33,8 +33,8 @@ def export_features_json(
     """The city-level features, published as JSON and read back as a client would get them."""
     output = scratch_path(spark, "features-json")
     with scratch_scope(spark):
-        features = feature_table(DataFolder(spark, data_dir).observations(), edition)
-        write_json_records(features.where("is_cma_total"), output)
+        features = city_features(DataFolder(spark, data_dir).observations(), edition)
+        write_json_records(features, output)
     return read_json_records(spark, output, schemas.features(edition))
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.domain import DEFAULT_EDITION, Edition
 from rentlens.operators import geography, quality, releases
-from rentlens.operators.features import feature_table, scored_markets
-from rentlens.operators.periods import pivot_periods
+from rentlens.operators.features import feature_table, tightness_variants
+from rentlens.operators.periods import period_changes, pivot_periods
 from rentlens.schemas import STAR_TABLES
 from rentlens.sources.tables import DataFolder
 from rentlens.sources.warehouse import ParquetWarehouse
@@ -38,7 +38,8 @@ def check_ranges(
 ) -> DataFrame:
     """Counts of implausible city vacancies and rents, and of tightness scores outside 0 to 1."""
     observations = DataFolder(spark, data_dir).observations()
-    return quality.out_of_range(observations, scored_markets(observations, edition))
+    scored = tightness_variants(period_changes(observations, edition), edition)
+    return quality.out_of_range(observations, scored)
 
 
 def check_completeness(

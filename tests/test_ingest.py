@@ -1,5 +1,6 @@
 """From folders of workbooks to observations. The workbooks are made up, some broken on purpose."""
 
+import random
 import re
 import zipfile
 from html import unescape
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from rentlens import Edition, schemas
 from rentlens.domain import SHEET_NAMES
 from rentlens.operators import sheets
-from rentlens.operators.ingest import ingest_rows
+from rentlens.operators.ingest import ingest_rows, validate_workbooks
 from rentlens.operators.periods import pivot_periods
 from rentlens.plans import ingest, ingest_sql
 from rentlens.sources.deliveries import decode_workbooks, read_workbooks
@@ -138,6 +139,17 @@ def test_a_large_workbook_gives_the_same_when_tasks_share_it(spark):
     assert alone.grid().count() == 16_001
 
 
+def test_no_damage_to_a_file_stops_the_run(spark):
+    rng, good = random.Random(2), workbook(city_sheets(ZONES))
+    damaged = []
+    for at in range(0, len(good), 2):
+        damaged.append((str(at), None, good[:at] + rng.randbytes(2) + good[at + 2 :]))
+    decoded = decode_workbooks(literal_table(spark, damaged, schemas.WORKBOOKS))
+    outcomes = rows_of(validate_workbooks(decoded), "status", "records")
+    assert len(outcomes) == len(damaged)
+    assert set(outcomes) == {("unreadable", None), ("ok", 12)}
+
+
 def test_subfolders_are_not_read(spark, tmp_path):
     folder = deliver(tmp_path, {"rmr-a.xlsx": b"x", "old/rmr-b.xlsx": b"x", "old/rmr-c.xlsx": b""})
     assert rows_of(read_workbooks(spark, folder), "path") == [("rmr-a.xlsx",)]

@@ -8,6 +8,7 @@ from rentlens.functions.markets import is_headline
 from rentlens.operators import periods
 from rentlens.operators.periods import RENT_GROWTH
 from rentlens.operators.ranking import Ranking, with_ranks
+from rentlens.session import side_by_side
 from rentlens.sources.scratch import as_lookup, materialize
 
 
@@ -76,8 +77,12 @@ def with_features(
 ) -> DataFrame:
     """Add yearly changes, tightness and the city's ranks to every row of period values."""
     changes = _stored_changes(wide, edition)
-    scored = with_market_tightness(changes, edition, growth_tightens=growth_tightens)
-    return scored.join(as_lookup(city_ranks(changes, edition)), "city", "left")
+    scored, ranks = side_by_side(
+        wide.sparkSession,
+        lambda: with_market_tightness(changes, edition, growth_tightens=growth_tightens),
+        lambda: as_lookup(city_ranks(changes, edition)),
+    )
+    return scored.join(ranks, "city", "left")
 
 
 def feature_table(

@@ -3,10 +3,12 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.schemas import WAREHOUSE
+from rentlens.session import side_by_side
 from rentlens.sources import files
 from rentlens.sources.scratch import scratch_path
 from rentlens.sources.tables import literal_table, read_table, table_path, with_finite_figures
@@ -60,8 +62,8 @@ class Warehouse(ABC):
 class ParquetWarehouse(Warehouse):
     """A folder with one ``<table>.parquet`` per table.
 
-    Tables are replaced one after the other, so a stopped load can leave them out of step until
-    it is run again.
+    Each table is replaced on its own, so a stopped load can leave them out of step until it is
+    run again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -86,18 +88,20 @@ class ParquetWarehouse(Warehouse):
         writer.parquet(self.path(table), mode="append")
 
     def replace(self, contents: Mapping[str, DataFrame]) -> None:
-        for table, rows in contents.items():
-            clustered_by_slice(rows).write.mode("overwrite").parquet(self.path(table))
+        writes = (
+            partial(_clustered_by_slice(rows).write.parquet, self.path(table), mode="overwrite")
+            for table, rows in contents.items()
+        )
+        side_by_side(self.spark, *writes)
 
     def working_copy(self, *tables: str) -> "ParquetWarehouse":
         """A scratch warehouse that starts with these tables, on which a load can be tried."""
         copy = ParquetWarehouse(self.spark, scratch_path(self.spark, "warehouse"))
-        for table in tables:
-            copy.append(table, self.read(table))
+        side_by_side(self.spark, *(partial(copy.append, name, self.read(name)) for name in tables))
         return copy
 
 
-def clustered_by_slice(facts: DataFrame) -> DataFrame:
+def _clustered_by_slice(facts: DataFrame) -> DataFrame:
     """Order each file by the columns that reports filter on, so that scans can skip the rest."""
     slice_columns = [name for name in ("bedroom_type", "is_cma_total") if name in facts.columns]
     return facts.sortWithinPartitions(*slice_columns) if slice_columns else facts

@@ -1,11 +1,14 @@
 """Load the star schema continuously."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.operators import star
 from rentlens.plans.warehouse import add_cities
+from rentlens.session import side_by_side
 from rentlens.sources.numbered import NumberedParts
 from rentlens.sources.scratch import materialize
 from rentlens.sources.warehouse import ParquetWarehouse
@@ -23,15 +26,18 @@ def start_warehouse_load(
     A batch's facts go to a ``batch=N`` folder of each table, after its cities. A batch that is
     repeated after a stop finds its cities already there and replaces its own folders.
     """
+    spark = warehouse.spark
     warehouse.create_tables()
 
+    def store(table: str, rows: DataFrame, batch_id: int) -> None:
+        NumberedParts(spark, warehouse.path(table), "batch", rows.schema).write(rows, batch_id)
+
     def load(batch: DataFrame, batch_id: int) -> None:
         accepted, overlong = star.split_overlong(materialize(batch))
         add_cities(warehouse, accepted, provinces)
         facts = star.observation_facts(accepted, warehouse.read("cities"))
-        for table, rows in {"quarantine": overlong, **facts}.items():
-            parts = NumberedParts(warehouse.spark, warehouse.path(table), "batch", rows.schema)
-            parts.write(rows, batch_id)
+        outputs = {"quarantine": overlong, **facts}
+        side_by_side(spark, *(partial(store, *output, batch_id) for output in outputs.items()))
 
     return start_batches(observations, load, warehouse.root, every)
 

@@ -9,6 +9,7 @@ import pytest
 
 from rentlens import schemas
 from rentlens.plans.dashboard import selected_forecasts
+from rentlens.session import side_by_side
 from rentlens.sources import files
 from rentlens.sources.json_records import write_json_records
 from rentlens.sources.scratch import materialize, scratch_scope, shared_folder
@@ -25,6 +26,19 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert outer.count() == 3
 
 
+def test_steps_run_side_by_side_share_the_scope_and_the_job_description(spark):
+    context = spark.sparkContext
+    context.setJobDescription("mine")
+    with scratch_scope(spark):
+        stored, description = side_by_side(
+            spark,
+            lambda: materialize(spark.range(3)).inputFiles()[0],
+            lambda: context.getLocalProperty("spark.job.description"),
+        )
+    context.setJobDescription(None)
+    assert description == "mine" and not files.exists(spark, stored)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

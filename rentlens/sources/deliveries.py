@@ -134,13 +134,14 @@ def decode_workbooks(
 
 
 def _into_shares(workbooks: DataFrame, bytes_per_share: int) -> DataFrame:
-    """One row per share of each workbook, spread over at least as many tasks as there are cores."""
+    """One row per share of each workbook, dealt in turn to at least one task per core."""
     shares = F.least(F.floor(F.length("content") / bytes_per_share) + 1, F.lit(MAX_SHARES))
     cores = workbooks.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, workbooks.rdd.getNumPartitions())
     return (
         workbooks.select(*schemas.WORKBOOKS.names, shares.alias("shares"))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition(max(cores, workbooks.rdd.getNumPartitions()), "path", "share")
+        .repartitionById(tasks, F.pmod(F.hash("path") + F.col("share"), tasks).cast("int"))
     )
 
 

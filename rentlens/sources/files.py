@@ -1,5 +1,7 @@
 """File metadata through Hadoop's file system API, so any path that Spark reads will do."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if the path is taken."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, pattern)]
 

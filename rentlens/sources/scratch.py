@@ -5,12 +5,14 @@ and nothing else, is removed: when its ``scratch_scope`` ends, or else when the
 """
 
 import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,21 +27,25 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach. Only a one-process session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rentlens-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_posix()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in shared storage that nothing else uses."""
-    parent = _scope_folder.get() or _application_folder(spark, shared_folder(spark))
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    scope = _scope_folder.get()
+    return f"{scope}/{label}-{uuid.uuid4().hex}" if scope else application_path(spark, label)
+
+
+def application_path(spark: SparkSession, label: str) -> str:
+    """A scratch path that outlives any ``scratch_scope``, and lasts until the application exits."""
+    return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -65,9 +71,14 @@ def as_lookup(frame: DataFrame) -> DataFrame:
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a materialized table for broadcast if its files measure small, or else leave it be."""
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether the files that a frame reads are few enough bytes to broadcast."""
     folders = {posixpath.dirname(unquote(file)) for file in stored.inputFiles()}
     size = sum(files.size_in_bytes(stored.sparkSession, folder) for folder in folders)
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return size <= MAX_BROADCAST_BYTES
 
 
 @contextmanager

@@ -1,5 +1,6 @@
-"""File metadata through Hadoop's file system API, so any path that Spark reads will do."""
+"""Small files and metadata through Hadoop's file system API, so any path that Spark reads will do."""
 
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -23,31 +24,42 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``qualified``, with spaces and the like escaped."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. It is an error if the path is taken."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = locate(spark, path)
-    with closing(system.create(location, False)) as stream:
-        stream.write(content)
+    with closing(system.open(location)) as stream:
+        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    return [status.getPath().toString() for status in _glob(spark, pattern)]
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which appears whole or not at all. It is an error if it exists."""
+    system, location = locate(spark, path)
+    draft = location.suffix(f".draft-{uuid.uuid4().hex}")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(content)
+    if system.exists(location) or not system.rename(draft, location):
+        system.delete(draft, False)
+        raise FileExistsError(path)
 
 
-def empty_file_names(spark: SparkSession, pattern: str) -> list[str]:
-    """Names of the matching files that hold no bytes. Spark's file sources skip such files."""
-    return [
-        status.getPath().getName()
-        for status in _glob(spark, pattern)
-        if status.getLen() == 0 and status.isFile()
-    ]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """What lies in a folder of few entries; nothing if the folder is absent."""
+    system, location = locate(spark, folder)
+    found = system.listStatus(location) if system.exists(location) else []
+    return [status.getPath().getName() for status in found]
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[JavaObject]:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     system, location = locate(spark, pattern)
-    return system.globStatus(location) or []
+    return [status.getPath().toString() for status in system.globStatus(location) or []]

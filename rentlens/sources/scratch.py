@@ -8,9 +8,10 @@ import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
 from functools import cache
 from pathlib import Path
 from urllib.parse import unquote
@@ -23,7 +24,14 @@ from rentlens.sources import files
 # The most Parquet that is broadcast on request. It takes some tens of times as much in memory.
 MAX_BROADCAST_BYTES = 2**20
 
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+@dataclass(frozen=True)
+class _Scope:
+    folder: str
+    cached: list[DataFrame] = field(default_factory=list)
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,8 +47,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in shared storage that nothing else uses."""
-    scope = _scope_folder.get()
-    return f"{scope}/{label}-{uuid.uuid4().hex}" if scope else application_path(spark, label)
+    if scope := _scope.get():
+        return f"{scope.folder}/{label}-{uuid.uuid4().hex}"
+    return application_path(spark, label)
 
 
 def application_path(spark: SparkSession, label: str) -> str:
@@ -60,6 +69,22 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def materialize_apart(frame: DataFrame, column: str, values: Iterable[int]) -> list[DataFrame]:
+    """Compute a frame once into one table per value of a column, each with a size of its own."""
+    spark = frame.sparkSession
+    path = scratch_path(spark, "stage")
+    frame.write.partitionBy(column).parquet(path)
+    schema, folders = frame.drop(column).schema, (f"{path}/{column}={value}" for value in values)
+    return [spark.read.schema(schema).parquet(_ensured(spark, folder)) for folder in folders]
+
+
+def cached(frame: DataFrame) -> DataFrame:
+    """Cache a frame until the scope ends. Unlike a stored table, it keeps its partitions in order."""
+    if scope := _scope.get():
+        scope.cached.append(frame)
+    return frame.persist()
+
+
 def as_lookup(frame: DataFrame) -> DataFrame:
     """Prepare the one-row-per-key side of a join whose other side may have a hot key.
 
@@ -84,13 +109,15 @@ def is_small(stored: DataFrame) -> bool:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made in this block when it ends. No DataFrame may outlive it."""
-    folder = _make_folder(spark, shared_folder(spark))
-    token = _scope_folder.set(folder)
+    scope = _Scope(_make_folder(spark, shared_folder(spark)))
+    token = _scope.set(scope)
     try:
         yield
     finally:
-        _scope_folder.reset(token)
-        system, location = files.locate(spark, folder)
+        _scope.reset(token)
+        for frame in scope.cached:
+            frame.unpersist()
+        system, location = files.locate(spark, scope.folder)
         system.delete(location, True)
 
 
@@ -103,7 +130,10 @@ def _application_folder(spark: SparkSession, parent: str) -> str:
 
 
 def _make_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent.rstrip('/')}/rentlens-{uuid.uuid4().hex}"
+    return _ensured(spark, f"{parent.rstrip('/')}/rentlens-{uuid.uuid4().hex}")
+
+
+def _ensured(spark: SparkSession, folder: str) -> str:
     system, location = files.locate(spark, folder)
     system.mkdirs(location)
     return folder

@@ -130,7 +130,10 @@ class DataFolder:
 
     def provinces(self) -> DataFrame:
         path = self.path("city_provinces")
-        return read_provinces(self.spark, path if files.exists(self.spark, path) else None)
+        if files.exists(self.spark, path):
+            return read_provinces(self.spark, path)
+        log.warning("There is no %s; only the built-in Canadian cities have a province", path)
+        return read_provinces(self.spark)
 
     def sheet_rows(self) -> DataFrame:
         return read_table(self.spark, self.path("sheet_rows"), schemas.SHEET_ROWS)

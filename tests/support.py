@@ -33,7 +33,9 @@ _OBSERVATION_DEFAULTS = {
 
 
 def sample_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables {scale}")
+    return os.path.join(folder, scale)
 
 
 def observation_rows(*changes: dict) -> list[tuple]:

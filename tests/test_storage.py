@@ -2,6 +2,7 @@
 
 import json
 import math
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,8 +13,8 @@ from rentlens.plans.dashboard import selected_forecasts
 from rentlens.session import side_by_side
 from rentlens.sources import files
 from rentlens.sources.json_records import write_json_records
-from rentlens.sources.scratch import materialize, scratch_scope, shared_folder
-from rentlens.sources.tables import literal_table, read_observations
+from rentlens.sources.scratch import cached, materialize, scratch_scope, shared_folder
+from rentlens.sources.tables import DataFolder, literal_table, read_observations
 from tests.support import OCT26, market, observations, rows_of, write_parquet
 
 
@@ -45,6 +46,32 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_falls_back_without_setting_a_checkpoint_directory():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    folder = shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert Path(folder).samefile(tempfile.gettempdir())
+
+
+def test_a_scope_releases_what_it_cached(spark):
+    with scratch_scope(spark):
+        numbers = cached(spark.range(17))
+        assert numbers.storageLevel.useDisk
+    assert not numbers.storageLevel.useDisk
+
+
+def test_a_small_file_is_never_overwritten(spark, tmp_path):
+    files.write_bytes(spark, str(tmp_path / "marker"), b"first")
+    with pytest.raises(FileExistsError):
+        files.write_bytes(spark, str(tmp_path / "marker"), b"second")
+    assert files.read_bytes(spark, str(tmp_path / "marker")) == b"first"
+    assert files.names_in(spark, str(tmp_path)) == ["marker"]
+
+
+def test_falling_back_on_the_built_in_provinces_is_logged(spark, tmp_path, caplog):
+    assert DataFolder(spark, str(tmp_path)).provinces().count() == 18
+    assert "city_provinces.parquet" in caplog.text
+
+
 def test_observations_may_be_partitioned(spark, tmp_path):
     rows = observations(spark, *market("Belor", rent=(900, 950)))
     rows.write.partitionBy("survey_date", "is_cma_total").parquet(str(tmp_path / "table"))

@@ -77,7 +77,7 @@ def _list_queries() -> None:
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Turn a delivery of workbooks into observations."""
     job = ingest.run_row_ingest if args.decoded else ingest.run_ingest
-    job(spark, args.delivery, args.output_dir, args.edition)
+    job(spark, args.delivery, args.output_dir, args.edition, args.after)
 
 
 def _features(spark: SparkSession, args: Arguments) -> None:
@@ -198,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("ingest", _ingest, "delivery", "output_dir")
     sub.add_argument("--decoded", action="store_true", help="the delivery is a table of sheet rows")
+    sub.add_argument("--after", help="earlier observations, if elsewhere, whose ids to go on from")
 
     sub = command("features", _features, "observations", "features")
     sub.add_argument(

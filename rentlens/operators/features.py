@@ -153,11 +153,7 @@ def _stored_changes(wide: DataFrame, edition: Edition) -> DataFrame:
 
 
 def _with_standings(scorable: DataFrame, edition: Edition) -> DataFrame:
-    """Add both average ranks and the number of markets ranked.
-
-    Growth has far more distinct values, so it is joined first: by the time that is done, Spark
-    has seen how few vacancy rates there are and can broadcast their ranks.
-    """
+    """Add both average ranks and the number of markets ranked."""
     rankings = {
         "growth_position": Ranking(F.col(RENT_GROWTH), descending=True),
         "vacancy_position": Ranking(F.col(edition.current.column(VACANCY))),

@@ -1,43 +1,58 @@
 """From sheet rows to observations: validate each file, then merge its three sheets."""
 
+import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens import schemas
-from rentlens.domain import DEFAULT_EDITION, METRICS, SHEET_NAMES, SHEETS, Edition
+from rentlens.domain import DEFAULT_EDITION, METRICS, SHEET_NAMES, SHEETS, UNITS, Edition
 from rentlens.functions.numbers import as_number, number_text
 from rentlens.functions.text import city_from_path, is_city_total
 from rentlens.operators import sheets
-from rentlens.operators.ranking import with_position
+from rentlens.operators.ranking import sorted_with_position, with_position
+from rentlens.session import side_by_side
 from rentlens.sources.deliveries import DecodedWorkbooks
-from rentlens.sources.scratch import as_lookup, materialize
+from rentlens.sources.scratch import as_lookup, broadcast_if_small, materialize
+
+log = logging.getLogger(__name__)
 
 # How far a sheet got, from worst to best. A file has the status of its worst sheet.
 SHEET_STATUSES = ("missing_sheet", "no_header", "no_records", "ok")
 
-# A label that a sheet repeats more often than this is merged in several parts.
-MAX_REPEATS = 10_000
+# A repeated label gives every combination of its rows in the three sheets. If there are more than
+# this, they are made in several parts, of which a task takes a limited number.
+MAX_COMBINATIONS = 10_000
+PARTS_PER_TASK = 50
 
+_PARTS = [f"{sheet.metric}_parts" for sheet in SHEETS]
 _LABEL = ["path", "city", "published_at", "zone"]
 
 
 @dataclass(frozen=True)
 class Ingested:
-    """The observations of the accepted files, and every other file with its reason."""
+    """The observations of the accepted files, and every other file with its reason.
+
+    ``oversized_units`` are the observations whose unit count is null because it exceeds 64 bits.
+    """
 
     observations: DataFrame
     rejected: DataFrame
+    oversized_units: DataFrame
+
+    def report_oversized_units(self) -> int:
+        """Count them, with a warning unless there are none."""
+        count, path = self.oversized_units.agg(F.count("*"), F.min("path")).first()
+        if count:
+            log.warning("%d unit counts were too large to store, the first in %s", count, path)
+        return count
 
 
 def list_workbooks(workbooks: DataFrame) -> DataFrame:
     """Number workbooks by path, naming each one's city and how many files that city has."""
-    listed = workbooks.select(
-        "path",
-        city_from_path(F.col("path")).alias("city"),
-        F.length("content").cast("long").alias("size_bytes"),
-    )
+    listed = workbooks.select("path", city_from_path(F.col("path")).alias("city"), "size_bytes")
     numbered = with_position(materialize(listed), ["path"])
     per_city = numbered.groupBy("city").agg(F.count("*").alias("city_files"))
     columns = ["path", "position", "city", "size_bytes", "city_files"]
@@ -47,36 +62,44 @@ def list_workbooks(workbooks: DataFrame) -> DataFrame:
 def validate_workbooks(decoded: DecodedWorkbooks, edition: Edition = DEFAULT_EDITION) -> DataFrame:
     """Each workbook's ``status``, the ``sheet`` at fault, and its ``records`` if it is ``ok``."""
     layouts = materialize(sheets.find_layouts(decoded.rows, edition))
-    return _file_statuses(layouts, sheets.record_counts(decoded.rows, layouts), decoded.files)
+    return _file_statuses(layouts, sheets.zone_rows(decoded.rows, layouts), decoded.files)
 
 
 def ingest_rows(
     rows: DataFrame,
     edition: Edition = DEFAULT_EDITION,
     files: DataFrame | None = None,
-    max_repeats: int = MAX_REPEATS,
+    first_id: int = 1,
+    max_combinations: int = MAX_COMBINATIONS,
 ) -> Ingested:
     """Merge the three sheets of every file that has records in all of them.
 
     Sheets are matched on zone label, date and bedroom type, and a figure that some sheet lacks is
     null. A label repeated within a file gives one observation per combination of its rows, while
     a row delivered twice counts once. ``files`` is ``DecodedWorkbooks.files``, if there is one.
+    Observations are numbered without gaps from ``first_id``, in their stored order.
     """
     files = _files_named_in(rows) if files is None else files
     layouts = materialize(sheets.find_layouts(rows, edition))
-    statuses = materialize(_file_statuses(layouts, sheets.record_counts(rows, layouts), files))
-    is_ok = F.col("status") == "ok"
-    accepted = statuses.where(is_ok).select(
+    described = files.select(
         "path",
         city_from_path(F.col("path")).alias("city"),
         F.col("modified_at").alias("published_at"),
     )
-    zones = sheets.zone_rows(rows, layouts.join(accepted, "path"))
-    crowded = _crowded_labels(rows, layouts, max_repeats)
-    labels = _gather(zones, _LABEL) if crowded is None else _gather_in_parts(zones, crowded)
+    zones = sheets.zone_rows(rows, layouts.join(described, "path"))
+    zones = materialize(zones.select(*_LABEL, "sheet", "row_idx", "cells", "columns"))
+    rejected, crowded = side_by_side(
+        rows.sparkSession,
+        lambda: materialize(_file_statuses(layouts, zones, files).where(F.col("status") != "ok")),
+        lambda: _crowded_labels(zones, max_combinations),
+    )
+    accepted = zones.join(broadcast_if_small(rejected), "path", "left_anti")
+    parsed = _as_observations(_combine_cells(_gather_labels(accepted, crowded), edition), first_id)
+    stored = schemas.INGESTED_OBSERVATIONS.names
     return Ingested(
-        observations=_as_observations(_combine_cells(labels, edition)),
-        rejected=statuses.where(~is_ok).select(*schemas.REJECTED_FILES.names),
+        observations=parsed.select(*stored),
+        rejected=rejected.select(*schemas.REJECTED_FILES.names),
+        oversized_units=parsed.where(F.col("has_units") & F.col(UNITS).isNull()).select(*stored),
     )
 
 
@@ -87,7 +110,7 @@ def _files_named_in(rows: DataFrame) -> DataFrame:
     return rows.select("path").distinct().withColumns(nulls)
 
 
-def _file_statuses(layouts: DataFrame, counts: DataFrame, files: DataFrame) -> DataFrame:
+def _file_statuses(layouts: DataFrame, zones: DataFrame, files: DataFrame) -> DataFrame:
     """Stack all that is known of each sheet, as an index into ``SHEET_STATUSES``, and reduce it."""
     no_header, no_records, ok = (F.lit(stage) for stage in range(1, len(SHEET_STATUSES)))
     header_stage = F.when(F.col("columns").isNull(), no_header).otherwise(no_records)
@@ -96,7 +119,7 @@ def _file_statuses(layouts: DataFrame, counts: DataFrame, files: DataFrame) -> D
     stacked = (
         files.select("path", present, no_header.alias("stage"), "modified_at", "error")
         .unionByName(headers, allowMissingColumns=True)
-        .unionByName(counts.withColumn("stage", ok), allowMissingColumns=True)
+        .unionByName(sheets.record_counts(zones).withColumn("stage", ok), allowMissingColumns=True)
     )
     reached = [
         F.struct(
@@ -139,18 +162,34 @@ def _gather(zones: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def _crowded_labels(rows: DataFrame, layouts: DataFrame, limit: int) -> DataFrame | None:
-    """The labels that a sheet repeats beyond the limit, and the parts to split each sheet into."""
-    long_sheets = layouts.where(F.col("last_row").cast("long") - F.col("header_row") > limit)
-    if long_sheets.isEmpty():
-        return None
-    names = [f"{sheet.metric}_parts" for sheet in SHEETS]
-    crowded = materialize(
-        sheets.rows_per_label(sheets.zone_rows(rows, long_sheets), names)
-        .where(F.greatest(*names) > limit)
-        .withColumns({name: F.ceil(F.col(name) / limit) for name in names})
+def _crowded_labels(zones: DataFrame, limit: int) -> DataFrame:
+    """The labels with more combinations than the limit, and the parts to split each sheet into.
+
+    Every sheet's count is raised to the power that brings their product down to the limit.
+    """
+    counts = [F.greatest(name, F.lit(1.0)) for name in _PARTS]
+    combinations = math.prod(counts)
+    power = 1 - math.log(limit) / F.log(combinations)
+    return materialize(
+        sheets.rows_per_label(zones, _PARTS)
+        .where(combinations > limit)
+        .withColumns({name: F.ceil(count**power) for name, count in zip(_PARTS, counts)})
     )
-    return None if crowded.isEmpty() else crowded
+
+
+def _gather_labels(zones: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``_gather`` for all labels, with the parts of the crowded ones spread over many tasks.
+
+    Parts are small until they are multiplied out, so Spark would otherwise pack them together.
+    """
+    parts = crowded.agg(F.sum(math.prod(map(F.col, _PARTS)))).first()[0]
+    if not parts:
+        return _gather(zones, _LABEL)
+    tasks = max(zones.sparkSession.sparkContext.defaultParallelism, parts // PARTS_PER_TASK)
+    crowded = broadcast_if_small(crowded)
+    ordinary = _gather(zones.join(crowded, ["path", "zone"], "left_anti"), _LABEL)
+    divided = _gather_in_parts(zones, crowded).select(*ordinary.columns)
+    return ordinary.union(divided.repartition(tasks))
 
 
 def _gather_in_parts(zones: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -158,10 +197,10 @@ def _gather_in_parts(zones: DataFrame, crowded: DataFrame) -> DataFrame:
 
     A row is dealt to one part of its own sheet and copied to all parts of the other sheets.
     """
-    salted, key, is_complete = zones.join(crowded, ["path", "zone"], "left"), _LABEL, F.lit(True)
+    salted, key, is_complete = zones.join(crowded, ["path", "zone"]), _LABEL, F.lit(True)
     for sheet in SHEETS:
         parts, part = f"{sheet.metric}_parts", f"{sheet.metric}_part"
-        count = F.greatest(parts, F.lit(1))
+        count = F.col(parts)
         own = F.array(F.pmod(F.xxhash64("row_idx"), count))
         every = F.sequence(F.lit(0), count - 1)
         chosen = F.when(F.col("sheet") == sheet.name, own).otherwise(every)
@@ -193,19 +232,19 @@ def _combine_cells(labels: DataFrame, edition: Edition) -> DataFrame:
     return combined.where(in_any_sheet).select(*_LABEL, *slot, *figures)
 
 
-def _as_observations(cells: DataFrame) -> DataFrame:
+def _as_observations(cells: DataFrame, first_id: int) -> DataFrame:
     """Sort for storage, number the rows in that order, and parse their figures.
 
     Among rows for one figure, the lowest ``obs_id`` then comes from the first file by path and
     from the first cell of that metric's sheet.
     """
     places = [f"{metric}_cell" for metric in METRICS]
-    kinds = {metric: schemas.OBSERVATIONS[metric].dataType for metric in METRICS}
+    order = ["city", "survey_date", "bedroom_type", "zone", "path", *places]
     return (
-        cells.orderBy("city", "survey_date", "bedroom_type", "zone", "path", *places)
-        .withColumn("obs_id", F.monotonically_increasing_id() + 1)
+        sorted_with_position(cells, order)
+        .withColumn("obs_id", F.col("position") + (first_id - 1))
         .withColumn("is_cma_total", is_city_total(F.col("zone")))
         .withColumns({metric: number_text(F.col(metric)) for metric in METRICS})
-        .withColumns({name: as_number(F.col(name)).try_cast(kind) for name, kind in kinds.items()})
-        .select(*schemas.INGESTED_OBSERVATIONS.names)
+        .withColumns({metric: as_number(F.col(metric)) for metric in METRICS})
+        .withColumns({"has_units": F.col(UNITS).isNotNull(), UNITS: F.col(UNITS).try_cast("long")})
     )

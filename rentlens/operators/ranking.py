@@ -11,11 +11,18 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.sources.scratch import as_lookup, broadcast_if_small, materialize
+from rentlens.sources.scratch import (
+    as_lookup,
+    broadcast_if_small,
+    cached,
+    materialize,
+    materialize_apart,
+)
 
 # The largest group that is handed to an ordinary window, and so to a single task.
 MAX_WINDOW_ROWS = 100_000
@@ -47,6 +54,22 @@ def with_position(
     return placed.select(*frame.columns, position.alias("position"))
 
 
+def sorted_with_position(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``with_position`` for a table that is to be written in that order, with a single shuffle.
+
+    The order must have no ties. A range that is lost is then sorted again into the same rows,
+    because its bounds are part of the cached plan. One count per range reaches the caller.
+    """
+    ranged = cached(frame.orderBy(*order)).withColumns(_range_marks())
+    spans = sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect())
+    shifts, earlier = np.zeros(spans[-1][0] + 1 if spans else 1, np.int64), 0
+    for number, rows, first_serial in spans:
+        shifts[number] = earlier + 1 - first_serial
+        earlier += rows
+    position = F.col("_serial") + F.get(F.lit(shifts), F.col("_range"))
+    return ranged.select(*frame.columns, position.alias("position"))
+
+
 def with_ranks(
     frame: DataFrame,
     rankings: Mapping[str, Ranking],
@@ -59,16 +82,18 @@ def with_ranks(
 
     Tied rows share their lowest position (1, 2, 2, 4) or their mean one (1, 2.5, 2.5, 4).
     Only distinct values are sorted, so a value held by most rows costs no more than any other.
+    Each ranking's values are measured apart, so one with few never causes a shuffle of the rows.
     ``frame`` is read twice; materialize it first if it is costly.
     """
-    ladder = as_lookup(_value_ladder(frame, list(rankings.values()), within))
+    ladder = _value_ladder(frame, list(rankings.values()), within)
+    ladders = materialize_apart(ladder, "_ranking", range(len(rankings)))
     offset = 1 if ties == "min" else (F.col("_ties") + 1) / 2
     ranked = frame
     for index, (name, ranking) in enumerate(rankings.items()):
         added = [(F.col("_before") + offset).alias(name)]
         if size_column and index == 0:
             added.append(F.col("_size").alias(size_column))
-        ranks = ladder.where(F.col("_ranking") == index).select(*within, "_value", *added)
+        ranks = broadcast_if_small(ladders[index]).select(*within, "_value", *added)
         ranked = _attach(ranked.withColumn("_value", ranking.key), ranks, [*within, "_value"])
     return ranked.drop("_value")
 
@@ -183,8 +208,11 @@ def _sort_into_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFr
 
     Range boundaries are sampled, so the marks are stored before anything is counted from them.
     """
-    marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return materialize(frame.orderBy(*order).withColumns(marks))
+    return materialize(frame.orderBy(*order).withColumns(_range_marks()))
+
+
+def _range_marks() -> dict[str, Column]:
+    return {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
 
 
 def _spans(ranged: DataFrame, group: Sequence[str], weight: Column) -> DataFrame:

@@ -116,9 +116,9 @@ def unpivot(rows: DataFrame, layouts: DataFrame, edition: Edition = DEFAULT_EDIT
     )
 
 
-def record_counts(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """How many ``records`` each sheet gives, if any, without parsing them. Copies count again."""
-    return zone_rows(rows, layouts).groupBy(*_SHEET).agg(F.sum(_column_count()).alias("records"))
+def record_counts(zones: DataFrame) -> DataFrame:
+    """How many ``records`` each sheet's ``zone_rows`` give, unparsed. Copies count again."""
+    return zones.groupBy(*_SHEET).agg(F.sum(_column_count()).alias("records"))
 
 
 def parse_losses(rows: DataFrame, layouts: DataFrame) -> DataFrame:

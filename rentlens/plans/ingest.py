@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from rentlens import schemas
 from rentlens.domain import DEFAULT_EDITION, SHEET_NAMES, Edition
+from rentlens.functions.text import is_workbook
 from rentlens.operators import ingest, sheets
-from rentlens.sources.deliveries import decode_workbooks, other_files, read_workbooks
+from rentlens.session import side_by_side
+from rentlens.sources import files
+from rentlens.sources.deliveries import decode_workbooks, read_delivery, read_workbooks
 from rentlens.sources.scratch import materialize, scratch_path, scratch_scope
 from rentlens.sources.tables import DataFolder, read_table, table_path, write_problems, write_table
 
@@ -17,27 +20,41 @@ from rentlens.sources.tables import DataFolder, read_table, table_path, write_pr
 class IngestReport:
     observations: int
     rejected_files: int
+    oversized_units: int = 0
 
 
 def run_ingest(
-    spark: SparkSession, delivery: str, output_dir: str, edition: Edition = DEFAULT_EDITION
+    spark: SparkSession,
+    delivery: str,
+    output_dir: str,
+    edition: Edition = DEFAULT_EDITION,
+    after: str | None = None,
 ) -> IngestReport:
     """Overwrite ``observations`` and ``rejected_files`` in ``output_dir`` from a delivery.
 
-    A file is taken whole or not at all, and no file's content can stop the run.
+    A file is taken whole or not at all, and no file's content can stop the run. Ids go on from the
+    observations table at ``after``, or else from the one being replaced, so that the figures of
+    an earlier delivery still count as the first when both are merged.
     """
     with scratch_scope(spark):
         decoded = decode_workbooks(read_workbooks(spark, delivery))
-        return _store(ingest.ingest_rows(decoded.rows, edition, decoded.files), output_dir)
+        first_id = _next_id(spark, output_dir, after)
+        ingested = ingest.ingest_rows(decoded.rows, edition, decoded.files, first_id)
+        return _store(ingested, output_dir)
 
 
 def run_row_ingest(
-    spark: SparkSession, rows_path: str, output_dir: str, edition: Edition = DEFAULT_EDITION
+    spark: SparkSession,
+    rows_path: str,
+    output_dir: str,
+    edition: Edition = DEFAULT_EDITION,
+    after: str | None = None,
 ) -> IngestReport:
     """Like ``run_ingest``, for workbooks that arrive already decoded, as a table of sheet rows."""
     with scratch_scope(spark):
         rows = read_table(spark, rows_path, schemas.SHEET_ROWS)
-        return _store(ingest.ingest_rows(rows, edition), output_dir)
+        first_id = _next_id(spark, output_dir, after)
+        return _store(ingest.ingest_rows(rows, edition, first_id=first_id), output_dir)
 
 
 def ingest_workbooks(
@@ -78,10 +95,10 @@ def workbook_validation(
     spark: SparkSession, data_dir: str, edition: Edition = DEFAULT_EDITION
 ) -> DataFrame:
     """Whether each delivered file can be ingested, and if not, which sheet is at fault."""
-    delivery = DataFolder(spark, data_dir).delivery()
-    decoded = decode_workbooks(read_workbooks(spark, delivery, optional=True))
-    workbooks = ingest.validate_workbooks(decoded, edition)
-    ignored = other_files(spark, delivery).withColumn("status", F.lit("ignored"))
+    delivered = read_delivery(spark, DataFolder(spark, data_dir).delivery())
+    wanted = is_workbook(F.col("path"))
+    workbooks = ingest.validate_workbooks(decode_workbooks(delivered.where(wanted)), edition)
+    ignored = delivered.where(~wanted).select("path", F.lit("ignored").alias("status"))
     every_file = workbooks.unionByName(ignored, allowMissingColumns=True)
     return every_file.select("path", "status", "sheet", "records")
 
@@ -124,9 +141,19 @@ def _rows_and_layouts(
     return rows, materialize(sheets.find_layouts(rows, edition))
 
 
+def _next_id(spark: SparkSession, output_dir: str, after: str | None) -> int:
+    path = after or table_path(output_dir, "observations")
+    if after is None and not files.exists(spark, path):
+        return 1
+    return (read_table(spark, path, schemas.OBSERVATIONS).agg(F.max("obs_id")).first()[0] or 0) + 1
+
+
 def _store(ingested: ingest.Ingested, output_dir: str) -> IngestReport:
     rejected_path = table_path(output_dir, "rejected_files")
-    return IngestReport(
-        rejected_files=write_problems(ingested.rejected, rejected_path, "files were rejected"),
-        observations=write_table(ingested.observations, table_path(output_dir, "observations")),
+    counts = side_by_side(
+        ingested.observations.sparkSession,
+        lambda: write_table(ingested.observations, table_path(output_dir, "observations")),
+        lambda: write_problems(ingested.rejected, rejected_path, "files were rejected"),
+        ingested.report_oversized_units,
     )
+    return IngestReport(*counts)

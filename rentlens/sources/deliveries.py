@@ -4,13 +4,15 @@ A delivery is either a folder of files or, if its path ends in ``.parquet``, suc
 into a table of (path, modified_at, content). Packing is the way to keep millions of small files.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,26 +20,34 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from rentlens import schemas
 from rentlens.domain import SHEET_NAMES, WORKBOOK_PREFIX, WORKBOOK_SUFFIX
 from rentlens.functions.text import is_workbook
-from rentlens.sources import files, xlsx
-from rentlens.sources.scratch import as_lookup, materialize
-from rentlens.sources.tables import literal_table, read_table
+from rentlens.sources import files, task_files, xlsx
+from rentlens.sources.scratch import as_lookup, materialize, scratch_path
+from rentlens.sources.tables import read_table
 
+cloudpickle.register_pickle_by_value(task_files)
 cloudpickle.register_pickle_by_value(xlsx)
 
 WORKBOOK_GLOB = f"{WORKBOOK_PREFIX}*{WORKBOOK_SUFFIX}"
 
-# Decoding takes about two seconds a megabyte, so a large workbook is divided among tasks: one for
-# each so many bytes, but not so many that sending every one a copy costs more than it saves.
-BYTES_PER_SHARE = 2**18
+# Decoding takes about two seconds a megabyte, so this is a normal task's input. A larger workbook
+# is divided among tasks, but not so many that unzipping it in each costs more than it saves.
+BYTES_PER_SHARE = 2**22
 MAX_SHARES = 32
 
+# A file of a folder: its ``path`` within the delivery, and the ``location`` where tasks open it.
+_LISTING = T.StructType(
+    [
+        *schemas.WORKBOOKS[:2],
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("location", T.StringType()),
+    ]
+)
 # The decoder emits sheet rows, and after them one row without a sheet that describes its share.
 _FILE_SUMMARY = [
-    T.StructField("modified_at", T.TimestampType()),
     T.StructField("sheet_widths", T.MapType(T.StringType(), T.IntegerType())),
     T.StructField("error", T.StringType()),
 ]
-_DECODED = T.StructType([*schemas.SHEET_ROWS, *_FILE_SUMMARY])
+_DECODED = T.StructType([*schemas.SHEET_ROWS, *_LISTING[1:], *_FILE_SUMMARY])
 
 
 @dataclass(frozen=True)
@@ -61,50 +71,72 @@ class DecodedWorkbooks:
         return rows.select(*schemas.SHEET_ROWS.names)
 
 
-def read_workbooks(spark: SparkSession, delivery: str, *, optional: bool = False) -> DataFrame:
-    """A delivery's top-level workbooks, by relative path. None is an error unless optional."""
-    if _is_packed(delivery):
-        workbooks = read_table(spark, delivery, schemas.WORKBOOKS).where(is_workbook(F.col("path")))
-    else:
-        workbooks = _read_folder(spark, delivery)
-    if not optional and workbooks.isEmpty():
+def read_delivery(spark: SparkSession, delivery: str, *, subfolders: bool = True) -> DataFrame:
+    """One row per file, whatever its name or size: ``path``, ``modified_at`` and ``size_bytes``.
+
+    A packed delivery also has each ``content``. A folder is only listed, and has each ``location``.
+    """
+    if delivery.rstrip("/").endswith(".parquet"):
+        packed = read_table(spark, delivery, schemas.WORKBOOKS)
+        return packed.withColumn("size_bytes", F.length("content").cast("long"))
+    if not files.exists(spark, delivery):
+        raise FileNotFoundError(f"There is no delivery at {delivery}")
+    return _list_folder(spark, files.qualified(spark, delivery).rstrip("/"), subfolders)
+
+
+def read_workbooks(spark: SparkSession, delivery: str) -> DataFrame:
+    """The rows of ``read_delivery`` that are top-level workbooks. None at all is an error."""
+    workbooks = read_delivery(spark, delivery, subfolders=False).where(is_workbook(F.col("path")))
+    if workbooks.isEmpty():
         raise FileNotFoundError(f"No file in {delivery} matches {WORKBOOK_GLOB}")
     return workbooks
 
 
-def other_files(spark: SparkSession, delivery: str) -> DataFrame:
-    """The ``path`` of everything else in a delivery, at any depth. No content is read."""
-    if _is_packed(delivery):
-        listing = read_table(spark, delivery, schemas.WORKBOOKS).select("path")
-    else:
-        found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(delivery)
-        listing = found.select(_relative_path(spark, delivery))
-    return listing.where(~is_workbook(F.col("path")))
+def decode_workbooks(
+    workbooks: DataFrame,
+    sheets: Sequence[str] = SHEET_NAMES,
+    bytes_per_share: int = BYTES_PER_SHARE,
+) -> DecodedWorkbooks:
+    """Decode the named sheets of every workbook, once. A damaged file never fails the job.
 
+    No workbook's bytes are shuffled: tasks either scan them from the table or open the file.
+    """
+    decode = _decode_packed if "content" in workbooks.columns else _decode_listed
+    decoded = decode(workbooks, _decoder(sheets), bytes_per_share)
+    is_summary = F.col("sheet").isNull()
+    return DecodedWorkbooks(
+        files=_combine_shares(decoded.where(is_summary), sheets),
+        rows=decoded.where(~is_summary).select(*schemas.SHEET_ROWS.names),
+    )
 
-def as_workbooks(binary_files: DataFrame, folder: str) -> DataFrame:
-    """Bring a batch or stream of Spark's ``binaryFile`` rows into the form of a delivery."""
-    path = _relative_path(binary_files.sparkSession, folder)
-    found = binary_files.select(path, F.col("modificationTime").alias("modified_at"), "content")
-    return found.where(is_workbook(F.col("path")))
 
+def _list_folder(spark: SparkSession, root: str, subfolders: bool) -> DataFrame:
+    """Have tasks list a folder level by level. Spark's own listing hides empty and dotted files."""
 
-def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's workbooks of no bytes, which must be reported although Spark never lists them."""
-    names = files.empty_file_names(spark, f"{folder}/{WORKBOOK_GLOB}")
-    return literal_table(spark, [(name, None, b"") for name in names], schemas.WORKBOOKS)
+    def entries(folder: dict) -> Iterator[dict]:
+        for name, modified_at, size in task_files.entries(f"{root}/{folder['prefix']}"):
+            path = folder["prefix"] + name
+            found = {"modified_at": modified_at, "size_bytes": size}
+            yield {"path": path, **found, "location": f"{root}/{path}"}
 
+    is_file = F.col("size_bytes").isNotNull()
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("prefix"))
+    while True:
+        level = materialize(_expand(folders, entries, _LISTING))
+        levels.append(level.where(is_file))
+        folders = level.where(~is_file).select(F.concat("path", F.lit("/")).alias("prefix"))
+        if not subfolders or folders.isEmpty():
+            return reduce(DataFrame.union, levels)
+        folders = folders.repartition(spark.sparkContext.defaultParallelism)
 
-def decode_workbooks(
-    workbooks: DataFrame,
-    sheets: Sequence[str] = SHEET_NAMES,
-    bytes_per_share: int = BYTES_PER_SHARE,
-) -> DecodedWorkbooks:
-    """Decode the named sheets of every workbook, once. A damaged file never fails the job."""
-    output, row_columns = to_arrow_schema(_DECODED), schemas.SHEET_ROWS.names
 
-    def records(path: str, modified_at: object, content: bytes, **share: int) -> Iterator[dict]:
-        summary = {"path": path, "modified_at": modified_at}
+def _decoder(sheets: Sequence[str]) -> Callable[..., Iterator[dict]]:
+    """A function that gives the rows of one share of a workbook, and then its summary."""
+    row_columns = schemas.SHEET_ROWS.names
+
+    def records(file: dict, content: bytes, **share: int) -> Iterator[dict]:
+        path = file["path"]
+        summary = {"path": path, "modified_at": file["modified_at"]}
         try:
             book = xlsx.Workbook(content)
             widths = {sheet: 0 for sheet in sheets if book.has_sheet(sheet)}
@@ -120,29 +152,71 @@ def decode_workbooks(
             summary["error"] = f"{type(error).__name__}: {error}"
         yield summary
 
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (row for batch in batches for file in batch.to_pylist() for row in records(**file))
-        while chunk := list(islice(found, 10_000)):
-            yield pa.RecordBatch.from_pylist(chunk, output)
+    return records
 
-    decoded = materialize(_into_shares(workbooks, bytes_per_share).mapInArrow(decode, _DECODED))
-    is_summary = F.col("sheet").isNull()
-    return DecodedWorkbooks(
-        files=_combine_shares(decoded.where(is_summary), sheets),
-        rows=decoded.where(~is_summary).select(*schemas.SHEET_ROWS.names),
-    )
+
+def _decode_packed(workbooks: DataFrame, records: Callable, bytes_per_share: int) -> DataFrame:
+    """Decode workbooks in the tasks that scan them, but store a large one as a file to share."""
+    spark = workbooks.sparkSession
+    set_aside = files.qualified(spark, scratch_path(spark, "large-workbooks"))
+
+    def decode(file: dict) -> Iterator[dict]:
+        content = file.pop("content") or b""
+        if len(content) <= bytes_per_share:
+            yield from records(file, content)
+        else:
+            location = f"{set_aside}/{uuid.uuid4().hex}"
+            task_files.write_bytes(location, content)
+            yield {**file, "size_bytes": len(content), "location": location}
+
+    scan = workbooks.select(*schemas.WORKBOOKS.names)
+    # Scanning is far cheaper than decoding, so a table too small for all cores is read by several.
+    readers = max(1, spark.sparkContext.defaultParallelism // max(1, scan.rdd.getNumPartitions()))
+    readers = min(readers, MAX_SHARES)
+    portions = (scan.where(F.pmod(F.hash("path"), readers) == turn) for turn in range(readers))
+    decoded = materialize(_expand(reduce(DataFrame.union, portions), decode, _DECODED))
+    is_large = F.col("location").isNotNull()
+    if decoded.where(is_large).isEmpty():
+        return decoded
+    shared = _decode_listed(decoded.where(is_large), records, bytes_per_share)
+    return decoded.where(~is_large).union(shared)
 
 
-def _into_shares(workbooks: DataFrame, bytes_per_share: int) -> DataFrame:
-    """One row per share of each workbook, dealt in turn to at least one task per core."""
-    shares = F.least(F.floor(F.length("content") / bytes_per_share) + 1, F.lit(MAX_SHARES))
+def _decode_listed(workbooks: DataFrame, records: Callable, bytes_per_share: int) -> DataFrame:
+    """Deal the shares of listed workbooks in turn to tasks, which open the files themselves."""
+
+    def decode(file: dict) -> Iterator[dict]:
+        try:
+            content = task_files.read_bytes(file["location"])
+        except FileNotFoundError:
+            yield {"path": file["path"], "error": "The file could not be found after it was listed"}
+        else:
+            yield from records(file, content, share=file["share"], shares=file["shares"])
+
+    total_bytes = workbooks.agg(F.sum("size_bytes")).first()[0] or 0
     cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, workbooks.rdd.getNumPartitions())
-    return (
-        workbooks.select(*schemas.WORKBOOKS.names, shares.alias("shares"))
+    tasks = max(cores, total_bytes // bytes_per_share)
+    shares = F.least(F.floor(F.col("size_bytes") / bytes_per_share) + 1, F.lit(MAX_SHARES))
+    dealt = (
+        workbooks.select(*_LISTING.names, shares.alias("shares"))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
         .repartitionById(tasks, F.pmod(F.hash("path") + F.col("share"), tasks).cast("int"))
     )
+    return materialize(_expand(dealt, decode, _DECODED))
+
+
+def _expand(
+    frame: DataFrame, rows_of: Callable[[dict], Iterator[dict]], schema: T.StructType
+) -> DataFrame:
+    """Replace each row by those that a function yields for it, passing them on in batches."""
+    output = to_arrow_schema(schema)
+
+    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (new for batch in batches for row in batch.to_pylist() for new in rows_of(row))
+        while chunk := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_pylist(chunk, output)
+
+    return frame.mapInArrow(expand, schema)
 
 
 def _combine_shares(summaries: DataFrame, sheets: Sequence[str]) -> DataFrame:
@@ -154,24 +228,3 @@ def _combine_shares(summaries: DataFrame, sheets: Sequence[str]) -> DataFrame:
         F.when(F.min("error").isNull(), present).alias("sheet_widths"),
         F.min("error").alias("error"),
     )
-
-
-def _is_packed(delivery: str) -> bool:
-    return delivery.rstrip("/").endswith(".parquet")
-
-
-def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(f"There is no delivery at {folder}")
-    # Subfolders are left out, but Spark would take one named like ``year=2024`` for a partition
-    # and read it in place of the top level. Recursive lookup prevents that; its files are dropped.
-    looks_partitioned = bool(files.matching_paths(spark, f"{folder}/{{*=*,*/*=*}}"))
-    found = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter=WORKBOOK_GLOB, recursiveFileLookup=looks_partitioned
-    )
-    return as_workbooks(found, folder).unionByName(empty_workbooks(spark, folder))
-
-
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    prefix = files.qualified(spark, folder).rstrip("/") + "/"
-    return F.substr("path", F.lit(len(prefix) + 1)).alias("path")

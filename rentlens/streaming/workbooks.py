@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rentlens import schemas
 from rentlens.domain import DEFAULT_EDITION, Edition
 from rentlens.operators.ingest import ingest_rows
-from rentlens.sources.deliveries import decode_workbooks, empty_workbooks
+from rentlens.sources.deliveries import decode_workbooks
 from rentlens.sources.numbered import NumberedParts
+from rentlens.sources.scratch import materialize
 from rentlens.sources.tables import table_path
-from rentlens.streaming.feeds import start_batches, workbook_feed
+from rentlens.streaming.feeds import start_batches, with_empty_arrivals, workbook_feed
 
 
 def start_workbook_ingest(
@@ -29,13 +30,12 @@ def start_workbook_ingest(
     observations, rejected = _observations(spark, output_dir), _rejected(spark, output_dir)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        reported = rejected.read(*(number for number in rejected.numbers() if number < batch_id))
-        empty = empty_workbooks(spark, folder).join(reported, "path", "left_anti")
-        decoded = decode_workbooks(batch.unionByName(empty))
-        result = ingest_rows(decoded.rows, edition, decoded.files)
-        obs_id = F.col("obs_id") + _last_id(observations, before=batch_id)
+        arrived = materialize(with_empty_arrivals(batch, batch_id, folder, output_dir))
+        decoded, first_id = decode_workbooks(arrived), _last_id(observations, before=batch_id) + 1
+        result = ingest_rows(decoded.rows, edition, decoded.files, first_id)
         rejected.write(result.rejected, batch_id)
-        observations.write(result.observations.withColumn("obs_id", obs_id), batch_id)
+        observations.write(result.observations, batch_id)
+        result.report_oversized_units()
 
     return start_batches(workbook_feed(spark, folder, files_per_batch), ingest, output_dir, every)
 

@@ -1,5 +1,6 @@
 """From folders of workbooks to observations. The workbooks are made up, some broken on purpose."""
 
+import os
 import random
 import re
 import zipfile
@@ -12,11 +13,15 @@ from pyspark.sql import functions as F
 
 from rentlens import Edition, schemas
 from rentlens.domain import SHEET_NAMES
+from rentlens.operators import ingest as merging
 from rentlens.operators import sheets
 from rentlens.operators.ingest import ingest_rows, validate_workbooks
 from rentlens.operators.periods import pivot_periods
 from rentlens.plans import ingest, ingest_sql
-from rentlens.sources.deliveries import decode_workbooks, read_workbooks
+from rentlens.plans.features import VersionedFeatures
+from rentlens.sources import deliveries
+from rentlens.sources.deliveries import decode_workbooks, read_delivery, read_workbooks
+from rentlens.sources.scratch import materialize
 from rentlens.sources.tables import DataFolder, literal_table
 from tests.support import (
     OCT24,
@@ -24,6 +29,7 @@ from tests.support import (
     assert_matches_sql,
     rows_of,
     sample_dir,
+    session_settings,
     write_parquet,
 )
 from tests.workbook_builder import (
@@ -41,6 +47,13 @@ ZONES = {
     "Zone 1 - Centre": ((1.5, "**"), ("1,200", 1260), (100, 110.9)),
     "Belor CMA": ((2.0, 1.8), (1150, 1200), ("1,000", 1020)),
 }
+STRAYS = {
+    "upload 12:30.log": b"x",
+    "_manifest.txt": b"x",
+    ".~lock.rmr-belor-2025-en.xlsx#": b"x",
+    "empty.txt": b"",
+    "old/deeper/rmr-empty.xlsx": b"",
+}
 
 
 def grid(spark, files: dict):
@@ -67,6 +80,8 @@ def data_dir(tmp_path_factory):
         "RMR-LOUD-2025-EN.XLSX": workbook(good),
         "year=2024/rmr-belor-2024-en.xlsx": workbook(good),
         "notes.txt": b"not a workbook",
+        "rmr-saved 12:30.xlsx": b"not a workbook",
+        **STRAYS,
     }
     deliver(root / "workbooks", files)
     return str(root)
@@ -77,6 +92,7 @@ REJECTED = [
     ("rmr-blank-2025-en.xlsx", "no_header", RENT_SHEET),
     ("rmr-cut-2025-en.xlsx", "unreadable", None),
     ("rmr-empty-2025-en.xlsx", "unreadable", None),
+    ("rmr-saved 12:30.xlsx", "unreadable", None),
     ("rmr-short-2025-en.xlsx", "missing_sheet", UNITS_SHEET),
     ("rmr-topless-2025-en.xlsx", "no_header", UNITS_SHEET),
     ("rmr-torn-2025-en.xlsx", "unreadable", None),
@@ -86,7 +102,7 @@ REJECTED = [
 def test_ingest_stores_good_files_in_order_and_reports_the_rest(spark, data_dir, tmp_path):
     report = ingest.run_ingest(spark, f"{data_dir}/workbooks", str(tmp_path))
 
-    assert report == ingest.IngestReport(observations=8, rejected_files=7)
+    assert report == ingest.IngestReport(observations=8, rejected_files=8)
     stored = pq.read_table(tmp_path / "observations.parquet").to_pandas()
     assert stored["obs_id"].is_monotonic_increasing and stored["published_at"].notna().all()
     published = stored[schemas.PUBLISHED_COLUMNS].replace({float("nan"): None})
@@ -105,8 +121,10 @@ def test_ingest_stores_good_files_in_order_and_reports_the_rest(spark, data_dir,
 
 
 def test_validation_gives_every_file_a_status(spark, data_dir):
-    ignored = ["RMR-LOUD-2025-EN.XLSX", "notes.txt", "year=2024/rmr-belor-2024-en.xlsx"]
-    assert set(rows_of(ingest.workbook_validation(spark, data_dir))) == {
+    ignored = ["RMR-LOUD-2025-EN.XLSX", "notes.txt", "year=2024/rmr-belor-2024-en.xlsx", *STRAYS]
+    statuses = rows_of(ingest.workbook_validation(spark, data_dir))
+    assert len(statuses) == len(set(statuses))
+    assert set(statuses) == {
         ("rmr-belor-2025-en.xlsx", "ok", None, 12),
         ("rmr-l'anse 100%-2025-en.xlsx", "ok", None, 12),
         *((*fault, None) for fault in REJECTED),
@@ -116,7 +134,7 @@ def test_validation_gives_every_file_a_status(spark, data_dir):
 
 def test_discovery_lists_broken_and_empty_workbooks_too(spark, data_dir):
     listed = dict(rows_of(ingest.workbook_discovery(spark, data_dir), "path", "size_bytes"))
-    assert len(listed) == 9 and listed["rmr-empty-2025-en.xlsx"] == 0
+    assert len(listed) == 10 and listed["rmr-empty-2025-en.xlsx"] == 0
 
 
 def test_scan_pads_rows_and_drops_all_of_a_file_that_fails_halfway(spark, data_dir):
@@ -139,6 +157,39 @@ def test_a_large_workbook_gives_the_same_when_tasks_share_it(spark):
     assert alone.grid().count() == 16_001
 
 
+@pytest.mark.parametrize("packed", [True, False])
+def test_only_paths_are_shuffled_and_only_a_large_workbook_is_shared(
+    spark, tmp_path, monkeypatch, capsys, packed
+):
+    many_zones = {f"Zone {number}": ((1, 2),) * 3 for number in range(400)}
+    books = {"rmr-a.xlsx": city_sheets(ZONES), "rmr-large.xlsx": city_sheets(many_zones)}
+    books = {name: workbook(sheets) for name, sheets in books.items()}
+    rows = [(name, None, content) for name, content in books.items()]
+    table = write_parquet(tmp_path / "packed.parquet", rows, schemas.WORKBOOKS)
+    workbooks = read_workbooks(spark, table if packed else deliver(tmp_path, books))
+    tasks = set()
+
+    def watched(frame):
+        frame.explain("formatted")
+        summaries = frame.select("*", F.spark_partition_id().alias("task")).dropna(subset="sheet_widths")
+        tasks.update(rows_of(summaries, "path", "task"))
+        return materialize(frame)
+
+    monkeypatch.setattr(deliveries, "materialize", watched)
+    decode_workbooks(workbooks, bytes_per_share=len(books["rmr-large.xlsx"]) * 2 // 3)
+    exchanged = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+    assert exchanged and not any("content" in columns for columns in exchanged)
+    assert sorted(path for path, _ in tasks) == ["rmr-a.xlsx", "rmr-large.xlsx", "rmr-large.xlsx"]
+
+
+def test_listing_a_folder_opens_no_file_and_copes_with_any_name(spark, tmp_path):
+    # Opening a pipe that nobody writes to would block for ever.
+    os.mkfifo(tmp_path / "rmr-pipe.xlsx")
+    (tmp_path / os.fsdecode(b"caf\xe9.txt")).write_bytes(b"abc")
+    listed = rows_of(read_delivery(spark, str(tmp_path)), "path", "size_bytes")
+    assert listed == [("caf\ufffd.txt", 3), ("rmr-pipe.xlsx", 0)]
+
+
 def test_no_damage_to_a_file_stops_the_run(spark):
     rng, good = random.Random(2), workbook(city_sheets(ZONES))
     damaged = []
@@ -223,10 +274,56 @@ def test_splitting_a_much_repeated_label_changes_no_row(spark):
     book[VACANCY_SHEET] += [["Only here", 1, "a", 2, "a"]] * 5
     rows = grid(spark, {"rmr-belor.xlsx": book})
     whole = rows_of(ingest_rows(rows).observations.drop("obs_id"))
-    split = rows_of(ingest_rows(rows.union(rows), max_repeats=1).observations.drop("obs_id"))
+    split = rows_of(ingest_rows(rows.union(rows), max_combinations=1).observations.drop("obs_id"))
     assert len(whole) == 2 * (31 * 5 + 5 + 1) and split == whole
 
 
+def test_a_label_with_many_combinations_is_multiplied_out_by_many_tasks(spark, monkeypatch):
+    book = city_sheets({"A" + " " * copy: ((1, 2),) * 3 for copy in range(100)})
+    made = []
+
+    def count_per_task(cells, order):
+        made.extend(size for _, size in cells.groupBy(F.spark_partition_id()).count().collect())
+        return cells.withColumn("position", F.lit(1))
+
+    monkeypatch.setattr(merging, "sorted_with_position", count_per_task)
+    ingest_rows(grid(spark, {"rmr-belor.xlsx": book}))
+    assert sum(made) == 2 * 100**3 and max(made) < 0.6 * sum(made)
+
+
+def test_ids_are_gapless_and_do_not_depend_on_partitioning(spark, awkward_dir):
+    rows, numbered = DataFolder(spark, awkward_dir).sheet_rows(), []
+    for partitions in (2, 7):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            ingested = ingest_rows(rows.repartition(partitions), first_id=100)
+            numbered.append(rows_of(ingested.observations))
+    assert numbered[0] == numbered[1]
+    assert [row[0] for row in numbered[0]] == list(range(100, 100 + len(numbered[0])))
+
+
+@pytest.mark.parametrize("second_folder", ["first", "second"])
+def test_a_later_delivery_never_displaces_a_first_report(spark, tmp_path, second_folder):
+    features = VersionedFeatures(spark, str(tmp_path / "features"))
+
+    def ingest_and_merge(zones, folder, after=None):
+        delivery = deliver(tmp_path / "in", {"rmr-belor.xlsx": workbook(city_sheets(zones))})
+        ingest.run_ingest(spark, delivery, str(tmp_path / folder), after=after)
+        features.merge(DataFolder(spark, str(tmp_path / folder)).observations())
+
+    ingest_and_merge({**ZONES, "Zone 9": ((1, 1), (None, 1000), (1, 1))}, "first")
+    earlier = None if second_folder == "first" else str(tmp_path / "first/observations.parquet")
+    ingest_and_merge({"Zone 9": ((1, 1), (900, 2000), (1, 1))}, second_folder, earlier)
+    merged = features.read().where("zone = 'Zone 9'")
+    assert rows_of(merged, "avg_rent_oct24", "avg_rent_oct25") == [(900, 1000)]
+
+
+def test_unit_counts_too_large_to_store_are_reported(spark, caplog):
+    book = city_sheets({"A": ((1, 1), (1, 1), ("1e19", "junk"))})
+    ingested = ingest_rows(grid(spark, {"rmr-belor.xlsx": book}))
+    assert rows_of(ingested.observations, "rental_universe") == [(None,), (None,)]
+    assert ingested.report_oversized_units() == 1 and "rmr-belor.xlsx" in caplog.text
+
+
 def decode_by_pattern(path: str, content: bytes) -> list[tuple]:
     """A second, naive reading of the sample workbooks that shares no code with the real one."""
     if not re.fullmatch(r"rmr-[^/]*\.xlsx", path) or not zipfile.is_zipfile(BytesIO(content)):

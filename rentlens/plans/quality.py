@@ -60,7 +60,7 @@ def check_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of facts that break column limits, or that the reports would lose or multiply."""
     warehouse = ParquetWarehouse(spark, data_dir)
-    return quality.fact_integrity(*map(warehouse.read, STAR_TABLES))
+    return quality.fact_integrity(*warehouse.read_together(*STAR_TABLES))
 
 
 def reconcile_published_totals(spark: SparkSession, data_dir: str) -> DataFrame:

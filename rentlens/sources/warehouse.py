@@ -1,5 +1,7 @@
 """Where the star schema is kept: what the load jobs ask of a warehouse, and one made of Parquet."""
 
+import json
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -7,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.schemas import WAREHOUSE
+from rentlens.schemas import STAR_TABLES, WAREHOUSE
 from rentlens.session import side_by_side
 from rentlens.sources import files
 from rentlens.sources.scratch import scratch_path
@@ -44,62 +46,101 @@ class Warehouse(ABC):
         """Add rows to a table."""
 
     @abstractmethod
-    def replace(self, contents: Mapping[str, DataFrame]) -> None:
-        """Replace all rows of the named tables."""
+    def replace(
+        self, contents: Mapping[str, DataFrame], additions: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """Replace all rows of some tables and add rows to others: together, or not at all."""
+
+    def read_together(self, *tables: str) -> list[DataFrame]:
+        return [self.read(table) for table in tables]
 
     def count(self, table: str) -> int:
         return self.read(table).count()
 
     def star(self) -> StarSchema:
         """The tables as reports see them, with NaN and infinite figures read as null."""
-        return StarSchema(
-            self.read("cities"),
-            with_finite_figures(self.read("vacancy_rates")),
-            with_finite_figures(self.read("avg_rents")),
-        )
+        return StarSchema(*map(with_finite_figures, self.read_together(*STAR_TABLES)))
 
 
 class ParquetWarehouse(Warehouse):
-    """A folder with one ``<table>.parquet`` per table.
+    """A folder of Parquet tables, of which several can change in one step.
 
-    Each table is replaced on its own, so a stopped load can leave them out of step until it is
-    run again.
+    ``replace`` writes new tables beside the old ones, and then one small file,
+    ``_versions/<n>.json``, that names the folder of every table. Readers follow the highest such
+    file, so they see all of a load or none of it, and one that has begun can finish on the old
+    tables. A table that no version names is ``<table>.parquet``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self.root = root.rstrip("/")
 
     def path(self, table: str) -> str:
-        return table_path(self.root, table)
+        """The folder that holds a table now."""
+        return self._path_in(self._current()[1], table)
 
     def create_tables(self) -> None:
-        for table, schema in WAREHOUSE.items():
-            if not files.exists(self.spark, self.path(table)):
-                self.append(table, literal_table(self.spark, [], schema))
+        absent = [table for table in WAREHOUSE if not files.exists(self.spark, self.path(table))]
+        if absent:
+            self.replace({name: literal_table(self.spark, [], WAREHOUSE[name]) for name in absent})
 
     def read(self, table: str) -> DataFrame:
+        return self.read_together(table)[0]
+
+    def read_together(self, *tables: str) -> list[DataFrame]:
+        """Tables of one and the same version."""
+        _, folders = self._current()
         # A streaming load adds folders of its own beside the files of a batch load.
-        return read_table(self.spark, self.path(table), WAREHOUSE[table], recursiveFileLookup=True)
+        read = partial(read_table, self.spark, recursiveFileLookup=True)
+        return [read(self._path_in(folders, table), WAREHOUSE[table]) for table in tables]
 
     def append(self, table: str, rows: DataFrame) -> None:
         # The default committer would adopt the files that a killed append left half-committed.
         writer = rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
         writer.parquet(self.path(table), mode="append")
 
-    def replace(self, contents: Mapping[str, DataFrame]) -> None:
+    def replace(
+        self, contents: Mapping[str, DataFrame], additions: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        number, folders = self._current()
+        grown = {name: self.read(name).unionByName(new) for name, new in (additions or {}).items()}
+        tables = {**contents, **grown}
+        draft = f"version-{number + 1}-{uuid.uuid4().hex[:12]}"
+        folders |= {table: table_path(draft, table) for table in tables}
         writes = (
-            partial(_clustered_by_slice(rows).write.parquet, self.path(table), mode="overwrite")
-            for table, rows in contents.items()
+            partial(_clustered_by_slice(rows).write.parquet, self._path_in(folders, table))
+            for table, rows in tables.items()
         )
-        side_by_side(self.spark, *writes)
+        try:
+            side_by_side(self.spark, *writes)
+        except Exception:
+            system, location = files.locate(self.spark, f"{self.root}/{draft}")
+            system.delete(location, True)
+            raise
+        files.write_bytes(self.spark, self._marker(number + 1), json.dumps(folders).encode())
 
     def working_copy(self, *tables: str) -> "ParquetWarehouse":
         """A scratch warehouse that starts with these tables, on which a load can be tried."""
         copy = ParquetWarehouse(self.spark, scratch_path(self.spark, "warehouse"))
-        side_by_side(self.spark, *(partial(copy.append, name, self.read(name)) for name in tables))
+        originals = zip(tables, self.read_together(*tables), strict=True)
+        side_by_side(self.spark, *(partial(copy.append, *table) for table in originals))
         return copy
 
+    def _current(self) -> tuple[int, dict[str, str]]:
+        """The highest version and the folders that it names, or 0 and none."""
+        names = files.names_in(self.spark, f"{self.root}/_versions")
+        numbers = (name.removesuffix(".json") for name in names)
+        number = max(map(int, filter(str.isdecimal, numbers)), default=0)
+        if not number:
+            return 0, {}
+        return number, json.loads(files.read_bytes(self.spark, self._marker(number)))
+
+    def _marker(self, number: int) -> str:
+        return f"{self.root}/_versions/{number}.json"
+
+    def _path_in(self, folders: Mapping[str, str], table: str) -> str:
+        return f"{self.root}/{folders[table]}" if table in folders else table_path(self.root, table)
+
 
 def _clustered_by_slice(facts: DataFrame) -> DataFrame:
     """Order each file by the columns that reports filter on, so that scans can skip the rest."""

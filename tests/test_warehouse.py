@@ -1,6 +1,7 @@
 """Loading the star schema, in Parquet and in an embedded database, and reporting from it."""
 
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -8,7 +9,14 @@ from pyspark.sql import DataFrameWriter
 
 from rentlens import schemas
 from rentlens.operators import reports, star
-from rentlens.plans.warehouse import ForecastLoadReport, LoadReport, run_forecast_load, run_load
+from rentlens.plans.warehouse import (
+    ForecastLoadReport,
+    LoadReport,
+    add_cities,
+    run_forecast_load,
+    run_load,
+)
+from rentlens.sources import files
 from rentlens.sources.database import Database, DatabaseWarehouse, embedded_database
 from rentlens.sources.tables import literal_table, read_provinces
 from rentlens.sources.warehouse import ParquetWarehouse, StarSchema
@@ -80,31 +88,55 @@ def test_load_adds_cities_splits_facts_and_can_be_repeated(spark, warehouse, tmp
     assert contents(warehouse) == stored
 
 
-def test_a_stopped_load_is_repaired_by_running_it_again(spark, warehouse, tmp_path, monkeypatch):
+@pytest.mark.parametrize("table", ["vacancy_rates", "avg_rents"])
+def test_a_failed_load_leaves_every_table_as_it_was(spark, warehouse, tmp_path, monkeypatch, table):
     load(spark, warehouse, tmp_path)
     before = contents(warehouse)
     real_facts = star.observation_facts
 
     def failing_facts(rows, dimension):
         facts = real_facts(rows, dimension)
-        return {**facts, "avg_rents": facts["avg_rents"].where("raise_error('stopped') IS NULL")}
+        return {**facts, table: facts[table].where("raise_error('stopped') IS NULL")}
 
     newer = [{"city": "New", "avg_rent": 700.0}]
     with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException, match="stopped"):
         patch.setattr(star, "observation_facts", failing_facts)
         load(spark, warehouse, tmp_path, newer)
-    if isinstance(warehouse, DatabaseWarehouse):
-        assert rows_of(warehouse.read("vacancy_rates")) == before["vacancy_rates"]
+    assert contents(warehouse) == before
 
-    assert load(spark, warehouse, tmp_path, newer) == LoadReport(5, 0, 1, 1, 0)
+    assert load(spark, warehouse, tmp_path, newer) == LoadReport(5, 1, 1, 1, 0)
     assert rows_of(warehouse.read("cities")) == [*before["cities"], (10, "New", None)]
 
 
+def test_readers_see_the_old_tables_until_the_last_step_of_a_load(
+    spark, parquet, tmp_path, monkeypatch
+):
+    load(spark, parquet, tmp_path)
+    before, opened_earlier = contents(parquet), parquet.star()
+    publish, seen = files.write_bytes, []
+
+    def look_then_publish(*arguments):
+        seen.append(contents(ParquetWarehouse(spark, parquet.root)))
+        publish(*arguments)
+
+    monkeypatch.setattr(files, "write_bytes", look_then_publish)
+    assert load(spark, parquet, tmp_path, [{"city": "New"}]) == LoadReport(4, 1, 1, 0, 0)
+    assert seen == [before] and rows_of(opened_earlier.avg_rents) == before["avg_rents"]
+
+
+def test_an_observation_without_an_id_cannot_empty_the_warehouse(spark, parquet, tmp_path):
+    load(spark, parquet, tmp_path)
+    before, folders = contents(parquet), set(Path(parquet.root).iterdir())
+    with pytest.raises(SparkRuntimeException, match="needs an obs_id"):
+        load(spark, parquet, tmp_path, [{"city": "New", "obs_id": None}])
+    assert contents(parquet) == before and set(Path(parquet.root).iterdir()) == folders
+
+
 def test_files_left_by_a_killed_append_are_never_adopted(spark, parquet, tmp_path):
     parquet.create_tables()
     leftover = f"{parquet.path('cities')}/_temporary/0/task_1_0001_m_000000/part-0.parquet"
     write_parquet(leftover, [(1, "Belor", None)], schemas.WAREHOUSE["cities"])
-    load(spark, parquet, tmp_path, [{}])
+    add_cities(parquet, observations(spark, {}), read_provinces(spark))
     assert rows_of(parquet.read("cities")) == [(1, "Belor", None)]
 
 

@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 from pyspark.sql import Column
@@ -68,7 +68,7 @@ def chi_square_probability(value: float, degrees: int) -> float:
     return total
 
 
-@cache
+@lru_cache(maxsize=4096)
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """The squared Mahalanobis distance that encloses a share of a normal distribution."""
     low, high = 0.0, 4.0 * degrees + 200

@@ -91,7 +91,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         "contaminated",
-        F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest_match"),
     )
 
 

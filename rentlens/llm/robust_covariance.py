@@ -152,6 +152,5 @@ def _by_start(group: dict) -> list[list[dict]]:
 def _trimmed_fit(moments: np.ndarray, share: float, floor: np.ndarray) -> Gaussian:
     """Fit the innermost ``share`` of a group, widened by what trimming takes from a normal."""
     _, mean, covariance = from_moments(moments)
-    share = round(share, 2)
     edge = chi_square_quantile(share, len(mean))
     return Gaussian(mean, covariance * share / chi_square_probability(edge, len(mean) + 2) + floor)

@@ -3,21 +3,19 @@
 import gzip
 import io
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
-from pyarrow import fs
+from rentlens.sources.task_files import locate
 
 _BUFFER_BYTES = 2**16
 
 
 def opened(path: str) -> io.BufferedReader:
     """Open a file for reading and seeking. The path is qualified, as Hadoop writes it."""
-    system, location = _locate(path)
+    system, location = locate(path)
     return io.BufferedReader(system.open_input_file(location), _BUFFER_BYTES)
 
 
@@ -43,7 +41,7 @@ def created(path: str) -> Iterator[BinaryIO]:
 
     A second attempt at the same task replaces the file with an equal one.
     """
-    system, location = _locate(path)
+    system, location = locate(path)
     folder = posixpath.dirname(location)
     system.create_dir(folder)
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
@@ -55,9 +53,3 @@ def created(path: str) -> Iterator[BinaryIO]:
         system.delete_file(draft)
         raise
     system.move(draft, location)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith(("/", "file:")):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))

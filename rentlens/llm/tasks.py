@@ -1,21 +1,15 @@
 """Running this package's Arrow code in Spark tasks, on a bounded amount of text at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from importlib import resources
-from importlib.resources.abc import Traversable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rentlens.llm import ragged
-from rentlens.sources import files
-from rentlens.sources.scratch import application_path
+from rentlens.sources.shipping import ship_library
 
 # Working arrays take up to a hundred times the size of their text, and are fastest in the cache.
 SLICE_BYTES = 2**18
@@ -33,7 +27,7 @@ def map_texts(
     documents: DataFrame, function: Callable[[pa.Array], pa.Array], returns: str
 ) -> Column:
     """The column that ``function`` computes from the documents' texts, a slice at a time."""
-    _ship_package(documents.sparkSession)
+    ship_library(documents.sparkSession)
 
     def in_slices(texts: pa.Array) -> pa.Array:
         parts = ragged.chunks(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
@@ -46,7 +40,7 @@ def map_batches(
     frame: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    _ship_package(frame.sparkSession)
+    ship_library(frame.sparkSession)
     return frame.mapInArrow(function, from_arrow_schema(schema))
 
 
@@ -77,23 +71,3 @@ def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
             pending, held = [], 0
     if pending:
         yield pa.record_batch(list(zip(*pending)), schema=schema)
-
-
-@cache
-def _ship_package(spark: SparkSession) -> None:
-    """Send the library's source to the executors, so that it need not be installed there."""
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as zipped:
-        for name, source in _sources(resources.files("rentlens"), "rentlens"):
-            zipped.writestr(name, source)
-    path = f"{application_path(spark, 'library')}.zip"
-    files.write_bytes(spark, path, archive.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(spark, path))
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()

@@ -88,7 +88,8 @@ def read_warc(archives: DataFrame, *, payloads: bool = True) -> DataFrame:
 
 def one_task_each(archives: DataFrame) -> DataFrame:
     """The distinct non-null values of ``path``, each in a partition of its own."""
-    paths = materialize(archives.select("path").dropna().distinct())
+    path = F.regexp_replace("path", "^(file:)?/+", "file:/").alias("path")
+    paths = materialize(archives.select(path).dropna().distinct())
     return paths.repartition(max(paths.count(), 1))
 
 

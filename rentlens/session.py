@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs, and a way to keep it busy."""
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -26,12 +27,21 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# This halves the fixed cost of a Python task, of which one boosted model runs hundreds. It is left
+# off on clusters, whose temporary folders often have names too long for a socket.
+LOCAL_SETTINGS = {
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.unix.domain.socket.dir": "/tmp",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Results do not depend on these settings; only speed does."""
-    builder = SparkSession.builder.appName("rentlens").config(map={**SETTINGS, **(settings or {})})
+    is_local = os.name == "posix" and (master or "").startswith("local")
+    chosen = {**SETTINGS, **(LOCAL_SETTINGS if is_local else {}), **(settings or {})}
+    builder = SparkSession.builder.appName("rentlens").config(map=chosen)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -1,5 +1,7 @@
 """The rent model: its trees, its accuracy on unseen cities, and its intervals."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,15 +9,18 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from rentlens.operators import accuracy, forecasting
-from rentlens.operators.boosting import fit_boosted_trees
+from rentlens.operators import accuracy, boosting, forecasting, walk_forward
+from rentlens.operators.boosting import BoostingSettings, fit_boosted_trees
 from rentlens.operators.bootstrap import with_intervals
 from rentlens.operators.forecasting import KEY, RentModel, cross_validate
 from rentlens.operators.periods import pivot_periods
-from rentlens.operators.trees import BoostingSettings
 from rentlens.plans import forecasting as plans
+from rentlens.session import side_by_side
 from rentlens.sources.tables import DataFolder
 from tests.support import (
+    OCT23,
+    OCT24,
+    OCT25,
     OCT26,
     assert_same_rows,
     market,
@@ -25,6 +30,33 @@ from tests.support import (
     session_settings,
 )
 
+MODEL_QUERIES = [
+    plans.boosted_rent_model,
+    plans.forecast_next_period,
+    plans.zone_rent_forecast,
+    plans.walk_forward_validation,
+    plans.cv_error_report,
+    plans.forecast_uncertainty_drivers,
+    plans.model_vs_baselines,
+    plans.interval_coverage,
+    plans.bootstrap_intervals,
+]
+
+
+@pytest.fixture(scope="module")
+def results(spark, awkward_dir):
+    """Whole model queries, run side by side because each fit mostly waits for its next pass."""
+    folders = {"sample": sample_dir("sf0.01"), "larger": sample_dir("sf0.1"), "awkward": awkward_dir}
+    cases = [(plans.walk_forward_validation, "larger")]
+    cases += [(query, "sample") for query in MODEL_QUERIES[:3]]
+    cases += [(query, "awkward") for query in MODEL_QUERIES]
+
+    def run(query, tables):
+        return query(spark, folders[tables]).toPandas()
+
+    with ThreadPoolExecutor(7) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
+
 
 @pytest.fixture(scope="module")
 def training(spark):
@@ -63,7 +95,9 @@ def boost_row_by_row(inputs, target, settings):
     return fitted
 
 
-def test_boosting_the_grid_equals_boosting_the_rows(spark):
+def test_boosting_from_summed_histograms_equals_boosting_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 200)
+    monkeypatch.setattr(boosting, "FAN_IN", 2)
     rng = np.random.default_rng(6)
     rows = pd.DataFrame(rng.integers(0, 5, (600, 3)), columns=list("abc")).reset_index()
     rows["y"] = (rows["a"] * rows["b"] - 3 * (rows["c"] == 2) + rng.normal(size=600)).round(3)
@@ -74,10 +108,63 @@ def test_boosting_the_grid_equals_boosting_the_rows(spark):
     assert_same_rows(rows_of(models.predict(frame), "index", "predicted"), enumerate(expected))
 
 
-def test_a_grid_too_large_for_a_task_is_refused(training):
-    edges = dict.fromkeys("abc", range(200))
-    with pytest.raises(ValueError, match="use fewer bins"):
-        fit_boosted_trees(training, edges, "y", KEY, BoostingSettings())
+def made_up_training(spark, rents):
+    """Markets that differ only in their number of units, which rises from one to the next."""
+    inputs = {"bedroom_type_enc": 0, "vacancy_rate_oct24": 2.0, "avg_rent_oct24": 1000.0}
+    rows = {"city": range(len(rents)), "zone": "", "bedroom_type": "Studio", **inputs}
+    table = pd.DataFrame({**rows, "avg_rent_oct25": rents}).eval("log_universe_oct24 = log1p(city)")
+    return spark.createDataFrame(table)
+
+
+def test_a_step_among_the_largest_few_markets_is_learned(spark):
+    rents = np.where(np.arange(1024) >= 980, 1500.0, 1000.0)
+    fitted = RentModel.fit(made_up_training(spark, rents)).fitted_values().toPandas()
+    assert fitted["residual"].abs().max() < 1
+
+
+@pytest.mark.parametrize("rent", [1e-7 / 3, 5e13, 1e300])
+def test_targets_are_neither_clamped_nor_rounded(spark, rent):
+    settings = BoostingSettings(trees=1, learning_rate=1, input_sample=1, leaf_penalty=1e-9)
+    model = RentModel.fit(made_up_training(spark, np.repeat([rent, -rent], 20)), settings=settings)
+    fitted = model.fitted_values().toPandas()
+    assert (fitted["residual"] / fitted["actual"]).abs().max() < 1e-9
+
+
+def test_fitted_values_beat_assuming_no_change(results, training):
+    fitted = results[plans.boosted_rent_model, "sample"].result().merge(training.toPandas())
+    no_change = (fitted["actual"] - fitted["avg_rent_oct24"]).abs()
+    assert len(fitted) == training.count()
+    assert fitted["residual"].abs().median() < no_change.median()
+
+
+def test_predictions_forward_in_time_beat_assuming_no_change(results):
+    rows = results[plans.walk_forward_validation, "larger"].result()
+    assert set(rows["target_date"]) == {OCT25} and rows["training_rows"].min() >= 100
+    assert rows["residual"].abs().mean() < 500
+    assert rows["residual"].abs().median() < (rows["actual"] - rows["base_rent"]).abs().median()
+
+
+def test_later_figures_never_reach_a_prediction_forward_in_time(spark):
+    def validate(later_factor):
+        rows = [
+            {
+                "city": str(city),
+                "bedroom_type": "Studio",
+                "survey_date": day,
+                "vacancy_rate": 2.0,
+                "rental_universe": -1 if (city, day) == (0, OCT23) else 10,
+                "avg_rent": (700.0 + 50 * city + 20 * year) * (later_factor if year > 1 else 1),
+            }
+            for city in range(8)
+            for year, day in enumerate((OCT23, OCT24, OCT25, OCT26))
+        ]
+        cases = walk_forward.yearly_cases(observations(spark, *rows))
+        validated = walk_forward.validate_forward(cases, BoostingSettings(trees=4))
+        return rows_of(validated, "target_date", "training_rows", "city", "predicted")
+
+    plain, altered = side_by_side(spark, lambda: validate(1), lambda: validate(0.93))
+    assert [row[:2] for row in plain] == [(OCT25, 7)] * 8 + [(OCT26, 15)] * 8
+    assert plain[:8] == altered[:8] and plain[8:] != altered[8:]
 
 
 def test_type_codes_are_the_same_for_training_and_scoring(spark):
@@ -253,10 +340,10 @@ def test_stored_forecasts_get_intervals_from_their_realized_errors(spark):
     assert_bounds_follow(forecasts, errors["residual"])
 
 
-def test_city_forecasts_continue_the_usual_growth(spark, held_out):
+def test_city_forecasts_continue_the_usual_growth(spark, results, held_out):
     samples = sample_dir("sf0.01")
     scoring = plans.scoring_frame(spark, samples).toPandas()
-    forecasts = plans.forecast_next_period(spark, samples).toPandas().merge(scoring, how="outer")
+    forecasts = results[plans.forecast_next_period, "sample"].result().merge(scoring, how="outer")
     assert len(forecasts) == len(scoring) and forecasts.notna().all(axis=None)
     assert set(forecasts["forecast_date"]) == {OCT26}
     usual = (held_out["avg_rent_oct25"] / held_out["avg_rent_oct24"]).median()
@@ -265,36 +352,24 @@ def test_city_forecasts_continue_the_usual_growth(spark, held_out):
     assert_bounds_follow(forecasts, held_out["residual"])
 
 
-def test_zone_forecasts_continue_the_usual_growth(spark):
+def test_zone_forecasts_continue_the_usual_growth(spark, results):
     data = DataFolder(spark, sample_dir("sf0.01"))
     zones = forecasting.model_markets(pivot_periods(data.observations()), zones=True)
     trained_on = forecasting.training_frame(zones).toPandas()
     usual = (trained_on["avg_rent_oct25"] / trained_on["avg_rent_oct24"]).median()
-    forecasts = plans.zone_rent_forecast(spark, data.root).toPandas()
+    forecasts = results[plans.zone_rent_forecast, "sample"].result()
     growth = forecasts["predicted_rent"] / forecasts["avg_rent_oct25"]
     assert len(forecasts) == forecasting.scoring_frame(zones).count()
     assert ((growth - usual).abs() <= 0.04).mean() >= 0.6
 
 
-MODEL_QUERIES = [
-    plans.boosted_rent_model,
-    plans.cv_error_report,
-    plans.forecast_uncertainty_drivers,
-    plans.model_vs_baselines,
-    plans.interval_coverage,
-    plans.forecast_next_period,
-    plans.zone_rent_forecast,
-    plans.bootstrap_intervals,
-]
-
-
 @pytest.mark.parametrize("query", MODEL_QUERIES)
 def test_no_observations_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
 @pytest.mark.parametrize("query", MODEL_QUERIES)
-def test_awkward_observations_give_finite_figures(spark, awkward_dir, query):
-    result = query(spark, awkward_dir)
-    figures = result.select([name for name, kind in result.dtypes if kind == "double"]).toPandas()
+def test_awkward_observations_give_finite_figures(results, query):
+    figures = results[query, "awkward"].result()
+    figures = figures.drop(columns="position", errors="ignore").select_dtypes(float)
     assert len(figures) and np.isfinite(figures.to_numpy()).all()

@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rentlens.operators import star
 from rentlens.operators.features import feature_table
-from rentlens.operators.star import observation_facts
+from rentlens.operators.lookups import look_up
 from rentlens.plans import analysis, dashboard, ingest, reports, warehouse
 from rentlens.sources import scratch
 from rentlens.sources.tables import DataFolder
-from tests.support import EAGER_TO_SPLIT, OCT25, sample_dir, session_settings
+from rentlens.sources.warehouse import ParquetWarehouse
+from tests.support import EAGER_TO_SPLIT, OCT24, OCT25, rows_of, sample_dir, session_settings
 
 
 def features(spark, data_dir):
@@ -74,33 +76,95 @@ def test_approximate_tightness_is_applied_without_a_shuffle(plan_of):
     assert "Exchange" not in plan_of(analysis.approx_market_tightness)
 
 
-@pytest.fixture
-def hot_city_dir(spark, tmp_path):
-    """Observations of which one city holds most, in several files so that they can be split."""
+def test_many_growth_values_do_not_cause_a_shuffle_on_the_few_vacancies(
+    spark, plan_of, monkeypatch, tmp_path
+):
     number = F.col("id")
-    spark.range(40_000, numPartitions=8).select(
+    spark.range(60_000).select(
         number.alias("obs_id"),
-        F.when(number % 7 > 0, 0).otherwise(number % 300).cast("string").alias("city"),
-        F.floor(number / 2).cast("string").alias("zone"),
-        (number % 11 == 0).alias("is_cma_total"),
-        F.lit(OCT25).alias("survey_date"),
-        F.when(number % 2 == 0, "Studio").otherwise("Total").alias("bedroom_type"),
-        F.when(number % 3 > 0, number.cast("double")).alias("avg_rent"),
+        F.floor(number / 2).cast("string").alias("city"),
+        F.lit(False).alias("is_cma_total"),
+        F.when(number % 2 == 0, OCT24).otherwise(OCT25).alias("survey_date"),
+        (number % 50 / 10).alias("vacancy_rate"),
+        (500 + F.rand(1) * 2000).alias("avg_rent"),
     ).write.parquet(str(tmp_path / "observations.parquet"))
-    return str(tmp_path)
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 100_000)
+    plan = plan_of(lambda spark, _: features(spark, str(tmp_path)))
+    joins = re.findall(r"(\w+Join) \[[^\]]*_value#", plan)
+    assert sorted(joins) == ["BroadcastHashJoin", "SortMergeJoin"]
+    assert len(re.findall(r"Exchange hashpartitioning\(.*_value#", plan)) == 2
+
+
+@pytest.fixture(scope="module")
+def hot_city_dir(spark, tmp_path_factory):
+    """Tables of which one city holds most rows, in several files so that they can be split."""
+    folder, number = tmp_path_factory.mktemp("hot"), F.col("id")
+    city_id = F.when(number % 7 > 0, 0).otherwise(number % 300)
+    bedroom_type = F.when(number % 2 == 0, "Studio").otherwise("Total").alias("bedroom_type")
+    many, few = spark.range(40_000, numPartitions=8), spark.range(300, numPartitions=1)
+    name = number.cast("string")
+    tables = {
+        "observations": spark.range(400_000, numPartitions=8).select(
+            number.alias("obs_id"),
+            city_id.cast("string").alias("city"),
+            F.floor(number / 2).cast("string").alias("zone"),
+            (number % 101 == 0).alias("is_cma_total"),
+            F.lit(OCT25).alias("survey_date"),
+            bedroom_type,
+            F.when(number % 3 > 0, number.cast("double")).alias("avg_rent"),
+        ),
+        "cities": few.select("id", name.alias("name")),
+        "city_provinces": few.select(name.alias("city"), F.lit("VX").alias("province")),
+        "vacancy_rates": many.select("id", city_id.alias("city_id"), name.alias("zone")),
+        "avg_rents": many.select("id", city_id.alias("city_id"), name.alias("zone")),
+        "prior_forecasts": few.select(name.alias("city"), bedroom_type),
+        "dashboard_filters": many.select(
+            number.alias("filter_id"), F.array((299 - city_id).cast("string")).alias("city_names")
+        ),
+    }
+    for table, rows in tables.items():
+        rows.write.parquet(str(folder / f"{table}.parquet"))
+    return str(folder)
 
 
 def vacancy_facts(spark, data_dir):
-    cities = spark.range(300).withColumn("name", F.col("id").cast("string"))
-    return observation_facts(DataFolder(spark, data_dir).observations(), cities)["vacancy_rates"]
+    cities = ParquetWarehouse(spark, data_dir).read("cities")
+    with pytest.MonkeyPatch.context() as patch:
+        # Keep the join in the plan, where it would otherwise be stored for both fact tables.
+        patch.setattr(star, "is_small", lambda _: True)
+        facts = star.observation_facts(DataFolder(spark, data_dir).observations(), cities)
+    return facts["vacancy_rates"]
+
+
+def named_facts(spark, data_dir):
+    return star.all_facts(ParquetWarehouse(spark, data_dir).star())
 
 
-@pytest.mark.parametrize("query", [vacancy_facts, features, analysis.fill_suppressed_rents])
+@pytest.mark.parametrize(
+    "query",
+    [
+        vacancy_facts,
+        named_facts,
+        features,
+        analysis.fill_suppressed_rents,
+        analysis.zone_heatmap,
+        analysis.approx_zone_quantiles,
+        dashboard.selected_forecasts,
+        dashboard.selection_kpis,
+    ],
+)
 def test_joins_on_a_hot_city_are_split(spark, plan_of, hot_city_dir, query):
     def executed(spark, _):
         frame = query(spark, hot_city_dir)
-        frame.collect()
+        frame.toArrow()
         return frame
 
     with session_settings(spark, EAGER_TO_SPLIT):
-        assert "SortMergeJoin(skew=true) [city#" in plan_of(executed)
+        assert re.search(r"SortMergeJoin\(skew=true\) \[city(_id)?#", plan_of(executed))
+
+
+def test_rows_of_the_most_used_keys_are_looked_up_without_a_shuffle(spark, plan_of):
+    rows = spark.range(900).withColumn("key", F.when(F.col("id") > 0, F.col("id") % 3 * F.col("id")))
+    uses = scratch.materialize(rows.where("key < 1000").groupBy("key").count())
+    assert plan_of(lambda *_: look_up(rows, uses, "key", "count", 1)).count("BroadcastHashJoin") == 2
+    assert rows_of(look_up(rows, uses, "key", "count", 1)) == rows_of(rows.join(uses, "key", "left"))

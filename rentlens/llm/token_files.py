@@ -1,7 +1,7 @@
 """A tokenized corpus as a folder of seekable Zstandard files, in ascending order of ``doc_id``.
 
-Each task writes one range of ids to one file. A Parquet manifest is written last; it lists the
-files with their ranges, and a folder without it holds no corpus.
+Each task writes one range of ids, to as many files as it needs. A Parquet manifest is written last;
+it lists the files with their ranges, and a folder without it holds no corpus.
 """
 
 from collections.abc import Collection, Iterator
@@ -20,12 +20,14 @@ from rentlens.sources import files
 from rentlens.sources.scratch import materialize
 from rentlens.sources.tables import table_path
 
+# A file is closed at either size, which bounds its seek table and the work of reading it.
+TOKENS_PER_FILE = 2**28
+DOCUMENTS_PER_FILE = 2**20
 # Bounds the set of requested ids that is sent to every task.
 MAX_REQUESTED = 1_000_000
 
 _FILES = pa.schema(
     {
-        "part": pa.int32(),
         "file": pa.string(),
         "first_id": pa.int64(),
         "last_id": pa.int64(),
@@ -39,13 +41,18 @@ _DOCUMENTS = pa.schema(
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, vocabulary: Vocabulary, *, level: int = 1
+    documents: DataFrame,
+    folder: str,
+    vocabulary: Vocabulary,
+    *,
+    level: int = 1,
+    tokens_per_file: int = TOKENS_PER_FILE,
 ) -> None:
     """Tokenize every whole text and store it, ended by the vocabulary's end id.
 
     A null or empty text is the end id alone. Null ids come first, and rows that share an id are
-    all stored, in the order of their texts. An empty table gives a manifest and no files. Ids take
-    two bytes each if the vocabulary allows it. A folder that holds a corpus already is refused.
+    all stored, ordered by a hash of their texts. An empty table gives a manifest and no files. Ids
+    take two bytes each if the vocabulary allows it. A folder that holds a corpus is refused.
     """
     spark = documents.sparkSession
     folder, manifest = files.qualified(spark, folder), table_path(folder, "manifest")
@@ -54,22 +61,22 @@ def write_token_files(
 
     def write(batches: Batches) -> Batches:
         encoded = vocabulary.encode(batches)
-        if first := next(encoded, None):
-            part = TaskContext.get().partitionId()
-            entry = {"part": part, "file": f"tokens-{part:06d}.zst"}
-            width = 2 if vocabulary.largest_id() < 2**16 else 4
+        width = 2 if vocabulary.largest_id() < 2**16 else 4
+        for number, first in enumerate(encoded):
+            entry = {"file": f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}.zst"}
             with storage.created(f"{folder}/{entry['file']}") as stream:
-                tallied = _tallied(chain([first], encoded), entry)
-                seekable.write_documents(stream, tallied, width, level)
+                fitting = _one_file(chain([first], encoded), entry, tokens_per_file)
+                seekable.write_documents(stream, fitting, width, level)
             yield pa.RecordBatch.from_pylist([entry], _FILES)
 
+    order = "doc_id", F.xxhash64("text")
     ordered = (
         documents.select(F.col("doc_id").cast("long"), whole_text())
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
     )
     # This window sees one row per file.
-    start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
+    start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     written = materialize(map_batches(ordered, write, _FILES))
     written.withColumn("start", start).write.parquet(manifest)
 
@@ -96,8 +103,8 @@ def read_token_files(
     return map_batches(manifest.repartition(max(manifest.count(), 1)), read, _DOCUMENTS)
 
 
-def _tallied(documents: Iterator[tuple], entry: dict) -> Iterator[tuple]:
-    """Pass documents on, noting their range and size in a manifest entry."""
+def _one_file(documents: Iterator[tuple], entry: dict, max_tokens: int) -> Iterator[tuple]:
+    """Pass documents on until a file is full, noting their range and size in its manifest entry."""
     entry |= {"first_id": None, "n_documents": 0, "n_tokens": 0}
     for doc_id, ids in documents:
         if entry["first_id"] is None:
@@ -106,6 +113,8 @@ def _tallied(documents: Iterator[tuple], entry: dict) -> Iterator[tuple]:
         entry["n_documents"] += 1
         entry["n_tokens"] += len(ids)
         yield doc_id, ids
+        if entry["n_tokens"] >= max_tokens or entry["n_documents"] == DOCUMENTS_PER_FILE:
+            return
 
 
 def _read_file(folder: str, entry: dict, wanted: np.ndarray | None) -> Iterator[tuple]:

@@ -3,11 +3,9 @@
 import re
 import unicodedata
 
-# Letters of other scripts, above the Latin letters that they look like.
+# Letters of other scripts, and the Latin letters that they or their capitals look like.
 HOMOGLYPHS = {
-    **str.maketrans("АВЕКМНОРСТУХЅІЈ", "abekmhopctyxsij"),
     **str.maketrans("авекмнорстухѕіјһԁԛԝ", "abekmhopctyxsijhdqw"),
-    **str.maketrans("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abezhikmnoptyx"),
     **str.maketrans("αβεζηικμνορτυχ", "abezhikmnoptyx"),
     **str.maketrans("ıɑɡ", "iag"),
 }
@@ -28,11 +26,11 @@ def fold(text: str) -> str:
     ``"You 1D10T!!"`` gives ``" you idiot "``. Numbers stay numbers, and accents are kept, because
     in many languages they are all that separates an insult from a harmless word.
     """
-    text = unicodedata.normalize("NFKC", text)
+    text = unicodedata.normalize("NFKC", text).lower()
     if not text.isascii() and _HAS_LOOK_ALIKE.search(text):
         text = text.translate(_LOOK_ALIKES)
     words = [
         word if word.isalpha() or word.lstrip("$@").isdigit() else word.translate(STAND_INS)
-        for word in _WORD.findall(text.lower())
+        for word in _WORD.findall(text)
     ]
     return " ".join(["", *words, ""])

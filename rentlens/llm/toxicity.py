@@ -72,12 +72,16 @@ class Lexicon:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        """Where patterns fold alike, the heaviest term wins, and an exception beats any term."""
+        """Where patterns fold alike, the heaviest term wins, and an exception beats any term.
+
+        A 1 is folded to i but may stand for l, so every pattern is also entered with i for l.
+        """
         automaton = ahocorasick.Automaton()
         by_weight = sorted(self.weights.items(), key=lambda entry: entry[1])
         for phrase, weight in [*by_weight, *((phrase, 0.0) for phrase in self.exceptions)]:
             if (pattern := fold(phrase)).strip():
-                automaton.add_word(pattern, (len(pattern), weight))
+                for spelling in (pattern, pattern.replace("l", "i")):
+                    automaton.add_word(spelling, (len(spelling), weight))
         automaton.make_automaton()
         return automaton
 

@@ -46,6 +46,10 @@ def test_terms_match_whole_words_outside_exceptions():
     assert lexicon.density("trash trash can. Shut\nup") == 3 / math.sqrt(105)
 
 
+def test_the_digit_one_may_stand_for_either_letter():
+    assert Lexicon({"silly": 1, "idiot": 2}).density("s111y 1d1ot") == 3 / math.sqrt(102)
+
+
 PHRASES = st.lists(st.sampled_from("abc"), min_size=1, max_size=3).map(" ".join)
 
 

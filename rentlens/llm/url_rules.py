@@ -24,7 +24,7 @@ def mine_url_rules(
     labelled: DataFrame,
     *,
     min_support: float = 0.01,
-    min_urls: int = 5,
+    min_urls: int = 10,
     min_confidence: float = 0.95,
     max_tokens: int = 3,
 ) -> DataFrame:

@@ -84,7 +84,7 @@ def anchor_offsets(radius: int) -> dict[int, list[int]]:
     offsets = defaultdict(list)
     for flips in range(radius + 1):
         for positions in combinations(range(1, CODE_LENGTH + 1), flips):
-            offsets[reduce(xor, positions, 0)].append(sum(1 << at - 1 for at in positions))
+            offsets[reduce(xor, positions, 0)].append(sum(1 << (at - 1) for at in positions))
     return offsets
 
 
@@ -117,7 +117,7 @@ def _at_anchors(words: DataFrame, max_distance: int) -> DataFrame:
 
 def _syndrome(word: Column) -> Column:
     def parity(bit: int) -> Column:
-        checked = sum(1 << at - 1 for at in range(1, CODE_LENGTH + 1) if at >> bit & 1)
+        checked = sum(1 << (at - 1) for at in range(1, CODE_LENGTH + 1) if at >> bit & 1)
         return F.bit_count(word.bitwiseAND(checked)) % 2
 
     return reduce(add, (parity(bit) * 2**bit for bit in range(CODE_LENGTH.bit_length())))
@@ -159,7 +159,7 @@ def _near_pairs(
     seats: np.ndarray, fingerprints: np.ndarray, max_distance: int
 ) -> Iterator[np.ndarray]:
     """Compare the homes of each tile, in its even seat, with its visitors in the next seat."""
-    homes = np.flatnonzero(seats & 1 == 0)
+    homes = np.flatnonzero(seats % 2 == 0)
     first = np.searchsorted(seats, seats[homes] + 1)
     counts = np.searchsorted(seats, seats[homes] + 2) - first
     for part in ragged.chunks(counts, _COMPARISONS_AT_ONCE):

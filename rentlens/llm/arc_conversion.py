@@ -62,8 +62,8 @@ def convert_archives(
     """Write a gzipped WARC file into ``folder`` for each plain or gzipped ARC file in ``path``.
 
     A version block becomes a ``warcinfo`` record, an HTTP capture a ``response``, and anything else
-    a ``resource``. Of the responses that share a payload of ``min_revisit_bytes`` or more, that with
-    the lowest ``precedence`` stays, and the others become a ``revisit`` of it. Precedence is an
+    a ``resource``. Of the responses that share a payload of ``min_revisit_bytes`` or more, the one
+    of lowest ``precedence`` stays, and the others become a ``revisit`` of it. Precedence is an
     expression over ``url``, ``date`` and ``http_headers``; nulls come last, and ties go by path
     and position. Record ids and file names follow from the input, so a rerun writes the same bytes.
 
@@ -89,7 +89,7 @@ def convert_archives(
 
 
 def _revisits(paths: DataFrame, precedence: Column | str, min_bytes: int) -> DataFrame:
-    """The ``path`` and ``position`` of each capture that repeats a payload, and its ``original``."""
+    """The ``path`` and ``position`` of each repeated capture, and its ``original``."""
 
     def index(batches: Batches) -> Batches:
         listed = (path for batch in batches for path in batch["path"].to_pylist())
@@ -188,7 +188,7 @@ def _equivalent(record: ArcRecord, file_name: str) -> tuple[dict[str, str | None
 
 
 def _as_revisit(headers: dict, block: bytes, original: dict) -> tuple[dict, bytes]:
-    reference = {
+    pointer = {
         "WARC-Type": "revisit",
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": original["record_id"],
@@ -196,7 +196,7 @@ def _as_revisit(headers: dict, block: bytes, original: dict) -> tuple[dict, byte
         "WARC-Refers-To-Date": original["date"],
         "WARC-Truncated": "length",
     }
-    return headers | reference, warc.split_http(block)[0]
+    return headers | pointer, warc.split_http(block)[0]
 
 
 def _is_http(record: ArcRecord) -> bool:

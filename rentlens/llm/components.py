@@ -1,6 +1,6 @@
 """Connected components of a graph of 64-bit nodes, by randomised contraction.
 
-Every round scrambles the node numbers and merges each node into its lowest neighbour, which removes
+Every step scrambles the node numbers and merges each node into its lowest neighbour, which removes
 a steady share of the nodes whatever the graph's shape. See Bögeholz, Brand and Todor, "In-database
 connected component analysis" (2020). Tasks also contract what they can see on their own.
 """
@@ -35,13 +35,14 @@ def connected_components(links: DataFrame) -> DataFrame:
                 F.least("a", F.min("b")).alias("leader"), F.count("*").alias("degree")
             )
         )
+        # Both sides are plain shuffles here, which lets Spark split a very large component.
         labels = (
             labels.select("node", F.xxhash64("component").alias("a"))
             .join(broadcast_if_small(leaders), "a", "left")
             .select("node", F.coalesce("leader", "a").alias("component"))
         )
         for _ in LINKS.names:
-            # Replace one end by its leader and turn the link round, so that the other end is next.
+            # Replace one end by its leader and reverse the link, so that the other end is next.
             links = look_up(links, leaders, "a", uses="degree").select("b", "leader").toDF("a", "b")
     return labels
 

@@ -34,6 +34,7 @@ _ROWS_PER_CENTROID = 10
 # Weights are summed as whole multiples of this, so that the order of adding them does not matter.
 _WEIGHT_GRAIN = 2.0**-24
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
+_UNUSED_BITS = 32 - BUCKET_BITS
 _SPACE = ord(" ")
 _TOTALS = pa.schema({"slot": pa.int64(), "amount": pa.int64()})
 _GUESS = {"lang_pred": "string", "score": "double", "rejected": "boolean", "n_letters": "long"}
@@ -153,7 +154,7 @@ def drop_unknown_languages(
 def _guess(documents: DataFrame, model: LanguageModel, min_relative_cosine: float) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(model)
     fields = ", ".join(f"{name} {kind}" for name, kind in _GUESS.items())
-    return map_texts(documents, lambda batch: shared.value.guess(batch, min_relative_cosine), fields)
+    return map_texts(documents, lambda rows: shared.value.guess(rows, min_relative_cosine), fields)
 
 
 def _count_ngrams(batch: pa.Array) -> _Ngrams:
@@ -168,14 +169,14 @@ def _count_ngrams(batch: pa.Array) -> _Ngrams:
     first_key = ragged.owners(bounds)[kept] << BUCKET_BITS
 
     hashes = codes * _HASH_MULTIPLIER
-    keys = [(first_key | hashes >> 32 - BUCKET_BITS)[codes != _SPACE]]
+    keys = [(first_key | hashes >> _UNUSED_BITS)[codes != _SPACE]]
     for last in range(1, LONGEST_NGRAM):
         hashes = (hashes[:-1] ^ codes[last:]) * _HASH_MULTIPLIER
         in_one_text = first_key[:-last] == first_key[last:]
-        keys.append((first_key[last:] | hashes >> 32 - BUCKET_BITS)[in_one_text])
+        keys.append((first_key[last:] | hashes >> _UNUSED_BITS)[in_one_text])
     keys, counts = np.unique(np.concatenate(keys), return_counts=True)
     key_bounds = np.searchsorted(keys, np.arange(len(batch) + 1) << BUCKET_BITS)
-    return _Ngrams(keys & BUCKETS - 1, counts, key_bounds, ragged.sums(is_letter, bounds))
+    return _Ngrams(keys % BUCKETS, counts, key_bounds, ragged.sums(is_letter, bounds))
 
 
 def _totals(

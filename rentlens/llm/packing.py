@@ -105,7 +105,7 @@ def best_fit(pieces: Iterable[Piece], capacity: int, max_open: int) -> Iterator[
 
 
 class _OpenBins:
-    """Bins by free space. Bit ``n`` of one integer tells whether some bin has exactly ``n`` free."""
+    """Bins by free space. Bit ``n`` of one integer tells whether any has exactly ``n`` free."""
 
     def __init__(self) -> None:
         self.count = 0

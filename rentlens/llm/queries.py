@@ -108,7 +108,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page: by the URL list, or else by rules mined from the list's verdicts."""
+    """Allow or block each page: by the URL list, or else by rules mined from its verdicts."""
     schema = T.StructType.fromDDL("host string, path string, verdict string")
     listed = literal_table(spark, URL_LIST, schema)
     judged = materialize(url_filter.apply_url_list(read(spark, data_dir, "pages"), listed))

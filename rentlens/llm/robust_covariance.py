@@ -54,7 +54,7 @@ def robust_estimates(
     max_steps: int = 20,
     tolerance: float = 0.02,
 ) -> DataFrame:
-    """One stored row per ``group`` of at least ``min_rows``: its number of ``rows`` and its ``fit``.
+    """One stored row per ``group`` of at least ``min_rows``: its count of ``rows`` and ``fit``.
 
     ``points`` has a non-null string ``group`` and a ``vector`` of doubles of modest range. It is
     read once per step. ``resolution`` is the least standard deviation of each coordinate; without

@@ -21,7 +21,7 @@ from rentlens.llm.components import connected_components
 from rentlens.llm.identity import identity, only, without
 from rentlens.llm.tasks import map_texts
 from rentlens.operators.lookups import look_up
-from rentlens.sources.scratch import as_lookup, materialize
+from rentlens.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -104,9 +104,13 @@ def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -
     members = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     is_linked = F.col("component").isNotNull()
     members = materialize(members.where(is_linked | (F.col("copies") > 1)))
-    leaders = members.where(is_linked).groupBy("component").agg(F.min("first").alias("leader"))
-    groups = members.join(as_lookup(leaders), "component").unionByName(
-        members.where(~is_linked).withColumn("leader", F.col("first"))
+    linked, copied = members.where(is_linked), members.where(~is_linked)
+    leaders = linked.groupBy("component").agg(
+        F.min("first").alias("leader"), F.count("*").alias("members")
     )
-    groups = materialize(groups.select("fingerprint", "copies", "leader"))
-    return look_up(rows, groups, "fingerprint", uses="copies")
+    groups = (
+        look_up(linked, materialize(leaders), "component", uses="members")
+        .select("fingerprint", "copies", "leader")
+        .union(copied.select("fingerprint", "copies", "first"))
+    )
+    return look_up(rows, materialize(groups), "fingerprint", uses="copies")

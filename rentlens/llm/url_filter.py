@@ -39,7 +39,7 @@ def apply_url_list(pages: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def as_labels(judged: DataFrame) -> DataFrame:
-    """The verdicts of ``apply_url_list`` as labels, from which rules for other URLs can be mined."""
+    """The verdicts of ``apply_url_list`` as labels, to mine rules for other URLs from."""
     return judged.select("url", (F.col("verdict") == BLOCK).alias("blocked")).dropna()
 
 

@@ -68,9 +68,9 @@ def read_warc(archives: DataFrame, *, payloads: bool = True) -> DataFrame:
     """One row per record of the plain or gzipped files in the column ``path``, one task per file.
 
     ``payload_digest`` is a SHA-1 in lower-case hex. A revisit has the digest of the payload that
-    it stands for, but no bytes of its own; see ``with_originals``. With ``payloads`` off that column
-    is null, and only descriptions leave the task. Null and repeated paths are skipped. A record
-    that is cut short, or that does not match its SHA-1 block digest, is an error.
+    it stands for, but no bytes of its own; see ``with_originals``. Without ``payloads``, only
+    descriptions leave the task and ``payload`` is null. Null and repeated paths are skipped.
+    A record that is cut short, or that does not match its SHA-1 block digest, is an error.
     """
 
     def rows(path: str) -> Iterator[tuple]:

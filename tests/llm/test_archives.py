@@ -1,4 +1,4 @@
-"""From ARC to WARC and back into rows. Every capture is made up, and some are damaged on purpose."""
+"""From ARC to WARC and back into rows. Every capture is made up, some damaged on purpose."""
 
 import gzip
 import hashlib

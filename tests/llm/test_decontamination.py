@@ -72,7 +72,7 @@ def test_ten_words_match_but_nine_or_two_halves_do_not(spark):
 
 def test_odd_rows_on_both_sides(spark):
     ending = " ".join(ODD_TEXTS[-1][1].split()[-12:])
-    items = [("a", prose(9)), ("a", prose(9)), (None, prose(10)), ("b", None), ("c", "?"), ("d", ending)]
+    items = [("a", prose(9))] * 2 + [(None, prose(10)), ("b", None), ("c", "?"), ("d", ending)]
     odd, leaked = odd_documents(spark), with_clashes(benchmark(spark, items))
     found = find_contamination(odd, leaked)
     assert found.count() == len(set(ODD_TEXTS))

@@ -46,7 +46,8 @@ def test_unseen_junk_is_told_from_unseen_prose(spark, model):
 
 
 def test_scores_equal_the_textbook_formula(spark):
-    table = frame(spark, [(prose(n, 10 + n), n % 3 % 2) for n in range(90)], "text string, label int")
+    hard_to_tell_apart = [(prose(n, 10 + n), n % 3 % 2) for n in range(90)]
+    table = frame(spark, hard_to_tell_apart, "text string, label int")
     fitted = fit_quality_model(table, to_pooled=0.3, to_diagonal=0.2)
     rows = with_quality(table, fitted).toPandas()
     counts = text_statistics.measure(pa.array(rows["text"]))

@@ -71,4 +71,5 @@ def test_shards_merge_small_batches_and_split_large_ones():
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # Corrupted on purpose.
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
-    assert rows_of(broken.select(map_texts(broken, lambda batch: batch, "string"))) == [("a\ufffdb",)]
+    as_seen = broken.select(map_texts(broken, lambda batch: batch, "string"))
+    assert rows_of(as_seen) == [("a\ufffdb",)]

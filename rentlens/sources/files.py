@@ -1,4 +1,4 @@
-"""Small files and metadata through Hadoop's file system API, so any path that Spark reads will do."""
+"""Small files and metadata through Hadoop's API, so any path that Spark reads will do."""
 
 import uuid
 from contextlib import closing

@@ -79,7 +79,7 @@ def materialize_apart(frame: DataFrame, column: str, values: Iterable[int]) -> l
 
 
 def cached(frame: DataFrame) -> DataFrame:
-    """Cache a frame until the scope ends. Unlike a stored table, it keeps its partitions in order."""
+    """Cache a frame until the scope ends. Unlike a table, it keeps its partitions in order."""
     if scope := _scope.get():
         scope.cached.append(frame)
     return frame.persist()

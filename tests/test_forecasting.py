@@ -46,8 +46,8 @@ MODEL_QUERIES = [
 @pytest.fixture(scope="module")
 def results(spark, awkward_dir):
     """Whole model queries, run side by side because each fit mostly waits for its next pass."""
-    folders = {"sample": sample_dir("sf0.01"), "larger": sample_dir("sf0.1"), "awkward": awkward_dir}
-    cases = [(plans.walk_forward_validation, "larger")]
+    folders = {"sample": sample_dir("sf0.01"), "large": sample_dir("sf0.1"), "awkward": awkward_dir}
+    cases = [(plans.walk_forward_validation, "large")]
     cases += [(query, "sample") for query in MODEL_QUERIES[:3]]
     cases += [(query, "awkward") for query in MODEL_QUERIES]
 
@@ -138,7 +138,7 @@ def test_fitted_values_beat_assuming_no_change(results, training):
 
 
 def test_predictions_forward_in_time_beat_assuming_no_change(results):
-    rows = results[plans.walk_forward_validation, "larger"].result()
+    rows = results[plans.walk_forward_validation, "large"].result()
     assert set(rows["target_date"]) == {OCT25} and rows["training_rows"].min() >= 100
     assert rows["residual"].abs().mean() < 500
     assert rows["residual"].abs().median() < (rows["actual"] - rows["base_rent"]).abs().median()

@@ -171,8 +171,7 @@ def test_only_paths_are_shuffled_and_only_a_large_workbook_is_shared(
 
     def watched(frame):
         frame.explain("formatted")
-        summaries = frame.select("*", F.spark_partition_id().alias("task")).dropna(subset="sheet_widths")
-        tasks.update(rows_of(summaries, "path", "task"))
+        tasks.update(rows_of(frame.dropna(subset="sheet_widths"), "path", F.spark_partition_id()))
         return materialize(frame)
 
     monkeypatch.setattr(deliveries, "materialize", watched)

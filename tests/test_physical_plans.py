@@ -164,7 +164,9 @@ def test_joins_on_a_hot_city_are_split(spark, plan_of, hot_city_dir, query):
 
 
 def test_rows_of_the_most_used_keys_are_looked_up_without_a_shuffle(spark, plan_of):
-    rows = spark.range(900).withColumn("key", F.when(F.col("id") > 0, F.col("id") % 3 * F.col("id")))
+    number = F.col("id")
+    rows = spark.range(900).withColumn("key", F.when(number > 0, number % 3 * number))
     uses = scratch.materialize(rows.where("key < 1000").groupBy("key").count())
-    assert plan_of(lambda *_: look_up(rows, uses, "key", "count", 1)).count("BroadcastHashJoin") == 2
-    assert rows_of(look_up(rows, uses, "key", "count", 1)) == rows_of(rows.join(uses, "key", "left"))
+    found = look_up(rows, uses, "key", uses="count", hot_keys=1)
+    assert plan_of(lambda *_: found).count("BroadcastHashJoin") == 2
+    assert rows_of(found) == rows_of(rows.join(uses, "key", "left"))

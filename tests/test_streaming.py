@@ -121,7 +121,7 @@ def test_each_workbook_is_ingested_once_however_old(spark, tmp_path, run_with_a_
     folder, output = tmp_path / "in", str(tmp_path / "out")
     deliver(folder, {"rmr-a.xlsx": good, "rmr-b (1).xlsx": good, "rmr-cut.xlsx": good[:99]})
     deliver(folder, {"rmr-empty.xlsx": b"", "old/rmr-z.xlsx": good, "notes.txt": b"x"})
-    deliver(folder, {"upload 12:30.log": b"x", "rmr-c 1:2+%.xlsx": good, "_list": b"", ".lock": b""})
+    deliver(folder, {"upload 12:30.log": b"x", "rmr-c 1:2+%.xlsx": good, "_a": b"", ".b": b""})
 
     def start():
         with session_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "3"}):

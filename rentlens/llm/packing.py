@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.tasks import Batches, in_batches, map_batches, whole_text
@@ -82,6 +82,17 @@ def pack_documents(
     return map_batches(streams, pack, _SEQUENCES)
 
 
+def as_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, in their order, with the ``ids`` in its place."""
+
+    def with_ids(piece: Column) -> Column:
+        first, size = piece["offset"] * TOKEN.itemsize + 1, piece["length"] * TOKEN.itemsize
+        return piece.withField("ids", F.substring("ids", first.cast("int"), size.cast("int")))
+
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+    return pieces.select("doc_id", "piece", "start", "length", "sequence_id", "offset", "ids")
+
+
 def best_fit(pieces: Iterable[Piece], capacity: int, max_open: int) -> Iterator[list[Piece]]:
     """Put each piece into the fullest open bin that has room, and yield the bins as they close.
 

@@ -24,7 +24,7 @@ from rentlens.llm import (
     url_rules,
 )
 from rentlens.llm.examples import labelled_examples
-from rentlens.llm.tokenizing import TOKEN, Vocabulary
+from rentlens.llm.tokenizing import Vocabulary
 from rentlens.sources.scratch import materialize, scratch_path
 from rentlens.sources.tables import literal_table, table_path
 
@@ -62,13 +62,16 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = default_vocabulary(spark, STORED_END_ID)
     token_files.write_token_files(read(spark, data_dir, "documents"), folder, vocabulary)
     stored = token_files.read_token_files(spark, folder)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return stored.select("doc_id", "start", "n_tokens", _checksum())
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and give the place and checksum of each piece."""
     vocabulary = default_vocabulary(spark, PACKED_END_ID)
-    return piece_checksums(packing.pack_documents(read(spark, data_dir, "documents"), vocabulary))
+    sequences = packing.pack_documents(read(spark, data_dir, "documents"), vocabulary)
+    return packing.as_pieces(sequences).select(
+        "doc_id", "piece", "start", "length", _checksum(), "sequence_id", "offset"
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,16 +141,8 @@ def quality_model(documents: DataFrame, data_dir: str) -> quality_classifier.Qua
     return quality_classifier.fit_quality_model(_examples(documents, data_dir, "quality"))
 
 
-def piece_checksums(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with the CRC-32 of the ids that lie in its place."""
-
-    def described(piece: Column) -> Column:
-        first, size = piece["offset"] * TOKEN.itemsize + 1, piece["length"] * TOKEN.itemsize
-        ids = F.substring("ids", first.cast("int"), size.cast("int"))
-        return piece.withField("ids_crc32", F.crc32(ids))
-
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", described)))
-    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+def _checksum() -> Column:
+    return F.crc32("ids").alias("ids_crc32")
 
 
 def _examples(documents: DataFrame, data_dir: str, label: str) -> DataFrame:

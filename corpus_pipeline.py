@@ -31,9 +31,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens, and tell where each piece went."""
+    """Pack the documents into sequences of 2,048 tokens: a row per piece, with its token ids."""
     vocabulary = queries.default_vocabulary(spark, queries.PACKED_END_ID)
-    return queries.piece_checksums(packing.pack_documents(docs, vocabulary))
+    return packing.as_pieces(packing.pack_documents(docs, vocabulary))
 
 
 STAGES = [
@@ -48,6 +48,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, (_, last) = STAGES
+    for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)

@@ -14,6 +14,7 @@ from rentlens import schemas
 from rentlens.domain import DEFAULT_EDITION, Edition
 from rentlens.functions.numbers import finite
 from rentlens.sources import files
+from rentlens.sources.scratch import cached, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -65,8 +66,14 @@ def read_table(
 
 
 def write_table(frame: DataFrame, path: str) -> int:
-    """Overwrite a Parquet table, then log and return the number of rows it holds."""
-    frame.write.mode("overwrite").parquet(path)
+    """Overwrite a Parquet table, then log and return the number of rows it holds.
+
+    Where there is a table to lose, every row is computed first, so bad input cannot destroy it.
+    """
+    with scratch_scope(frame.sparkSession):
+        if files.exists(frame.sparkSession, path):
+            cached(frame).count()
+        frame.write.mode("overwrite").parquet(path)
     rows = read_table(frame.sparkSession, path, frame.schema).count()
     log.info("Wrote %d rows to %s", rows, path)
     return rows

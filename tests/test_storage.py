@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from rentlens import schemas
 from rentlens.plans.dashboard import selected_forecasts
@@ -14,7 +15,7 @@ from rentlens.session import side_by_side
 from rentlens.sources import files
 from rentlens.sources.json_records import write_json_records
 from rentlens.sources.scratch import cached, materialize, scratch_scope, shared_folder
-from rentlens.sources.tables import DataFolder, literal_table, read_observations
+from rentlens.sources.tables import DataFolder, literal_table, read_observations, write_table
 from tests.support import OCT26, market, observations, rows_of, write_parquet
 
 
@@ -67,6 +68,15 @@ def test_a_small_file_is_never_overwritten(spark, tmp_path):
     assert files.names_in(spark, str(tmp_path)) == ["marker"]
 
 
+def test_a_table_survives_a_replacement_that_cannot_be_computed(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_table(spark.range(3), path)
+    with pytest.raises(SparkRuntimeException, match="bad row"):
+        write_table(spark.range(9).selectExpr("if(id < 8, id, raise_error('bad row')) AS id"), path)
+    assert spark.read.parquet(path).count() == 3
+    assert write_table(spark.range(5), path) == 5
+
+
 def test_falling_back_on_the_built_in_provinces_is_logged(spark, tmp_path, caplog):
     assert DataFolder(spark, str(tmp_path)).provinces().count() == 18
     assert "city_provinces.parquet" in caplog.text

@@ -17,8 +17,8 @@ def labelled_examples(
     """The ``text`` and ``label`` of at most ``max_examples`` labelled ids, chosen by hash.
 
     ``labels`` has a ``doc_id`` and the column named by ``label``. Values other than 0 and 1 are
-    ignored, as is an id that has both. Copies and near copies with one label give one example,
-    so that a much repeated text cannot pass for a trend.
+    ignored, as is an id that has both. Repeated rows, copies and near copies with one label give
+    one example, so that a much repeated text cannot pass for a trend.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     known = known.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
@@ -33,7 +33,7 @@ def labelled_examples(
         .limit(max_examples)
     )
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = materialize(examples.select("doc_id", whole_text(), "label"))
+    examples = materialize(examples.select("doc_id", whole_text(), "label").distinct())
     originals = F.broadcast(materialize(_original_ids(examples)))
     return examples.join(originals, "doc_id", "left_semi").select("text", "label")
 

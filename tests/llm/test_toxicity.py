@@ -79,7 +79,7 @@ def test_a_learned_lexicon_finds_unseen_and_disguised_insults(spark):
 
 def test_a_crowd_of_near_copies_is_one_example(spark):
     crowd = [(n, f"{prose(0, 300)} copy{n}") for n in range(50)]
-    table = documents(spark, [*crowd, (50, prose(0, 300)), (51, prose(1))])
+    table = documents(spark, [*crowd, *crowd, (50, prose(0, 300)), (51, prose(1))])
     known = labels(spark, [(n, int(n != 50)) for n in range(52)])
     assert rows_of(labelled_examples(table, known, "toxic"), "label") == [(0,), (1,), (1,)]
 

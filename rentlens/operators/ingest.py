@@ -12,10 +12,11 @@ from rentlens.domain import DEFAULT_EDITION, METRICS, SHEET_NAMES, SHEETS, UNITS
 from rentlens.functions.numbers import as_number, number_text
 from rentlens.functions.text import city_from_path, is_city_total
 from rentlens.operators import sheets
+from rentlens.operators.lookups import look_up
 from rentlens.operators.ranking import sorted_with_position, with_position
 from rentlens.session import side_by_side
 from rentlens.sources.deliveries import DecodedWorkbooks
-from rentlens.sources.scratch import as_lookup, broadcast_if_small, materialize
+from rentlens.sources.scratch import broadcast_if_small, materialize
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +57,7 @@ def list_workbooks(workbooks: DataFrame) -> DataFrame:
     numbered = with_position(materialize(listed), ["path"])
     per_city = numbered.groupBy("city").agg(F.count("*").alias("city_files"))
     columns = ["path", "position", "city", "size_bytes", "city_files"]
-    return numbered.join(as_lookup(per_city), "city").select(*columns)
+    return look_up(numbered, materialize(per_city), "city", uses="city_files").select(*columns)
 
 
 def validate_workbooks(decoded: DecodedWorkbooks, edition: Edition = DEFAULT_EDITION) -> DataFrame:

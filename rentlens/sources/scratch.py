@@ -66,7 +66,8 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     spark = frame.sparkSession
     path = scratch_path(spark, "stage")
     frame.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    return stored.select(*frame.columns) if partition_by else stored
 
 
 def materialize_apart(frame: DataFrame, column: str, values: Iterable[int]) -> list[DataFrame]:

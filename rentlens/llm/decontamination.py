@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from rentlens.llm import ragged, texts
-from rentlens.llm.identity import identity, without
+from rentlens.llm.identity import identity
 from rentlens.llm.suffix_array import SuffixArray
-from rentlens.llm.tasks import Batches, in_shards, map_batches, whole_text
+from rentlens.llm.tasks import Batches, in_shards, map_batches, map_texts, whole_text
 from rentlens.sources.scratch import materialize
 
 MIN_WORDS = 10
@@ -67,7 +67,12 @@ def find_contamination(
     Null and empty texts, on either side, have no words and match nothing. Rows that are equal in
     id and text count once, on either side. With an empty benchmark every document is clean.
     """
-    return _matches(documents, benchmark, search).select(
+    corpus = documents.select(identity(documents), whole_text())
+    passes = [_search_block(corpus, block, search) for block in _blocks(benchmark, search)]
+    # The set has one list per block at most, however often a row is repeated.
+    matches = F.sort_array(F.flatten(F.collect_set("matches"))).alias("matches")
+    found = reduce(DataFrame.union, passes).groupBy("identity", "n_words").agg(matches)
+    return found.select(
         "identity.doc_id",
         "n_words",
         _covered_words(F.col("matches")).alias("n_hit"),
@@ -94,23 +99,14 @@ def longest_matches(contamination: DataFrame) -> DataFrame:
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
-    """The rows that match no item, repeated ones included, with all their columns unchanged."""
-    found = _search_blocks(documents, benchmark, search).where(F.size("matches") > 0)
-    return without(documents, materialize(found.select("identity")))
-
+    """The rows that match no item, repeated ones included, with all their columns unchanged.
 
-def _matches(documents: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
-    """A set has one list per block at most, however often a row is repeated."""
-    matches = F.sort_array(F.flatten(F.collect_set("matches")))
-    found = _search_blocks(documents, benchmark, search)
-    return found.groupBy("identity", "n_words").agg(matches.alias("matches"))
-
-
-def _search_blocks(documents: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
-    """One row per row and benchmark block: ``identity``, ``n_words`` and ``matches``."""
-    corpus = documents.select(identity(documents), whole_text())
-    passes = [_search_block(corpus, block, search) for block in _blocks(benchmark, search)]
-    return reduce(DataFrame.unionByName, passes)
+    Rows are filtered where they lie. What is left is stored between the blocks of a large
+    benchmark, so that no task holds two of them.
+    """
+    for number, block in enumerate(_blocks(benchmark, search)):
+        documents = _without_block(materialize(documents) if number else documents, block, search)
+    return documents
 
 
 def _blocks(benchmark: DataFrame, search: Search) -> Iterator[_Block]:
@@ -127,6 +123,7 @@ def _blocks(benchmark: DataFrame, search: Search) -> Iterator[_Block]:
 
 
 def _search_block(corpus: DataFrame, block: _Block, search: Search) -> DataFrame:
+    """Each row's ``identity`` and ``n_words``, and its ``matches`` with the items of one block."""
     shared = corpus.sparkSession.sparkContext.broadcast(block)
     place = pa.int64()
     match = {"start": place, "length": place, "item_id": block.item_ids.type, "item_start": place}
@@ -146,6 +143,16 @@ def _search_block(corpus: DataFrame, block: _Block, search: Search) -> DataFrame
     return map_batches(corpus, search_shards, schema)
 
 
+def _without_block(documents: DataFrame, block: _Block, search: Search) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(block)
+
+    def count_matches(shard: pa.Array) -> pa.Array:
+        _, matches = _search_shard(shard, shared.value, search.min_words)
+        return matches.value_lengths()
+
+    return documents.where(map_texts(documents, count_matches, "int", search.shard_bytes) == 0)
+
+
 def _search_shard(shard: pa.Array, block: _Block, min_words: int) -> tuple[np.ndarray, pa.Array]:
     """The number of words in each text of a shard, and the list of its matches."""
     words, vocabulary, bounds = _numbered_words(shard)

@@ -24,13 +24,16 @@ def whole_text(column: str = "text") -> Column:
 
 
 def map_texts(
-    documents: DataFrame, function: Callable[[pa.Array], pa.Array], returns: str
+    documents: DataFrame,
+    function: Callable[[pa.Array], pa.Array],
+    returns: str,
+    text_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column that ``function`` computes from the documents' texts, a slice at a time."""
     ship_library(documents.sparkSession)
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        parts = ragged.chunks(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+        parts = ragged.chunks(pc.binary_length(texts).to_numpy(), text_bytes)
         return pa.concat_arrays([function(texts[part]) for part in parts])
 
     return F.arrow_udf(in_slices, returns)(whole_text())

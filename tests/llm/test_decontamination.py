@@ -53,7 +53,10 @@ def test_matches_do_not_depend_on_shards_or_blocks(spark, search):
 
     texts = [(n, text(40)) for n in range(80)] + [(80, "a " * 60)]
     items = [(str(n), text(14)) for n in range(12)] + [("echo", "a " * 9)]
-    found = find_contamination(documents(spark, texts), benchmark(spark, items), search)
+    tables = documents(spark, texts), benchmark(spark, items)
+    found = find_contamination(*tables, search)
+    clean = rows_of(found.where("NOT contaminated"), "doc_id")
+    assert clean and rows_of(drop_contaminated(*tables, search), "doc_id") == clean
     for row, (_, body) in zip(sorted(found.collect()), texts, strict=True):
         expected = sorted(matches_by_hand(body, items, 4))
         hit = {start + step for start, length, _, _ in expected for step in range(length)}

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -13,8 +13,11 @@ from rentlens.sources.shipping import ship_library
 
 # Working arrays take up to a hundred times the size of their text, and are fastest in the cache.
 SLICE_BYTES = 2**18
+INPUT_BYTES = 2**22
 OUTPUT_BYTES = 2**21
 
+_INPUT_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -30,7 +33,7 @@ def map_texts(
     text_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column that ``function`` computes from the documents' texts, a slice at a time."""
-    ship_library(documents.sparkSession)
+    _prepare(documents.sparkSession)
 
     def in_slices(texts: pa.Array) -> pa.Array:
         parts = ragged.chunks(pc.binary_length(texts).to_numpy(), text_bytes)
@@ -43,7 +46,7 @@ def map_batches(
     frame: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    ship_library(frame.sparkSession)
+    _prepare(frame.sparkSession)
     return frame.mapInArrow(function, from_arrow_schema(schema))
 
 
@@ -74,3 +77,13 @@ def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
             pending, held = [], 0
     if pending:
         yield pa.record_batch(list(zip(*pending)), schema=schema)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and ask for small Arrow batches unless the session has chosen a size.
+
+    Spark's default lets a batch of texts reach 64 MiB, which is then held several times off heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_INPUT_SETTING, None) is None:
+        spark.conf.set(_INPUT_SETTING, INPUT_BYTES)

@@ -25,7 +25,7 @@ MEMO_BYTES = 48 * 2**20
 
 _SHARD_BYTES = 2**22
 _WORDS_PER_CALL = 2000
-_PROBE = " It's  two\twords,\r\nor 3.14 (Été ΟΔΟΣ) a\vb\fc\rd\ne 漢字 ́x ... end. "
+_PROBE = " It's  two\twords,\r\nor 3.14 (Été ΟΔΟΣ) a\vb\fc\rd\ne 漢字 \u0301x ... end. "
 
 
 @dataclass(frozen=True)

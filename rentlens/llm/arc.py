@@ -53,17 +53,19 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
         describes_file = line.startswith(VERSION_BLOCK)
         if not describes_file and version is None:
             raise DamagedArchive("The file does not begin with a version block")
-        # In every version the length comes last, so version 1 serves to find it.
-        length = int(_fields(line, 1)["length"])
+        # The length comes last in every version, so version 1 serves for a version block.
+        fields = _fields(line, 1 if describes_file else version)
+        length = int(fields["length"])
         if len(content := read_up_to(stream, length)) < length:
             raise DamagedArchive(f"{len(content)} of {length} declared bytes follow {line[:200]!r}")
         if describes_file:
             version = {b"1 ": 1, b"2 ": 2}.get(content[:2])
             if version is None:
                 raise DamagedArchive(f"Unknown version in {content[:20]!r}")
+            fields = _fields(line, version)
         elif stream.read(1) not in (b"\n", b"\r", b""):
             raise DamagedArchive(f"The record does not end where {line[:200]!r} declares")
-        yield _record(_fields(line, version), content)
+        yield _record(fields, content)
 
 
 def _fields(line: str, version: int) -> dict[str, str]:

@@ -5,7 +5,6 @@ payload's hash, from which Spark picks the one capture of each that stays whole.
 each ARC file into one WARC file, alongside the sorted list of its captures that become revisits.
 """
 
-import gzip
 import hashlib
 import posixpath
 import re
@@ -135,7 +134,7 @@ def _convert(source: str, orders: Iterator[dict], folder: str, level: int) -> tu
                 headers, block = _as_revisit(headers, block, revisit["original"])
                 revisit, replaced = next(revisits, None), replaced + 1
             headers["WARC-Record-ID"] = _record_id(source, position, record)
-            stream.write(gzip.compress(warc.format_record(headers, block), level, mtime=0))
+            stream.write(storage.gzip_member(warc.format_record(headers, block), level))
             written += 1
     return source, f"{folder}/{name}", written, replaced, records.error
 
@@ -151,7 +150,7 @@ class _IntactRecords:
         try:
             with storage.unzipped(self._path) as stream:
                 yield from read_arc(stream)
-        except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as damage:
+        except (DamagedArchive, EOFError, zlib.error) as damage:
             self.error = str(damage)
 
 

@@ -1,9 +1,9 @@
 """Streaming files to and from shared storage inside tasks, for formats that Spark cannot write."""
 
-import gzip
 import io
 import posixpath
 import uuid
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
@@ -11,6 +11,8 @@ from typing import BinaryIO
 from rentlens.sources.task_files import locate
 
 _BUFFER_BYTES = 2**16
+# Added to zlib's window bits, this selects the gzip format.
+_GZIP = 16
 
 
 def opened(path: str) -> io.BufferedReader:
@@ -23,7 +25,38 @@ def opened(path: str) -> io.BufferedReader:
 def unzipped(path: str) -> Iterator[BinaryIO]:
     """Open a file for reading, and decompress it on the way if it is made of gzip members."""
     with opened(path) as stream:
-        yield gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
+        zipped = stream.peek(2).startswith(b"\x1f\x8b")
+        yield io.BufferedReader(_GzipMembers(stream), _BUFFER_BYTES) if zipped else stream
+
+
+def gzip_member(content: bytes, level: int) -> bytes:
+    """Compress with tables no larger than the content needs, as clearing them is a cost too."""
+    bits = min(len(content).bit_length() + 1, zlib.MAX_WBITS) if len(content) > 511 else 10
+    compressor = zlib.compressobj(level, wbits=_GZIP + bits, memLevel=bits - 7)
+    return compressor.compress(content) + compressor.flush()
+
+
+class _GzipMembers(io.RawIOBase):
+    """The content of gzip members in turn. ``GzipFile`` is slow when they are as small as pages."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream, self._unread, self._member = stream, b"", None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while (packed := self._unread or self._stream.read(_BUFFER_BYTES // 4)) or self._member:
+            member = self._member or zlib.decompressobj(_GZIP + zlib.MAX_WBITS)
+            plain = member.decompress(packed, len(buffer))
+            self._member = None if member.eof else member
+            self._unread = member.unused_data if member.eof else member.unconsumed_tail
+            if plain:
+                buffer[: len(plain)] = plain
+                return len(plain)
+            if not packed and not member.eof:
+                raise EOFError("The file ends inside a gzip member")
+        return 0
 
 
 def read_up_to(stream: BinaryIO, size: int) -> bytes:

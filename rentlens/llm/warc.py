@@ -4,6 +4,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator, Mapping
+from string import ascii_lowercase, digits
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -33,6 +34,7 @@ _RECORDS = pa.schema(
         "payload": pa.binary(),
     }
 )
+_BASE32_DIGITS = str.maketrans(ascii_lowercase + "234567", digits + ascii_lowercase[:22])
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 
@@ -40,11 +42,7 @@ _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 def format_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
     """A whole record. Its length and block digest are added, and unknown headers left out."""
     fields = {**headers, "WARC-Block-Digest": digest(block), "Content-Length": str(len(block))}
-    lines = [
-        f"{name}: {_CONTROL.sub(lambda found: quote(found[0]), value)}"
-        for name, value in fields.items()
-        if value is not None
-    ]
+    lines = [f"{name}: {_escaped(value)}" for name, value in fields.items() if value is not None]
     return b"".join(["\r\n".join(["WARC/1.1", *lines, "", ""]).encode(), block, b"\r\n\r\n"])
 
 
@@ -107,6 +105,10 @@ def with_originals(records: DataFrame) -> DataFrame:
     return records.where(~referring).unionByName(resolved.drop("_uses"), allowMissingColumns=True)
 
 
+def _escaped(value: str) -> str:
+    return value if value.isprintable() else _CONTROL.sub(lambda found: quote(found[0]), value)
+
+
 def _records(stream: BinaryIO, path: str) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's headers, by lower-case name, and its block."""
     while line := stream.readline():
@@ -145,4 +147,4 @@ def _sha1_hex(labelled: str | None) -> str | None:
     algorithm, _, value = (labelled or "").lower().partition(":")
     if algorithm != "sha1":
         return None
-    return base64.b32decode(value, casefold=True).hex() if len(value) == 32 else value
+    return f"{int(value.translate(_BASE32_DIGITS), 32):040x}" if len(value) == 32 else value

@@ -3,12 +3,13 @@
 import gzip
 import hashlib
 import io
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 
-from rentlens.llm import warc
+from rentlens.llm import storage, warc
 from rentlens.llm.__main__ import main
 from rentlens.llm.arc import ArcRecord, DamagedArchive, read_arc
 from rentlens.llm.arc_conversion import convert_archives
@@ -62,6 +63,15 @@ def converted(spark, crawl, tmp_path_factory):
     return convert_archives(listed, str(tmp_path_factory.mktemp("new crawl")))
 
 
+def test_gzip_members_of_any_size_agree_with_the_standard_library(tmp_path):
+    parts = [random.Random(size).randbytes(size) * 3 for size in (0, 1, 171, 0, 5000, 200_000)]
+    parts.append(bytes(2**20))
+    members = b"".join(storage.gzip_member(part, 6) for part in parts)
+    (tmp_path / "members.gz").write_bytes(members + gzip.compress(b"end"))
+    with storage.unzipped(str(tmp_path / "members.gz")) as stream:
+        assert stream.read() == gzip.decompress(members) + b"end" == b"".join(parts) + b"end"
+
+
 def test_each_version_has_its_own_header_line():
     capture = ("http://a.example/x y", "20010203040506", b"one\ntwo")
     _, old, _, new = read_arc(io.BytesIO(arc_file(1, capture) + arc_file(2, capture)))

@@ -52,18 +52,14 @@ def map_batches(
 
 def in_shards(batches: Batches, text_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Regroup rows into batches with at most so many bytes of ``text``, or with a single row."""
-    pending, held = [], 0
+    rest = []
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy() + 1
-        for part in ragged.chunks(sizes, text_bytes):
-            size = int(sizes[part].sum())
-            if pending and held + size > text_bytes:
-                yield pa.concat_batches(pending)
-                pending, held = [], 0
-            pending.append(batch[part])
-            held += size
-    if pending:
-        yield pa.concat_batches(pending)
+        rows = pa.concat_batches([*rest, batch])
+        sizes = pc.binary_length(rows["text"]).to_numpy() + 1
+        shards = [rows[part] for part in ragged.chunks(sizes, text_bytes)]
+        yield from shards[:-1]
+        rest = shards[-1:]
+    yield from rest
 
 
 def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

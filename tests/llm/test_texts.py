@@ -68,6 +68,11 @@ def test_shards_merge_small_batches_and_split_large_ones():
     assert shards == [["a", "b"], ["c" * 9], ["d", "e"], ["f"]]
 
 
+def test_batches_a_little_over_the_limit_leave_no_slivers():
+    batches = [pa.record_batch({"text": list("abcde")})] * 4
+    assert [len(shard) for shard in in_shards(batches, 8)] == [4] * 5
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # Corrupted on purpose.
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))

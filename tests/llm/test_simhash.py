@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rentlens.llm import anchors, components
 from rentlens.llm.simhash import drop_near_duplicates, fingerprint_texts, near_duplicate_groups
@@ -96,6 +97,17 @@ def test_components_of_a_long_path_a_star_and_scattered_links(spark, monkeypatch
     assert set(labels.groupby("component")["node"].apply(frozenset)) == groups_by_hand(links)
 
 
+def test_one_huge_component_is_labelled_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", -1)
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, unaided):
+        star = spark.range(1, 4000).selectExpr("0L AS a", "id AS b")
+        labels = components.connected_components(star)
+        placed = labels.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(placed) == 4000 and placed["component"].nunique() == 1
+    assert placed["task"].value_counts().max() < 1000
+
+
 NEAR_COPIES = [(100 + n, f"{prose(100, 1500)} {prose(n, n // 2)}") for n in range(30)]
 ROWS = [*ODD_TEXTS, *NEAR_COPIES, (None, prose(6).upper()), (None, prose(10))]
 

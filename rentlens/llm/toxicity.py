@@ -34,16 +34,21 @@ MAX_TERMS = 100_000
 # Words added to every text's length, so that a single term weighs about the same in all short ones.
 _PADDING_WORDS = 100
 # The log likelihood ratios at which a learned term begins to count, and at which it counts half.
-_CHANCE_EVIDENCE, _HALF_EVIDENCE = 3.0, 12.0
+_CHANCE_EVIDENCE, _HALF_EVIDENCE = 6.0, 12.0
+# The lengths of a learned stem, and how many different words of toxic examples must begin with it.
+_SHORTEST_STEM, _LONGEST_STEM, _FORMS_PER_STEM = 4, 10, 3
 _STEPS_PER_DOUBLING = 8
+# The weight that marks an exception in the automaton.
+_EXCUSED = math.inf
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """Words or phrases with positive weights, and phrases inside which they do not count.
 
-    Both are folded like the texts and match whole words only. A text whose density equals
-    ``threshold`` scores one half.
+    Both are folded like the texts and match whole words only, but a final ``*`` stands for any
+    ending: ``idiot*`` also matches ``idiotic``. Of terms that match the very same words, the
+    heaviest counts. A text whose density equals ``threshold`` scores one half.
     """
 
     weights: Mapping[str, float]
@@ -60,11 +65,14 @@ class Lexicon:
         """The weight of all matches over the root of the length, which is how chance hits vary."""
         folded = fold(text)
         found = self._automaton.iter(folded) if len(self._automaton) else ()
-        # By start, longest first: an exception then comes before all the matches that it covers.
-        matches = sorted((end - size, -end, weight) for end, (size, weight) in found)
+        matches = {}
+        for last, (size, weight) in found:
+            place = last - size, -folded.index(" ", last)
+            matches[place] = max(weight, matches.get(place, 0))
         total, excused_until = 0.0, -1
-        for _, negated_end, weight in matches:
-            if not weight:
+        # By start, longest first: an exception then comes before all the matches that it covers.
+        for (_, negated_end), weight in sorted(matches.items()):
+            if weight == _EXCUSED:
                 excused_until = max(excused_until, -negated_end)
             elif -negated_end > excused_until:
                 total += weight
@@ -78,8 +86,8 @@ class Lexicon:
         """
         automaton = ahocorasick.Automaton()
         by_weight = sorted(self.weights.items(), key=lambda entry: entry[1])
-        for phrase, weight in [*by_weight, *((phrase, 0.0) for phrase in self.exceptions)]:
-            if (pattern := fold(phrase)).strip():
+        for phrase, weight in [*by_weight, *((phrase, _EXCUSED) for phrase in self.exceptions)]:
+            if (pattern := _pattern(phrase)).strip():
                 for spelling in (pattern, pattern.replace("l", "i")):
                     automaton.add_word(spelling, (len(spelling), weight))
         automaton.make_automaton()
@@ -89,8 +97,9 @@ class Lexicon:
 def learn_lexicon(examples: DataFrame, exceptions: Sequence[str] = HARMLESS_PHRASES) -> Lexicon:
     """Learn terms, weights and threshold from rows of ``text`` and ``label`` (1 toxic, 0 not).
 
-    A term is a word that is found in more toxic examples than clean ones, and too often for
-    chance. It weighs more the purer and the stronger that evidence is; should there be more than
+    A term is a word, or the stem of several, that is found in more toxic examples than clean ones,
+    and too often for chance. Stems catch inflections and compounds that no example has. A term
+    weighs more the purer and the stronger its evidence is; should there be more than
     ``MAX_TERMS``, the heaviest are taken. Without examples of both kinds the lexicon is empty.
     """
     examples = examples.where(F.col("label").isin(0, 1))
@@ -105,7 +114,8 @@ def learn_lexicon(examples: DataFrame, exceptions: Sequence[str] = HARMLESS_PHRA
     excess = toxic * F.log(purity / by_chance) + against - _CHANCE_EVIDENCE
     weight = purity**2 * excess / (excess + _HALF_EVIDENCE - _CHANCE_EVIDENCE)
     terms = (
-        counts.where((toxic >= 2) & (purity > max(0.5, by_chance)) & (excess > 0))
+        counts.unionByName(_stem_counts(counts))
+        .where((toxic >= 2) & (purity > max(0.5, by_chance)) & (excess > 0))
         .select("word", weight.alias("weight"))
         .orderBy(F.desc("weight"), "word")
         .take(MAX_TERMS - len(exceptions))
@@ -117,12 +127,19 @@ def learn_lexicon(examples: DataFrame, exceptions: Sequence[str] = HARMLESS_PHRA
 def with_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``score`` to each row, without a shuffle: 0 for no match, rising towards 1.
 
-    Null and empty texts score 0, as does everything under an empty lexicon.
+    Null and empty texts score 0, as does everything under an empty lexicon. A text of any length
+    is matched whole, and repeated rows score alike. Only ``text`` is read: other columns pass
+    through, except that a ``score`` is replaced. An empty table stays empty.
     """
     density = _density(documents, lexicon)
     return documents.withColumn("score", density / (density + lexicon.threshold))
 
 
+def _pattern(phrase: str) -> str:
+    """A phrase as it stands in folded text. A stem lacks the space that would end its word."""
+    return fold(phrase).rstrip() if phrase.endswith("*") else fold(phrase)
+
+
 def _density(documents: DataFrame, lexicon: Lexicon) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(lexicon)
 
@@ -153,6 +170,21 @@ def _word_counts(examples: DataFrame, exceptions: Sequence[str]) -> DataFrame:
     )
 
 
+def _stem_counts(counts: DataFrame) -> DataFrame:
+    """The word counts added up for each stem that has several forms, as a ``word`` with a star."""
+    lengths = F.sequence(F.lit(_SHORTEST_STEM), F.least(F.length("word"), F.lit(_LONGEST_STEM)))
+    stems = F.transform(lengths, lambda length: F.concat(F.left("word", length), F.lit("*")))
+    forms = F.count_if(F.col("toxic") > 0).alias("forms")
+    return (
+        counts.where(F.length("word") >= _SHORTEST_STEM)
+        .withColumn("word", F.explode(stems))
+        .groupBy("word")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), forms)
+        .where(F.col("forms") >= _FORMS_PER_STEM)
+        .drop("forms")
+    )
+
+
 def _best_threshold(examples: DataFrame, lexicon: Lexicon) -> float:
     """The threshold nearest the lexicon's whose errors are within one standard error of the least.
 

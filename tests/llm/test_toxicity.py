@@ -50,6 +50,21 @@ def test_the_digit_one_may_stand_for_either_letter():
     assert Lexicon({"silly": 1, "idiot": 2}).density("s111y 1d1ot") == 3 / math.sqrt(102)
 
 
+def test_a_stem_matches_any_ending_and_a_word_counts_once():
+    lexicon = Lexicon({"zorg*": 1, "zorgl*": 2, "zorgling": 4}, exceptions=["zorgs nest", "zorgb*"])
+    assert lexicon.density("Z0rg zorgs zorglet zorgling") == 8 / math.sqrt(104)
+    assert lexicon.density("unzorg zor zorgs nest zorgberry") == 0
+
+
+def test_a_learned_stem_catches_a_form_that_no_example_has(spark):
+    endings = ["s", "ed", "ing", "ish", "er"]
+    rows = [(f"{prose(n, 60)} zorg{endings[n % 5]}", 1) for n in range(30)]
+    rows += [(prose(n, 60), 0) for n in range(30, 150)]
+    lexicon = learn_lexicon(frame(spark, rows, "text string, label int"))
+    clean = prose(200, 60)
+    assert lexicon.density(clean) < lexicon.threshold <= lexicon.density(f"{clean} zorgdom")
+
+
 PHRASES = st.lists(st.sampled_from("abc"), min_size=1, max_size=3).map(" ".join)
 
 

@@ -3,10 +3,21 @@ import pytest
 from rentlens import build_session
 from tests.awkward import awkward_tables, write_tables
 
+# The tests run thousands of tiny jobs, so a low fixed cost matters more here than throughput.
+LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **LOW_OVERHEAD,
         "spark.sql.shuffle.partitions": "8",
         # Keep small tables spread over several partitions, as large ones would be.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",

@@ -2,6 +2,10 @@
 
 A stage is a function of the session, the documents that the stage before it kept, and the folder
 that holds ``labels`` and ``benchmark``. All but the last return rows of their input, unchanged.
+
+Every stage reads whole texts of any length, accepts null ids, and turns an empty table into an
+empty one. Extra columns, whatever their names, pass through the filters and are left out of the
+packed pieces.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +15,45 @@ from rentlens.sources.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Without labels, everything stays."""
+    """Drop what the quality classifier rejects. Without labels, everything stays.
+
+    A null text is scored as an empty one, repeated rows share their fate, and a score exactly at
+    the bar stays.
+    """
     return quality_classifier.drop_poor_quality(docs, queries.quality_model(docs, sf_dir))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or lie far from every language in ``lang``."""
+    """Drop texts that are null, have no letter, or lie far from every language in ``lang``.
+
+    A row with a null ``lang`` teaches nothing but is judged like any other. Repeated rows share
+    their fate, and a cosine exactly at the limit stays.
+    """
     return language.drop_unknown_languages(docs, queries.language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of copies, near copies and repeated rows, keep the one with the lowest id."""
+    """Of copies, near copies and repeated rows, keep the one with the lowest id.
+
+    Null and empty texts are copies of each other. A null id comes last, and a hash of the text
+    settles a tie between equal ids.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item, or all of a shorter one."""
+    """Drop documents that hold ten words in a row of a benchmark item, or all of a shorter one.
+
+    Null and empty texts match nothing and stay. Repeated rows share their fate.
+    """
     return decontamination.drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens: a row per piece, with its token ids."""
+    """Pack the documents into sequences of 2,048 tokens: a row per piece, with its token ids.
+
+    A null or empty text is the end id alone, and a repeated row is packed as often as it occurs.
+    """
     vocabulary = queries.default_vocabulary(spark, queries.PACKED_END_ID)
     return packing.as_pieces(packing.pack_documents(docs, vocabulary))
 

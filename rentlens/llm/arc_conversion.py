@@ -68,7 +68,9 @@ def convert_archives(
 
     Returns one row per file: its ``source``, its new ``path``, its numbers of ``records`` and
     ``revisits``, and an ``error`` if it is damaged, in which case the records before the damage are
-    converted. Null and repeated paths are skipped, and other columns are ignored.
+    converted. Null and repeated paths are skipped, and other columns are ignored. An empty payload
+    is a record like any other, a long one is held whole while it is converted, and a table without
+    paths gives no files and no rows.
     """
     folder = files.qualified(archives.sparkSession, folder)
     paths = warc.one_task_each(archives)

@@ -65,7 +65,9 @@ def find_contamination(
     ``n_words`` lie in some match, and ``contaminated`` says whether any do.
 
     Null and empty texts, on either side, have no words and match nothing. Rows that are equal in
-    id and text count once, on either side. With an empty benchmark every document is clean.
+    id and text count once, on either side. With an empty benchmark every document is clean. A text
+    longer than a shard is searched whole, as a shard of its own. Null ids stay null, other columns
+    are ignored whatever their names, and an empty corpus gives no rows.
     """
     corpus = documents.select(identity(documents), whole_text())
     passes = [_search_block(corpus, block, search) for block in _blocks(benchmark, search)]

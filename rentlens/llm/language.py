@@ -139,6 +139,8 @@ def with_language(
     A rejected text still shows its nearest language; a tie goes to the first in alphabetical
     order. A null text, or one without a letter, is ``und`` with score 0 and is rejected. A model
     that learned no language calls every text ``und``, and rejects only those without a letter.
+    A text of any length is counted whole, and repeated rows get the same answer. Other columns
+    pass through unless they have one of the three names, and an empty table stays empty.
     """
     guess = _guess(documents, model, min_relative_cosine)
     return documents.withColumns({name: guess[name] for name in ("lang_pred", "score", "rejected")})

@@ -64,6 +64,8 @@ def pack_documents(
     Each partition is one stream, so nothing is shuffled. It is packed in order of id and text, and
     a task that is run again therefore gives the same sequences. A null or empty text is the end id
     alone, a repeated row is packed as often as it occurs, and an empty table gives no sequences.
+    A null id stays null, and other columns are ignored whatever their names. Of equally full
+    sequences, a piece goes to the one that has waited longest.
     """
     if min(sequence_length, open_sequences) < 1:
         raise ValueError("The length of sequences and the number of open ones must be positive")

@@ -89,7 +89,9 @@ def fit_quality_model(
 def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, to each row. Nothing is shuffled.
 
-    A null or empty text is scored from counts of zero, and equal texts score alike.
+    A null or empty text is scored from counts of zero, and equal texts score alike. A text of any
+    length is measured whole. Only ``text`` is read: other columns pass through, except that a
+    ``score`` is replaced. Repeated rows all stay, and an empty table stays empty.
     """
     return documents.withColumn("score", _score(documents, model))
 

@@ -47,7 +47,9 @@ def apply_quality_rules(
     Texts with equal statistics, and so all copies and repeated rows, count once in an estimate.
     A group with fewer than ``min_peers`` of them is widened by dropping ``peers`` from the right,
     up to the whole table; if even that is too small, the distance is null and the text is kept.
-    Null is a language or source of its own. Null and empty texts fail the base rules.
+    Null is a language or source of its own. Null and empty texts fail the base rules. A text of any
+    length is measured whole, and one exactly at the limit is kept. A null id stays null, other
+    columns are ignored whatever their names, and an empty table gives no rows.
     """
     fields = ", ".join([*(f"{name} long" for name in COUNTS), "vector array<double>"])
     measured = documents.select(

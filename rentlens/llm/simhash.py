@@ -36,6 +36,8 @@ def near_duplicate_groups(
     Fingerprints link at ``max_distance`` differing bits or fewer, and ``component_id`` is the
     lowest ``doc_id`` that links lead to. A null text, or one without words, has fingerprint zero
     and links like any other. Tied bits are zero. A null id leads a group only if all its ids are.
+    Every shingle of a text counts, however long it is, and repeated rows share a group. Other
+    columns are ignored whatever their names, and an empty table gives no rows.
     """
     grouped = _with_leaders(documents, shingle_words, max_distance)
     leader = F.coalesce("leader", "identity")["doc_id"]

@@ -53,6 +53,7 @@ def write_token_files(
     A null or empty text is the end id alone. Null ids come first, and rows that share an id are
     all stored, ordered by a hash of their texts. An empty table gives a manifest and no files. Ids
     take two bytes each if the vocabulary allows it. A folder that holds a corpus is refused.
+    A document of any length is one frame in one file. Other columns are ignored.
     """
     spark = documents.sparkSession
     folder, manifest = files.qualified(spark, folder), table_path(folder, "manifest")

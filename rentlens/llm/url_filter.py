@@ -17,6 +17,8 @@ def apply_url_list(pages: DataFrame, listed: DataFrame) -> DataFrame:
     subdomains if the URL's path starts with its own. It is named by host and path together, and
     the longest name wins; on a tie, blocking does. Where none fits, as for a null URL, both columns
     are null. A rule without host or verdict is ignored, and a null path fits every path.
+    An empty URL is treated like a null one, and a long one is matched whole. A null ``page_id``
+    stays null, other columns are ignored whatever their names, and no pages give no rows.
     """
     prefix = F.coalesce("path", F.lit(""))
     name = F.concat("host", prefix)

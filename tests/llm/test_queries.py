@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -118,6 +119,11 @@ def write_tables(spark, folder, rows, labels, items) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), ODD_TEXTS, [], [(1, prose(10))])
+
+
 def test_each_stage_of_the_pipeline_drops_what_it_is_for(spark, tmp_path):
     good = [(n, prose(n, 60 + n % 100 * 3), "aa") for n in range(100, 200)]
     spoiled = [(n, junk(n), "aa") for n in range(200, 240)]
@@ -142,3 +148,25 @@ def test_each_stage_of_the_pipeline_drops_what_it_is_for(spark, tmp_path):
 def test_the_pipeline_without_labels_languages_or_benchmark(spark, tmp_path, rows, packed):
     pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, [], []))
     assert [doc_id for (doc_id,) in rows_of(pieces.where("piece = 0"), "doc_id")] == packed
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("quality_classifier", []),
+        ("language_id", [1, 2, 3, 4]),
+        ("simhash_near_dedup", [2, 3, 6, 7]),
+        ("benchmark_decontamination", [None]),
+        ("best_fit_packing", []),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, odd_folder, name, dropped):
+    docs = queries.read(spark, odd_folder, "documents")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, odd_folder)
+    if name == "best_fit_packing":
+        kept = kept.where("piece = 0")
+    else:
+        assert kept.dtypes == docs.dtypes
+    missing = Counter(doc_id for doc_id, _ in ODD_TEXTS)
+    missing.subtract(doc_id for (doc_id,) in rows_of(kept, "doc_id"))
+    assert missing == Counter(dropped)

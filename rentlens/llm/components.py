@@ -1,14 +1,14 @@
 """Connected components of a graph of 64-bit nodes, by randomised contraction.
 
-Every step draws a new order of the nodes and merges each into its first neighbour, which removes
+Every step scrambles the node numbers and merges each node into its lowest neighbour, which removes
 a steady share of the nodes whatever the graph's shape. See Bögeholz, Brand and Todor, "In-database
 connected component analysis" (2020). Tasks also contract what they can see on their own.
 
 Labels are then handed back from the smallest graph to the largest. A step thus touches only the
-nodes that were left at that point, and rows are never shuffled by their component.
+nodes that were left at that point, and the leaders with the most followers are broadcast.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,17 @@ _LINKS_AT_ONCE = 2**19
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Every ``node`` of the stored links (``a``, ``b``), with its ``component``.
+    """Every ``node`` of the stored links (``a``, ``b``), with a number for its ``component``.
 
-    A component is named by one of its nodes, so two nodes share it exactly if a path joins them.
+    The numbers mean nothing, but two nodes share one exactly if a path joins them.
     """
+    steps, labels = list(_contractions(links)), None
+    for later_steps, leaders in enumerate(reversed(steps)):
+        followers = leaders.select("a", F.col("leader").alias("node"))
+        merged = materialize(_labelled(followers.groupBy("node").count(), labels, later_steps))
+        labels = look_up(followers, merged, "node", uses="count").select("a", "component")
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return _with_components(nodes, links, step=0)
+    return _labelled(nodes, labels, len(steps))
 
 
 def spanning_stars(links: Iterable[np.ndarray]) -> Batches:
@@ -48,39 +53,44 @@ def spanning_stars(links: Iterable[np.ndarray]) -> Batches:
     yield pa.record_batch(list(_stars(np.hstack(pending))), schema=LINKS)
 
 
-def _with_components(nodes: DataFrame, links: DataFrame, step: int) -> DataFrame:
-    """Add ``component`` to distinct nodes: contract the graph, label that, and expand it again."""
-    links = materialize(_thinned(links))
-    if links.isEmpty():
-        return nodes.withColumn("component", F.col("node"))
-    leaders = materialize(_leaders(links, step))
-    for _ in LINKS.names:
-        # Replace one end by its leader and reverse the link, so that the other end is next.
-        links = look_up(links, leaders, "a", uses="degree").select("b", "leader").toDF("a", "b")
+def _contractions(links: DataFrame) -> Iterator[DataFrame]:
+    """For each step, a stored table of its scrambled nodes ``a`` and the ``leader`` of each."""
+    while not (links := materialize(_scrambled_stars(links))).isEmpty():
+        both_ways = links.unionByName(links.toDF("b", "a"))
+        leaders = materialize(
+            both_ways.groupBy("a").agg(
+                F.least("a", F.min("b")).alias("leader"), F.count("*").alias("degree")
+            )
+        )
+        yield leaders
+        for _ in LINKS.names:
+            # Replace one end by its leader and reverse the link, so that the other end is next.
+            links = look_up(links, leaders, "a", uses="degree").select("b", "leader").toDF("a", "b")
 
-    followers = leaders.select("a", F.col("leader").alias("node"))
-    merged = materialize(_with_components(followers.groupBy("node").count(), links, step + 1))
-    labels = look_up(followers, merged, "node", uses="count").select("a", "component")
-    labelled = nodes.join(labels.toDF("node", "component"), "node", "left")
-    return labelled.withColumn("component", F.coalesce("component", "node"))
 
+def _labelled(nodes: DataFrame, next_labels: DataFrame | None, later_steps: int) -> DataFrame:
+    """Give each distinct ``node`` the ``component`` that it has in the next step, if there is one.
 
-def _leaders(links: DataFrame, step: int) -> DataFrame:
-    """Each node ``a`` with its ``degree``, and as ``leader`` the first of it and its neighbours."""
-    # XXH64 maps 64-bit numbers one to one, so no two nodes draw the same place.
-    own, other = (F.xxhash64(F.lit(step), end) for end in LINKS.names)
-    leader = F.min_by(F.when(own < other, F.col("a")).otherwise(F.col("b")), F.least(own, other))
-    both_ways = links.unionByName(links.toDF("b", "a"))
-    return both_ways.groupBy("a").agg(leader.alias("leader"), F.count("*").alias("degree"))
+    A node that has no links left is a component itself. It is scrambled as often as those that
+    went on, so that its number differs from all of theirs.
+    """
+    alone = F.col("node")
+    for _ in range(later_steps):
+        alone = F.xxhash64(alone)
+    if next_labels is None:
+        return nodes.withColumn("component", alone)
+    joined = nodes.join(next_labels, F.xxhash64("node") == F.col("a"), "left")
+    return joined.select(*nodes.columns, F.coalesce("component", alone).alias("component"))
 
 
-def _thinned(links: DataFrame) -> DataFrame:
-    """Fewer links that connect the same nodes, without loops."""
+def _scrambled_stars(links: DataFrame) -> DataFrame:
+    """XXH64 maps 64-bit numbers one to one, so scrambling never merges two nodes."""
 
     def contract(batches: Batches) -> Batches:
         return spanning_stars(np.stack([batch["a"], batch["b"]]) for batch in batches)
 
-    ordered = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    ends = F.xxhash64("a"), F.xxhash64("b")
+    ordered = F.least(*ends).alias("a"), F.greatest(*ends).alias("b")
     distinct = links.where(F.col("a") != F.col("b")).select(*ordered).distinct()
     return map_batches(distinct, contract, LINKS)
 

@@ -108,6 +108,12 @@ def test_one_huge_component_is_labelled_by_many_tasks(spark, monkeypatch):
     assert placed["task"].value_counts().max() < 1000
 
 
+def test_a_graph_that_one_task_sees_whole_takes_one_step(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        path = spark.range(4000).selectExpr("id AS a", "id + 1 AS b")
+        assert len(list(components._contractions(path))) == 1
+
+
 NEAR_COPIES = [(100 + n, f"{prose(100, 1500)} {prose(n, n // 2)}") for n in range(30)]
 ROWS = [*ODD_TEXTS, *NEAR_COPIES, (None, prose(6).upper()), (None, prose(10))]
 

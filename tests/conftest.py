@@ -10,7 +10,6 @@ LOW_OVERHEAD = {
     ),
     "spark.buffer.pageSize": "1m",
     "spark.shuffle.sort.bypassMergeThreshold": "0",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

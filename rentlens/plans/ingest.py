@@ -10,7 +10,7 @@ from rentlens.domain import DEFAULT_EDITION, SHEET_NAMES, Edition
 from rentlens.functions.text import is_workbook
 from rentlens.operators import ingest, sheets
 from rentlens.session import side_by_side
-from rentlens.sources import files
+from rentlens.sources import staging
 from rentlens.sources.deliveries import decode_workbooks, read_delivery, read_workbooks
 from rentlens.sources.scratch import materialize, scratch_path, scratch_scope
 from rentlens.sources.tables import DataFolder, read_table, table_path, write_problems, write_table
@@ -30,7 +30,7 @@ def run_ingest(
     edition: Edition = DEFAULT_EDITION,
     after: str | None = None,
 ) -> IngestReport:
-    """Overwrite ``observations`` and ``rejected_files`` in ``output_dir`` from a delivery.
+    """Replace ``observations`` and ``rejected_files`` in ``output_dir`` from a delivery.
 
     A file is taken whole or not at all, and no file's content can stop the run. Ids go on from the
     observations table at ``after``, or else from the one being replaced, so that the figures of
@@ -143,7 +143,7 @@ def _rows_and_layouts(
 
 def _next_id(spark: SparkSession, output_dir: str, after: str | None) -> int:
     path = after or table_path(output_dir, "observations")
-    if after is None and not files.exists(spark, path):
+    if after is None and not staging.current(spark, path):
         return 1
     return (read_table(spark, path, schemas.OBSERVATIONS).agg(F.max("obs_id")).first()[0] or 0) + 1
 

@@ -1,4 +1,7 @@
-"""Small files and metadata through Hadoop's API, so any path that Spark reads will do."""
+"""Small files and metadata through Hadoop's API, so any path that Spark reads will do.
+
+Nothing is ever deleted here but what this same run made, however a path was come by.
+"""
 
 import uuid
 from contextlib import closing
@@ -6,6 +9,9 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The qualified paths of what this run has made and may remove again.
+_own: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a location."""
@@ -35,6 +41,43 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, or a folder last gained or lost an entry, in milliseconds."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
+def new_path(spark: SparkSession, stem: str) -> str:
+    """A path that nothing has used before, for something that this run is about to make."""
+    return note_own(spark, f"{stem}-{uuid.uuid4().hex}")
+
+
+def note_own(spark: SparkSession, path: str) -> str:
+    """Record that this run made what lies at a path, and return the path."""
+    _own.add(qualified(spark, path))
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Delete a file or folder if this run made it, and tell whether it did. Others are left."""
+    if (name := qualified(spark, path)) not in _own:
+        return False
+    system, location = locate(spark, path)
+    removed = system.delete(location, True)
+    _own.discard(name)
+    return removed
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file or folder to a name that is still free."""
+    (system, location), (_, destination) = locate(spark, path), locate(spark, target)
+    if system.exists(destination):
+        raise FileExistsError(target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(location, destination):
+        raise OSError(f"Could not rename {path} to {target}")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = locate(spark, path)

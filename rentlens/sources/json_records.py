@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlens.functions.numbers import finite
+from rentlens.sources import staging
 
 DECIMAL_PLACES = 10
 
@@ -12,10 +13,11 @@ _SAFE_FOLDER_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 +_-]{0,39}\z"
 
 
 def write_json_records(rows: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a folder ``bedroom=<type>`` of records for each bedroom type.
+    """Replace ``path`` with a folder ``bedroom=<type>`` of records for each bedroom type.
 
     Every record has all columns as keys, with an explicit null for a missing figure. A label that
-    would not make a safe folder name is replaced there by its SHA-256.
+    would not make a safe folder name is replaced there by its SHA-256. The earlier records stay
+    published until all new ones are written.
     """
     rounded = {
         name: F.round(finite(F.col(name)), DECIMAL_PLACES)
@@ -25,10 +27,11 @@ def write_json_records(rows: DataFrame, path: str) -> None:
     label = F.col("bedroom_type")
     folder = F.when(label.rlike(_SAFE_FOLDER_NAME), label).otherwise(F.sha2(label, 256))
     writer = rows.withColumns({**rounded, "bedroom": folder}).write.partitionBy("bedroom")
-    writer.option("partitionOverwriteMode", "static")
-    writer.json(path, mode="overwrite", ignoreNullFields=False, dateFormat="yyyy-MM-dd")
+    with staging.staged(rows.sparkSession, path) as draft:
+        writer.json(draft, ignoreNullFields=False, dateFormat="yyyy-MM-dd")
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All records below ``path``. One that does not fit the schema is an error."""
-    return spark.read.json(path, schema, mode="FAILFAST", recursiveFileLookup=True)
+    stored = staging.current(spark, path) or path
+    return spark.read.json(stored, schema, mode="FAILFAST", recursiveFileLookup=True)

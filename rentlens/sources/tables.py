@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,8 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from rentlens import schemas
 from rentlens.domain import DEFAULT_EDITION, Edition
 from rentlens.functions.numbers import finite
-from rentlens.sources import files
-from rentlens.sources.scratch import cached, scratch_scope
+from rentlens.sources import files, staging
 
 log = logging.getLogger(__name__)
 
@@ -58,29 +57,29 @@ def read_table(
     spark: SparkSession, path: str, schema: T.StructType, *, optional: bool = False, **options: bool
 ) -> DataFrame:
     """Read a Parquet table, partitioned or not. A missing one is an error unless optional."""
-    if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path, **options).select(*schema.names)
+    if stored := staging.current(spark, path):
+        return spark.read.schema(schema).parquet(stored, **options).select(*schema.names)
     if optional:
         return literal_table(spark, [], schema)
     raise FileNotFoundError(f"There is no table at {path}")
 
 
 def write_table(frame: DataFrame, path: str) -> int:
-    """Overwrite a Parquet table, then log and return the number of rows it holds.
+    """Replace a Parquet table, then log and return the number of rows it holds.
 
-    Where there is a table to lose, every row is computed first, so bad input cannot destroy it.
+    The rows are computed once and counted as they are written. The old table stays in place until
+    the last of them is stored, so neither bad input nor failing storage can destroy it.
     """
-    with scratch_scope(frame.sparkSession):
-        if files.exists(frame.sparkSession, path):
-            cached(frame).count()
-        frame.write.mode("overwrite").parquet(path)
-    rows = read_table(frame.sparkSession, path, frame.schema).count()
+    written = Observation()
+    with staging.staged(frame.sparkSession, path) as draft:
+        frame.observe(written, F.count("*").alias("rows")).write.parquet(draft)
+    rows = written.get["rows"]
     log.info("Wrote %d rows to %s", rows, path)
     return rows
 
 
 def write_problems(problems: DataFrame, path: str, description: str) -> int:
-    """Overwrite a table of rejected or quarantined input, with a warning unless it is empty."""
+    """Replace a table of rejected or quarantined input, with a warning unless it is empty."""
     count = write_table(problems, path)
     if count:
         log.warning("%d %s; they are listed in %s", count, description, path)

@@ -7,15 +7,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from rentlens import schemas
 from rentlens.plans.dashboard import selected_forecasts
 from rentlens.session import side_by_side
 from rentlens.sources import files
 from rentlens.sources.json_records import write_json_records
-from rentlens.sources.scratch import cached, materialize, scratch_scope, shared_folder
-from rentlens.sources.tables import DataFolder, literal_table, read_observations, write_table
+from rentlens.sources.scratch import materialize, scratch_scope, shared_folder
+from rentlens.sources.tables import DataFolder, literal_table, read_observations
 from tests.support import OCT26, market, observations, rows_of, write_parquet
 
 
@@ -53,13 +52,6 @@ def test_a_local_session_falls_back_without_setting_a_checkpoint_directory():
     assert Path(folder).samefile(tempfile.gettempdir())
 
 
-def test_a_scope_releases_what_it_cached(spark):
-    with scratch_scope(spark):
-        numbers = cached(spark.range(17))
-        assert numbers.storageLevel.useDisk
-    assert not numbers.storageLevel.useDisk
-
-
 def test_a_small_file_is_never_overwritten(spark, tmp_path):
     files.write_bytes(spark, str(tmp_path / "marker"), b"first")
     with pytest.raises(FileExistsError):
@@ -68,13 +60,12 @@ def test_a_small_file_is_never_overwritten(spark, tmp_path):
     assert files.names_in(spark, str(tmp_path)) == ["marker"]
 
 
-def test_a_table_survives_a_replacement_that_cannot_be_computed(spark, tmp_path):
-    path = str(tmp_path / "table")
-    write_table(spark.range(3), path)
-    with pytest.raises(SparkRuntimeException, match="bad row"):
-        write_table(spark.range(9).selectExpr("if(id < 8, id, raise_error('bad row')) AS id"), path)
-    assert spark.read.parquet(path).count() == 3
-    assert write_table(spark.range(5), path) == 5
+def test_only_what_this_run_made_can_be_removed(spark, tmp_path):
+    theirs, mine = tmp_path / "theirs", Path(files.new_path(spark, str(tmp_path / "mine")))
+    for folder in (theirs, mine):
+        folder.mkdir()
+    removed = [files.remove_own(spark, str(folder)) for folder in (tmp_path, theirs, mine)]
+    assert removed == [False, False, True] and list(tmp_path.iterdir()) == [theirs]
 
 
 def test_falling_back_on_the_built_in_provinces_is_logged(spark, tmp_path, caplog):

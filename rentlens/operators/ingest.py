@@ -1,19 +1,32 @@
-"""From sheet rows to observations: validate each file, then merge its three sheets."""
+"""From sheet rows to observations: validate each file, then merge its three sheets.
+
+Before anything is merged, the rows of every zone label are counted. Those counts foretell every
+observation, so the merge runs once, straight into the ranges of the stored order.
+"""
 
 import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens import schemas
-from rentlens.domain import DEFAULT_EDITION, METRICS, SHEET_NAMES, SHEETS, UNITS, Edition
-from rentlens.functions.numbers import as_number, number_text
+from rentlens.domain import (
+    BEDROOM_TYPES,
+    DEFAULT_EDITION,
+    METRICS,
+    SHEET_NAMES,
+    SHEETS,
+    UNITS,
+    Edition,
+)
+from rentlens.functions.numbers import as_number, number_text, parse_number
 from rentlens.functions.text import city_from_path, is_city_total
 from rentlens.operators import sheets
 from rentlens.operators.lookups import look_up
-from rentlens.operators.ranking import sorted_with_position, with_position
+from rentlens.operators.ranges import Ranges
+from rentlens.operators.ranking import with_position
 from rentlens.session import side_by_side
 from rentlens.sources.deliveries import DecodedWorkbooks
 from rentlens.sources.scratch import broadcast_if_small, materialize
@@ -28,15 +41,18 @@ SHEET_STATUSES = ("missing_sheet", "no_header", "no_records", "ok")
 MAX_COMBINATIONS = 10_000
 PARTS_PER_TASK = 50
 
-_PARTS = [f"{sheet.metric}_parts" for sheet in SHEETS]
 _LABEL = ["path", "city", "published_at", "zone"]
+# For each sheet, the column that tells on how many of its rows a label stands.
+_COUNTS = [f"{sheet.metric}_count" for sheet in SHEETS]
+# Observations are stored in this order, and then by the cells that they come from.
+_ORDER = ["city", "survey_date", "bedroom_type", "zone", "path"]
 
 
 @dataclass(frozen=True)
 class Ingested:
     """The observations of the accepted files, and every other file with its reason.
 
-    ``oversized_units`` are the observations whose unit count is null because it exceeds 64 bits.
+    ``oversized_units`` are the cells whose unit count becomes null because it exceeds 64 bits.
     """
 
     observations: DataFrame
@@ -89,18 +105,17 @@ def ingest_rows(
     )
     zones = sheets.zone_rows(rows, layouts.join(described, "path"))
     zones = materialize(zones.select(*_LABEL, "sheet", "row_idx", "cells", "columns"))
-    rejected, crowded = side_by_side(
+    rejected, labels = side_by_side(
         rows.sparkSession,
         lambda: materialize(_file_statuses(layouts, zones, files).where(F.col("status") != "ok")),
-        lambda: _crowded_labels(zones, max_combinations),
+        lambda: materialize(_count_labels(zones, edition)),
     )
-    accepted = zones.join(broadcast_if_small(rejected), "path", "left_anti")
-    parsed = _as_observations(_combine_cells(_gather_labels(accepted, crowded), edition), first_id)
-    stored = schemas.INGESTED_OBSERVATIONS.names
+    refused = broadcast_if_small(rejected)
+    zones, labels = (table.join(refused, "path", "left_anti") for table in (zones, labels))
     return Ingested(
-        observations=parsed.select(*stored),
+        observations=_as_observations(_merge(zones, labels, edition, max_combinations), first_id),
         rejected=rejected.select(*schemas.REJECTED_FILES.names),
-        oversized_units=parsed.where(F.col("has_units") & F.col(UNITS).isNull()).select(*stored),
+        oversized_units=_oversized_units(zones),
     )
 
 
@@ -148,104 +163,158 @@ def _file_statuses(layouts: DataFrame, zones: DataFrame, files: DataFrame) -> Da
     )
 
 
-def _gather(zones: DataFrame, key: list[str]) -> DataFrame:
-    """Bring a label's rows together as ``<metric>_rows``, nearly always one from each sheet.
+def _count_labels(zones: DataFrame, edition: Edition) -> DataFrame:
+    """Per file and zone label, its ``_COUNTS``, and the ``yields``: its observations per slot."""
+    slots = range(len(BEDROOM_TYPES) * len(edition.periods))
+    widths = F.array(*(F.size(F.col("columns")[slot]).cast("byte") for slot in slots))
+    rows = zones.select("path", "city", "zone", "sheet", "row_idx", widths.alias("widths"))
 
-    Whole rows are shuffled once, where joining figure by figure would shuffle ten times as many
-    records twice. ``_crowded_labels`` ensures that no set is much larger than the limit.
-    """
-    row = F.struct("row_idx", "cells", "columns")
-    return zones.groupBy(*key).agg(
-        *(
-            F.collect_set(F.when(F.col("sheet") == sheet.name, row)).alias(f"{sheet.metric}_rows")
-            for sheet in SHEETS
-        )
-    )
+    def total(sheet: str, term: str) -> str:
+        return f"sum(if(sheet = '{sheet}', {term}, 0))"
 
+    def yielded(slot: int) -> Column:
+        cells = [total(sheet, f"widths[{slot}]") for sheet in SHEET_NAMES]
+        choices = " * ".join(f"greatest({count}, 1)" for count in cells)
+        return F.expr(f"if(greatest({', '.join(cells)}) > 0, {choices}, 0)")
 
-def _crowded_labels(zones: DataFrame, limit: int) -> DataFrame:
-    """The labels with more combinations than the limit, and the parts to split each sheet into.
+    counts = (F.expr(total(sheet, "1")).alias(name) for sheet, name in zip(SHEET_NAMES, _COUNTS))
+    yields = F.array(*map(yielded, slots)).alias("yields")
+    return rows.distinct().groupBy("path", "city", "zone").agg(*counts, yields)
 
-    Every sheet's count is raised to the power that brings their product down to the limit.
+
+def _merge(zones: DataFrame, labels: DataFrame, edition: Edition, limit: int) -> DataFrame:
+    """The cells of every observation, in stored order and with their ``position`` in it."""
+    labels = _with_part_sizes(labels, limit)
+    parts = math.prod(_parts(sheet.metric) for sheet in SHEETS)
+    observations = F.aggregate("yields", F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+    total, crowded_parts = labels.agg(F.sum(observations), F.sum(F.when(parts > 1, parts))).first()
+
+    per_slot = F.inline(F.arrays_zip(sheets.slots(edition).alias("slot"), F.col("yields")))
+    counts = labels.select("city", "zone", "path", per_slot).where(F.col("yields") > 0)
+    counts = counts.select("city", "zone", "path", "slot.*", F.col("yields").alias("rows"))
+    ranges = Ranges.plan(counts, _ORDER, total or 0)
+
+    if crowded_parts:
+        crowded = broadcast_if_small(materialize(labels.where(parts > 1).drop("city", "yields")))
+        ordinary = _gather_whole(zones.join(crowded, ["path", "zone"], "left_anti"))
+        # Parts are small until they are multiplied out, so Spark would otherwise pack them together.
+        cores = zones.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, crowded_parts // PARTS_PER_TASK)
+        divided = _gather_in_parts(zones, crowded).select(*ordinary.columns)
+        gathered = ordinary.union(divided.repartition(tasks))
+    else:
+        gathered = _gather_whole(zones)
+    return ranges.sort_and_number(_combine_cells(gathered, edition))
+
+
+def _with_part_sizes(labels: DataFrame, limit: int) -> DataFrame:
+    """Add ``<metric>_per_part``: all of a label's rows, unless they combine in too many ways.
+
+    Every sheet's count is then raised to the power that brings their product down to the limit.
     """
-    counts = [F.greatest(name, F.lit(1.0)) for name in _PARTS]
+    counts = [F.greatest(name, F.lit(1.0)) for name in _COUNTS]
     combinations = math.prod(counts)
-    power = 1 - math.log(limit) / F.log(combinations)
-    return materialize(
-        sheets.rows_per_label(zones, _PARTS)
-        .where(combinations > limit)
-        .withColumns({name: F.ceil(count**power) for name, count in zip(_PARTS, counts)})
-    )
+    power = F.when(combinations > limit, math.log(limit) / F.log(combinations)).otherwise(1)
+    sizes = {f"{sheet.metric}_per_part": F.ceil(n**power) for sheet, n in zip(SHEETS, counts)}
+    return labels.withColumns(sizes)
 
 
-def _gather_labels(zones: DataFrame, crowded: DataFrame) -> DataFrame:
-    """``_gather`` for all labels, with the parts of the crowded ones spread over many tasks.
+def _parts(metric: str) -> Column:
+    """Into how many parts a label's rows of one sheet are divided."""
+    return F.greatest(F.ceil(F.col(f"{metric}_count") / F.col(f"{metric}_per_part")), F.lit(1))
 
-    Parts are small until they are multiplied out, so Spark would otherwise pack them together.
+
+def _gather(zones: DataFrame, key: list[str]) -> DataFrame:
+    """Bring a label's rows together, in order, as ``<metric>_rows``: nearly always one per sheet.
+
+    Whole rows are shuffled once, where joining figure by figure would shuffle ten times as many
+    records twice. Crowded labels come in parts, so that no set is much larger than the limit.
     """
-    parts = crowded.agg(F.sum(math.prod(map(F.col, _PARTS)))).first()[0]
-    if not parts:
-        return _gather(zones, _LABEL)
-    tasks = max(zones.sparkSession.sparkContext.defaultParallelism, parts // PARTS_PER_TASK)
-    crowded = broadcast_if_small(crowded)
-    ordinary = _gather(zones.join(crowded, ["path", "zone"], "left_anti"), _LABEL)
-    divided = _gather_in_parts(zones, crowded).select(*ordinary.columns)
-    return ordinary.union(divided.repartition(tasks))
+    row = F.struct("row_idx", "cells", "columns")
+    sets = (F.collect_set(F.when(F.col("sheet") == sheet.name, row)) for sheet in SHEETS)
+    return zones.groupBy(*key).agg(
+        *(F.sort_array(rows).alias(f"{sheet.metric}_rows") for sheet, rows in zip(SHEETS, sets))
+    )
+
+
+def _gather_whole(zones: DataFrame) -> DataFrame:
+    """``_gather`` with one group per label, ahead of which none of its rows are ``_skipped``."""
+    counts = {f"{sheet.metric}_count": F.size(f"{sheet.metric}_rows") for sheet in SHEETS}
+    skipped = {f"{sheet.metric}_skipped": F.lit(0) for sheet in SHEETS}
+    return _gather(zones, _LABEL).withColumns(counts | skipped)
 
 
 def _gather_in_parts(zones: DataFrame, crowded: DataFrame) -> DataFrame:
     """``_gather`` with one group for each combination of a part from every sheet.
 
-    A row is dealt to one part of its own sheet and copied to all parts of the other sheets.
+    A part is a run of a label's rows. A row goes to its own part of its own sheet, and is copied
+    to all parts of the other sheets.
     """
-    salted, key, is_complete = zones.join(crowded, ["path", "zone"]), _LABEL, F.lit(True)
+    rows = zones.join(crowded, ["path", "zone"]).distinct()
+    salted = with_position(rows, ["row_idx"], within=["path", "zone", "sheet"])
+    key = [*_LABEL, *_COUNTS]
     for sheet in SHEETS:
-        parts, part = f"{sheet.metric}_parts", f"{sheet.metric}_part"
-        count = F.col(parts)
-        own = F.array(F.pmod(F.xxhash64("row_idx"), count))
-        every = F.sequence(F.lit(0), count - 1)
+        size, skipped = F.col(f"{sheet.metric}_per_part"), f"{sheet.metric}_skipped"
+        earlier = F.col("position") - 1
+        own = F.array(earlier - earlier % size)
+        every = F.sequence(F.lit(0), (_parts(sheet.metric) - 1) * size, size)
         chosen = F.when(F.col("sheet") == sheet.name, own).otherwise(every)
-        salted, key = salted.withColumn(part, F.explode(chosen)), [*key, parts, part]
-        # A part that was dealt nothing must not look like a sheet that lacks the label.
-        is_complete &= (count == 1) | (F.size(f"{sheet.metric}_rows") > 0)
-    return _gather(salted, key).where(is_complete)
+        salted, key = salted.withColumn(skipped, F.explode(chosen)), [*key, skipped]
+    return _gather(salted, key)
 
 
 def _combine_cells(labels: DataFrame, edition: Edition) -> DataFrame:
     """One row per label, date, bedroom type and choice of a cell from each sheet that has any.
 
-    Each metric is still text, and ``<metric>_cell`` tells where in its sheet it was found.
+    Each metric is still text. ``index`` counts through the choices like a number with one digit
+    per sheet, whose cells are taken row by row.
     """
     combined = labels.select("*", F.posexplode(sheets.slots(edition)).alias("at", "slot"))
-    figures = []
+    figures, index = [], F.lit(0).cast("long")
     for sheet in SHEETS:
-        rows, row, column = (f"{sheet.metric}_{name}" for name in ("rows", "row", "column"))
-        columns = F.get(rows, 0)["columns"][F.col("at")]
-        combined = combined.withColumn(column, F.explode_outer(columns)).withColumn(
-            row, F.explode_outer(F.when(F.col(column).isNotNull(), F.col(rows)))
+        rows, row, down, column, across = (
+            f"{sheet.metric}_{name}" for name in ("rows", "row", "down", "column", "across")
         )
+        columns = F.get(rows, 0)["columns"][F.col("at")]
+        with_a_cell = F.when(F.col(column).isNotNull(), F.col(rows))
+        combined = combined.select("*", F.posexplode_outer(columns).alias(across, column))
+        combined = combined.select("*", F.posexplode_outer(with_a_cell).alias(down, row))
         figures.append(F.get(f"{row}.cells", F.col(column)).alias(sheet.metric))
-        figures.append(F.struct(f"{row}.row_idx", column).alias(f"{sheet.metric}_cell"))
         if sheet.quality:
             figures.append(F.get(f"{row}.cells", F.col(column) + 1).alias(sheet.quality))
+        width = F.array_size(columns)
+        digit = (F.col(f"{sheet.metric}_skipped") + F.col(down)) * width + F.col(across)
+        base = F.greatest(F.col(f"{sheet.metric}_count") * width, F.lit(1))
+        index = index * base + F.coalesce(digit, F.lit(0))
     in_any_sheet = F.coalesce(*(f"{sheet.metric}_column" for sheet in SHEETS)).isNotNull()
     slot = ["slot.survey_date", "slot.bedroom_type"]
-    return combined.where(in_any_sheet).select(*_LABEL, *slot, *figures)
+    return combined.where(in_any_sheet).select(*_LABEL, *slot, *figures, index.alias("index"))
 
 
 def _as_observations(cells: DataFrame, first_id: int) -> DataFrame:
-    """Sort for storage, number the rows in that order, and parse their figures.
+    """Number merged cells by their position, and parse their figures.
 
     Among rows for one figure, the lowest ``obs_id`` then comes from the first file by path and
     from the first cell of that metric's sheet.
     """
-    places = [f"{metric}_cell" for metric in METRICS]
-    order = ["city", "survey_date", "bedroom_type", "zone", "path", *places]
     return (
-        sorted_with_position(cells, order)
-        .withColumn("obs_id", F.col("position") + (first_id - 1))
+        cells.withColumn("obs_id", F.col("position") + (first_id - 1))
         .withColumn("is_cma_total", is_city_total(F.col("zone")))
         .withColumns({metric: number_text(F.col(metric)) for metric in METRICS})
         .withColumns({metric: as_number(F.col(metric)) for metric in METRICS})
-        .withColumns({"has_units": F.col(UNITS).isNotNull(), UNITS: F.col(UNITS).try_cast("long")})
+        .withColumn(UNITS, F.col(UNITS).try_cast("long"))
+        .select(*schemas.INGESTED_OBSERVATIONS.names)
+    )
+
+
+def _oversized_units(zones: DataFrame) -> DataFrame:
+    whole_numbers = [sheet.name for sheet in SHEETS if sheet.whole_numbers]
+    cells = (
+        zones.where(F.col("sheet").isin(whole_numbers))
+        .withColumn("value_col", F.explode(F.flatten("columns")))
+        .select("path", "row_idx", "value_col", F.get("cells", F.col("value_col")).alias("cell"))
     )
+    units = parse_number(F.col("cell"))
+    # Few cells have an exponent or nineteen characters, and no other needs to be parsed.
+    may_be_huge = F.col("cell").rlike("(?s)[eE]|^.{19}")
+    return cells.where(may_be_huge & units.isNotNull() & units.try_cast("long").isNull()).distinct()

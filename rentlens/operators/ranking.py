@@ -11,18 +11,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.sources.scratch import (
-    as_lookup,
-    broadcast_if_small,
-    cached,
-    materialize,
-    materialize_apart,
-)
+from rentlens.sources.scratch import as_lookup, broadcast_if_small, materialize, materialize_apart
 
 # The largest group that is handed to an ordinary window, and so to a single task.
 MAX_WINDOW_ROWS = 100_000
@@ -54,22 +47,6 @@ def with_position(
     return placed.select(*frame.columns, position.alias("position"))
 
 
-def sorted_with_position(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """``with_position`` for a table that is to be written in that order, with a single shuffle.
-
-    The order must have no ties. A range that is lost is then sorted again into the same rows,
-    because its bounds are part of the cached plan. One count per range reaches the caller.
-    """
-    ranged = cached(frame.orderBy(*order)).withColumns(_range_marks())
-    spans = sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect())
-    shifts, earlier = np.zeros(spans[-1][0] + 1 if spans else 1, np.int64), 0
-    for number, rows, first_serial in spans:
-        shifts[number] = earlier + 1 - first_serial
-        earlier += rows
-    position = F.col("_serial") + F.get(F.lit(shifts), F.col("_range"))
-    return ranged.select(*frame.columns, position.alias("position"))
-
-
 def with_ranks(
     frame: DataFrame,
     rankings: Mapping[str, Ranking],

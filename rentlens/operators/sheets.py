@@ -157,7 +157,7 @@ def parse_losses(rows: DataFrame, layouts: DataFrame) -> DataFrame:
 def zone_mismatches(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Zone labels that are not on exactly one row of each sheet, in files that have all three."""
     names = ["vacancy_rows", "rent_rows", "universe_rows"]
-    per_zone = materialize(rows_per_label(zone_rows(rows, layouts), names))
+    per_zone = materialize(_rows_per_label(zone_rows(rows, layouts), names))
     complete_files = (
         per_zone.groupBy("path")
         .agg(F.least(*map(F.max, names)).alias("fewest"))
@@ -168,7 +168,7 @@ def zone_mismatches(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     return flagged.join(as_lookup(complete_files), "path", "left_semi")
 
 
-def rows_per_label(zones: DataFrame, names: list[str]) -> DataFrame:
+def _rows_per_label(zones: DataFrame, names: list[str]) -> DataFrame:
     """Per file and zone label, how many distinct ``zone_rows`` each sheet has, under ``names``."""
     counts = (
         F.count_if(F.col("sheet") == sheet).alias(name)

@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass, field
 from functools import cache
 from pathlib import Path
 from urllib.parse import unquote
@@ -24,14 +23,7 @@ from rentlens.sources import files
 # The most Parquet that is broadcast on request. It takes some tens of times as much in memory.
 MAX_BROADCAST_BYTES = 2**20
 
-
-@dataclass(frozen=True)
-class _Scope:
-    folder: str
-    cached: list[DataFrame] = field(default_factory=list)
-
-
-_scope: ContextVar[_Scope | None] = ContextVar("scope", default=None)
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,8 +39,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in shared storage that nothing else uses."""
-    if scope := _scope.get():
-        return f"{scope.folder}/{label}-{uuid.uuid4().hex}"
+    if folder := _scope_folder.get():
+        return f"{folder}/{label}-{uuid.uuid4().hex}"
     return application_path(spark, label)
 
 
@@ -79,13 +71,6 @@ def materialize_apart(frame: DataFrame, column: str, values: Iterable[int]) -> l
     return [spark.read.schema(schema).parquet(_ensured(spark, folder)) for folder in folders]
 
 
-def cached(frame: DataFrame) -> DataFrame:
-    """Cache a frame until the scope ends. Unlike a table, it keeps its partitions in order."""
-    if scope := _scope.get():
-        scope.cached.append(frame)
-    return frame.persist()
-
-
 def as_lookup(frame: DataFrame) -> DataFrame:
     """Prepare the one-row-per-key side of a join whose other side may have a hot key.
 
@@ -102,24 +87,25 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 def is_small(stored: DataFrame) -> bool:
     """Whether the files that a frame reads are few enough bytes to broadcast."""
-    folders = {posixpath.dirname(unquote(file)) for file in stored.inputFiles()}
-    size = sum(files.size_in_bytes(stored.sparkSession, folder) for folder in folders)
-    return size <= MAX_BROADCAST_BYTES
+    return stored_bytes(stored) <= MAX_BROADCAST_BYTES
+
+
+def stored_bytes(frame: DataFrame) -> int:
+    """The size of the folders that hold the files which a frame reads."""
+    folders = {posixpath.dirname(unquote(file)) for file in frame.inputFiles()}
+    return sum(files.size_in_bytes(frame.sparkSession, folder) for folder in folders)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made in this block when it ends. No DataFrame may outlive it."""
-    scope = _Scope(_make_folder(spark, shared_folder(spark)))
-    token = _scope.set(scope)
+    folder = _make_folder(spark, shared_folder(spark))
+    token = _scope_folder.set(folder)
     try:
         yield
     finally:
-        _scope.reset(token)
-        for frame in scope.cached:
-            frame.unpersist()
-        system, location = files.locate(spark, scope.folder)
-        system.delete(location, True)
+        _scope_folder.reset(token)
+        files.remove_own(spark, folder)
 
 
 @cache
@@ -131,7 +117,7 @@ def _application_folder(spark: SparkSession, parent: str) -> str:
 
 
 def _make_folder(spark: SparkSession, parent: str) -> str:
-    return _ensured(spark, f"{parent.rstrip('/')}/rentlens-{uuid.uuid4().hex}")
+    return _ensured(spark, files.new_path(spark, f"{parent.rstrip('/')}/rentlens"))
 
 
 def _ensured(spark: SparkSession, folder: str) -> str:

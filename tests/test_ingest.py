@@ -6,17 +6,19 @@ import re
 import zipfile
 from html import unescape
 from io import BytesIO
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rentlens import Edition, schemas
-from rentlens.domain import SHEET_NAMES
+from rentlens.domain import METRICS, SHEET_NAMES
 from rentlens.operators import ingest as merging
 from rentlens.operators import sheets
 from rentlens.operators.ingest import ingest_rows, validate_workbooks
 from rentlens.operators.periods import pivot_periods
+from rentlens.operators.ranges import Ranges
 from rentlens.plans import ingest, ingest_sql
 from rentlens.plans.features import VersionedFeatures
 from rentlens.sources import deliveries
@@ -272,22 +274,60 @@ def test_splitting_a_much_repeated_label_changes_no_row(spark):
     book[UNITS_SHEET] += [["Belor CMA", units, units] for units in range(4)]
     book[VACANCY_SHEET] += [["Only here", 1, "a", 2, "a"]] * 5
     rows = grid(spark, {"rmr-belor.xlsx": book})
-    whole = rows_of(ingest_rows(rows).observations.drop("obs_id"))
-    split = rows_of(ingest_rows(rows.union(rows), max_combinations=1).observations.drop("obs_id"))
-    assert len(whole) == 2 * (31 * 5 + 5 + 1) and split == whole
+    whole = rows_of(ingest_rows(rows).observations)
+    assert len(whole) == 2 * (31 * 5 + 5 + 1)
+    for limit in (1, 20):
+        assert rows_of(ingest_rows(rows.union(rows), max_combinations=limit).observations) == whole
+
+
+def test_combinations_are_numbered_sheet_by_sheet_and_row_by_row(spark):
+    book = city_sheets({"A" + " " * n: ((n, n + 3), (10 + n, 13 + n), (n, n)) for n in range(3)})
+    book[RENT_SHEET][3] = ["Zone", "Oct-25", None, "Oct-25"]
+    book[UNITS_SHEET][4][0] = "B"
+    stored = ingest_rows(grid(spark, {"rmr-belor.xlsx": book})).observations.collect()
+    assert [row.obs_id for row in stored] == list(range(1, len(stored) + 1))
+    assert [(row.survey_date, row.zone, *(row[name] for name in METRICS)) for row in stored] == [
+        *product([OCT24], "A", [0, 1, 2], [None], [1, 2]),
+        (OCT24, "B", None, None, 0),
+        *product([OCT25], "A", [3, 4, 5], [10, 13, 11, 14, 12, 15], [1, 2]),
+        (OCT25, "B", None, None, 0),
+    ]
 
 
-def test_a_label_with_many_combinations_is_multiplied_out_by_many_tasks(spark, monkeypatch):
+def test_a_label_with_many_combinations_is_multiplied_and_sorted_by_many_tasks(spark, monkeypatch):
     book = city_sheets({"A" + " " * copy: ((1, 2),) * 3 for copy in range(100)})
-    made = []
+    sort, stages = Ranges.sort_and_number, []
 
-    def count_per_task(cells, order):
-        made.extend(size for _, size in cells.groupBy(F.spark_partition_id()).count().collect())
-        return cells.withColumn("position", F.lit(1))
+    def watched(ranges, cells):
+        stages.extend([cells, sort(ranges, cells)])
+        return stages[-1]
 
-    monkeypatch.setattr(merging, "sorted_with_position", count_per_task)
+    monkeypatch.setattr(Ranges, "sort_and_number", watched)
     ingest_rows(grid(spark, {"rmr-belor.xlsx": book}))
-    assert sum(made) == 2 * 100**3 and max(made) < 0.6 * sum(made)
+    assert len(stages) == 2
+    for stage in stages:
+        made = [size for _, size in stage.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(made) == 2 * 100**3 and max(made) < 0.6 * sum(made)
+
+
+def test_a_rerun_merges_once_and_caches_nothing(spark, data_dir, tmp_path, monkeypatch):
+    combine, merged = merging._combine_cells, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            merged.add(len(batch))
+            yield batch
+
+    def counted(*arguments):
+        cells = combine(*arguments)
+        return cells.mapInArrow(count, cells.schema)
+
+    ingest.run_ingest(spark, f"{data_dir}/workbooks", str(tmp_path))
+    monkeypatch.setattr(merging, "_combine_cells", counted)
+    for method in ("cache", "persist"):
+        monkeypatch.setattr(type(spark.range(0)), method, lambda *_: pytest.fail("It was cached"))
+    report = ingest.run_ingest(spark, f"{data_dir}/workbooks", str(tmp_path))
+    assert merged.value == report.observations == 8
 
 
 def test_ids_are_gapless_and_do_not_depend_on_partitioning(spark, awkward_dir):

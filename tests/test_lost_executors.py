@@ -1,12 +1,11 @@
-"""Operators that lean on cached data give the same result after it is lost."""
+"""Operators that lean on cached or shuffled data give the same result after it is lost."""
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from rentlens.operators import boosting
 from rentlens.operators.boosting import BoostingSettings, fit_boosted_trees
-from rentlens.operators.ranking import sorted_with_position
-from rentlens.sources.scratch import scratch_scope
+from rentlens.operators.ranges import Ranges
 from tests.support import rows_of
 
 
@@ -21,10 +20,11 @@ def lose_everything(spark):
 
 def test_positions_stay_right_when_the_sort_must_be_repeated(spark):
     scattered = spark.range(5000, numPartitions=5).select((F.col("id") * 7 % 5000).alias("value"))
-    with scratch_scope(spark):
-        numbered = sorted_with_position(scattered.repartition(3), ["value"])
+    ranges = Ranges.plan(scattered.withColumn("rows", F.lit(1)), ["value"], 5000)
+    numbered = ranges.sort_and_number(scattered.repartition(3).withColumn("index", F.lit(0)))
+    for _ in range(2):
+        assert list(map(tuple, numbered.collect())) == [(n, 0, n + 1) for n in range(5000)]
         lose_everything(spark)
-        assert list(map(tuple, numbered.collect())) == [(n, n + 1) for n in range(5000)]
 
 
 def test_a_model_is_the_same_when_its_blocks_are_lost_halfway(spark, monkeypatch):

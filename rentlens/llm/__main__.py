@@ -21,6 +21,9 @@ QUERIES = (
     queries.url_verdicts,
     queries.stored_tokens,
     queries.packed_pieces,
+    queries.sharded_documents,
+    queries.top_collocations,
+    queries.spelling_groups,
 )
 
 
@@ -30,7 +33,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="command")
     jobs = {query: ["data_dir"] for query in QUERIES} | {convert_crawl: ["arc_dir", "warc_dir"]}
     for job, paths in jobs.items():
-        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        summary = job.__doc__.splitlines()[0]
+        command = commands.add_parser(job.__name__, help=summary, description=job.__doc__)
         command.set_defaults(job=job, paths=paths)
         for path in paths:
             command.add_argument(path)

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlens.llm import (
+    collocations,
     decontamination,
     language,
     packing,
     quality_classifier,
     quality_rules,
+    sharding,
     simhash,
+    spelling,
     token_files,
     toxicity,
     url_filter,
@@ -31,6 +34,8 @@ from rentlens.sources.tables import literal_table, table_path
 TOKENIZER_FILE = "word_bpe_49k.json"
 STORED_END_ID = 2
 PACKED_END_ID = 0
+SHARDS = 16
+PHRASES_PER_LANGUAGE = 2000
 
 # The curated URL list: host, path and verdict.
 URL_LIST = (
@@ -120,6 +125,39 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.drop("url").withColumn("pattern", F.array_join("pattern", " "))
 
 
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents into 16 shards, and give the place and checksum of each as read back.
+
+    The ``law`` that the shards keep is equal ``rows``. Where a document would go with one shard
+    more depends on the other documents too, so there is no ``grown_shard``.
+    """
+    documents, folder = read(spark, data_dir, "documents"), scratch_path(spark, "shards")
+    return sharding.write_shards(documents, folder, sharding.Sharding(SHARDS)).select(
+        "doc_id",
+        sharding.size_of(F.col("text")).alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words.
+
+    A phrase occurs ``a`` times among ``n`` words, and the parts of its weakest cut ``l`` and ``r``.
+    """
+    mined = collocations.mine_collocations(read(spark, data_dir, "documents"))
+    names = {"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
+    return mined.where(F.col("rank") <= PHRASES_PER_LANGUAGE).withColumnsRenamed(names)
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long word of the documents, with the far more frequent spelling that it stands for."""
+    return spelling.group_spellings(read(spark, data_dir, "documents"))
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 

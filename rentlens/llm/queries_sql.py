@@ -81,3 +81,47 @@ LISTED_URL_VERDICTS = """
         ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
     QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+TOP_COLLOCATIONS = r"""
+    WITH pieces AS (
+        SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+        FROM (
+            SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+                translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                '[.,;:!?\x0A-\x0D]')) AS piece
+            FROM documents
+        )
+    ),
+    totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+    counts AS (
+        SELECT lang, words[place:place + size - 1] AS part, count(*) AS f
+        FROM (
+            SELECT *, unnest(range(1, len(words) - size + 2)) AS place
+            FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces)
+        )
+        GROUP BY ALL HAVING f >= 30
+    ),
+    cuts AS (SELECT lang, part AS words, f AS a, unnest(range(1, len(part))) AS k FROM counts),
+    scored AS (
+        SELECT cuts.lang, words, a, head.f AS l, tail.f AS r,
+            (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+        FROM cuts
+        JOIN counts head ON head.lang = cuts.lang AND head.part = words[:k]
+        JOIN counts tail ON tail.lang = cuts.lang AND tail.part = words[k + 1:]
+        QUALIFY row_number() OVER (PARTITION BY cuts.lang, words ORDER BY score, k) = 1
+    ),
+    held AS (
+        SELECT lang, f, part,
+            unnest([part[1:2], part[2:3], part[3:4], part[1:3], part[2:4]]) AS words
+        FROM counts
+    )
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+        phrase, a, l, r, n, score
+    FROM (SELECT *, array_to_string(words, ' ') AS phrase FROM scored) own JOIN totals USING (lang)
+    WHERE NOT EXISTS (
+        FROM held
+        WHERE held.lang = own.lang AND held.words = own.words AND len(part) > len(own.words)
+            AND 100 * f >= 80 * a
+    )
+    QUALIFY rank <= 2000
+"""

@@ -40,7 +40,11 @@ def is_among(data: np.ndarray, members: bytes) -> np.ndarray:
 def split(texts: pa.Array, separators: bytes = WHITESPACE) -> tuple[pa.Array, np.ndarray]:
     """The non-empty pieces that lie between ASCII separators."""
     data, bounds = utf8(texts)
-    inside = ~is_among(data, separators)
+    return runs(data, bounds, ~is_among(data, separators))
+
+
+def runs(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Each text's longest runs of the bytes that are marked as ``inside``."""
     after_break = np.concatenate([[True], ~inside])
     after_break[bounds] = True
     begins = inside & after_break[:-1]

@@ -22,7 +22,9 @@ from rentlens.plans import (
     warehouse,
 )
 from rentlens.session import build_session
+from rentlens.sources.catalog import DEFAULT_DATABASE
 from rentlens.sources.database import Database, DatabaseWarehouse
+from rentlens.sources.retention import KEPT_LOADS, expire
 from rentlens.sources.tables import read_observations, read_provinces, write_table
 from rentlens.sources.warehouse import ParquetWarehouse, Warehouse
 from rentlens.streaming.feeds import observation_feed
@@ -104,6 +106,24 @@ def _load_forecasts(spark: SparkSession, args: Arguments) -> None:
     warehouse.run_forecast_load(spark, args.forecasts, _warehouse(spark, args), args.quarantine)
 
 
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a SQL query on the tables cities, vacancy_rates, avg_rents and forecasts."""
+    ParquetWarehouse(spark, args.warehouse).register(DEFAULT_DATABASE)
+    spark.catalog.setCurrentDatabase(DEFAULT_DATABASE)
+    _deliver(spark.sql(args.statement), args)
+
+
+def _history(spark: SparkSession, args: Arguments) -> None:
+    """Show the size of every table in each load that the warehouse still holds."""
+    _deliver(warehouse.load_history(ParquetWarehouse(spark, args.warehouse)), args)
+
+
+def _expire(spark: SparkSession, args: Arguments) -> None:
+    """Give up all but the latest loads, and print the folders that can then be deleted."""
+    for folder in expire(ParquetWarehouse(spark, args.warehouse), args.keep).reclaimable:
+        print(folder)
+
+
 def _forecast(spark: SparkSession, args: Arguments) -> None:
     """Forecast next October's rents from the feature table."""
     if args.zones:
@@ -163,8 +183,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     elif args.job == "quality":
         query = QualityMonitor(spark, output).start(feed, every)
     else:
-        provinces = read_provinces(spark, args.provinces)
-        query = start_warehouse_load(feed, ParquetWarehouse(spark, output), provinces, every)
+        target, provinces = ParquetWarehouse(spark, output), read_provinces(spark, args.provinces)
+        query = start_warehouse_load(feed, target, provinces, every, args.keep)
     query.awaitTermination()
 
 
@@ -213,6 +233,13 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_warehouse_options(command("load-forecasts", _load_forecasts, "forecasts", "quarantine"))
 
+    _add_result_options(command("sql", _sql, "warehouse", "statement"))
+
+    _add_result_options(command("history", _history, "warehouse"))
+
+    sub = command("expire", _expire, "warehouse")
+    sub.add_argument("--keep", type=int, default=KEPT_LOADS, help="loads that stay readable")
+
     sub = command("forecast", _forecast, "features", "output_dir")
     sub.add_argument("--folds", type=int, default=DEFAULT_FOLDS, help="groups of held-out cities")
     sub.add_argument("--zones", action="store_true", help="forecast zones instead of cities")
@@ -247,6 +274,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("output_dir")
     sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     sub.add_argument("--files-per-batch", type=int)
+    sub.add_argument("--keep", type=int, help="for the warehouse: expire all but so many batches")
     _add_provinces_option(sub)
     return parser
 

@@ -1,6 +1,7 @@
 """The outcomes of the warehouse loads in DuckDB's SQL."""
 
 from rentlens.plans.common_sql import FACTS, FORECASTS, OBSERVATIONS
+from rentlens.schemas import WAREHOUSE
 
 
 def _dimension_after(rows: str) -> str:
@@ -62,6 +63,53 @@ FROM served JOIN (SELECT name AS city, min(id) AS city_id FROM cities GROUP BY A
 WHERE length(bedroom_type) <= 20
 """
 
+_COLUMN_PROFILES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, {position} AS position,
+        column_name IN ('id', 'name', 'city_id') OR column_name LIKE '%date' AS is_required,
+        count(*) AS row_count, count(*) - count({column}) AS null_count,
+        count(DISTINCT {column}) AS distinct_count
+    FROM new_{table}"""
+    for table, schema in WAREHOUSE.items()
+    for position, column in enumerate(schema.names, start=1)
+)
+
+LOADED_COLUMN_PROFILES = f"""
+WITH {LOADED},
+new_cities AS (FROM dimension),
+new_vacancy_rates AS (SELECT obs_id AS id, * FROM loaded),
+new_avg_rents AS (FROM new_vacancy_rates WHERE avg_rent IS NOT NULL),
+new_forecasts AS (SELECT row_number() OVER () AS id, * FROM ({FORECAST_FACTS}))
+{_COLUMN_PROFILES}
+"""
+
+RETAINED_LOADS = f"""
+WITH {LOADED},
+released AS (
+    SELECT 2 AS load_number, * FROM accepted
+    WHERE published_at < TIMESTAMPTZ '2026-01-15 00:00:00+00'
+    UNION ALL SELECT 3, * FROM accepted
+),
+stored AS (
+    SELECT load_number, 'cities' AS table_name, NULL::DOUBLE AS figure
+    FROM (
+        SELECT unnest([2, 3]) AS load_number, name FROM cities
+        UNION ALL
+        SELECT DISTINCT load_number, city FROM released WHERE city NOT IN (SELECT name FROM cities)
+    )
+    UNION ALL SELECT load_number, 'vacancy_rates', vacancy_rate FROM released
+    UNION ALL SELECT load_number, 'avg_rents', avg_rent FROM released WHERE avg_rent IS NOT NULL
+    UNION ALL SELECT unnest([2, 3]), 'forecasts', predicted_rent FROM ({FORECAST_FACTS})
+)
+SELECT load_number, table_name, count(stored.table_name) AS row_count, sum(figure) AS value_sum
+FROM (
+    SELECT *, unnest(['cities', 'vacancy_rates', 'avg_rents', 'forecasts']) AS table_name
+    FROM (SELECT unnest([2, 3]) AS load_number)
+)
+LEFT JOIN stored USING (load_number, table_name)
+GROUP BY ALL
+"""
+
 RELOAD_DIFFERENCES = f"""
 WITH {OBSERVATIONS}, {FACTS},
 stored AS (

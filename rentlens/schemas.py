@@ -72,11 +72,13 @@ WAREHOUSE = {
     "avg_rents": _schema(**_FACT, avg_rent=_DOUBLE),
     "forecasts": _schema(id=_LONG, city_id=_LONG, **_FORECAST),
 }
-STAR_TABLES = ("cities", "vacancy_rates", "avg_rents")
+FACT_TABLES = ("vacancy_rates", "avg_rents")
+STAR_TABLES = ("cities", *FACT_TABLES)
 
-# Longest text, in characters, that each warehouse column accepts, and its mandatory columns.
+# Longest text, in characters, that each warehouse column accepts, its mandatory columns and keys.
 TEXT_LIMITS = {"name": 120, "province": 2, "zone": 200, "bedroom_type": 20}
 REQUIRED_COLUMNS = ("id", "name", "city_id", "survey_date", "forecast_date")
+UNIQUE_COLUMNS = ("id", "name")
 
 # The columns on which a vacancy fact and a rent fact describe the same market and date.
 FACT_KEY = ("city_id", "survey_date", "bedroom_type", "zone")

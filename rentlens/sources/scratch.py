@@ -91,9 +91,12 @@ def is_small(stored: DataFrame) -> bool:
 
 
 def stored_bytes(frame: DataFrame) -> int:
-    """The size of the folders that hold the files which a frame reads."""
-    folders = {posixpath.dirname(unquote(file)) for file in frame.inputFiles()}
-    return sum(files.size_in_bytes(frame.sparkSession, folder) for folder in folders)
+    """At least the size of the files that a frame reads. Several in a folder count as all of it."""
+    measured = {}
+    for file in map(unquote, frame.inputFiles()):
+        folder = posixpath.dirname(file)
+        measured[folder] = folder if folder in measured else file
+    return sum(files.size_in_bytes(frame.sparkSession, path) for path in measured.values())
 
 
 @contextmanager

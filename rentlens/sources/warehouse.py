@@ -1,19 +1,26 @@
 """Where the star schema is kept: what the load jobs ask of a warehouse, and one made of Parquet."""
 
-import json
-import uuid
+import dataclasses
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentlens.schemas import STAR_TABLES, WAREHOUSE
+from rentlens.schemas import FACT_TABLES, STAR_TABLES, WAREHOUSE
 from rentlens.session import side_by_side
-from rentlens.sources import files
+from rentlens.sources import catalog, constraints
+from rentlens.sources.constraints import Audit, DraftRefused
 from rentlens.sources.scratch import scratch_path
-from rentlens.sources.tables import literal_table, read_table, table_path, with_finite_figures
+from rentlens.sources.segments import Segment, Segments, buckets_for
+from rentlens.sources.tables import table_path, with_finite_figures
+from rentlens.sources.versions import Version, Versions
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -29,6 +36,15 @@ class StarSchema:
         names = self.cities.withColumnsRenamed({"id": "city_id", "name": "city"})
         return facts.join(names, "city_id")
 
+    def on(self, *dates: date) -> "StarSchema":
+        """Only the facts of some survey dates, so that neither table's other folders are opened.
+
+        A filter after their join does that for one of them. The other skips files by their footers.
+        """
+        chosen = F.col("survey_date").isin(*dates)
+        facts = (table.where(chosen) for table in (self.vacancy_rates, self.avg_rents))
+        return StarSchema(self.cities, *facts)
+
 
 class Warehouse(ABC):
     """The tables ``cities``, ``vacancy_rates``, ``avg_rents`` and ``forecasts``, for one writer."""
@@ -63,86 +79,147 @@ class Warehouse(ABC):
 
 
 class ParquetWarehouse(Warehouse):
-    """A folder of Parquet tables, of which several can change in one step.
+    """A folder of Parquet tables that keep their keys, and of which several can change in one step.
 
-    ``replace`` writes new tables beside the old ones, and then one small file,
-    ``_versions/<n>.json``, that names the folder of every table. Readers follow the highest such
-    file, so they see all of a load or none of it, and one that has begun can finish on the old
-    tables. A table that no version names is ``<table>.parquet``.
+    Every change is written, audited and only then published. New rows go into new segments, and
+    one small file then names the segments of every table. Readers follow the highest such file, so
+    they see all of a load or none of it, and one that has begun can finish on the old segments.
+    Until the first change, a table is ``<table>.parquet``, which is taken as it is.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.segments = Segments(spark, self.root)
+        self.versions = Versions(spark, self.root)
 
     def path(self, table: str) -> str:
-        """The folder that holds a table now."""
-        return self._path_in(self._current()[1], table)
+        """Where a table lies that has no versions, such as the quarantine."""
+        return table_path(self.root, table)
 
     def create_tables(self) -> None:
-        absent = [table for table in WAREHOUSE if not files.exists(self.spark, self.path(table))]
-        if absent:
-            self.replace({name: literal_table(self.spark, [], WAREHOUSE[name]) for name in absent})
+        current = self.versions.current()
+        if absent := [table for table in WAREHOUSE if table not in current.tables]:
+            self._publish(current, dict.fromkeys(absent, ()))
+
+    def register(self, database: str = catalog.DEFAULT_DATABASE) -> None:
+        """Let SQL find the tables by name, as in ``rentlens.cities``. Nothing is read or written.
+
+        The names follow every change that this process makes. Call it again to see another's.
+        """
+        catalog.register(self.segments, self.versions.current(), database)
 
     def read(self, table: str) -> DataFrame:
         return self.read_together(table)[0]
 
-    def read_together(self, *tables: str) -> list[DataFrame]:
-        """Tables of one and the same version."""
-        _, folders = self._current()
-        # A streaming load adds folders of its own beside the files of a batch load.
-        read = partial(read_table, self.spark, recursiveFileLookup=True)
-        return [read(self._path_in(folders, table), WAREHOUSE[table]) for table in tables]
+    def read_together(self, *tables: str, version: Version | None = None) -> list[DataFrame]:
+        """Tables of one and the same version, by default the current one."""
+        version = version or self.versions.current()
+        if missing := [table for table in tables if table not in version.tables]:
+            raise FileNotFoundError(f"There is no table at {self.path(missing[0])}")
+        return [self.segments.read(table, version.tables[table]) for table in tables]
+
+    def count(self, table: str) -> int:
+        sizes = [segment.rows for segment in self.versions.current().tables.get(table, ())]
+        return sum(sizes) if sizes and None not in sizes else super().count(table)
+
+    def loads(self) -> list[Version]:
+        """The completed loads that can still be read, oldest first."""
+        stored = map(self.versions.read, self.versions.numbers())
+        return [version for version in stored if version.is_load]
 
     def append(self, table: str, rows: DataFrame) -> None:
-        # The default committer would adopt the files that a killed append left half-committed.
-        writer = rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
-        writer.parquet(self.path(table), mode="append")
+        self.replace({}, {table: rows})
 
     def replace(
-        self, contents: Mapping[str, DataFrame], additions: Mapping[str, DataFrame] | None = None
-    ) -> None:
-        number, folders = self._current()
-        grown = {name: self.read(name).unionByName(new) for name, new in (additions or {}).items()}
-        tables = {**contents, **grown}
-        draft = f"version-{number + 1}-{uuid.uuid4().hex[:12]}"
-        folders |= {table: table_path(draft, table) for table in tables}
-        writes = (
-            partial(_clustered_by_slice(rows).write.parquet, self._path_in(folders, table))
-            for table, rows in tables.items()
-        )
+        self,
+        contents: Mapping[str, DataFrame],
+        additions: Mapping[str, DataFrame] | None = None,
+        *,
+        batch: int | None = None,
+    ) -> dict[str, Audit]:
+        """Replace and extend tables together, and return the audit of each.
+
+        ``DraftRefused`` is raised if any would then repeat a key or lack a required value. A stream
+        passes the id of its ``batch``, which is recorded in the same step as the rows.
+        """
+        current, additions = self.versions.current(), additions or {}
+        if both := contents.keys() & additions.keys():
+            raise ValueError(f"{min(both)} cannot be both replaced and added to")
+        offered = {**contents, **additions}
+        kept = {name: () if name in contents else current.tables.get(name, ()) for name in offered}
+        facts = [rows for table, rows in offered.items() if table in FACT_TABLES]
+        buckets = dict.fromkeys(FACT_TABLES, max(map(buckets_for, facts), default=0))
+        drafts = {table: self.segments.new(table, buckets.get(table, 0)) for table in offered}
+
+        steps = (partial(self._audited, drafts[name], offered[name], kept[name]) for name in kept)
         try:
-            side_by_side(self.spark, *writes)
+            audits = side_by_side(self.spark, *steps)
+            if any(audit.broken_rules for audit in audits):
+                log.warning("%s", refusal := DraftRefused(audits))
+                raise refusal
         except Exception:
-            system, location = files.locate(self.spark, f"{self.root}/{draft}")
-            system.delete(location, True)
+            for draft in drafts.values():
+                self.segments.discard(draft.folder)
             raise
-        files.write_bytes(self.spark, self._marker(number + 1), json.dumps(folders).encode())
+
+        sized = (dataclasses.replace(drafts[audit.table], rows=audit.rows) for audit in audits)
+        merges = (partial(self._extended, kept[draft.table], draft) for draft in sized)
+        tables = dict(zip(offered, side_by_side(self.spark, *merges), strict=True))
+        self._publish(current, tables, is_load=bool(facts), batch=batch)
+        return {audit.table: audit for audit in audits}
 
     def working_copy(self, *tables: str) -> "ParquetWarehouse":
-        """A scratch warehouse that starts with these tables, on which a load can be tried."""
+        """A scratch warehouse that starts with these tables, unchecked, to try a load on."""
         copy = ParquetWarehouse(self.spark, scratch_path(self.spark, "warehouse"))
         originals = zip(tables, self.read_together(*tables), strict=True)
-        side_by_side(self.spark, *(partial(copy.append, *table) for table in originals))
+        stored = side_by_side(self.spark, *(partial(copy._stored, *table) for table in originals))
+        copy._publish(Version(0, {}), {segment.table: [segment] for segment in stored})
         return copy
 
-    def _current(self) -> tuple[int, dict[str, str]]:
-        """The highest version and the folders that it names, or 0 and none."""
-        names = files.names_in(self.spark, f"{self.root}/_versions")
-        numbers = (name.removesuffix(".json") for name in names)
-        number = max(map(int, filter(str.isdecimal, numbers)), default=0)
-        if not number:
-            return 0, {}
-        return number, json.loads(files.read_bytes(self.spark, self._marker(number)))
-
-    def _marker(self, number: int) -> str:
-        return f"{self.root}/_versions/{number}.json"
-
-    def _path_in(self, folders: Mapping[str, str], table: str) -> str:
-        return f"{self.root}/{folders[table]}" if table in folders else table_path(self.root, table)
-
-
-def _clustered_by_slice(facts: DataFrame) -> DataFrame:
-    """Order each file by the columns that reports filter on, so that scans can skip the rest."""
-    slice_columns = [name for name in ("bedroom_type", "is_cma_total") if name in facts.columns]
-    return facts.sortWithinPartitions(*slice_columns) if slice_columns else facts
+    def _audited(self, draft: Segment, rows: DataFrame, kept: Sequence[Segment]) -> Audit:
+        """Write a draft and check what was written, since computing it again might differ."""
+        observed = self.segments.write(draft, rows, *constraints.null_counts(draft.table))
+        stored = self.segments.read(draft.table, kept) if kept else None
+        return constraints.audit(draft.table, self.segments.scan(draft), observed, stored)
+
+    def _extended(self, kept: Sequence[Segment], draft: Segment) -> Sequence[Segment]:
+        """A table's segments with one more, merged so that each is larger than all after it.
+
+        However many batches are appended, there are then few segments and few copies of any row.
+        """
+        if not draft.rows:
+            self.segments.discard(draft.folder)
+            return kept
+        segments = [*kept, draft]
+        for first, segment in enumerate(kept):
+            # Facts that came in unchecked may lack dates, and so cannot be laid out by them.
+            is_alike = segment.rows is not None and bool(segment.buckets) == bool(draft.buckets)
+            if is_alike and segment.rows <= sum(later.rows for later in segments[first + 1 :]):
+                rows = self.segments.read(draft.table, segments[first:])
+                merged = self._stored(draft.table, rows, draft.buckets and buckets_for(rows))
+                self.segments.discard(draft.folder)
+                return [*segments[:first], merged]
+        return segments
+
+    def _stored(self, table: str, rows: DataFrame, buckets: int = 0) -> Segment:
+        segment = self.segments.new(table, buckets)
+        return dataclasses.replace(segment, rows=self.segments.write(segment, rows)["rows"])
+
+    def _publish(
+        self,
+        previous: Version,
+        changed: Mapping[str, Sequence[Segment]],
+        *,
+        is_load: bool = False,
+        batch: int | None = None,
+    ) -> None:
+        version = Version(
+            number=previous.number + 1,
+            tables={**previous.tables, **changed},
+            loads=previous.loads + is_load,
+            is_load=is_load,
+            batch=previous.batch if batch is None else batch,
+        )
+        self.versions.publish(version)
+        catalog.follow(self.segments, version)

@@ -1,15 +1,13 @@
 """Load the star schema continuously."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.operators import star
-from rentlens.plans.warehouse import add_cities
-from rentlens.session import side_by_side
+from rentlens.plans.warehouse import new_cities
 from rentlens.sources.numbered import NumberedParts
+from rentlens.sources.retention import expire
 from rentlens.sources.scratch import materialize
 from rentlens.sources.warehouse import ParquetWarehouse
 from rentlens.streaming.feeds import start_batches
@@ -20,24 +18,28 @@ def start_warehouse_load(
     warehouse: ParquetWarehouse,
     provinces: DataFrame,
     every: str | None = None,
+    keep: int | None = None,
 ) -> StreamingQuery:
     """Add cities as they first appear and append their facts, quarantining overlong rows.
 
-    A batch's facts go to a ``batch=N`` folder of each table, after its cities. A batch that is
-    repeated after a stop finds its cities already there and replaces its own folders.
+    A batch's cities and facts are audited and published as one load, together with the batch's id,
+    so one that is repeated after a stop is not stored twice. A batch that the warehouse refuses
+    stops the stream. With ``keep``, all but that many loads expire after each batch.
     """
-    spark = warehouse.spark
+    spark, quarantine = warehouse.spark, warehouse.path("quarantine")
     warehouse.create_tables()
 
-    def store(table: str, rows: DataFrame, batch_id: int) -> None:
-        NumberedParts(spark, warehouse.path(table), "batch", rows.schema).write(rows, batch_id)
-
     def load(batch: DataFrame, batch_id: int) -> None:
+        if warehouse.versions.current().batch == batch_id:
+            return
         accepted, overlong = star.split_overlong(materialize(batch))
-        add_cities(warehouse, accepted, provinces)
-        facts = star.observation_facts(accepted, warehouse.read("cities"))
-        outputs = {"quarantine": overlong, **facts}
-        side_by_side(spark, *(partial(store, *output, batch_id) for output in outputs.items()))
+        NumberedParts(spark, quarantine, "batch", overlong.schema).write(overlong, batch_id)
+        cities = warehouse.read("cities")
+        additions, added = new_cities(cities, accepted, provinces)
+        facts = star.observation_facts(accepted, cities.unionByName(additions))
+        warehouse.replace({}, {**facts, "cities": additions} if added else facts, batch=batch_id)
+        if keep is not None:
+            expire(warehouse, keep)
 
     return start_batches(observations, load, warehouse.root, every)
 

@@ -14,6 +14,7 @@ from rentlens.operators.star import all_facts
 from rentlens.plans.warehouse import load_warehouse
 from rentlens.sources.numbered import NumberedParts
 from rentlens.sources.tables import DataFolder
+from rentlens.sources.versions import Versions
 from rentlens.sources.warehouse import ParquetWarehouse
 from rentlens.streaming import keyed_table, workbooks
 from rentlens.streaming.feeds import observation_feed
@@ -105,10 +106,24 @@ def test_quality_counts_late_rows_on_their_utc_day(spark, tmp_path, run_with_a_s
     ]
 
 
-def test_warehouse_load(spark, awkward_dir, awkward_feed, run_with_a_stop):
+@pytest.mark.parametrize("is_published", [False, True])
+def test_warehouse_load(spark, awkward_dir, awkward_feed, monkeypatch, is_published):
     warehouse = ParquetWarehouse(spark, awkward_dir).working_copy("cities")
-    provinces = DataFolder(spark, awkward_dir).provinces()
-    run_with_a_stop(lambda: start_warehouse_load(awkward_feed, warehouse, provinces), "vacancy")
+    provinces, publish = DataFolder(spark, awkward_dir).provinces(), Versions.publish
+
+    def die_in_second_batch(versions, version):
+        if is_published or version.batch != 1:
+            publish(versions, version)
+        if version.batch == 1:
+            raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Versions, "publish", die_in_second_batch)
+        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+            start_warehouse_load(awkward_feed, warehouse, provinces).awaitTermination()
+    start_warehouse_load(awkward_feed, warehouse, provinces, keep=1).awaitTermination()
+    (last,) = warehouse.loads()
+    assert {f"segments/{name}" for name in os.listdir(f"{warehouse.root}/segments")} == last.folders
     expected = load_warehouse(spark, awkward_dir).drop("city_id")
     assert rows_of(all_facts(warehouse.star()).drop("city_id")) == rows_of(expected)
     cities = warehouse.read("cities").toPandas()

@@ -126,10 +126,10 @@ def test_readers_see_the_old_tables_until_the_last_step_of_a_load(
 
 def test_an_observation_without_an_id_cannot_empty_the_warehouse(spark, parquet, tmp_path):
     load(spark, parquet, tmp_path)
-    before, folders = contents(parquet), set(Path(parquet.root).iterdir())
+    before, folders = contents(parquet), set(Path(parquet.root).glob("*/*"))
     with pytest.raises(SparkRuntimeException, match="needs an obs_id"):
         load(spark, parquet, tmp_path, [{"city": "New", "obs_id": None}])
-    assert contents(parquet) == before and set(Path(parquet.root).iterdir()) == folders
+    assert contents(parquet) == before and set(Path(parquet.root).glob("*/*")) == folders
 
 
 def test_files_left_by_a_killed_append_are_never_adopted(spark, parquet, tmp_path):

@@ -8,7 +8,10 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import count, islice
+from threading import Lock
+from typing import BinaryIO
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,12 +23,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from rentlens import schemas
 from rentlens.domain import SHEET_NAMES, WORKBOOK_PREFIX, WORKBOOK_SUFFIX
 from rentlens.functions.text import is_workbook
-from rentlens.sources import files, task_files, xlsx
+from rentlens.sources import delivery_source, files, task_files, xlsx
+from rentlens.sources.delivery_source import LISTING, DeliverySource
 from rentlens.sources.scratch import as_lookup, materialize, scratch_path
+from rentlens.sources.shared_text import resolve_references
 from rentlens.sources.tables import read_table
 
-cloudpickle.register_pickle_by_value(task_files)
-cloudpickle.register_pickle_by_value(xlsx)
+for module in (delivery_source, task_files, xlsx):
+    cloudpickle.register_pickle_by_value(module)
 
 WORKBOOK_GLOB = f"{WORKBOOK_PREFIX}*{WORKBOOK_SUFFIX}"
 
@@ -34,20 +39,22 @@ WORKBOOK_GLOB = f"{WORKBOOK_PREFIX}*{WORKBOOK_SUFFIX}"
 BYTES_PER_SHARE = 2**22
 MAX_SHARES = 32
 
-# A file of a folder: its ``path`` within the delivery, and the ``location`` where tasks open it.
-_LISTING = T.StructType(
-    [
-        *schemas.WORKBOOKS[:2],
-        T.StructField("size_bytes", T.LongType()),
-        T.StructField("location", T.StringType()),
-    ]
+# Looking up each file of a mounted folder is slow over a network, so this many tasks share it.
+LISTING_TASKS = 8
+
+# The decoder emits sheet rows, and after them a summary of its share, without a sheet. If it does
+# not hold a workbook's shared text, it emits that too, and ``references`` to it in the rows.
+_DECODED = (
+    T.StructType([*schemas.SHEET_ROWS, *LISTING[1:]])
+    .add("sheet_widths", T.MapType(T.StringType(), T.IntegerType()))
+    .add("error", T.StringType())
+    .add("serial", T.LongType())
+    .add("references", T.MapType(T.IntegerType(), T.LongType()))
+    .add("text", T.StringType())
 )
-# The decoder emits sheet rows, and after them one row without a sheet that describes its share.
-_FILE_SUMMARY = [
-    T.StructField("sheet_widths", T.MapType(T.StringType(), T.IntegerType())),
-    T.StructField("error", T.StringType()),
-]
-_DECODED = T.StructType([*schemas.SHEET_ROWS, *_LISTING[1:], *_FILE_SUMMARY])
+
+_registered: WeakSet[SparkSession] = WeakSet()
+_registering = Lock()
 
 
 @dataclass(frozen=True)
@@ -71,6 +78,15 @@ class DecodedWorkbooks:
         return rows.select(*schemas.SHEET_ROWS.names)
 
 
+def listing_format(spark: SparkSession) -> str:
+    """The name under which a session's readers find ``DeliverySource``."""
+    with _registering:
+        if spark not in _registered:
+            spark.dataSource.register(DeliverySource)
+            _registered.add(spark)
+    return DeliverySource.name()
+
+
 def read_delivery(spark: SparkSession, delivery: str, *, subfolders: bool = True) -> DataFrame:
     """One row per file, whatever its name or size: ``path``, ``modified_at`` and ``size_bytes``.
 
@@ -96,61 +112,79 @@ def decode_workbooks(
     workbooks: DataFrame,
     sheets: Sequence[str] = SHEET_NAMES,
     bytes_per_share: int = BYTES_PER_SHARE,
+    max_text_bytes: int = xlsx.MAX_TEXT_BYTES,
 ) -> DecodedWorkbooks:
     """Decode the named sheets of every workbook, once. A damaged file never fails the job.
 
-    No workbook's bytes are shuffled: tasks either scan them from the table or open the file.
+    No workbook's bytes are shuffled: tasks either scan them from the table, or fetch the ranges of
+    the file that they need. Shared text beyond ``max_text_bytes`` is joined to the cells by Spark.
     """
     decode = _decode_packed if "content" in workbooks.columns else _decode_listed
-    decoded = decode(workbooks, _decoder(sheets), bytes_per_share)
-    is_summary = F.col("sheet").isNull()
+    decoded = decode(workbooks, _decoder(sheets, max_text_bytes), bytes_per_share)
+    has_sheet, is_pending = F.col("sheet").isNotNull(), F.col("serial").isNotNull()
+    rows, summaries = (decoded.where(~is_pending & kind) for kind in (has_sheet, ~has_sheet))
+    if not (pending := decoded.where(is_pending)).isEmpty():
+        referring, texts = pending.where(has_sheet), pending.where(~has_sheet)
+        joined = materialize(resolve_references(referring, texts))
+        widths = F.create_map("sheet", F.size("cells"))
+        summaries = summaries.union(joined.withColumn("sheet_widths", widths))
+        rows = rows.union(joined.where(F.size("cells") > 0))
     return DecodedWorkbooks(
-        files=_combine_shares(decoded.where(is_summary), sheets),
-        rows=decoded.where(~is_summary).select(*schemas.SHEET_ROWS.names),
+        files=_combine_shares(summaries, sheets), rows=rows.select(*schemas.SHEET_ROWS.names)
     )
 
 
 def _list_folder(spark: SparkSession, root: str, subfolders: bool) -> DataFrame:
-    """Have tasks list a folder level by level. Spark's own listing hides empty and dotted files."""
+    """Store the listing of a folder, and have tasks list its subfolders level by level."""
 
     def entries(folder: dict) -> Iterator[dict]:
-        for name, modified_at, size in task_files.entries(f"{root}/{folder['prefix']}"):
-            path = folder["prefix"] + name
-            found = {"modified_at": modified_at, "size_bytes": size}
-            yield {"path": path, **found, "location": f"{root}/{path}"}
+        for name, modified_at, size in task_files.entries(folder["location"]):
+            path = f"{folder['path']}/{name}"
+            yield dict(zip(LISTING.names, (path, modified_at, size, f"{root}/{path}")))
 
     is_file = F.col("size_bytes").isNotNull()
-    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("prefix"))
-    while True:
-        level = materialize(_expand(folders, entries, _LISTING))
-        levels.append(level.where(is_file))
-        folders = level.where(~is_file).select(F.concat("path", F.lit("/")).alias("prefix"))
-        if not subfolders or folders.isEmpty():
-            return reduce(DataFrame.union, levels)
+    tasks = LISTING_TASKS if task_files.is_mounted(root) else 1
+    levels = [materialize(spark.read.format(listing_format(spark)).load(root, tasks=tasks))]
+    while subfolders and not (folders := levels[-1].where(~is_file)).isEmpty():
         folders = folders.repartition(spark.sparkContext.defaultParallelism)
+        levels.append(materialize(_expand(folders, entries, LISTING)))
+    return reduce(DataFrame.union, levels).where(is_file)
 
 
-def _decoder(sheets: Sequence[str]) -> Callable[..., Iterator[dict]]:
+def _decoder(sheets: Sequence[str], max_text_bytes: int) -> Callable[..., Iterator[dict]]:
     """A function that gives the rows of one share of a workbook, and then its summary."""
-    row_columns = schemas.SHEET_ROWS.names
 
-    def records(file: dict, content: bytes, **share: int) -> Iterator[dict]:
-        path = file["path"]
-        summary = {"path": path, "modified_at": file["modified_at"]}
+    def set_apart(cells: list[xlsx.Cell]) -> dict:
+        references = [(column, cell) for column, cell in enumerate(cells) if isinstance(cell, int)]
+        known = [None if isinstance(cell, int) else cell for cell in cells]
+        return {"cells": known, "references": references}
+
+    def records(
+        file: dict, content: BinaryIO | bytes, share: int = 0, shares: int = 1
+    ) -> Iterator[dict]:
+        origin = {"path": file["path"], "modified_at": file["modified_at"]}
+        serials = count(share, shares)
         try:
-            book = xlsx.Workbook(content)
+            book = xlsx.Workbook(content, max_text_bytes)
             widths = {sheet: 0 for sheet in sheets if book.has_sheet(sheet)}
             for sheet in widths:
-                for row_idx, first_is_text, cells in book.rows(sheet, **share):
-                    widths[sheet] = max(widths[sheet], len(cells))
-                    yield dict(zip(row_columns, (path, sheet, row_idx, first_is_text, cells)))
-            summary["sheet_widths"] = list(widths.items())
-        except MemoryError:
+                for row_idx, first_is_text, cells in book.rows(sheet, share, shares):
+                    row = dict(origin, sheet=sheet, row_idx=row_idx, first_is_text=first_is_text)
+                    if book.holds_text or int not in map(type, cells):
+                        widths[sheet] = max(widths[sheet], len(cells))
+                        yield dict(row, cells=cells)
+                    else:
+                        yield dict(row, serial=next(serials), **set_apart(cells))
+            if not book.holds_text:
+                for serial, text in book.shared_text(share, shares):
+                    yield dict(origin, serial=serial, text=text)
+        except (MemoryError, task_files.StorageFailure):
             raise
         except Exception as error:
             # Damage shows up as nearly any exception of the zip, zlib and XML readers.
-            summary["error"] = f"{type(error).__name__}: {error}"
-        yield summary
+            yield dict(origin, error=f"{type(error).__name__}: {error}")
+        else:
+            yield dict(origin, sheet_widths=list(widths.items()))
 
     return records
 
@@ -187,18 +221,19 @@ def _decode_listed(workbooks: DataFrame, records: Callable, bytes_per_share: int
 
     def decode(file: dict) -> Iterator[dict]:
         try:
-            content = task_files.read_bytes(file["location"])
+            content = task_files.open_ranged(file["location"])
         except FileNotFoundError:
             yield {"path": file["path"], "error": "The file could not be found after it was listed"}
         else:
-            yield from records(file, content, share=file["share"], shares=file["shares"])
+            with content:
+                yield from records(file, content, file["share"], file["shares"])
 
     total_bytes = workbooks.agg(F.sum("size_bytes")).first()[0] or 0
     cores = workbooks.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, total_bytes // bytes_per_share)
     shares = F.least(F.floor(F.col("size_bytes") / bytes_per_share) + 1, F.lit(MAX_SHARES))
     dealt = (
-        workbooks.select(*_LISTING.names, shares.alias("shares"))
+        workbooks.select(*LISTING.names, shares.alias("shares"))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
         .repartitionById(tasks, F.pmod(F.hash("path") + F.col("share"), tasks).cast("int"))
     )

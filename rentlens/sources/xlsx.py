@@ -8,9 +8,15 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from typing import BinaryIO
 from xml.etree import ElementTree
 
-Row = tuple[int, bool, list[str | None]]
+# A cell is its text, or else the number of an item of shared text that the reader does not hold.
+Cell = str | int | None
+Row = tuple[int, bool, list[Cell]]
+
+# Shared text is held in memory only if its XML is no larger than this.
+MAX_TEXT_BYTES = 2**23
 
 # Cell types that hold text: shared, inline, and the stored result of a formula.
 _TEXT_TYPES = ("s", "inlineStr", "str")
@@ -21,17 +27,20 @@ _MAX_COLUMNS = 16_384
 # Characters that XML cannot carry are written as _xHHHH_.
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
-# A sheet's XML is read in blocks of about this size, each ending where a row ends.
+# XML is read in blocks of about this size, each ending where a row or an item of text ends.
 BLOCK_BYTES = 2**18
-_ROW_START = re.compile(rb"""<(?:\w+:)?row(?=[\s/>])(?:[^>]*?\sr\s*=\s*["'](\d+))?""")
-_UP_TO_LAST_ROW_END = re.compile(rb".*</(?:\w+:)?row>", re.DOTALL)
+_START = rb"""<(?:\w+:)?%b(?=[\s/>])(?:[^>]*?\sr\s*=\s*["'](\d+))?"""
+_UP_TO_LAST_END = rb"(?s).*</(?:\w+:)?%b>"
 
 
 class Workbook:
-    """An open archive. Rows are parsed as they are asked for, so a sheet is never held whole."""
+    """An open archive. Parts are fetched and parsed as they are asked for, and never held whole.
+
+    The one exception is shared text of modest size, and ``holds_text`` tells if this is such a case.
+    """
 
-    def __init__(self, content: bytes):
-        self._archive = zipfile.ZipFile(io.BytesIO(content))
+    def __init__(self, file: BinaryIO | bytes, max_text_bytes: int = MAX_TEXT_BYTES):
+        self._archive = zipfile.ZipFile(io.BytesIO(file) if isinstance(file, bytes) else file)
         (main,) = (part for kind, part in self._links("").values() if kind == "officeDocument")
         links = self._links(main)
         self._sheet_parts = {
@@ -40,51 +49,70 @@ class Workbook:
             for attribute, link in sheet.attrib.items()
             if attribute.endswith("}id")
         }
-        self._shared_text = [
-            _joined_runs(item)
-            for kind, part in links.values()
-            if kind == "sharedStrings"
-            for item in self._elements(part, "si")
-        ]
+        self._text_parts = [part for kind, part in links.values() if kind == "sharedStrings"][:1]
+        text_bytes = sum(self._archive.getinfo(part).file_size for part in self._text_parts)
+        self.holds_text = text_bytes <= max_text_bytes
+        self._text = [text for _, text in self.shared_text()] if self.holds_text else None
 
     def has_sheet(self, name: str) -> bool:
         return name in self._sheet_parts
 
     def rows(self, sheet: str, share: int = 0, shares: int = 1) -> Iterator[Row]:
-        """Each non-empty row's index from 0, whether column A is text, and its cells.
-
-        Several readers can divide a sheet by each taking one of ``shares`` shares. Unzipping is
+        """Each non-empty row's index from 0, whether column A is text, and its cells."""
+        part = self._sheet_parts[sheet]
+        for number, element in self._children(part, "sheetData", "row", share, shares):
+            if row := self._row(number, element):
+                yield row
+
+    def shared_text(self, share: int = 0, shares: int = 1) -> Iterator[tuple[int, str]]:
+        """Each item of shared text, with the number by which cells refer to it."""
+        for part in self._text_parts:
+            for number, item in self._children(part, "sst", "si", share, shares):
+                yield number - 1, _joined_runs(item)
+
+    def _children(
+        self, part: str, parent: str, name: str, share: int, shares: int
+    ) -> Iterator[tuple[int, ElementTree.Element]]:
+        """One share of the elements of a name below a parent, numbered from 1 or as they state.
+
+        Several readers can divide a part by each taking one of ``shares`` shares. Unzipping is
         quick and parsing slow, so each unzips it all but parses only its own blocks.
         """
-        parser, number, can_skip = ElementTree.XMLPullParser(), 0, True
-        for index, (block, is_last) in enumerate(self._blocks(self._sheet_parts[sheet])):
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+        holder, number, can_skip = None, 0, True
+        for index, (block, is_last) in enumerate(self._blocks(part, name)):
             is_mine = index % shares == share
-            # Only the parser can tell a row from the same text in a comment or the like.
+            # Only the parser can tell an element from the same text in a comment or the like.
             can_skip &= b"<!" not in block and block.find(b"<?", 4 if index == 0 else 0) < 0
             if can_skip and not (is_mine or is_last or index == 0):
-                for stated in _ROW_START.findall(block):
+                for stated in re.findall(_START % name.encode(), block):
                     number = int(stated or number + 1)
                 continue
             parser.feed(block)
+            parser.flush()
             if is_last:
+                builder.end("document")
                 parser.close()
-            else:
-                parser.flush()
-            for _, element in parser.read_events():
-                if element.tag.endswith("}row"):
+            if holder is None and (holder := document.find(f".//{{*}}{parent}")) is None:
+                continue
+            # A block that ends inside a comment may leave its last element unfinished.
+            finished = holder[:] if can_skip or is_last else holder[:-1]
+            del holder[: len(finished)]
+            for element in finished:
+                if element.tag.endswith("}" + name):
                     number = int(element.get("r", number + 1))
-                    if is_mine and (row := self._row(number, element)):
-                        yield row
-                    element.clear()
+                    if is_mine:
+                        yield number, element
 
-    def _blocks(self, part: str) -> Iterator[tuple[bytes, bool]]:
-        """A sheet's XML in pieces that end with a row, then the rest; and whether it is that."""
-        rest = b""
+    def _blocks(self, part: str, name: str) -> Iterator[tuple[bytes, bool]]:
+        """XML in pieces that end with an element of a name, then the rest; and whether it is that."""
+        rest, up_to_last_end = b"", re.compile(_UP_TO_LAST_END % name.encode())
         with self._archive.open(part) as stream:
             while data := stream.read(BLOCK_BYTES):
-                if whole_rows := _UP_TO_LAST_ROW_END.match(data):
-                    yield rest + whole_rows[0], False
-                    rest = data[whole_rows.end() :]
+                if whole := up_to_last_end.match(data):
+                    yield rest + whole[0], False
+                    rest = data[whole.end() :]
                 else:
                     rest += data
         yield rest, True
@@ -96,22 +124,27 @@ class Workbook:
         for cell in cells:
             address = cell.get("r")
             column = _column_index(address) if address else column + 1
-            if value := self._value(cell):
+            if (value := self._value(cell)) not in (None, ""):
                 values[column] = value
                 first_is_text |= column == 0 and cell.get("t") in _TEXT_TYPES
         if not values:
             return None
         return number - 1, first_is_text, [values.get(at) for at in range(max(values) + 1)]
 
-    def _value(self, cell: ElementTree.Element) -> str | None:
+    def _value(self, cell: ElementTree.Element) -> Cell:
         kind = cell.get("t")
         for child in cell:
             if child.tag.endswith("}is"):
                 return _joined_runs(child)
             if child.tag.endswith("}v") and child.text:
-                return self._shared_text[int(child.text)] if kind == "s" else _unescape(child.text)
+                return self._shared(int(child.text)) if kind == "s" else _unescape(child.text)
         return None
 
+    def _shared(self, number: int) -> Cell:
+        if not 0 <= number < (len(self._text) if self.holds_text else 2**63):
+            raise ValueError(f"There is no shared text {number}")
+        return self._text[number] if self.holds_text else number
+
     def _links(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and path of each part that ``part`` refers to, by relationship id."""
         folder, name = posixpath.split(part)

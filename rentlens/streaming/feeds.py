@@ -1,63 +1,44 @@
 """Folders read as streams, and the one way in which every streaming job here is started."""
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from rentlens import schemas
-from rentlens.functions.text import is_workbook
 from rentlens.sources import files
-from rentlens.sources.deliveries import WORKBOOK_GLOB
+from rentlens.sources.deliveries import WORKBOOK_GLOB, listing_format
 from rentlens.sources.scratch import scratch_scope
 from rentlens.sources.tables import clean_observations
 
-_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
-_LOGGED_FILES = "path string, timestamp long, batchId long"
+WITHOUT_PAUSE = "0 seconds"
 
 
 def observation_feed(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The observations in the Parquet files that land below a folder, each with every column."""
-    reader = _file_reader(spark, files_per_batch).option("recursiveFileLookup", True)
+    # By default Spark skips a file that is a week older than the newest it has seen.
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+    if files_per_batch:
+        reader.option("maxFilesPerTrigger", files_per_batch)
     return clean_observations(reader.schema(schemas.OBSERVATIONS).parquet(folder))
 
 
 def workbook_feed(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, ledger: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A listing of the workbooks that land at the top of a folder, each whole, as by a rename."""
-    reader = _file_reader(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILES)
-    # A glob in the path would make every trigger look up each file singly. Listing the folder
-    # takes one request, and ``_as_listing`` then drops what was found in subfolders.
-    found = reader.load(folder, pathGlobFilter=WORKBOOK_GLOB, recursiveFileLookup=True)
-    return _as_listing(found, folder)
-
+    """A listing of the workbooks that land at the top of a folder, each whole, as by a rename.
 
-def with_empty_arrivals(batch: DataFrame, batch_id: int, folder: str, output_dir: str) -> DataFrame:
-    """Complete a batch of ``workbook_feed`` with the workbooks of no bytes that arrived in it.
-
-    Spark gives them no row, but does enter them in the checkpoint's log of each batch's files.
-    Reading that spares a second walk over the folder, with all its older files.
+    Empty files are listed too. The feed records what it has listed in the folder ``ledger``.
     """
-    spark, checkpoint = batch.sparkSession, _checkpoint(output_dir)
-
-    def last_entry(number: int) -> int:
-        offsets = files.read_bytes(spark, f"{checkpoint}/offsets/{number}")
-        return json.loads(offsets.splitlines()[-1])["logOffset"]
-
-    entries = range(last_entry(batch_id - 1) + 1 if batch_id else 0, last_entry(batch_id) + 1)
-    logs = (f"{checkpoint}/sources/0/{entry}{end}" for entry in entries for end in ("", ".compact"))
-    logged = spark.read.json([log for log in logs if files.exists(spark, log)], _LOGGED_FILES)
-    arrived = logged.where(F.col("batchId").isin(list(entries))).select(
-        F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"),
-        F.timestamp_millis("timestamp").alias("modificationTime"),
-        F.lit(0).alias("length"),
-    )
-    return batch.unionByName(_as_listing(arrived, folder).join(batch, "path", "left_anti"))
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"There is no delivery at {folder}")
+    reader = spark.readStream.format(listing_format(spark))
+    reader.options(pattern=WORKBOOK_GLOB, ledger=files.qualified(spark, ledger))
+    if files_per_batch:
+        reader.option("files_per_batch", files_per_batch)
+    return reader.load(files.qualified(spark, folder))
 
 
 def start_batches(
@@ -82,29 +63,19 @@ def start_batches(
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(store)
-        .option("checkpointLocation", _checkpoint(output_dir))
+        .option("checkpointLocation", f"{output_dir}/_checkpoint")
         .trigger(**trigger)
         .start()
     )
 
 
-def _checkpoint(output_dir: str) -> str:
-    return f"{output_dir}/_checkpoint"
+def drained(query: StreamingQuery) -> StreamingQuery:
+    """Wait until a running query finds nothing new, and stop it.
 
-
-def _as_listing(binary_files: DataFrame, folder: str) -> DataFrame:
-    """The top-level workbooks among ``binaryFile`` rows, in the form of a listed delivery."""
-    root = files.qualified(binary_files.sparkSession, folder).rstrip("/") + "/"
-    location = F.regexp_replace("path", "^file:/+", "file:/")
-    return binary_files.select(
-        F.substr(location, F.lit(len(root) + 1)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        location.alias("location"),
-    ).where(is_workbook(F.col("path")))
-
-
-def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    # By default Spark skips a file that is a week older than the newest it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    This stands in for the ``availableNow`` trigger, which gives a Python source just one batch.
+    """
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return query

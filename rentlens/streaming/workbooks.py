@@ -11,7 +11,7 @@ from rentlens.sources.deliveries import decode_workbooks
 from rentlens.sources.numbered import NumberedParts
 from rentlens.sources.scratch import materialize
 from rentlens.sources.tables import table_path
-from rentlens.streaming.feeds import start_batches, with_empty_arrivals, workbook_feed
+from rentlens.streaming.feeds import WITHOUT_PAUSE, drained, start_batches, workbook_feed
 
 
 def start_workbook_ingest(
@@ -26,18 +26,21 @@ def start_workbook_ingest(
 
     The tables are those of the batch ingest, with one ``batch=N`` folder per micro-batch. Ids go
     on from the previous batch, so the first file to arrive supplies a figure that several give.
+    Without ``every``, this returns only once all that has arrived is handled.
     """
     observations, rejected = _observations(spark, output_dir), _rejected(spark, output_dir)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(with_empty_arrivals(batch, batch_id, folder, output_dir))
-        decoded, first_id = decode_workbooks(arrived), _last_id(observations, before=batch_id) + 1
+        decoded = decode_workbooks(materialize(batch))
+        first_id = _last_id(observations, before=batch_id) + 1
         result = ingest_rows(decoded.rows, edition, decoded.files, first_id)
         rejected.write(result.rejected, batch_id)
         observations.write(result.observations, batch_id)
         result.report_oversized_units()
 
-    return start_batches(workbook_feed(spark, folder, files_per_batch), ingest, output_dir, every)
+    feed = workbook_feed(spark, folder, f"{output_dir}/_ledger", files_per_batch)
+    query = start_batches(feed, ingest, output_dir, every or WITHOUT_PAUSE)
+    return query if every else drained(query)
 
 
 def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -132,6 +132,16 @@ def _forecast(spark: SparkSession, args: Arguments) -> None:
         forecasting.run_forecast(spark, args.features, args.output_dir, args.edition, args.folds)
 
 
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Fit the rent model to the feature table and store it."""
+    forecasting.run_training(spark, args.features, args.model, args.edition, args.folds)
+
+
+def _score(spark: SparkSession, args: Arguments) -> None:
+    """Forecast next October's rents from a stored model, without fitting."""
+    forecasting.run_scoring(spark, args.features, args.model, args.forecasts, args.edition)
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Run ingest, features, load and forecast in order."""
     target, provinces = _warehouse(spark, args), read_provinces(spark, args.provinces)
@@ -244,6 +254,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--folds", type=int, default=DEFAULT_FOLDS, help="groups of held-out cities")
     sub.add_argument("--zones", action="store_true", help="forecast zones instead of cities")
 
+    sub = command("train", _train, "features", "model")
+    sub.add_argument("--folds", type=int, default=DEFAULT_FOLDS, help="0 to do without intervals")
+
+    command("score", _score, "features", "model", "forecasts")
+
     sub = command("refresh", _refresh, "delivery", "output_dir")
     sub.add_argument("--start-at", choices=refresh.STAGES, default=refresh.STAGES[0])
     _add_warehouse_options(sub, required=False)

@@ -58,6 +58,18 @@ FORECASTS = _schema(city=_TEXT, **_FORECAST)
 # The model also names the total's label, since a city can publish more than one.
 MODEL_FORECASTS = _schema(city=_TEXT, zone=_TEXT, **_FORECAST)
 
+# What is stored with a model: the cities that it saw, and its predictions for held-out ones.
+TRAINING_CITIES = _schema(city=_TEXT)
+HELD_OUT = _schema(
+    city=_TEXT,
+    zone=_TEXT,
+    bedroom_type=_TEXT,
+    fold=T.IntegerType(),
+    actual=_DOUBLE,
+    predicted=_DOUBLE,
+    residual=_DOUBLE,
+)
+
 _FACT = {
     "id": _LONG,
     "city_id": _LONG,

@@ -1,6 +1,7 @@
 """The jobs end to end, as run from the command line. The workbooks are made up for the tests."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -72,6 +73,26 @@ def test_queries_run_on_what_a_refresh_stored(spark, output, tmp_path):
     ]
 
 
+def test_the_warehouse_answers_sql_and_gives_up_old_loads(spark, output, tmp_path, capsys):
+    for _ in range(2):
+        run("load", output.path("observations"), tmp_path / "refused", "--warehouse", tmp_path)
+    run("expire", tmp_path, "--keep", 1)
+    run("history", tmp_path)
+    assert re.findall(r"(\d) *\|avg_rents *\|(\d+)", capsys.readouterr().out) == [("2", "60")]
+    dearest = "SELECT max_by(name, avg_rent) FROM avg_rents JOIN cities ON city_id = cities.id"
+    try:
+        run("sql", tmp_path, dearest)
+    finally:
+        spark.catalog.setCurrentDatabase("default")
+    assert "|Toronto" in capsys.readouterr().out
+
+
+def test_the_model_that_a_refresh_stored_forecasts_the_same_again(spark, output, tmp_path):
+    run("score", output.path("features"), f"{output.root}/rent_model", tmp_path / "again")
+    first = spark.read.parquet(output.path("city_forecasts"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "again")), *first.columns) == rows_of(first)
+
+
 def test_load_and_report_through_a_database(spark, output, tmp_path, monkeypatch, capsys):
     with embedded_database(spark) as database:
         monkeypatch.setenv("DATABASE_URL", database.url)

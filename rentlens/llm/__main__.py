@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm import queries
-from rentlens.llm.arc_conversion import convert_archives
+from rentlens.llm.arc_conversion import convert_archives, require_whole
 from rentlens.session import build_session
 from rentlens.sources.deliveries import read_delivery
 
@@ -46,6 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(args.output)
     else:
         result.show(truncate=False)
+    if args.job is convert_crawl:
+        require_whole(result)
 
 
 def convert_crawl(spark: SparkSession, arc_dir: str, warc_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from rentlens.llm.storage import read_up_to
 # Version 1: URL, IP address, date, content type, length. Version 2 has five more fields before the
 # length: result code, checksum, location, offset, file name. Old crawlers left spaces in URLs and
 # content types, so the fields are found from the date and from the end of the line.
-_COMMON = r"(?P<url>\S.*?) (?P<ip_address>\S+) (?P<date>\d{8,17}) (?P<content_type>.{0,256}?)"
+_COMMON = r"(?>(?P<url>\S.*?) (?P<ip_address>\S+) (?P<date>\d{8,17}) )(?P<content_type>.*?)"
 _ADDED = r"(?P<result_code>\d+|-) (?P<checksum>\S+) (?P<location>\S+) (?:\d+|-) \S+"
 HEADER_LINES = {
     1: re.compile(rf"{_COMMON} (?P<length>\d{{1,18}})", re.ASCII),
@@ -23,7 +23,9 @@ HEADER_LINES = {
 }
 VERSION_BLOCK = "filedesc://"
 
+_DECLARED_LENGTH = re.compile(r" (\d{1,18})\Z", re.ASCII)
 _LONGEST_LINE = 2**24
+_UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 
 class DamagedArchive(ValueError):
@@ -32,7 +34,11 @@ class DamagedArchive(ValueError):
 
 @dataclass(frozen=True)
 class ArcRecord:
-    """A record's content and header fields. ``date`` is in ISO 8601; unknown fields are None."""
+    """A record's content and header fields. ``date`` is in ISO 8601; unknown fields are None.
+
+    A record with a ``fault`` in its header has no URL, and the date of the record before it. Its
+    content begins with the header line, so that nothing of it is lost.
+    """
 
     url: str
     date: str
@@ -42,43 +48,48 @@ class ArcRecord:
     result_code: str | None = None
     checksum: str | None = None
     location: str | None = None
+    fault: str | None = None
 
 
 def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
-    """Yield the records of an uncompressed stream, in which several files may follow each other."""
-    version = None
+    """Yield the records of an uncompressed stream, in which several files may follow each other.
+
+    A faulty header spoils only its own record, as long as its length leads to the next one.
+    """
+    version, date = None, _UNKNOWN_DATE
     while raw := stream.readline(_LONGEST_LINE):
         if not (line := raw.strip().decode("utf-8", "replace")):
             continue
         describes_file = line.startswith(VERSION_BLOCK)
         if not describes_file and version is None:
             raise DamagedArchive("The file does not begin with a version block")
-        # The length comes last in every version, so version 1 serves for a version block.
-        fields = _fields(line, 1 if describes_file else version)
-        length = int(fields["length"])
+        if not (declared := _DECLARED_LENGTH.search(line)):
+            raise DamagedArchive(f"No length is declared in {line[:200]!r}")
+        length = int(declared[1])
         if len(content := read_up_to(stream, length)) < length:
             raise DamagedArchive(f"{len(content)} of {length} declared bytes follow {line[:200]!r}")
         if describes_file:
             version = {b"1 ": 1, b"2 ": 2}.get(content[:2])
             if version is None:
                 raise DamagedArchive(f"Unknown version in {content[:20]!r}")
-            fields = _fields(line, version)
         elif stream.read(1) not in (b"\n", b"\r", b""):
             raise DamagedArchive(f"The record does not end where {line[:200]!r} declares")
-        yield _record(fields, content)
+        try:
+            record = _record(line, version, content)
+        except ValueError as fault:
+            record = ArcRecord("", date, raw + content, fault=str(fault))
+        date = record.date
+        yield record
 
 
-def _fields(line: str, version: int) -> dict[str, str]:
+def _record(line: str, version: int, content: bytes) -> ArcRecord:
     if not (match := HEADER_LINES[version].fullmatch(line)):
-        raise DamagedArchive(f"Not a header line of version {version}: {line[:200]!r}")
-    return match.groupdict()
-
-
-def _record(fields: dict[str, str], content: bytes) -> ArcRecord:
+        raise ValueError(f"Not a header line of version {version}")
+    fields = match.groupdict()
     url, digits, _ = fields.pop("url"), fields.pop("date").ljust(14, "0"), fields.pop("length")
     try:
         date = datetime.fromisoformat(f"{digits[:8]}T{digits[8:14]}")
     except ValueError as error:
-        raise DamagedArchive(f"{digits} is not a date") from error
+        raise ValueError(f"{digits} is not a date") from error
     known = {name: value for name, value in fields.items() if value not in ("", "-", "no-type")}
     return ArcRecord(url, f"{date.isoformat()}Z", content, **known)

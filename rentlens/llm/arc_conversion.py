@@ -45,6 +45,7 @@ _REPORT = pa.schema(
         "path": pa.string(),
         "records": pa.int64(),
         "revisits": pa.int64(),
+        "set_aside": pa.int64(),
         "error": pa.string(),
     }
 )
@@ -66,11 +67,13 @@ def convert_archives(
     expression over ``url``, ``date`` and ``http_headers``; nulls come last, and ties go by path
     and position. Record ids and file names follow from the input, so a rerun writes the same bytes.
 
-    Returns one row per file: its ``source``, its new ``path``, its numbers of ``records`` and
-    ``revisits``, and an ``error`` if it is damaged, in which case the records before the damage are
-    converted. Null and repeated paths are skipped, and other columns are ignored. An empty payload
-    is a record like any other, a long one is held whole while it is converted, and a table without
-    paths gives no files and no rows.
+    A record with a faulty header is set aside, byte for byte, as a ``metadata`` record.
+
+    Returns one row per file: its ``source``, its new ``path``, its numbers of ``records``,
+    ``revisits`` and records ``set_aside``, and an ``error`` if from some point on no record can be
+    found. Null and repeated paths are skipped, and other columns are ignored. An empty payload is a
+    record like any other, a long one is held whole while it is converted, and a table without paths
+    gives no files and no rows.
     """
     folder = files.qualified(archives.sparkSession, folder)
     paths = warc.one_task_each(archives)
@@ -89,6 +92,12 @@ def convert_archives(
     return materialize(map_batches(orders, convert, _REPORT))
 
 
+def require_whole(report: DataFrame) -> None:
+    """Raise an error if ``convert_archives`` could not read some file to its end."""
+    if damaged := report.where(F.col("error").isNotNull()).first():
+        raise DamagedArchive(f"{damaged.source} was not converted whole: {damaged.error}")
+
+
 def _revisits(paths: DataFrame, precedence: Column | str, min_bytes: int) -> DataFrame:
     """The ``path`` and ``position`` of each repeated capture, and its ``original``."""
 
@@ -128,7 +137,7 @@ def _convert(source: str, orders: Iterator[dict], folder: str, level: int) -> tu
     name = f"{stem}-{hashlib.sha256(source.encode()).hexdigest()[:16]}.warc.gz"
     revisits = (order for order in orders if order["position"] is not None)
     records, revisit = _IntactRecords(source), next(revisits, None)
-    written = replaced = 0
+    written = replaced = set_aside = 0
     with storage.created(f"{folder}/{name}") as stream:
         for position, record in enumerate(records):
             headers, block = _equivalent(record, name)
@@ -138,7 +147,8 @@ def _convert(source: str, orders: Iterator[dict], folder: str, level: int) -> tu
             headers["WARC-Record-ID"] = _record_id(source, position, record)
             stream.write(storage.gzip_member(warc.format_record(headers, block), level))
             written += 1
-    return source, f"{folder}/{name}", written, replaced, records.error
+            set_aside += record.fault is not None
+    return source, f"{folder}/{name}", written, replaced, set_aside, records.error
 
 
 class _IntactRecords:
@@ -158,6 +168,14 @@ class _IntactRecords:
 
 def _equivalent(record: ArcRecord, file_name: str) -> tuple[dict[str, str | None], bytes]:
     """The WARC headers and block that say what an ARC record says."""
+    if record.fault:
+        headers = {
+            "WARC-Type": "metadata",
+            "WARC-Date": record.date,
+            "Content-Type": "application/x-internet-archive",
+            "ARC-Fault": record.fault,
+        }
+        return headers, record.content
     if record.url.startswith(VERSION_BLOCK):
         version = record.content.splitlines()[0].decode("utf-8", "replace")
         fields = f"format: WARC File Format 1.1\r\nconverted-from: {record.url}\r\n"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlens.llm import (
+    arc_conversion,
     collocations,
     decontamination,
     language,
@@ -25,6 +26,7 @@ from rentlens.llm import (
     toxicity,
     url_filter,
     url_rules,
+    warc,
 )
 from rentlens.llm.examples import labelled_examples
 from rentlens.llm.tokenizing import Vocabulary
@@ -35,6 +37,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 STORED_END_ID = 2
 PACKED_END_ID = 0
 SHARDS = 16
+PAGE_ID_HEADER = "X-Page-Id"
 PHRASES_PER_LANGUAGE = 2000
 
 # The curated URL list: host, path and verdict.
@@ -115,6 +118,30 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def converted_pages(archives: DataFrame) -> DataFrame:
+    """Convert the ARC files in ``path`` to WARC, and describe each page as those files have it.
+
+    A page's id is its HTTP header ``PAGE_ID_HEADER``, and null without one. Of equal large payloads
+    the highest id stays a response; a null id comes last, and a repeated page revisits its first
+    copy. An empty page is a response of no bytes. Other columns are ignored, no files give no rows,
+    and a file that cannot be read to its end is an error.
+    """
+    page_id = warc.http_header(PAGE_ID_HEADER).try_cast("long")
+    folder = scratch_path(archives.sparkSession, "warc")
+    report = arc_conversion.convert_archives(archives, folder, precedence=F.bitwise_not(page_id))
+    arc_conversion.require_whole(report)
+    is_page = F.col("record_type").isin("response", "revisit")
+    records = warc.read_warc(report, payloads=False).where(is_page)
+    described = "record_id", "refers_to", "record_type", "payload_bytes", "payload_digest"
+    return warc.with_originals(records.select(page_id.alias("page_id"), *described)).select(
+        "page_id",
+        F.coalesce("original.payload_bytes", "payload_bytes").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page: by the URL list, or else by rules mined from its verdicts."""
     schema = T.StructType.fromDDL("host string, path string, verdict string")

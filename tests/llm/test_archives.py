@@ -9,12 +9,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from rentlens.llm import storage, warc
+from rentlens.llm import queries, storage, warc
 from rentlens.llm.__main__ import main
 from rentlens.llm.arc import ArcRecord, DamagedArchive, read_arc
-from rentlens.llm.arc_conversion import convert_archives
+from rentlens.llm.arc_conversion import convert_archives, require_whole
 from rentlens.sources import scratch
-from tests.llm.corpus import frame
+from tests.llm.corpus import frame, ordered, with_clashes
 from tests.support import rows_of
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: made-up\r\n\r\n"
@@ -84,8 +84,7 @@ def test_each_version_has_its_own_header_line():
     [
         (b"http://a.example/ 192.0.2.1 20010101000000 text/html 0\n", "version block"),
         (arc_file(3), "Unknown version"),
-        (arc_file(2) + b"http://a.example/ 192.0.2.1 20010101000000 text/html 0\n", "version 2"),
-        (arc_file(1, ("http://a.example/", "20011301000000", b"")), "not a date"),
+        (arc_file(1) + b"http://a.example/ 192.0.2.1 20010101000000 text/html\n", "No length"),
         (arc_file(1, ("http://a.example/", "20010101000000", b"abc"))[:-2], "2 of 3"),
         (arc_file(1, ("http://a.example/", "20010101000000", b"abc"))[:-1] + b"d", "does not end"),
     ],
@@ -95,6 +94,54 @@ def test_damage_is_named(content, complaint):
         list(read_arc(io.BytesIO(content)))
 
 
+@pytest.mark.parametrize(
+    ("version", "fields", "complaint"),
+    [(2, "20010101000000 text/html", "version 2"), (1, "20011301000000 text/html", "not a date")],
+)
+def test_a_faulty_header_is_named_and_spoils_only_its_own_record(version, fields, complaint):
+    faulty = f"http://a.example/ 192.0.2.1 {fields} {len(TRICKY)}\n".encode() + TRICKY
+    start, whole = arc_file(version), arc_file(version, ("http://b.example/", "20010101", b"next"))
+    _, aside, following = read_arc(io.BytesIO(start + faulty + b"\n" + whole[len(start) :]))
+    assert complaint in aside.fault and aside.content == faulty
+    assert (following.content, following.fault) == (b"next", None)
+
+
+def test_a_content_type_may_be_of_any_length():
+    content_type = "text/html; " + "x=y " * 999 + "z"
+    line = f"http://a.example/ 192.0.2.1 20010101000000 {content_type} 0\n"
+    assert [*read_arc(io.BytesIO(arc_file(1) + line.encode()))][1].content_type == content_type
+
+
+def test_one_bad_date_among_a_thousand_captures_is_set_aside(spark, tmp_path):
+    captures = [(f"http://a.example/{n}", f"2001{12 + (n == 1)}01", HEAD) for n in range(1000)]
+    (tmp_path / "crawl.arc").write_bytes(arc_file(1, *captures))
+    report = convert_archives(paths(spark, [tmp_path / "crawl.arc"]), str(tmp_path / "out"))
+    assert rows_of(report, "records", "set_aside", "error") == [(1001, 1, None)]
+    kinds = rows_of(warc.read_warc(report).groupBy("record_type").count())
+    assert kinds == [("metadata", 1), ("response", 999), ("warcinfo", 1)]
+
+
+def test_converted_pages_equal_comparing_all_payloads(spark, tmp_path):
+    rng, payloads = random.Random(2), [b"", TRICKY[:999], TRICKY, TRICKY + b"x", TRICKY * 9]
+    pages = [(page_id, rng.choice(payloads)) for page_id in [*range(-9, 40), None, 2**62]]
+    pages += pages[-4:]
+    for version in (1, 2):
+        captures = [
+            ("http://a.example/", "20010101", f"HTTP/1 200\nX-Page-Id: {n}\n\n".encode() + payload)
+            for n, payload in pages[version - 1 :: 2]
+        ]
+        (tmp_path / f"{version}.arc").write_bytes(arc_file(version, *captures))
+    expected, responses = [], {}
+    for page_id, payload in sorted(pages, key=lambda page: (page[0] is None, -(page[0] or 0))):
+        revisits = len(payload) >= 1000 and payload in responses
+        outcome = ("revisit", responses[payload]) if revisits else ("response", None)
+        responses.setdefault(payload, page_id)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *outcome))
+    listed = paths(spark, list(tmp_path.iterdir())).withColumnRenamed("path", "file")
+    listed = with_clashes(listed).drop("path").withColumnRenamed("file", "path")
+    assert rows_of(queries.converted_pages(listed)) == ordered(expected)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
 def test_every_payload_comes_back_and_the_earliest_large_copy_is_kept(
     converted, monkeypatch, broadcast_bytes
@@ -146,6 +193,8 @@ def test_a_damaged_file_is_converted_up_to_the_damage(spark, tmp_path):
     report = convert_archives(paths(spark, list(tmp_path.iterdir())), str(tmp_path / "out"))
     outcomes = report.selectExpr("records", "revisits", "error IS NOT NULL")
     assert rows_of(outcomes) == [(0, 0, False), (0, 0, True), (3, 1, True)]
+    with pytest.raises(DamagedArchive, match="was not converted whole"):
+        require_whole(report)
 
 
 def test_a_block_that_fails_its_digest_is_an_error(spark, tmp_path):

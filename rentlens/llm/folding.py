@@ -11,8 +11,10 @@ HOMOGLYPHS = {
 }
 # Characters that show as nothing: the soft hyphen and the spaces and joiners of no width.
 INVISIBLE = dict.fromkeys([0x00AD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF])
+# Marks the place of a 1, which may stand for an i or an l. No word has this character.
+I_OR_L = "|"
 # Digits and signs, and the letters that they stand in for.
-STAND_INS = str.maketrans("0134578!$@", "oieastbisa")
+STAND_INS = str.maketrans("0134578!$@", f"o{I_OR_L}eastbisa")
 
 _LOOK_ALIKES = HOMOGLYPHS | INVISIBLE
 _HAS_LOOK_ALIKE = re.compile(f"[{''.join(map(chr, _LOOK_ALIKES))}]")
@@ -26,6 +28,11 @@ def fold(text: str) -> str:
     ``"You 1D10T!!"`` gives ``" you idiot "``. Numbers stay numbers, and accents are kept, because
     in many languages they are all that separates an insult from a harmless word.
     """
+    return fold_undecided(text).replace(I_OR_L, "i")
+
+
+def fold_undecided(text: str) -> str:
+    """``fold``, with ``I_OR_L`` wherever a word has a 1."""
     text = unicodedata.normalize("NFKC", text).lower()
     if not text.isascii() and _HAS_LOOK_ALIKE.search(text):
         text = text.translate(_LOOK_ALIKES)
@@ -34,3 +41,13 @@ def fold(text: str) -> str:
         for word in _WORD.findall(text)
     ]
     return " ".join(["", *words, ""])
+
+
+def merged(undecided: str) -> str:
+    """The form in which i, l and ``I_OR_L`` are one letter. All readings of a word share it."""
+    return undecided.replace(I_OR_L, "i").replace("l", "i")
+
+
+def may_read_alike(one: str, other: str) -> bool:
+    """Whether two spellings of the same ``merged`` form differ only where one is undecided."""
+    return one == other or all(a == b or I_OR_L in (a, b) for a, b in zip(one, other, strict=True))

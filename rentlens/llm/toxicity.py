@@ -1,6 +1,7 @@
 """Scoring toxicity by a weighted lexicon, matched with Aho-Corasick against folded text."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.folding import fold
+from rentlens.llm.folding import fold, fold_undecided, may_read_alike, merged
 from rentlens.llm.tasks import map_texts
 from rentlens.sources.scratch import materialize
 
@@ -29,8 +30,9 @@ HARMLESS_PHRASES = (
     "trash can",
 )
 
-# Bounds the lexicon that is broadcast.
-MAX_TERMS = 100_000
+# A lexicon is broadcast, and its automaton takes some forty times the size of its terms. A larger
+# one is an error, never cut down.
+MAX_LEXICON_BYTES = 2**23
 # Words added to every text's length, so that a single term weighs about the same in all short ones.
 _PADDING_WORDS = 100
 # The log likelihood ratios at which a learned term begins to count, and at which it counts half.
@@ -56,19 +58,21 @@ class Lexicon:
     threshold: float = 0.045
 
     def __post_init__(self) -> None:
-        if len(self.weights) + len(self.exceptions) > MAX_TERMS:
-            raise ValueError(f"A lexicon holds at most {MAX_TERMS} terms and exceptions")
+        phrases = [*self.weights, *self.exceptions]
+        _require_broadcastable(sum(len(phrase.encode()) for phrase in phrases))
         if min([self.threshold, *self.weights.values()]) <= 0:
             raise ValueError("The weights and the threshold must be positive")
 
     def density(self, text: str) -> float:
         """The weight of all matches over the root of the length, which is how chance hits vary."""
-        folded = fold(text)
-        found = self._automaton.iter(folded) if len(self._automaton) else ()
+        folded = fold_undecided(text)
+        found = self._automaton.iter(merged(folded)) if len(self._automaton) else ()
         matches = {}
-        for last, (size, weight) in found:
-            place = last - size, -folded.index(" ", last)
-            matches[place] = max(weight, matches.get(place, 0))
+        for last, spellings in found:
+            for pattern, weight in spellings:
+                if may_read_alike(folded[last + 1 - len(pattern) : last + 1], pattern):
+                    place = last - len(pattern), -folded.index(" ", last)
+                    matches[place] = max(weight, matches.get(place, 0))
         total, excused_until = 0.0, -1
         # By start, longest first: an exception then comes before all the matches that it covers.
         for (_, negated_end), weight in sorted(matches.items()):
@@ -80,16 +84,13 @@ class Lexicon:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        """Where patterns fold alike, the heaviest term wins, and an exception beats any term.
-
-        A 1 is folded to i but may stand for l, so every pattern is also entered with i for l.
-        """
-        automaton = ahocorasick.Automaton()
-        by_weight = sorted(self.weights.items(), key=lambda entry: entry[1])
-        for phrase, weight in [*by_weight, *((phrase, _EXCUSED) for phrase in self.exceptions)]:
+        """Finds patterns by their ``merged`` form, and lists those that a hit may then be."""
+        spellings, automaton = defaultdict(list), ahocorasick.Automaton()
+        for phrase, weight in {**self.weights, **dict.fromkeys(self.exceptions, _EXCUSED)}.items():
             if (pattern := _pattern(phrase)).strip():
-                for spelling in (pattern, pattern.replace("l", "i")):
-                    automaton.add_word(spelling, (len(spelling), weight))
+                spellings[merged(pattern)].append((pattern, weight))
+        for form, patterns in spellings.items():
+            automaton.add_word(form, patterns)
         automaton.make_automaton()
         return automaton
 
@@ -99,8 +100,8 @@ def learn_lexicon(examples: DataFrame, exceptions: Sequence[str] = HARMLESS_PHRA
 
     A term is a word, or the stem of several, that is found in more toxic examples than clean ones,
     and too often for chance. Stems catch inflections and compounds that no example has. A term
-    weighs more the purer and the stronger its evidence is; should there be more than
-    ``MAX_TERMS``, the heaviest are taken. Without examples of both kinds the lexicon is empty.
+    weighs more the purer and the stronger its evidence is, and every one is kept. Without
+    examples of both kinds the lexicon is empty.
     """
     examples = examples.where(F.col("label").isin(0, 1))
     counts = materialize(_word_counts(examples, exceptions))
@@ -113,14 +114,13 @@ def learn_lexicon(examples: DataFrame, exceptions: Sequence[str] = HARMLESS_PHRA
     against = F.when(clean > 0, clean * F.log((1 - purity) / (1 - by_chance))).otherwise(0)
     excess = toxic * F.log(purity / by_chance) + against - _CHANCE_EVIDENCE
     weight = purity**2 * excess / (excess + _HALF_EVIDENCE - _CHANCE_EVIDENCE)
-    terms = (
+    terms = materialize(
         counts.unionByName(_stem_counts(counts))
         .where((toxic >= 2) & (purity > max(0.5, by_chance)) & (excess > 0))
         .select("word", weight.alias("weight"))
-        .orderBy(F.desc("weight"), "word")
-        .take(MAX_TERMS - len(exceptions))
     )
-    lexicon = Lexicon(dict(terms), exceptions)
+    _require_broadcastable(terms.agg(F.sum(F.octet_length("word"))).first()[0] or 0)
+    lexicon = Lexicon(dict(terms.collect()), exceptions)
     return replace(lexicon, threshold=_best_threshold(examples, lexicon))
 
 
@@ -135,9 +135,15 @@ def with_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     return documents.withColumn("score", density / (density + lexicon.threshold))
 
 
+def _require_broadcastable(size: int) -> None:
+    if size > MAX_LEXICON_BYTES:
+        raise ValueError(f"The terms take {size} bytes; at most {MAX_LEXICON_BYTES} are allowed")
+
+
 def _pattern(phrase: str) -> str:
     """A phrase as it stands in folded text. A stem lacks the space that would end its word."""
-    return fold(phrase).rstrip() if phrase.endswith("*") else fold(phrase)
+    folded = fold_undecided(phrase)
+    return folded.rstrip() if phrase.endswith("*") else folded
 
 
 def _density(documents: DataFrame, lexicon: Lexicon) -> Column:

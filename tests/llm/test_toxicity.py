@@ -1,11 +1,14 @@
 """Lexicon matching and learning. The insults and their disguises are made up for the tests."""
 
 import math
+from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rentlens.llm import toxicity
 from rentlens.llm.examples import labelled_examples
 from rentlens.llm.folding import fold
 from rentlens.llm.toxicity import Lexicon, learn_lexicon, with_toxicity
@@ -50,6 +53,37 @@ def test_the_digit_one_may_stand_for_either_letter():
     assert Lexicon({"silly": 1, "idiot": 2}).density("s111y 1d1ot") == 3 / math.sqrt(102)
 
 
+def test_every_mix_of_ones_matches_but_i_and_l_are_not_confused():
+    lexicon = Lexicon({"silly": 1, "ill": 1})
+    spellings = [f"s{''.join(letters)}y" for letters in product("il1", repeat=3)]
+    disguises = {f"s{''.join(letters)}y" for letters in product("i1", "l1", "l1")}
+    assert set(filter(lexicon.density, spellings)) == disguises and lexicon.density("111") == 0
+
+
+def test_every_term_that_counting_by_hand_finds_is_learned(spark, monkeypatch):
+    rows = [(text + " ugh" * label, label) for text, label in map(example, range(200))]
+    rows += [("ugh", 0)] * 4
+    clean, toxic = (
+        Counter(word for text, own in rows if own == label for word in set(fold(text).split()))
+        for label in (0, 1)
+    )
+    chance, expected = toxic.total() / (toxic + clean).total(), {}
+    for word, hits in toxic.items():
+        purity = hits / (hits + clean[word])
+        excess = hits * math.log(purity / chance) - 6
+        excess += clean[word] and clean[word] * math.log((1 - purity) / (1 - chance))
+        if hits >= 2 and purity > 0.5 and excess > 0:
+            expected[word] = purity**2 * excess / (excess + 6)
+    table = frame(spark, rows, "text string, label int")
+    learned = learn_lexicon(table).weights
+    words = {term: weight for term, weight in learned.items() if "*" not in term}
+    assert words == pytest.approx(expected) and "ugh" in words
+
+    monkeypatch.setattr(toxicity, "MAX_LEXICON_BYTES", 9)
+    with pytest.raises(ValueError, match="at most 9 are allowed"):
+        learn_lexicon(table, exceptions=[])
+
+
 def test_a_stem_matches_any_ending_and_a_word_counts_once():
     lexicon = Lexicon({"zorg*": 1, "zorgl*": 2, "zorgling": 4}, exceptions=["zorgs nest", "zorgb*"])
     assert lexicon.density("Z0rg zorgs zorglet zorgling") == 8 / math.sqrt(104)

@@ -3,6 +3,7 @@
 See Csirik and Johnson, "Bounded Space On-Line Bin Packing: Best Is Better than First" (2001).
 """
 
+import math
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -14,11 +15,10 @@ from pyspark.sql import functions as F
 
 from rentlens.llm.tasks import Batches, in_batches, map_batches, whole_text
 from rentlens.llm.tokenizing import TOKEN, Vocabulary
+from rentlens.sources.scratch import materialize_apart
 
 SEQUENCE_LENGTH = 2048
 OPEN_SEQUENCES = 1024
-# Every stream ends with a few part-filled sequences, so partitions smaller than this are merged.
-MIN_STREAM_DOCUMENTS = 2000
 
 _PLACEMENT = pa.struct(
     {
@@ -35,8 +35,11 @@ _SEQUENCES = pa.schema(
         "n_tokens": pa.int64(),
         "ids": pa.binary(),
         "pieces": pa.list_(_PLACEMENT),
+        "left_open": pa.int32(),
     }
 )
+# A sequence's id is the number of its task, then this bit if it was repacked, then a serial number.
+_REPACKED = 1 << 31
 
 
 class Piece(NamedTuple):
@@ -61,27 +64,39 @@ def pack_documents(
     the document, its ``length``, and its ``offset`` in the sequence. Only a document that is longer
     than a sequence is cut, into full pieces and a rest.
 
-    Each partition is one stream, so nothing is shuffled. It is packed in order of id and text, and
-    a task that is run again therefore gives the same sequences. A null or empty text is the end id
-    alone, a repeated row is packed as often as it occurs, and an empty table gives no sequences.
-    A null id stays null, and other columns are ignored whatever their names. Of equally full
-    sequences, a piece goes to the one that has waited longest.
+    Each partition is one stream, packed where it lies in order of id and text, so a task that is
+    run again gives the same sequences. Those that are still open when their stream ends are taken
+    apart, shuffled, and packed once more, longest piece first; small partitions thus waste nothing.
+
+    A null or empty text is the end id alone, a repeated row is packed as often as it occurs, and an
+    empty table gives no sequences. A null id stays null, and other columns are ignored whatever
+    their names. Of equally full sequences, a piece goes to the one that has waited longest.
     """
     if min(sequence_length, open_sequences) < 1:
         raise ValueError("The length of sequences and the number of open ones must be positive")
 
     def pack(batches: Batches) -> Batches:
         pieces = _cut(vocabulary.encode(batches), sequence_length)
-        filled = best_fit(pieces, sequence_length, open_sequences)
-        numbered = enumerate(filled, start=TaskContext.get().partitionId() << 32)
-        return in_batches((_sequence(*entry) for entry in numbered), _SEQUENCES)
-
-    streams = (
-        documents.select(F.col("doc_id").cast("long"), whole_text())
-        .coalesce(max(1, documents.count() // MIN_STREAM_DOCUMENTS))
-        .sortWithinPartitions("doc_id", "text")
+        return in_batches(_sequences(pieces, sequence_length, open_sequences, 0), _SEQUENCES)
+
+    def repack(batches: Batches) -> Batches:
+        pieces = (Piece(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
+        sequences = _sequences(pieces, sequence_length, open_sequences, _REPACKED)
+        return in_batches(sequences, _SEQUENCES)
+
+    texts = documents.select(F.col("doc_id").cast("long"), whole_text())
+    packed = map_batches(texts.sortWithinPartitions("doc_id", "text"), pack, _SEQUENCES)
+    closed, left_open = materialize_apart(packed, "left_open", [0, 1])
+
+    # A stream gets about as many sequences as it may keep open, so few close before their time.
+    streams = max(1, math.ceil(left_open.count() / open_sequences))
+    pieces = (
+        as_pieces(left_open)
+        .repartitionById(streams, F.pmod(F.hash("sequence_id"), streams))
+        .select("doc_id", "piece", "start", "length", "ids")
+        .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids")
     )
-    return map_batches(streams, pack, _SEQUENCES)
+    return closed.union(map_batches(pieces, repack, _SEQUENCES).drop("left_open"))
 
 
 def as_pieces(sequences: DataFrame) -> DataFrame:
@@ -150,6 +165,22 @@ def _cut(documents: Iterable[tuple], length: int) -> Iterator[Piece]:
             yield Piece(doc_id, number, start, len(part), part.tobytes())
 
 
+def _sequences(
+    pieces: Iterable[Piece], capacity: int, max_open: int, first_serial: int
+) -> Iterator[tuple]:
+    """Pack one stream, and mark the sequences that only its end has closed."""
+    has_ended = 0
+
+    def watched() -> Iterator[Piece]:
+        nonlocal has_ended
+        yield from pieces
+        has_ended = 1
+
+    first_id = (TaskContext.get().partitionId() << 32) + first_serial
+    for sequence_id, contents in enumerate(best_fit(watched(), capacity, max_open), first_id):
+        yield *_sequence(sequence_id, contents), has_ended
+
+
 def _sequence(sequence_id: int, pieces: list[Piece]) -> tuple:
     ids, placements = bytearray(), []
     for piece in pieces:

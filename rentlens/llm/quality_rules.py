@@ -1,5 +1,6 @@
 """Quality rules that need no labels: two fixed limits, and outliers among a document's peers."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentlens.llm import ragged, text_statistics
 from rentlens.llm.gaussians import chi_square_quantile
-from rentlens.llm.robust_covariance import robust_estimates, squared_distance
+from rentlens.llm.robust_covariance import robust_estimates, shrunk, squared_distance
 from rentlens.llm.tasks import map_texts
 from rentlens.llm.text_statistics import COUNTS
 from rentlens.operators.lookups import look_up
@@ -17,16 +18,17 @@ from rentlens.sources.scratch import materialize
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-# The transformed statistics that are compared, each with the least difference worth noticing.
-RESOLUTION = {
-    "word_length": 0.08,
-    "symbols": 0.035,
-    "punctuation": 0.05,
-    "capitals": 0.06,
-    "digits": 0.15,
-    "repeated_words": 0.12,
-    "echoes": 0.06,
-    "repeated_lines": 0.2,
+# The transformed statistics that are compared, each with the number of chances that a text has to
+# show it. Digits and repeated words come in runs of some ten words, not one by one.
+TRIALS = {
+    "word_length": "n_words + 5",
+    "symbols": "word_chars + 25",
+    "punctuation": "word_chars + 25",
+    "capitals": "n_words + 5",
+    "digits": "(n_words + 5) / 10",
+    "repeated_words": "(n_words + 5) / 10",
+    "echoes": "n_words + 5",
+    "repeated_lines": "n_lines + 2",
 }
 
 
@@ -35,7 +37,7 @@ def apply_quality_rules(
     peers: Sequence[str] = ("lang", "source"),
     *,
     coverage: float = 0.9999,
-    min_peers: int = 50,
+    prior_rows: float = 30,
 ) -> DataFrame:
     """One row per row: ``doc_id``, the text's counts, ``base_failed``, ``kept`` and ``distance``.
 
@@ -45,11 +47,14 @@ def apply_quality_rules(
     and agree in the ``peers`` columns, so that up to half of those may be junk without hiding it.
 
     Texts with equal statistics, and so all copies and repeated rows, count once in an estimate.
-    A group with fewer than ``min_peers`` of them is widened by dropping ``peers`` from the right,
-    up to the whole table; if even that is too small, the distance is null and the text is kept.
-    Null is a language or source of its own. Null and empty texts fail the base rules. A text of any
-    length is measured whole, and one exactly at the limit is kept. A null id stays null, other
-    columns are ignored whatever their names, and an empty table gives no rows.
+    Every group has its own, which is shrunk towards that of the group without the last of the
+    ``peers`` as if that added ``prior_rows`` texts, and so on up to the whole table. No variance is
+    less than what chance alone gives to texts as long as the table's.
+
+    Null is a language or source of its own. Null and empty texts fail the base rules, and where all
+    of a group do, distances are null. A text of any length is measured whole, and one exactly at
+    the limit is kept. A null id stays null, other columns are ignored whatever their names, and an
+    empty table gives no rows.
     """
     fields = ", ".join([*(f"{name} long" for name in COUNTS), "vector array<double>"])
     measured = documents.select(
@@ -61,23 +66,24 @@ def apply_quality_rules(
     failed = (F.col("n_words") < MIN_WORDS) | repetitive
     measured = materialize(measured.withColumn("base_failed", failed))
 
-    passing = measured.where(~F.col("base_failed")).select("groups", "vector").distinct()
-    points = materialize(passing).select(F.explode("groups").alias("group"), "vector")
-    estimates = robust_estimates(points, list(RESOLUTION.values()), min_rows=min_peers)
+    passing = measured.where(~F.col("base_failed")).groupBy("groups", "vector")
+    passing = materialize(passing.agg(*(F.expr(f"min({n})").alias(k) for k, n in TRIALS.items())))
+    points = passing.select(F.explode("groups").alias("group"), "vector")
+    estimates = robust_estimates(points, _chance_deviations(passing))
+    fits = _shrunk_fits(measured, estimates, len(peers), prior_rows)
 
-    distance = F.col("distance")
-    limit = chi_square_quantile(coverage, len(RESOLUTION)) ** 0.5
-    kept = ~F.col("base_failed") & (distance.isNull() | (distance <= limit))
+    limit = math.sqrt(chi_square_quantile(coverage, len(TRIALS)))
+    kept = ~F.col("base_failed") & (F.col("distance") <= limit)
     return (
-        look_up(measured, _narrowest_fits(measured, estimates), "groups", uses="documents")
-        .withColumn("distance", F.sqrt(squared_distance(len(RESOLUTION))))
+        look_up(measured.withColumn("group", F.col("groups")[0]), fits, "group", uses="documents")
+        .withColumn("distance", F.sqrt(squared_distance(len(TRIALS))))
         .select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "distance")
     )
 
 
 def _measure(batch: pa.Array) -> pa.StructArray:
     counts = text_statistics.measure(batch)
-    vectors = ragged.matrix_rows(text_statistics.transformed(counts, RESOLUTION))
+    vectors = ragged.matrix_rows(text_statistics.transformed(counts, TRIALS))
     return pa.StructArray.from_arrays([*counts.values(), vectors], [*counts, "vector"])
 
 
@@ -87,16 +93,25 @@ def _group_names(peers: Sequence[str]) -> Column:
     return F.array(*(F.to_json(F.slice(values, 1, kept)) for kept in range(len(peers), -1, -1)))
 
 
-def _narrowest_fits(measured: DataFrame, estimates: DataFrame) -> DataFrame:
-    """For each list of ``groups``, the ``fit`` of the first group in it that has one."""
-    choices = (
-        measured.groupBy("groups")
-        .agg(F.count("*").alias("documents"))
-        .select("*", F.posexplode("groups").alias("width", "group"))
-    )
-    usable_width = F.when(F.col("fit").isNotNull(), F.col("width"))
-    return materialize(
-        look_up(choices, estimates, "group", uses="rows")
-        .groupBy("groups", "documents")
-        .agg(F.min_by("fit", usable_width).alias("fit"))
-    )
+def _chance_deviations(texts: DataFrame) -> list[float]:
+    """The arcsine of the root of a share of n trials has a variance of 1 / 4n, whatever the share.
+
+    Rounding keeps the order in which Spark adds from having any effect.
+    """
+    variances = texts.agg(*(F.avg(0.25 / F.col(name)) for name in TRIALS)).first()
+    return [float(f"{(variance or 1) ** 0.5:.3g}") for variance in variances]
+
+
+def _shrunk_fits(
+    measured: DataFrame, estimates: DataFrame, levels: int, prior_rows: float
+) -> DataFrame:
+    """Each narrowest ``group`` with its ``documents`` and its ``fit``, shrunk from the top down."""
+    families = materialize(measured.groupBy("groups").agg(F.count("*").alias("documents")))
+    groups, fits = F.col("groups"), estimates
+    for level in reversed(range(levels)):
+        links = families.select(groups[level].alias("group"), groups[level + 1].alias("wider"))
+        priors = fits.toDF("wider", "wider_rows", "prior")
+        own = estimates.join(links.distinct(), "group")
+        fits = shrunk(look_up(own, priors, "wider", uses="wider_rows"), prior_rows)
+    narrowest = families.select(groups[0].alias("group"), "documents")
+    return materialize(narrowest.join(fits, "group", "left"))

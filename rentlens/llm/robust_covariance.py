@@ -50,18 +50,17 @@ def robust_estimates(
     points: DataFrame,
     resolution: Sequence[float],
     *,
-    min_rows: int,
-    max_steps: int = 20,
     tolerance: float = 0.02,
 ) -> DataFrame:
-    """One stored row per ``group`` of at least ``min_rows``: its count of ``rows`` and ``fit``.
+    """One stored row per ``group``, however small: its count of ``rows`` and ``fit``.
 
     ``points`` has a non-null string ``group`` and a ``vector`` of doubles of modest range. It is
     read once per step. ``resolution`` is the least standard deviation of each coordinate; without
     it, a coordinate that is constant in most rows would make every other value an outlier.
 
     The search starts both from the quartiles and from the plain covariance, and keeps the lower
-    determinant. It ends once no log determinant moves by more than ``tolerance``.
+    determinant. A group's search ends once no log determinant falls by more than ``tolerance``,
+    which the least variances make certain, and its rows then take no part in further steps.
     """
     floor = np.diag(np.square(resolution))
     size = len(resolution)
@@ -72,13 +71,31 @@ def robust_estimates(
         quartiles.alias("quartiles"),
         moment_sums("vector", size).alias("moments"),
     )
-    estimates = _solve(summaries.where(F.col("rows") >= min_rows), partial(_start, floor))
-    for _ in range(max_steps):
-        estimates = _solve(_rings(points, estimates, size), partial(_concentrate, floor))
-        if (estimates.agg(F.max("gain")).first()[0] or 0) <= tolerance:
-            break
-    estimates = _solve(_rings(points, estimates, size), partial(_reweight, floor))
-    return estimates.select("group", "rows", F.col("fits")[0].alias("fit"))
+    estimates, from_start = _solve(summaries, partial(_start, floor)), True
+    is_moving = F.col("gain") > tolerance
+    while from_start or not estimates.where(is_moving).isEmpty():
+        # A start is no fit of a half, so the first step may well raise its determinant.
+        step = partial(_concentrate, floor, from_start=from_start)
+        rings = _rings(points, estimates.withColumn("fits", F.when(is_moving, F.col("fits"))), size)
+        estimates, from_start = _solve(rings, step, estimates.where(~is_moving)), False
+    return _only_fit(_solve(_rings(points, estimates, size), partial(_reweight, floor)))
+
+
+def shrunk(estimates: DataFrame, prior_rows: float) -> DataFrame:
+    """Move each ``fit`` towards its ``prior``, which weighs as much as ``prior_rows`` rows do.
+
+    The covariance is widened along the move, lest a group that really differs be rejected for lying
+    off its own shrunk centre. A few rows widen it too little to pass by vouching for themselves.
+    """
+
+    def blend(group: dict) -> tuple[list[Gaussian], float]:
+        own, prior = _gaussian(group["fit"]), _gaussian(group["prior"])
+        share = group["rows"] / (group["rows"] + prior_rows)
+        move = (1 - share) * (prior.mean - own.mean)
+        covariance = share * own.covariance + (1 - share) * prior.covariance
+        return [Gaussian(own.mean + move, covariance + share**2 * np.outer(move, move))], 0.0
+
+    return _only_fit(_solve(estimates, blend))
 
 
 def squared_distance(size: int) -> Column:
@@ -102,8 +119,12 @@ def _rings(points: DataFrame, estimates: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _solve(groups: DataFrame, step: Callable[[dict], tuple[list[Gaussian], float]]) -> DataFrame:
-    """Store the fits and the gain that ``step`` works out from each group's row."""
+def _solve(
+    groups: DataFrame,
+    step: Callable[[dict], tuple[list[Gaussian], float]],
+    settled: DataFrame | None = None,
+) -> DataFrame:
+    """Store the fits and the gain that ``step`` works out for each group, and any ``settled``."""
 
     def solved(group: dict) -> tuple:
         fits, gain = step(group)
@@ -114,7 +135,17 @@ def _solve(groups: DataFrame, step: Callable[[dict], tuple[list[Gaussian], float
         rows = (group.as_py() for batch in batches for group in batch.to_struct_array())
         return in_batches(map(solved, rows), _ESTIMATES)
 
-    return materialize(map_batches(groups, solve, _ESTIMATES))
+    estimates = map_batches(groups, solve, _ESTIMATES)
+    return materialize(estimates if settled is None else estimates.union(settled))
+
+
+def _only_fit(estimates: DataFrame) -> DataFrame:
+    return estimates.select("group", "rows", F.col("fits")[0].alias("fit"))
+
+
+def _gaussian(fit: dict) -> Gaussian:
+    factor = np.linalg.inv(np.reshape(fit["whitening"], (len(fit["centre"]), -1)))
+    return Gaussian(np.array(fit["centre"]), factor @ factor.T)
 
 
 def _start(floor: np.ndarray, group: dict) -> tuple[list[Gaussian], float]:
@@ -125,16 +156,16 @@ def _start(floor: np.ndarray, group: dict) -> tuple[list[Gaussian], float]:
     return [Gaussian(median, spread + floor), Gaussian(mean, covariance + floor)], np.inf
 
 
-def _concentrate(floor: np.ndarray, group: dict) -> tuple[list[Gaussian], float]:
-    half = min(group["rows"], (group["rows"] + len(floor) + 1) // 2)
+def _concentrate(floor: np.ndarray, group: dict, from_start: bool) -> tuple[list[Gaussian], float]:
+    half = group["rows"] // 2 + 1
     fits, gains = [], []
     for rings in _by_start(group):
         moments = np.array([ring["moments"] for ring in rings])
         counts = moments[:, 0]
         taken = np.clip((half - (np.cumsum(counts) - counts)) / counts, 0, 1)
         fits.append(_trimmed_fit(taken @ moments, half / group["rows"], floor))
-        gains.append(abs(rings[0]["log_determinant"] - fits[-1].log_determinant))
-    return fits, max(gains)
+        gains.append(rings[0]["log_determinant"] - fits[-1].log_determinant)
+    return fits, max(map(abs, gains) if from_start else gains)
 
 
 def _reweight(floor: np.ndarray, group: dict) -> tuple[list[Gaussian], float]:

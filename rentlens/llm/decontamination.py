@@ -1,15 +1,15 @@
 """Finding benchmark text in a training corpus with suffix arrays, and removing what holds it.
 
 Every task cuts its documents into shards, builds a suffix array over the words of each, and
-binary-searches it for every suffix of every benchmark item. The corpus's text is never shuffled.
+binary-searches it for the suffixes of the benchmark's items. It skips only items that cannot match,
+because the shard lacks the hash of every one of their windows. The corpus is read once, and its
+text is never shuffled. Tasks read the benchmark, block by block, from shared storage.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased, so that
 punctuation, spacing and capitals do not hide a match.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from rentlens.llm import ragged, texts
+from rentlens.llm import ragged
+from rentlens.llm.benchmarks import Block, StoredBenchmark, Words, store_benchmark
 from rentlens.llm.identity import identity
 from rentlens.llm.suffix_array import SuffixArray
 from rentlens.llm.tasks import Batches, in_shards, map_batches, map_texts, whole_text
-from rentlens.sources.scratch import materialize
 
 MIN_WORDS = 10
-SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-
-_BENCHMARK_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -35,9 +32,9 @@ class Search:
     """What counts as a match, and how much text is held at once. Sizes never change a result.
 
     A match has at least ``min_words`` words, or else is the whole of a shorter item. A suffix
-    array covers ``shard_bytes`` of text and takes about twenty times that while it is built; raise
-    it for a large benchmark, which is searched once per shard. The benchmark is broadcast in blocks
-    of ``block_bytes``, with one pass over the corpus for each.
+    array covers ``shard_bytes`` of text and takes about twenty times that while it is built. A
+    worker keeps two blocks of ``block_bytes`` of the benchmark in memory, and reads any more anew
+    for each shard; for such a benchmark, raise both sizes as far as memory allows.
     """
 
     min_words: int = MIN_WORDS
@@ -45,16 +42,6 @@ class Search:
     block_bytes: int = 2**24
 
 
-@dataclass(frozen=True)
-class _Block:
-    """Benchmark items as one run of ``words``: places in ``vocabulary``, or -1 after each item."""
-
-    item_ids: pa.Array
-    vocabulary: pa.Array
-    words: np.ndarray
-    bounds: np.ndarray
-
-
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
@@ -69,11 +56,22 @@ def find_contamination(
     longer than a shard is searched whole, as a shard of its own. Null ids stay null, other columns
     are ignored whatever their names, and an empty corpus gives no rows.
     """
+    stored = store_benchmark(benchmark, search.min_words, search.block_bytes)
     corpus = documents.select(identity(documents), whole_text())
-    passes = [_search_block(corpus, block, search) for block in _blocks(benchmark, search)]
-    # The set has one list per block at most, however often a row is repeated.
-    matches = F.sort_array(F.flatten(F.collect_set("matches"))).alias("matches")
-    found = reduce(DataFrame.union, passes).groupBy("identity", "n_words").agg(matches)
+    schema = pa.schema(
+        {
+            "identity": to_arrow_type(corpus.schema["identity"].dataType),
+            "n_words": pa.int64(),
+            "matches": pa.list_(_match_type(stored)),
+        }
+    )
+
+    def search_shards(batches: Batches) -> Batches:
+        for shard in in_shards(batches, search.shard_bytes):
+            found = _search_shard(shard["text"], stored)
+            yield pa.record_batch([shard["identity"], *found], schema=schema)
+
+    found = map_batches(corpus, search_shards, schema).distinct()
     return found.select(
         "identity.doc_id",
         "n_words",
@@ -86,9 +84,10 @@ def find_contamination(
 def longest_matches(contamination: DataFrame) -> DataFrame:
     """From ``find_contamination``: each leaked item's longest match anywhere, and where it is.
 
-    Among equally long ones, that in the lowest ``doc_id`` and then the earliest is given.
+    Among equally long ones, that in the lowest ``doc_id`` and then the earliest is given; a null
+    ``doc_id`` comes last. Items with a null id count as one. Without matches there are no rows.
     """
-    order = F.struct(-F.col("length"), "doc_id", "start", "item_start")
+    order = F.struct(-F.col("length"), F.isnull("doc_id"), "doc_id", "start", "item_start")
     place = F.struct("length", "doc_id", "start", "item_start")
     return (
         contamination.select("doc_id", F.inline("matches"))
@@ -101,85 +100,46 @@ def longest_matches(contamination: DataFrame) -> DataFrame:
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
-    """The rows that match no item, repeated ones included, with all their columns unchanged.
-
-    Rows are filtered where they lie. What is left is stored between the blocks of a large
-    benchmark, so that no task holds two of them.
-    """
-    for number, block in enumerate(_blocks(benchmark, search)):
-        documents = _without_block(materialize(documents) if number else documents, block, search)
-    return documents
-
-
-def _blocks(benchmark: DataFrame, search: Search) -> Iterator[_Block]:
-    """Fetch the benchmark in blocks whose sizes were measured beforehand; there is at least one."""
-    bucket = F.pmod(F.xxhash64("item_id", "text"), _BENCHMARK_BUCKETS)
-    items = materialize(benchmark.select("item_id", whole_text()).distinct())
-    sizes = np.zeros(_BENCHMARK_BUCKETS, np.int64)
-    for number, size in items.groupBy(bucket).agg(F.sum(F.octet_length("text") + 8)).collect():
-        sizes[number] = size
-    for part in ragged.chunks(sizes, search.block_bytes):
-        table = items.where(bucket.between(part.start, part.stop - 1)).toArrow()
-        words, vocabulary, bounds = _numbered_words(table["text"].combine_chunks())
-        yield _Block(table["item_id"].combine_chunks(), vocabulary, words, bounds)
-
-
-def _search_block(corpus: DataFrame, block: _Block, search: Search) -> DataFrame:
-    """Each row's ``identity`` and ``n_words``, and its ``matches`` with the items of one block."""
-    shared = corpus.sparkSession.sparkContext.broadcast(block)
-    place = pa.int64()
-    match = {"start": place, "length": place, "item_id": block.item_ids.type, "item_start": place}
-    schema = pa.schema(
-        {
-            "identity": to_arrow_type(corpus.schema["identity"].dataType),
-            "n_words": pa.int64(),
-            "matches": pa.list_(pa.struct(match)),
-        }
-    )
-
-    def search_shards(batches: Batches) -> Batches:
-        for shard in in_shards(batches, search.shard_bytes):
-            found = _search_shard(shard["text"], shared.value, search.min_words)
-            yield pa.record_batch([shard["identity"], *found], schema=schema)
-
-    return map_batches(corpus, search_shards, schema)
-
-
-def _without_block(documents: DataFrame, block: _Block, search: Search) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(block)
+    """The rows that match no item, repeated ones included, filtered unchanged where they lie."""
+    stored = store_benchmark(benchmark, search.min_words, search.block_bytes)
 
     def count_matches(shard: pa.Array) -> pa.Array:
-        _, matches = _search_shard(shard, shared.value, search.min_words)
+        _, matches = _search_shard(shard, stored)
         return matches.value_lengths()
 
     return documents.where(map_texts(documents, count_matches, "int", search.shard_bytes) == 0)
 
 
-def _search_shard(shard: pa.Array, block: _Block, min_words: int) -> tuple[np.ndarray, pa.Array]:
-    """The number of words in each text of a shard, and the list of its matches."""
-    words, vocabulary, bounds = _numbered_words(shard)
-    words[bounds[1:] - 1] = len(vocabulary) + np.arange(len(shard))
-    in_shard = pc.index_in(block.vocabulary, vocabulary).fill_null(-1).to_numpy()
-    probe = np.append(in_shard, -1)[block.words]
-    item_sizes = np.diff(block.bounds)
-    least = np.repeat(np.clip(item_sizes - 1, 1, min_words), item_sizes)
-
-    found = np.stack(SuffixArray(words).maximal_matches(probe, least))
-    here, there, lengths = found[:, np.argsort(found[0])]
-    text = np.searchsorted(bounds, here, "right") - 1
-    item = np.searchsorted(block.bounds, there, "right") - 1
-    matches = pa.StructArray.from_arrays(
-        [here - bounds[text], lengths, block.item_ids.take(item), there - block.bounds[item]],
-        ["start", "length", "item_id", "item_start"],
-    )
-    return np.diff(bounds) - 1, ragged.to_lists(matches, np.searchsorted(here, bounds))
-
-
-def _numbered_words(batch: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The texts' words as numbers with -1 after each text, their vocabulary, and the bounds."""
-    words, bounds = texts.split(pc.ascii_lower(batch), SEPARATORS)
-    numbers, vocabulary = texts.numbered(words)
-    return np.insert(numbers, bounds[1:], -1), vocabulary, bounds + np.arange(len(bounds))
+def _match_type(stored: StoredBenchmark) -> pa.StructType:
+    place = pa.int64()
+    fields = {"start": place, "length": place, "item_id": stored.id_type, "item_start": place}
+    return pa.struct(fields)
+
+
+def _search_shard(texts: pa.Array, stored: StoredBenchmark) -> tuple[np.ndarray, pa.Array]:
+    """The number of words in each text of a shard, and the sorted list of its matches."""
+    shard = Words.of(texts)
+    ended = shard.numbers.copy()
+    ended[shard.bounds[1:] - 1] = len(shard.vocabulary) + np.arange(len(texts))
+    suffixes, kind = SuffixArray(ended), _match_type(stored)
+    per_block = (_matches(shard, suffixes, block, kind) for block in stored.candidates(shard))
+    found = pa.concat_arrays([pa.array([], kind), *per_block])
+    here, *others = found.sort(null_placement="at_start").flatten()
+    start = here.to_numpy() - shard.bounds[np.searchsorted(shard.bounds, here, "right") - 1]
+    matches = pa.StructArray.from_arrays([start, *others], type=kind)
+    return shard.lengths, ragged.to_lists(matches, np.searchsorted(here, shard.bounds))
+
+
+def _matches(shard: Words, suffixes: SuffixArray, block: Block, kind: pa.StructType) -> pa.Array:
+    """The matches with one block's items, each with its start in the whole shard."""
+    items = block.items
+    in_shard = pc.index_in(items.vocabulary, shard.vocabulary).fill_null(-1).to_numpy()
+    probe = np.append(in_shard, -1)[items.numbers]
+    least = np.repeat(block.window_sizes, items.lengths + 1)
+    here, there, lengths = suffixes.maximal_matches(probe, least)
+    item = np.searchsorted(items.bounds, there, "right") - 1
+    columns = [here, lengths, block.item_ids.take(item), there - items.bounds[item]]
+    return pa.StructArray.from_arrays(columns, type=kind)
 
 
 def _covered_words(matches: Column) -> Column:

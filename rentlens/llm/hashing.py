@@ -50,6 +50,13 @@ class BloomFilter:
 
     blocks: np.ndarray
 
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> "BloomFilter":
+        """A filter with sixteen bits for each hash."""
+        blocks = np.zeros(len(hashes) // 4 + 1, np.int64)
+        np.bitwise_or.at(blocks, *cls.marks(hashes, len(blocks)))
+        return cls(blocks)
+
     @staticmethod
     def marks(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
         """The block of each hash, and the bits that stand for it there."""

@@ -15,6 +15,7 @@ from rentlens.llm.decontamination import (
     longest_matches,
 )
 from rentlens.llm.suffix_array import SuffixArray
+from rentlens.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, frame, odd_documents, prose, with_clashes
 from tests.support import rows_of
 
@@ -89,6 +90,24 @@ def test_odd_rows_on_both_sides(spark):
     assert [row[0] for row in rows_of(kept, "doc_id")] == [-9, 1, 2, 3, 4, 5, 6, 6, 7, 8]
 
 
+def test_the_corpus_is_read_once_for_any_number_of_blocks(spark, capsys):
+    items = benchmark(spark, [(str(n), prose(n, 30)) for n in range(12)])
+    table = materialize(documents(spark, [(n, prose(n, 30)) for n in range(6, 20)]))
+    found = find_contamination(table, items, Search(block_bytes=500))
+    kept = drop_contaminated(table, items, Search(block_bytes=500))
+    for result in (found, kept):
+        result.explain()
+        assert capsys.readouterr().out.count("FileScan") == 1
+    assert (found.where("contaminated").count(), kept.count()) == (6, 8)
+
+
+def test_longest_matches_with_null_ids_and_with_none(spark):
+    table = documents(spark, [(None, "a b"), (7, "x a b"), (None, "c d e")])
+    found = materialize(find_contamination(table, benchmark(spark, [("q", "a b"), (None, "d e")])))
+    assert rows_of(longest_matches(found)) == [("q", 2, 7, 1, 0), (None, 2, None, 1, 0)]
+    assert longest_matches(found.limit(0)).collect() == []
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(odd_documents(spark), benchmark(spark, [])).count() == len(ODD_TEXTS)
     assert find_contamination(documents(spark, []), benchmark(spark, [("a", "b")])).collect() == []

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm import urls
+from rentlens.llm.salting import join_rules
 from rentlens.llm.url_rules import match_rules
-from rentlens.sources.scratch import as_lookup
+from rentlens.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -24,16 +25,18 @@ def apply_url_list(pages: DataFrame, listed: DataFrame) -> DataFrame:
     name = F.concat("host", prefix)
     entry = F.struct(F.length(name).alias("length"), "verdict", name.alias("rule"))
     entries = listed.dropna(subset=["host", "verdict"]).where(F.col("host") != "")
-    entries = as_lookup(entries.select("host", prefix.alias("prefix"), entry.alias("entry")))
+    entries = materialize(entries.select("host", prefix.alias("prefix"), entry.alias("entry")))
     deepest = entries.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
 
     domains = F.array(*(F.substring_index("whole", ".", -n) for n in range(1, deepest + 1)))
-    fits = (F.col("domain") == F.col("host")) & F.col("path").startswith(F.col("prefix"))
-    return (
+    probes = (
         pages.select("page_id", "url")
         .withColumns({"whole": urls.host(F.col("url")), "path": urls.path(F.col("url"))})
         .withColumn("domain", F.explode(domains))
-        .join(entries, fits, "left")
+    )
+    fits = F.col("path").startswith(F.col("prefix"))
+    return (
+        join_rules(probes, "domain", entries, "host", fits, "left")
         .groupBy("page_id", "url")
         .agg(F.max("entry").alias("entry"))
         .select("page_id", "url", "entry.rule", "entry.verdict")

@@ -1,23 +1,24 @@
 """Association rules of the form "a URL with all of these tokens is one to block".
 
-FP-growth proposes the token combinations that are frequent among blocked URLs. They are then
-counted on all labelled URLs, and pruned by support, by confidence and by redundancy.
+Tokens that occur in exactly the same blocked URLs form a bundle, so a long template is one item.
+FP-growth finds every combination of bundles that is frequent among blocked URLs, of any length.
+Within those, patterns grow a token at a time until they are confident. One that is a rule already
+is never extended, and nor is one whose last token excluded no allowed URL.
 """
 
 import math
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rentlens.llm import urls
+from rentlens.llm.salting import join_rules
 from rentlens.operators.lookups import look_up
-from rentlens.sources.scratch import broadcast_if_small, materialize
-from rentlens.sources.tables import literal_table
+from rentlens.sources.scratch import materialize
 
-_RULES = "pattern array<string>, token string, support double, confidence double"
-_TOKENS_PER_SHELF = 3
+MAX_COMBINATIONS = 10**6
 
 
 def mine_url_rules(
@@ -26,43 +27,49 @@ def mine_url_rules(
     min_support: float = 0.01,
     min_urls: int = 10,
     min_confidence: float = 0.95,
-    max_tokens: int = 3,
+    max_combinations: int = MAX_COMBINATIONS,
 ) -> DataFrame:
     """Mine a stored table of rules from all rows of ``url`` and the boolean ``blocked``.
 
-    A rule is a ``pattern`` of up to ``max_tokens`` tokens, with its rarest ``token`` as its key in
-    the index. Its ``support`` is the share of blocked URLs that have the pattern, and they number
-    at least ``min_urls``. Its ``confidence`` is the share of the URLs with the pattern that are
+    A rule is a ``pattern`` of any number of tokens, with its rarest ``token`` as its key in the
+    index. Its ``support`` is the share of blocked URLs that have the pattern, and they number at
+    least ``min_urls``. Its ``confidence`` is the share of the URLs with the pattern that are
     blocked. A rule that merely adds tokens to another one is dropped.
 
-    A URL counts once per label, however often it is repeated. Rows with a null are ignored, and
-    without blocked URLs there are no rules.
+    A URL counts once per label, however often it is repeated, and a very long one counts whole.
+    Rows with a null are ignored, and without blocked URLs there are no rules. Dozens of harmless
+    tokens that nearly always occur together have astronomically many frequent combinations; more
+    than ``max_combinations`` is an error, never a reason to leave rules out.
     """
     distinct = labelled.select("url", "blocked").dropna().distinct()
-    examples = materialize(distinct.select(urls.tokens(F.col("url")).alias("tokens"), "blocked"))
-    blocked = examples.where("blocked")
-    total = blocked.count()
+    examples = materialize(distinct.withColumn("tokens", urls.tokens(F.col("url"))))
+    total = examples.where("blocked").count()
     least = max(min_urls, math.ceil(min_support * total), 1)
-    counts = blocked.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    frequent = materialize(counts.where(F.col("count") >= least))
-    if frequent.isEmpty():
-        return literal_table(labelled.sparkSession, [], T.StructType.fromDDL(_RULES))
-
-    candidates = _indexed(_frequent_patterns(blocked, frequent, least, max_tokens), frequent)
-    tallies = examples.groupBy("tokens").agg(
-        F.count_if("blocked").alias("hits"), F.count("*").alias("urls")
-    )
-    confidence = F.sum("hits") / F.sum("urls")
-    rules = materialize(
-        match_rules(tallies, candidates, "inner")
-        .groupBy("pattern", "token")
-        .agg(F.sum("hits").alias("hits"), confidence.alias("confidence"))
-        .where((F.col("hits") >= least) & (F.col("confidence") >= min_confidence))
-        .select("pattern", "token", (F.col("hits") / total).alias("support"), "confidence")
+    confidence = F.col("hits") / (F.col("hits") + F.col("misses"))
+    is_confident = confidence >= min_confidence
+
+    tokens = materialize(_count_tokens(examples).where(F.col("hits") >= least))
+    columns = ["pattern", "token", "hits", "misses"]
+    rules = [tokens.where(is_confident).withColumn("pattern", F.array("token")).select(*columns)]
+    members = tokens.where(~is_confident)
+    growing = members.withColumns({"pattern": F.array("token"), "bundles": F.array("bundle")})
+    if not growing.isEmpty():
+        baskets = materialize(_baskets(examples, tokens, ~is_confident))
+        steps = _steps(baskets.where("blocked"), members, least, max_combinations)
+        allowed = baskets.where(~F.col("blocked")).groupBy("tokens").agg(F.count("*").alias("urls"))
+        allowed = materialize(allowed)
+        while not growing.isEmpty():
+            grown = _grown(growing, steps, allowed, reduce(DataFrame.union, rules))
+            rules.append(grown.where(is_confident).select(*columns))
+            growing = grown.where(~is_confident)
+    return materialize(
+        reduce(DataFrame.union, rules).select(
+            F.sort_array("pattern").alias("pattern"),
+            "token",
+            (F.col("hits") / total).alias("support"),
+            confidence.alias("confidence"),
+        )
     )
-    nested = match_rules(rules.select(F.col("pattern").alias("tokens")), rules, "inner")
-    redundant = nested.where(F.col("pattern") != F.col("tokens")).select("tokens").toDF("pattern")
-    return materialize(rules.join(redundant, "pattern", "left_anti"))
 
 
 def match_rules(rows: DataFrame, rules: DataFrame, how: str) -> DataFrame:
@@ -71,61 +78,88 @@ def match_rules(rows: DataFrame, rules: DataFrame, how: str) -> DataFrame:
     The rules are an inverted index: each is listed under its rarest token, so a row is tested only
     against the few that are listed under its own. A left join leaves a row per token without any.
     """
-    index = broadcast_if_small(rules)
     probes = rows.withColumn("probe", F.explode_outer("tokens"))
     contained = F.size(F.array_except("pattern", "tokens")) == 0
-    return probes.join(index, (F.col("probe") == F.col("token")) & contained, how).drop("probe")
+    return join_rules(probes, "probe", rules, "token", contained, how).drop("probe")
 
 
-def _frequent_patterns(
-    blocked: DataFrame, frequent: DataFrame, least: int, max_tokens: int
-) -> DataFrame:
-    """Every short ``pattern`` that ``least`` blocked URLs have, and perhaps some rarer ones."""
-    listed = blocked.groupBy("tokens").agg(F.count("*").alias("urls"))
-    listed = listed.withColumn("token", F.explode("tokens"))
-    shortened = (
-        look_up(listed, frequent, "token", uses="count")
-        .where(F.col("count").isNotNull())
-        .groupBy("tokens", "urls")
-        .agg(F.sort_array(F.collect_list("token")).alias("items"))
-    )
-    # Beyond ``least`` copies, a basket's patterns are frequent anyway.
-    copies = F.least(F.sum("urls"), F.lit(least)).alias("copies")
-    baskets = materialize(_repeated(_baskets(shortened, max_tokens).groupBy("items").agg(copies)))
-    model = FPGrowth(minSupport=(least - 0.5) / baskets.count()).fit(baskets)
-    short = model.freqItemsets.where(F.size("items") <= max_tokens)
-    return short.select(F.sort_array("items").alias("pattern"))
+def _count_tokens(examples: DataFrame) -> DataFrame:
+    """Each ``token``, its ``hits`` in blocked URLs and ``misses`` in others, and its ``bundle``.
 
+    A bundle is named by the number of its blocked URLs, so that rare ones sort first, and by a
+    checksum of 128 bits over them.
+    """
 
-def _baskets(rows: DataFrame, max_tokens: int) -> DataFrame:
-    """Cut long lists of ``items`` into short ones that still hold every ``max_tokens`` together.
+    def checksum(seed: int) -> Column:
+        return F.bit_xor(F.when(F.col("blocked"), F.xxhash64(F.lit(seed), "url")))
+
+    hits = F.count_if("blocked")
+    return (
+        examples.select("url", "blocked", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(
+            hits.alias("hits"),
+            F.count_if(~F.col("blocked")).alias("misses"),
+            F.format_string("%016x%016x%016x", hits, checksum(1), checksum(2)).alias("bundle"),
+        )
+    )
 
-    FP-growth cannot stop at a pattern length, and a common URL of thirty tokens has a billion
-    frequent subsets. So tokens are put on shelves of three, and a basket is any ``max_tokens``
-    shelves. A pattern may then be counted more than once, but never missed.
-    """
-    shelves = F.greatest(F.ceil(F.size("items") / _TOKENS_PER_SHELF), F.lit(max_tokens))
-    rows = rows.withColumns({"shelf": F.lit(-1), "basket": F.slice("items", 1, 0)})
-    for still_to_choose in range(max_tokens, 0, -1):
-        later = F.sequence(F.col("shelf") + 1, (shelves - still_to_choose).cast("int"))
-        taken = F.slice("items", F.col("shelf") * _TOKENS_PER_SHELF + 1, _TOKENS_PER_SHELF)
-        rows = rows.withColumn("shelf", F.explode(later))
-        rows = rows.withColumn("basket", F.concat("basket", taken))
-    return rows.select(F.col("basket").alias("items"), "urls")
 
+def _baskets(examples: DataFrame, frequent: DataFrame, is_wanted: Column) -> DataFrame:
+    """Each URL that has wanted ones of the frequent tokens, with those and their bundles."""
+    listed = examples.select("url", "blocked", F.explode("tokens").alias("token"))
+    used = frequent.withColumn("urls", F.col("hits") + F.col("misses"))
+    return (
+        look_up(listed, used, "token", uses="urls")
+        .where(is_wanted)
+        .groupBy("url", "blocked")
+        .agg(
+            F.sort_array(F.collect_list("token")).alias("tokens"),
+            F.collect_set("bundle").alias("items"),
+        )
+    )
 
-def _repeated(baskets: DataFrame) -> DataFrame:
-    """Each basket's ``items`` as many times as its ``copies``, made a thousand at a time."""
-    remaining = F.explode(F.sequence("copies", F.lit(1), F.lit(-1000))).alias("remaining")
-    run = F.array_repeat("items", F.least("remaining", F.lit(1000)).cast("int"))
-    return baskets.select("items", remaining).select(F.explode(run).alias("items"))
 
+def _steps(blocked: DataFrame, members: DataFrame, least: int, limit: int) -> DataFrame:
+    """For patterns of some ``bundles``, each token that can be ``added`` and leave them frequent.
 
-def _indexed(patterns: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Store each ``pattern`` with its rarest ``token``."""
+    It is of their last bundle or a later one. They then have these ``hits`` and ``next_bundles``.
+    """
+    model = FPGrowth(minSupport=(least - 0.5) / blocked.count()).fit(blocked)
+    found = model.freqItemsets.select(F.sort_array("items").alias("next_bundles"), "freq")
+    frequent = materialize(found.limit(limit + 1))
+    if frequent.count() > limit:
+        raise ValueError(f"Over {limit} combinations are frequent; raise min_support or the limit")
+    whole = F.col("next_bundles")
+    before = F.explode(F.array(whole, F.slice(whole, 1, F.size(whole) - 1))).alias("bundles")
+    steps = frequent.select(before, whole, F.col("freq").alias("hits"))
+    addable = members.select(F.col("token").alias("added"), "bundle")
+    return materialize(steps.join(addable, F.element_at(whole, -1) == F.col("bundle")))
+
+
+def _grown(
+    patterns: DataFrame, steps: DataFrame, allowed: DataFrame, rules: DataFrame
+) -> DataFrame:
+    """The patterns with one more token, where that excludes some allowed URL and holds no rule."""
+    is_new_bundle = F.col("next_bundles") != F.col("bundles")
+    candidates = materialize(
+        patterns.select("pattern", "token", "bundles", F.col("misses").alias("misses_before"))
+        .join(steps, "bundles")
+        .where(is_new_bundle | (F.col("added") > F.element_at("pattern", -1)))
+        .select(
+            F.array_append("pattern", F.col("added")).alias("pattern"),
+            F.col("next_bundles").alias("bundles"),
+            "token",
+            "hits",
+            "misses_before",
+        )
+    )
+    matched = match_rules(allowed, candidates.select("pattern", "token"), "inner")
+    misses = matched.groupBy("pattern").agg(F.sum("urls").alias("misses"))
+    redundant = match_rules(candidates.select("pattern").toDF("tokens"), rules, "inner")
     return materialize(
-        patterns.withColumn("token", F.explode("pattern"))
-        .join(broadcast_if_small(frequent), "token")
-        .groupBy("pattern")
-        .agg(F.min_by("token", F.struct("count", "token")).alias("token"))
+        candidates.join(redundant.select("tokens").toDF("pattern"), "pattern", "left_anti")
+        .join(misses, "pattern", "left")
+        .fillna(0, ["misses"])
+        .where(F.col("misses") < F.col("misses_before"))
     )

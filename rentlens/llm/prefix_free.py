@@ -2,7 +2,7 @@
 
 A window slides over the words, and wherever its hash is a multiple of some modulus, one chunk ends
 with that window and the next begins with it. The cuts depend on the content alone, so a passage is
-cut alike wherever it stands. See Boucher et al., "Prefix-free parsing for building big BWTs" (2019).
+cut alike anywhere. See Boucher et al., "Prefix-free parsing for building big BWTs" (2019).
 
 The window is one word shorter than the longest phrase, so every phrase lies inside some chunk. One
 that starts in an overlap belongs to the later chunk, and is therefore counted exactly once.
@@ -41,7 +41,7 @@ _MARKS = pa.schema({"block": pa.int64(), "bits": pa.int64()})
 
 @dataclass(frozen=True)
 class Dictionary:
-    """The stored ``chunks`` of a parse: each distinct ``group`` and ``text``, with its ``count``."""
+    """The stored ``chunks`` of a parse: each distinct ``group`` and ``text``, and its ``count``."""
 
     chunks: DataFrame
     window: int

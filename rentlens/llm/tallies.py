@@ -23,7 +23,12 @@ BUCKET_BYTES = 2**24
 
 _SEPARATOR = pa.scalar("\n", pa.large_string())
 _PARCELS = pa.schema(
-    {"group": pa.string(), "bucket": pa.int32(), "keys": pa.string(), "counts": pa.list_(pa.int64())}
+    {
+        "group": pa.string(),
+        "bucket": pa.int32(),
+        "keys": pa.string(),
+        "counts": pa.list_(pa.int64()),
+    }
 )
 _TOTALS = pa.schema({"group": pa.string(), "text": pa.string(), "count": pa.int64()})
 

@@ -115,4 +115,5 @@ def test_an_empty_table_has_no_collocations(spark):
 
 def test_the_top_collocations_match_their_sql(spark):
     samples = sample_dir("sf0.01")
-    assert_matches_sql(queries.top_collocations(spark, samples), queries_sql.TOP_COLLOCATIONS, samples)
+    top = queries.top_collocations(spark, samples)
+    assert_matches_sql(top, queries_sql.TOP_COLLOCATIONS, samples)

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -51,7 +52,7 @@ def test_held_out_toxicity(spark, samples, table):
     rows = queries.toxicity_scores(spark, samples).toPandas().merge(table)
     assert len(rows) == len(table) and (rows["held_out"] == (fold_of(rows, 5) == 0)).all()
     held_out = rows.query("held_out").dropna()
-    assert held_out.query("toxic == 1")["predicted"].mean() >= 0.5
+    assert held_out.query("toxic == 1")["predicted"].mean() >= 0.8
     assert held_out.query("toxic == 0")["predicted"].mean() < 0.03
 
 
@@ -61,15 +62,35 @@ def test_held_out_quality(spark, samples, table):
     assert rows.query("held_out").dropna().eval("predicted == quality").mean() > 0.97
 
 
-def test_held_out_labels_change_no_score(spark, samples, table, tmp_path):
-    labels = table[["doc_id", "quality"]].dropna().astype(int)
-    labels["quality"] ^= fold_of(labels, 5) == 0
+@pytest.mark.parametrize(
+    "query", [queries.quality_scores, queries.toxicity_scores, queries.predicted_languages]
+)
+def test_held_out_labels_change_no_score(spark, samples, table, tmp_path, query):
+    labels = table[["doc_id", "quality", "toxic"]].dropna().astype(int)
+    for name in ("quality", "toxic"):
+        labels[name] ^= fold_of(labels, 5) == 0
     labels.to_parquet(tmp_path / "labels.parquet")
-    table[["doc_id", "text"]].to_parquet(tmp_path / "documents.parquet")
-    flipped, plain = (queries.quality_scores(spark, folder) for folder in (str(tmp_path), samples))
+    mislabelled = table["lang"].where(fold_of(table, 4) != 2, "wrong")
+    table[["doc_id", "text"]].assign(lang=mislabelled).to_parquet(tmp_path / "documents.parquet")
+    flipped, plain = (query(spark, folder) for folder in (str(tmp_path), samples))
     assert rows_of(flipped) == rows_of(plain)
 
 
+def test_near_duplicates_equal_comparing_all_pairs(spark, samples, table):
+    def fingerprint(text: str) -> int:
+        words = text.encode().lower().split()
+        shingles = [b" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, 1))]
+        hashes = np.array([xxhash.xxh64_intdigest(run, seed=42) for run in shingles], np.uint64)
+        return sum(1 << bit for bit in range(64) if words and (hashes >> bit & 1).mean() > 0.5)
+
+    prints, lowest = np.array([*map(fingerprint, table["text"])], np.uint64), None
+    linked, component = np.bitwise_count(prints[:, None] ^ prints) <= 4, table["doc_id"].to_numpy()
+    while not np.array_equal(component, lowest):
+        lowest, component = component, np.where(linked, component, 2**62).min(axis=1)
+    expected = zip(table["doc_id"], (f"{value:016x}" for value in prints), component)
+    assert rows_of(queries.near_duplicates(spark, samples)) == list(expected)
+
+
 def test_quality_rules_match_their_sql_and_the_labels(spark, samples, table):
     verdicts = queries.quality_verdicts(spark, samples)
     assert_matches_sql(verdicts.drop("kept", "distance"), queries_sql.BASE_QUALITY_RULES, samples)

@@ -38,7 +38,7 @@ def group_by_hand(runs, grouping: Grouping = Grouping()) -> list[tuple]:
                 near[word].add(other)
                 near[other].add(word)
             with_gap[at, shortened].add(word)
-    best = {word: min(others, key=lambda other: (-n[other], other)) for word, others in near.items()}
+    best = {word: min(near[word], key=lambda other: (-n[other], other)) for word in near}
     form = {word: other for word, other in best.items() if n[other] >= grouping.dominance * n[word]}
 
     def root(word: str) -> str:
@@ -72,7 +72,7 @@ def test_a_block_with_all_words_is_divided(spark, monkeypatch):
 
 def test_forms_ties_and_roots_among_odd_rows(spark):
     counts = {"Separate": 2000, "seperate": 200, "seperat": 20, "seperot": 2, "separote": 201}
-    counts |= {"maßstäbe": 30, "maßstÄbe": 30, "maßstbe": 3, "maßstabe": 1, "a×b÷cde": 2, "short": 9}
+    counts |= {"maßstäbe": 30, "maßstÄbe": 30, "maßstbe": 3, "maßstabe": 1, "a×b÷cde": 2, "tiny": 9}
     text = "-".join(word for word, count in counts.items() for _ in range(count))
     rows = [*ODD_TEXTS, (12, text + " abcdefgĀabcdefg¿abcdefg")]
     found = rows_of(group_spellings(with_clashes(documents(spark, rows))))

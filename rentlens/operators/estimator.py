@@ -114,7 +114,7 @@ class RentForecastModel(Model, _RentParams, MLReadable, MLWritable):
 
 
 class _ModelWriter(MLWriter):
-    """Settings, codes and trees go into Spark ML's ``metadata``; what grows with the data, beside."""
+    """Settings, codes and trees go into Spark ML's ``metadata``, and the tables beside it."""
 
     def __init__(self, model: RentForecastModel):
         super().__init__()
@@ -141,12 +141,13 @@ class _ModelReader(MLReader):
     def load(self, path: str) -> RentForecastModel:
         spark, name = self.sparkSession, f"{__name__}.{RentForecastModel.__name__}"
         stored = DefaultParamsReader.loadMetadata(path, spark, name)
+        is_validated = stored["validated"]
         model = RentForecastModel(
             stored["types"],
             stored["trees"] and BoostedModels.from_lists(stored["trees"]),
             stored["trainingRows"],
             read_table(spark, f"{path}/cities", schemas.TRAINING_CITIES),
-            read_table(spark, f"{path}/held_out", schemas.HELD_OUT) if stored["validated"] else None,
+            read_table(spark, f"{path}/held_out", schemas.HELD_OUT) if is_validated else None,
         )
         model._resetUid(stored["uid"])
         DefaultParamsReader.getAndSetParams(model, stored)

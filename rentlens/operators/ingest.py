@@ -29,7 +29,7 @@ from rentlens.operators.ranges import Ranges
 from rentlens.operators.ranking import with_position
 from rentlens.session import side_by_side
 from rentlens.sources.deliveries import DecodedWorkbooks
-from rentlens.sources.scratch import broadcast_if_small, materialize
+from rentlens.sources.scratch import broadcast_if_small, materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -105,15 +105,20 @@ def ingest_rows(
     )
     zones = sheets.zone_rows(rows, layouts.join(described, "path"))
     zones = materialize(zones.select(*_LABEL, "sheet", "row_idx", "cells", "columns"))
-    rejected, labels = side_by_side(
+    rejected, (labels, (total, crowded_parts)) = side_by_side(
         rows.sparkSession,
         lambda: materialize(_file_statuses(layouts, zones, files).where(F.col("status") != "ok")),
-        lambda: materialize(_count_labels(zones, edition)),
+        lambda: _measure(_with_part_sizes(_count_labels(zones, edition), max_combinations)),
     )
     refused = broadcast_if_small(rejected)
     zones, labels = (table.join(refused, "path", "left_anti") for table in (zones, labels))
+    ranges, cells = side_by_side(
+        rows.sparkSession,
+        lambda: Ranges.plan(_foretold(labels, edition), _ORDER, total or 0),
+        lambda: _combine_cells(_gather_labels(zones, labels, crowded_parts), edition),
+    )
     return Ingested(
-        observations=_as_observations(_merge(zones, labels, edition, max_combinations), first_id),
+        observations=_as_observations(ranges.sort_and_number(cells), first_id),
         rejected=rejected.select(*schemas.REJECTED_FILES.names),
         oversized_units=_oversized_units(zones),
     )
@@ -182,29 +187,18 @@ def _count_labels(zones: DataFrame, edition: Edition) -> DataFrame:
     return rows.distinct().groupBy("path", "city", "zone").agg(*counts, yields)
 
 
-def _merge(zones: DataFrame, labels: DataFrame, edition: Edition, limit: int) -> DataFrame:
-    """The cells of every observation, in stored order and with their ``position`` in it."""
-    labels = _with_part_sizes(labels, limit)
-    parts = math.prod(_parts(sheet.metric) for sheet in SHEETS)
+def _measure(labels: DataFrame) -> tuple[DataFrame, list]:
+    """Store the labels, and sum their observations and the parts of those that have several."""
     observations = F.aggregate("yields", F.lit(0).cast("long"), lambda so_far, more: so_far + more)
-    total, crowded_parts = labels.agg(F.sum(observations), F.sum(F.when(parts > 1, parts))).first()
+    parts = _all_parts()
+    return materialize_measured(labels, F.sum(observations), F.sum(F.when(parts > 1, parts)))
+
 
+def _foretold(labels: DataFrame, edition: Edition) -> DataFrame:
+    """How many ``rows`` the merge will give for each value of ``_ORDER``."""
     per_slot = F.inline(F.arrays_zip(sheets.slots(edition).alias("slot"), F.col("yields")))
     counts = labels.select("city", "zone", "path", per_slot).where(F.col("yields") > 0)
-    counts = counts.select("city", "zone", "path", "slot.*", F.col("yields").alias("rows"))
-    ranges = Ranges.plan(counts, _ORDER, total or 0)
-
-    if crowded_parts:
-        crowded = broadcast_if_small(materialize(labels.where(parts > 1).drop("city", "yields")))
-        ordinary = _gather_whole(zones.join(crowded, ["path", "zone"], "left_anti"))
-        # Parts are small until they are multiplied out, so Spark would otherwise pack them together.
-        cores = zones.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, crowded_parts // PARTS_PER_TASK)
-        divided = _gather_in_parts(zones, crowded).select(*ordinary.columns)
-        gathered = ordinary.union(divided.repartition(tasks))
-    else:
-        gathered = _gather_whole(zones)
-    return ranges.sort_and_number(_combine_cells(gathered, edition))
+    return counts.select("city", "zone", "path", "slot.*", F.col("yields").alias("rows"))
 
 
 def _with_part_sizes(labels: DataFrame, limit: int) -> DataFrame:
@@ -224,6 +218,24 @@ def _parts(metric: str) -> Column:
     return F.greatest(F.ceil(F.col(f"{metric}_count") / F.col(f"{metric}_per_part")), F.lit(1))
 
 
+def _all_parts() -> Column:
+    return math.prod(_parts(sheet.metric) for sheet in SHEETS)
+
+
+def _gather_labels(zones: DataFrame, labels: DataFrame, crowded_parts: int | None) -> DataFrame:
+    """``_gather`` for all labels, with the parts of the crowded ones spread over many tasks.
+
+    Parts are small until they are multiplied out, so Spark would otherwise pack them together.
+    """
+    if not crowded_parts:
+        return _gather_whole(zones)
+    tasks = max(zones.sparkSession.sparkContext.defaultParallelism, crowded_parts // PARTS_PER_TASK)
+    crowded = broadcast_if_small(materialize(labels.where(_all_parts() > 1).drop("city", "yields")))
+    ordinary = _gather_whole(zones.join(crowded, ["path", "zone"], "left_anti"))
+    divided = _gather_in_parts(zones, crowded).select(*ordinary.columns)
+    return ordinary.union(divided.repartition(tasks))
+
+
 def _gather(zones: DataFrame, key: list[str]) -> DataFrame:
     """Bring a label's rows together, in order, as ``<metric>_rows``: nearly always one per sheet.
 

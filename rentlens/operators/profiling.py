@@ -9,7 +9,7 @@ from rentlens.functions.numbers import finite
 
 
 def column_profile(table: DataFrame, required: Collection[str] = ()) -> DataFrame:
-    """One row per column, even of an empty table, with its nulls and distinct values, in one scan."""
+    """One row per column, even of an empty table, with its nulls and distinct values. One scan."""
     columns = (
         F.struct(
             F.lit(name).alias("column_name"),

@@ -99,7 +99,7 @@ def literal_array(elements: Sequence[str], kind: T.DataType) -> Column:
 def _weighted_quantiles(
     counts: DataFrame, key: Sequence[str], stride: int, samples_per_range: int
 ) -> list[str]:
-    """Draw every ``stride``-th row that the counts foretell, and take bounds from the sorted draw."""
+    """Draw every ``stride``-th row that the counts foretell, and take bounds from those, sorted."""
     first, last = F.pmod(F.xxhash64(*key), stride), F.col("rows") - 1
     indexes = F.explode(F.sequence(first, last, F.lit(stride)))
     drawn = counts.where(first <= last).withColumn("index", indexes)

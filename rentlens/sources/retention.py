@@ -1,4 +1,4 @@
-"""Expiring the old loads of a Parquet warehouse, by marking what is in use and sweeping the rest."""
+"""Expiring a Parquet warehouse's old loads, by marking what is in use and sweeping the rest."""
 
 import logging
 from collections.abc import Mapping

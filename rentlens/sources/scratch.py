@@ -15,7 +15,7 @@ from functools import cache
 from pathlib import Path
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.sources import files
@@ -62,6 +62,13 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return stored.select(*frame.columns) if partition_by else stored
 
 
+def materialize_measured(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize``, with the values of some aggregates that are worked out on the way."""
+    measured, names = Observation(), [f"figure_{number}" for number in range(len(aggregates))]
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names, strict=True))
+    return materialize(frame.observe(measured, *named)), [measured.get[name] for name in names]
+
+
 def materialize_apart(frame: DataFrame, column: str, values: Iterable[int]) -> list[DataFrame]:
     """Compute a frame once into one table per value of a column, each with a size of its own."""
     spark = frame.sparkSession

@@ -94,7 +94,7 @@ def _mounted_entries(folder: str, is_wanted: Callable[[str], bool]) -> Iterator[
 
 
 class _Ranges(io.RawIOBase):
-    """Keeps apart a failing store and an impossible position, which only a damaged file asks for."""
+    """Tells a failing store from an impossible position, which only a damaged file asks for."""
 
     def __init__(self, file: pa.NativeFile):
         self._file, self._size, self._place = file, file.size(), 0

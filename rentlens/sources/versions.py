@@ -55,7 +55,7 @@ class Versions:
         return self.read(numbers[-1]) if numbers else self.unversioned()
 
     def unversioned(self) -> Version:
-        """The state before any version: the tables that lie in the folder as ``<table>.parquet``."""
+        """The state before any version: the tables that lie there as ``<table>.parquet``."""
         found = (Segment(table, f"{table}.parquet") for table in WAREHOUSE)
         present = (one for one in found if files.exists(self.spark, f"{self.root}/{one.folder}"))
         return Version(0, {segment.table: [segment] for segment in present})

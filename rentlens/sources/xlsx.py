@@ -36,7 +36,7 @@ _UP_TO_LAST_END = rb"(?s).*</(?:\w+:)?%b>"
 class Workbook:
     """An open archive. Parts are fetched and parsed as they are asked for, and never held whole.
 
-    The one exception is shared text of modest size, and ``holds_text`` tells if this is such a case.
+    The one exception is shared text of modest size; ``holds_text`` tells if this is such a case.
     """
 
     def __init__(self, file: BinaryIO | bytes, max_text_bytes: int = MAX_TEXT_BYTES):
@@ -106,7 +106,7 @@ class Workbook:
                         yield number, element
 
     def _blocks(self, part: str, name: str) -> Iterator[tuple[bytes, bool]]:
-        """XML in pieces that end with an element of a name, then the rest; and whether it is that."""
+        """XML in pieces that end with a named element, then the rest; and whether it is that."""
         rest, up_to_last_end = b"", re.compile(_UP_TO_LAST_END % name.encode())
         with self._archive.open(part) as stream:
             while data := stream.read(BLOCK_BYTES):

@@ -46,7 +46,7 @@ def test_each_file_arrives_once_across_restarts(tmp_path, monkeypatch, ledger_by
     monkeypatch.setattr(delivery_source, "FILES_PER_PAGE", 2)
     monkeypatch.setattr(delivery_source, "LEDGER_BYTES_AT_ONCE", ledger_bytes)
     folder = deliver(tmp_path / "in", {"notes.txt": b"x", "rmr-folder.xlsx/rmr-deep.xlsx": b"x"})
-    options = {"path": folder, "pattern": "rmr-*", "ledger": f"{tmp_path}/l", "files_per_batch": "3"}
+    options = dict(path=folder, pattern="rmr-*", ledger=f"{tmp_path}/ledger", files_per_batch="3")
     rng, waiting, reader = random.Random(1), NAMES.copy(), ArrivalReader(options)
     offset, arrived = reader.initialOffset(), []
     for _ in range(40):

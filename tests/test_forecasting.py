@@ -368,7 +368,8 @@ def test_city_forecasts_continue_the_usual_growth(spark, results, held_out):
 def test_a_model_stored_before_the_late_releases_scores_all_markets(results):
     samples, found = sample_dir("sf0.01"), results[plans.stored_model_scoring, "sample"].result()
     early = "FROM main.observations WHERE published_at < TIMESTAMPTZ '2026-01-15 00:00:00+00'"
-    trained_on = run_sql(f"WITH observations AS ({early}) FROM ({TRAINING_ROWS})", samples).to_pandas()
+    early_training = f"WITH observations AS ({early}) FROM ({TRAINING_ROWS})"
+    trained_on = run_sql(early_training, samples).to_pandas()
     scoring = run_sql(SCORING_ROWS, samples).to_pandas()
     assert len(found) == len(found.merge(scoring)) == len(scoring)
     assert set(found["training_rows"]) == {len(trained_on)} and not found["city_seen"].all()

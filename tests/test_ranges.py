@@ -28,7 +28,8 @@ def test_bounds_are_searched_like_bisect(spark, bounds):
 def test_positions_are_those_of_a_sort_whatever_total_is_believed(spark, believed_total):
     rng = random.Random(3)
     sizes = [(name, part, rng.choice([1, 2, 900])) for name in NAMES for part in range(3)]
-    counts = spark.createDataFrame(rng.sample(sizes, len(sizes)), "name binary, part int, rows long")
+    shuffled = rng.sample(sizes, len(sizes))
+    counts = spark.createDataFrame(shuffled, "name binary, part int, rows long")
     counts = counts.withColumn("name", F.col("name").cast("string"))
     ranges = Ranges.plan(counts, ["name", "part"], believed_total)
     numbered = ranges.sort_and_number(foretold(counts).repartition(5))

@@ -80,8 +80,9 @@ def test_one_faulty_table_refuses_the_whole_draft(spark, warehouse, caplog):
 def test_added_cities_may_take_neither_a_stored_id_nor_a_stored_name(spark, warehouse):
     faulty = [(1, "Belor"), (2, "A"), (3, "Vey"), (4, "B"), (5, "B"), (None, None), (None, "C")]
     sound = [(6, "belor", None), (7, "Vey ", None)]
+    offered = table(spark, "cities", *((*row, None) for row in faulty), *sound)
     with pytest.raises(DraftRefused) as refusal:
-        warehouse.append("cities", table(spark, "cities", *((*row, None) for row in faulty), *sound))
+        warehouse.append("cities", offered)
     nulls = {"id must not be null": 2, "name must not be null": 1}
     broken = {**nulls, "id must be unique": 2, "name must be unique": 4}
     assert refusal.value.audits == {"cities": Audit("cities", 9, 2, 5, broken)}
@@ -161,7 +162,8 @@ def test_plain_tables_can_be_registered_and_profiled_without_a_load(spark, tmp_p
 def test_facts_join_without_a_shuffle_and_dates_prune_folders(spark, warehouse, database, capsys):
     warehouse.replace(facts(spark, range(4000)))
     warehouse.register(database)
-    by_name = f"FROM {database}.vacancy_rates JOIN {database}.avg_rents USING ({', '.join(FACT_KEY)})"
+    key = ", ".join(FACT_KEY)
+    by_name = f"FROM {database}.vacancy_rates JOIN {database}.avg_rents USING ({key})"
     with session_settings(spark, NO_BROADCAST):
         joined = spark.sql(f"SELECT spark_partition_id() AS task {by_name}")
         joined.explain()
@@ -219,12 +221,12 @@ def test_what_another_run_wrote_is_listed_and_never_deleted(spark, tmp_path, mon
     warehouse = ParquetWarehouse(spark, str(tmp_path))
     assert expire(warehouse) == ExpiryReport([], {}, {}) and load_history(warehouse).isEmpty()
     warehouse.replace(facts(spark, range(2)))
-    earlier = {str(tmp_path / folder) for folder in {*stored_folders(warehouse), "avg_rents.parquet"}}
+    earlier = {str(tmp_path / name) for name in {*stored_folders(warehouse), "avg_rents.parquet"}}
 
     monkeypatch.setattr(files, "_own", set())
     warehouse.replace(facts(spark, range(3)))
     report = expire(warehouse, keep=1)
-    assert report.expired_versions == [1] and not report.freed and set(report.reclaimable) == earlier
+    assert (report.expired_versions, report.freed, set(report.reclaimable)) == ([1], {}, earlier)
     assert all(Path(path).exists() for path in earlier) and len(warehouse.loads()) == 1
     with pytest.raises(ValueError, match="At least one"):
         expire(warehouse, keep=0)

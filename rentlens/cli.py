@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -142,6 +142,11 @@ def _score(spark: SparkSession, args: Arguments) -> None:
     forecasting.run_scoring(spark, args.features, args.model, args.forecasts, args.edition)
 
 
+def _assess(spark: SparkSession, args: Arguments) -> None:
+    """Print how a stored model did on held-out cities, and why, without fitting."""
+    _show_each(forecasting.assess_model(spark, args.features, args.model), args)
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Run ingest, features, load and forecast in order."""
     target, provinces = _warehouse(spark, args), read_provinces(spark, args.provinces)
@@ -160,9 +165,7 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
     page = dashboard.dashboard_page(
         spark, args.features, args.forecasts, args.bedroom, args.city, args.edition
     )
-    for title, table in page.items():
-        print(title)
-        table.show(args.rows, truncate=False)
+    _show_each(page, args)
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
@@ -211,6 +214,12 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _show_each(tables: Mapping[str, DataFrame], args: Arguments) -> None:
+    for title, table in tables.items():
+        print(title)
+        table.show(args.rows, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("rentlens", description="Rental-market analytics on Spark.")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
@@ -259,6 +268,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("score", _score, "features", "model", "forecasts")
 
+    sub = command("assess", _assess, "features", "model")
+    sub.add_argument("--rows", type=int, default=20, help="rows to print")
+
     sub = command("refresh", _refresh, "delivery", "output_dir")
     sub.add_argument("--start-at", choices=refresh.STAGES, default=refresh.STAGES[0])
     _add_warehouse_options(sub, required=False)

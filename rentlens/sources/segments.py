@@ -122,6 +122,9 @@ class Segments:
         with _entering:
             if not self.spark.catalog.tableExists(name):
                 self._enter(segment, name)
+            elif not segment.buckets and segment.rows is None:
+                # Whoever wrote this folder may have written it again.
+                self.spark.catalog.refreshTable(name)
         return name
 
     def _enter(self, segment: Segment, name: str) -> None:

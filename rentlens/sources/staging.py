@@ -24,8 +24,8 @@ log = logging.getLogger(__name__)
 
 SUPERSEDED = "_superseded"
 
-# The folders that this run put in place, each with its time of change as it was then.
-_published: dict[str, int] = {}
+# The folders that this run put in place, each with its time of change and its size back then.
+_published: dict[str, tuple[int, int]] = {}
 
 
 @contextmanager
@@ -58,7 +58,7 @@ def _swap_in(spark: SparkSession, draft: str, path: str) -> None:
     outgoing, is_own = _beside(path, "outgoing"), False
     if files.exists(spark, path):
         _retire(spark, outgoing, path, is_own=False)
-        is_own = _published.get(path) == files.changed_at(spark, path)
+        is_own = _published.get(path) == _state(spark, path)
         files.rename(spark, path, outgoing)
     try:
         files.rename(spark, draft, path)
@@ -66,7 +66,7 @@ def _swap_in(spark: SparkSession, draft: str, path: str) -> None:
         if files.exists(spark, outgoing):
             files.rename(spark, outgoing, path)
         raise
-    _published[path] = files.changed_at(spark, path)
+    _published[path] = _state(spark, path)
     _retire(spark, outgoing, path, is_own=is_own)
 
 
@@ -83,6 +83,10 @@ def _retire(spark: SparkSession, outgoing: str, path: str, *, is_own: bool) -> N
     log.info("The earlier %s is kept in %s", name, kept)
 
 
+def _state(spark: SparkSession, path: str) -> tuple[int, int]:
+    return files.changed_at(spark, path), files.size_in_bytes(spark, path)
+
+
 def _beside(path: str, role: str) -> str:
     """A sibling whose name starts with an underscore, so that readers of the parent skip it."""
     parent, name = posixpath.split(path)

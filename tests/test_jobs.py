@@ -8,6 +8,7 @@ import pytest
 
 from rentlens.cli import main, named_queries
 from rentlens.domain import BEDROOM_TYPES
+from rentlens.operators import forecasting
 from rentlens.plans import refresh, reports_sql, warehouse_sql
 from rentlens.plans.dashboard import dashboard_page
 from rentlens.plans.features_sql import FEATURE_TABLE
@@ -93,6 +94,14 @@ def test_the_model_that_a_refresh_stored_forecasts_the_same_again(spark, output,
     assert rows_of(spark.read.parquet(str(tmp_path / "again")), *first.columns) == rows_of(first)
 
 
+def test_a_stored_model_is_assessed_without_a_fit(output, monkeypatch, capsys):
+    monkeypatch.setattr(forecasting, "fit_boosted_trees", lambda *_: pytest.fail("It was fitted"))
+    run("assess", output.path("features"), f"{output.root}/rent_model")
+    printed = capsys.readouterr().out
+    assert re.findall(r"(?m)^\w+$", printed) == ["errors", "causes", "baselines", "coverage"]
+    assert re.search(r"\|all *\|NULL *\|12 *\|", printed)
+
+
 def test_load_and_report_through_a_database(spark, output, tmp_path, monkeypatch, capsys):
     with embedded_database(spark) as database:
         monkeypatch.setenv("DATABASE_URL", database.url)

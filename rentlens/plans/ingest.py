@@ -149,11 +149,13 @@ def _next_id(spark: SparkSession, output_dir: str, after: str | None) -> int:
 
 
 def _store(ingested: ingest.Ingested, output_dir: str) -> IngestReport:
+    spark = ingested.observations.sparkSession
     rejected_path = table_path(output_dir, "rejected_files")
-    counts = side_by_side(
-        ingested.observations.sparkSession,
-        lambda: write_table(ingested.observations, table_path(output_dir, "observations")),
-        lambda: write_problems(ingested.rejected, rejected_path, "files were rejected"),
-        ingested.report_oversized_units,
-    )
+    with staging.together(spark):
+        counts = side_by_side(
+            spark,
+            lambda: write_table(ingested.observations, table_path(output_dir, "observations")),
+            lambda: write_problems(ingested.rejected, rejected_path, "files were rejected"),
+            ingested.report_oversized_units,
+        )
     return IngestReport(*counts)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens import schemas
 from rentlens.domain import DEFAULT_EDITION, Edition
 from rentlens.operators.features import city_features
+from rentlens.sources import staging
 from rentlens.sources.json_records import read_json_records, write_json_records
 from rentlens.sources.scratch import scratch_path, scratch_scope
 from rentlens.sources.tables import DataFolder, read_features, read_forecasts
@@ -17,14 +18,15 @@ def run_publish(
     output_dir: str,
     edition: Edition = DEFAULT_EDITION,
 ) -> None:
-    """Overwrite ``features`` and ``forecasts`` in ``output_dir`` from the stored tables.
+    """Replace ``features`` and ``forecasts`` in ``output_dir`` together, from the stored tables.
 
     Only city-level features are published. Forecasts that do not exist yet give an empty folder.
     """
     features = read_features(spark, features_path, edition).where("is_cma_total")
     forecasts = read_forecasts(spark, forecasts_path, optional=True)
-    write_json_records(features, f"{output_dir}/features")
-    write_json_records(forecasts, f"{output_dir}/forecasts")
+    with staging.together(spark):
+        write_json_records(features, f"{output_dir}/features")
+        write_json_records(forecasts, f"{output_dir}/forecasts")
 
 
 def export_features_json(

@@ -2,6 +2,7 @@
 
 The successor is written to a hidden draft beside the folder and then renamed into its place. A job
 that fails before then has changed nothing, and may even have been reading the folder it replaces.
+A job with several outputs writes them ``together``, so that none is renamed until all are whole.
 
 What was replaced is deleted only if this same run wrote it. Anything else is kept in the folder
 ``_superseded`` beside it, to be restored or deleted by whoever owns the data.
@@ -12,8 +13,10 @@ Renaming a folder is one cheap step on HDFS and on mounted disks. An object stor
 import logging
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections import ChainMap
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -27,6 +30,9 @@ SUPERSEDED = "_superseded"
 # The folders that this run put in place, each with its time of change and its size back then.
 _published: dict[str, tuple[int, int]] = {}
 
+# For each folder that the enclosing ``together`` blocks are to replace, where its draft is kept.
+_waiting: ContextVar[ChainMap[str, str] | None] = ContextVar("waiting", default=None)
+
 
 @contextmanager
 def staged(spark: SparkSession, path: str) -> Iterator[str]:
@@ -35,43 +41,82 @@ def staged(spark: SparkSession, path: str) -> Iterator[str]:
     Checks that belong before publishing go inside the block too. A folder has one writer at a time.
     """
     path = files.qualified(spark, path)
-    draft = files.new_path(spark, _beside(path, "draft"))
+    with together(spark):
+        if path in (waiting := _waiting.get()):
+            raise ValueError(f"{path} is written twice before it is published")
+        hidden = files.new_path(spark, _beside(path, "draft"))
+        try:
+            yield _draft_in(hidden)
+        finally:
+            waiting[path] = hidden
+
+
+@contextmanager
+def together(spark: SparkSession) -> Iterator[None]:
+    """Publish the folders staged in this block when it ends: all of them, or on an error none.
+
+    Until then the block itself reads the drafts, so it can build on them or audit them, while
+    everyone else reads the old folders. No DataFrame of a draft may outlive it. A block inside
+    another leaves the publishing to the outer one.
+
+    A process that is killed amid the final renames leaves every folder whole, but some of them old.
+    """
+    outer, drafts = _waiting.get(), {}
+    token = _waiting.set(ChainMap(drafts) if outer is None else outer.new_child(drafts))
     try:
-        yield draft
-        _swap_in(spark, draft, path)
+        yield
+        if outer is None:
+            _swap_in(spark, drafts)
+        else:
+            outer.update(drafts)
+            drafts.clear()
     finally:
-        files.remove_own(spark, draft)
+        _waiting.reset(token)
+        for hidden in drafts.values():
+            files.remove_own(spark, hidden)
 
 
 def current(spark: SparkSession, path: str) -> str | None:
     """Where to read a folder, or None if there is none.
 
-    That is ``path``, unless a writer stopped between moving the old folder out and the new one in.
+    That is ``path``, unless the caller's own draft of it waits to be published, or a writer stopped
+    between moving the old folder out and the new one in.
     """
+    if (waiting := _waiting.get()) and (hidden := waiting.get(files.qualified(spark, path))):
+        return _draft_in(hidden)
     if files.exists(spark, path):
         return path
     outgoing = _beside(files.qualified(spark, path), "outgoing")
     return outgoing if files.exists(spark, outgoing) else None
 
 
-def _swap_in(spark: SparkSession, draft: str, path: str) -> None:
-    outgoing, is_own = _beside(path, "outgoing"), False
-    if files.exists(spark, path):
-        _retire(spark, outgoing, path, is_own=False)
-        is_own = _published.get(path) == _state(spark, path)
-        files.rename(spark, path, outgoing)
-    try:
-        files.rename(spark, draft, path)
-    except Exception:
-        if files.exists(spark, outgoing):
-            files.rename(spark, outgoing, path)
-        raise
-    _published[path] = _state(spark, path)
-    _retire(spark, outgoing, path, is_own=is_own)
-
-
-def _retire(spark: SparkSession, outgoing: str, path: str, *, is_own: bool) -> None:
-    if not files.exists(spark, outgoing):
+def _swap_in(spark: SparkSession, drafts: Mapping[str, str]) -> None:
+    moves, is_own = [], dict.fromkeys(drafts, False)
+    for path, hidden in drafts.items():
+        if files.exists(spark, path):
+            _retire(spark, path, is_own=False)
+            is_own[path] = _published.get(path) == _state(spark, path)
+            moves.append((path, _beside(path, "outgoing")))
+        moves.append((_draft_in(hidden), path))
+    _move_all(spark, moves)
+    for path in drafts:
+        _published[path] = _state(spark, path)
+        _retire(spark, path, is_own=is_own[path])
+
+
+def _move_all(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """Make the renames in order, and if one fails, take back those before it."""
+    for done, move in enumerate(moves):
+        try:
+            files.rename(spark, *move)
+        except Exception:
+            for source, target in reversed(moves[:done]):
+                files.rename(spark, target, source)
+            raise
+
+
+def _retire(spark: SparkSession, path: str, *, is_own: bool) -> None:
+    if not files.exists(spark, outgoing := _beside(path, "outgoing")):
         return
     if is_own:
         files.remove_own(spark, files.note_own(spark, outgoing))
@@ -87,6 +132,11 @@ def _state(spark: SparkSession, path: str) -> tuple[int, int]:
     return files.changed_at(spark, path), files.size_in_bytes(spark, path)
 
 
+def _draft_in(hidden: str) -> str:
+    """Spark warns when asked to read a hidden folder, but not when asked for one inside it."""
+    return f"{hidden}/draft"
+
+
 def _beside(path: str, role: str) -> str:
     """A sibling whose name starts with an underscore, so that readers of the parent skip it."""
     parent, name = posixpath.split(path)

@@ -6,10 +6,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from rentlens import schemas
+from rentlens.plans.publishing import run_publish
+from rentlens.session import side_by_side
 from rentlens.sources import files, staging
 from rentlens.sources.json_records import read_json_records, write_json_records
 from rentlens.sources.tables import read_table, write_table
-from tests.support import rows_of
+from tests.support import rows_of, write_parquet
 
 FORMATS = pytest.mark.parametrize(
     ("write", "read"), [(write_table, read_table), (write_json_records, read_json_records)]
@@ -106,3 +109,52 @@ def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, tmp_path):
     write_table(numbers(spark, 4), path)
     assert write_table(spark.read.parquet(path).where("id > 1"), f"{path}/") == 2
     assert stored_ids(spark, read_table, path) == [2, 3]
+
+
+def test_tables_written_together_are_seen_by_others_only_at_the_end(spark, tmp_path):
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    write_table(numbers(spark, 3), old)
+    with staging.together(spark):
+        side_by_side(spark, lambda: write_table(numbers(spark, 1), old))
+        write_table(read_table(spark, old, numbers(spark, 0).schema), new)
+        assert spark.read.parquet(old).count() == 3 and not os.path.exists(new)
+    assert stored_ids(spark, read_table, old) == stored_ids(spark, read_table, new) == [0]
+    assert sorted(os.listdir(tmp_path)) == ["new", "old"]
+
+
+def test_a_failed_rename_takes_back_the_tables_already_swapped(spark, tmp_path, monkeypatch):
+    first, new, last = (str(tmp_path / name) for name in ("first", "new", "last"))
+    for path in (first, last):
+        numbers(spark, 2).write.parquet(path)
+    stop_at_rename(monkeypatch, "last", OSError)
+    with pytest.raises(OSError), staging.together(spark):
+        for path in (first, new, last):
+            write_table(numbers(spark, 1), path)
+    assert stored_ids(spark, read_table, first) == stored_ids(spark, read_table, last) == [0, 1]
+    assert sorted(os.listdir(tmp_path)) == ["first", "last"]
+
+
+def test_an_inner_block_that_fails_withdraws_only_its_own_tables(spark, tmp_path):
+    with staging.together(spark):
+        write_table(numbers(spark, 2), str(tmp_path / "outer"))
+        with pytest.raises(ValueError, match="written twice"), staging.together(spark):
+            for name in ("inner", "outer"):
+                write_table(numbers(spark, 1), str(tmp_path / name))
+    assert os.listdir(tmp_path) == ["outer"]
+    assert stored_ids(spark, read_table, tmp_path / "outer") == [0, 1]
+
+
+def test_new_features_are_not_published_beside_old_forecasts(spark, tmp_path):
+    schema, site, forecasts = schemas.features(), str(tmp_path / "site"), tmp_path / "forecasts"
+
+    def publish(city: str):
+        row = (city, f"{city} CMA", True, "Total", *[None] * (len(schema) - 4))
+        run_publish(spark, write_parquet(tmp_path / city, [row], schema), str(forecasts), site)
+
+    publish("Belor")
+    # A corrupt table, made up for the test.
+    forecasts.write_text("not Parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        publish("Carn")
+    assert rows_of(read_json_records(spark, f"{site}/features", schema), "city") == [("Belor",)]
+    assert sorted(os.listdir(site)) == ["features", "forecasts"]

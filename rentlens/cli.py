@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.domain import BEDROOM_TYPES, DEFAULT_EDITION, TOTAL, Edition
+from rentlens.operators.audit import RULES, Tolerance
 from rentlens.operators.forecasting import DEFAULT_FOLDS
 from rentlens.plans import (
     analysis,
@@ -21,11 +22,12 @@ from rentlens.plans import (
     reports,
     warehouse,
 )
+from rentlens.plans.gates import audited
 from rentlens.session import build_session
 from rentlens.sources.catalog import DEFAULT_DATABASE
 from rentlens.sources.database import Database, DatabaseWarehouse
 from rentlens.sources.retention import KEPT_LOADS, expire
-from rentlens.sources.tables import read_observations, read_provinces, write_table
+from rentlens.sources.tables import read_observations, read_provinces, table_path, write_table
 from rentlens.sources.warehouse import ParquetWarehouse, Warehouse
 from rentlens.streaming.feeds import observation_feed
 from rentlens.streaming.observations import LatestObservations, PeriodChanges, QualityMonitor
@@ -79,14 +81,16 @@ def _list_queries() -> None:
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Turn a delivery of workbooks into observations."""
     job = ingest.run_row_ingest if args.decoded else ingest.run_ingest
-    job(spark, args.delivery, args.output_dir, args.edition, args.after)
+    path = table_path(args.output_dir, "observations")
+    with audited(spark, "observations", path, args.audit, args.edition):
+        job(spark, args.delivery, args.output_dir, args.edition, args.after)
 
 
 def _features(spark: SparkSession, args: Arguments) -> None:
     """Build the feature table from observations."""
-    features.run_features(
-        spark, args.observations, args.features, args.edition, growth_tightens=args.growth_tightens
-    )
+    paths = args.observations, args.features
+    with audited(spark, "features", args.features, args.audit, args.edition):
+        features.run_features(spark, *paths, args.edition, growth_tightens=args.growth_tightens)
 
 
 def _merge_features(spark: SparkSession, args: Arguments) -> None:
@@ -128,7 +132,9 @@ def _forecast(spark: SparkSession, args: Arguments) -> None:
     """Forecast next October's rents from the feature table."""
     if args.zones:
         forecasting.run_zone_forecast(spark, args.features, args.output_dir, args.edition)
-    else:
+        return
+    path = table_path(args.output_dir, "city_forecasts")
+    with audited(spark, "forecasts", path, args.audit, args.edition):
         forecasting.run_forecast(spark, args.features, args.output_dir, args.edition, args.folds)
 
 
@@ -139,7 +145,8 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Forecast next October's rents from a stored model, without fitting."""
-    forecasting.run_scoring(spark, args.features, args.model, args.forecasts, args.edition)
+    with audited(spark, "forecasts", args.forecasts, args.audit, args.edition):
+        forecasting.run_scoring(spark, args.features, args.model, args.forecasts, args.edition)
 
 
 def _assess(spark: SparkSession, args: Arguments) -> None:
@@ -150,9 +157,8 @@ def _assess(spark: SparkSession, args: Arguments) -> None:
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Run ingest, features, load and forecast in order."""
     target, provinces = _warehouse(spark, args), read_provinces(spark, args.provinces)
-    refresh.run_refresh(
-        spark, args.delivery, args.output_dir, target, provinces, args.edition, args.start_at
-    )
+    paths = args.delivery, args.output_dir
+    refresh.run_refresh(spark, *paths, target, provinces, args.edition, args.start_at, args.audit)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -238,11 +244,13 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("ingest", _ingest, "delivery", "output_dir")
     sub.add_argument("--decoded", action="store_true", help="the delivery is a table of sheet rows")
     sub.add_argument("--after", help="earlier observations, if elsewhere, whose ids to go on from")
+    _add_audit_option(sub.add_argument)
 
     sub = command("features", _features, "observations", "features")
     sub.add_argument(
         "--growth-tightens", action="store_true", help="let fast rent growth raise tightness"
     )
+    _add_audit_option(sub.add_argument)
 
     command("merge-features", _merge_features, "observations", "table")
 
@@ -261,18 +269,22 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("forecast", _forecast, "features", "output_dir")
     sub.add_argument("--folds", type=int, default=DEFAULT_FOLDS, help="groups of held-out cities")
-    sub.add_argument("--zones", action="store_true", help="forecast zones instead of cities")
+    choice = sub.add_mutually_exclusive_group()
+    choice.add_argument("--zones", action="store_true", help="forecast zones instead of cities")
+    _add_audit_option(choice.add_argument)
 
     sub = command("train", _train, "features", "model")
     sub.add_argument("--folds", type=int, default=DEFAULT_FOLDS, help="0 to do without intervals")
 
-    command("score", _score, "features", "model", "forecasts")
+    sub = command("score", _score, "features", "model", "forecasts")
+    _add_audit_option(sub.add_argument)
 
     sub = command("assess", _assess, "features", "model")
     sub.add_argument("--rows", type=int, default=20, help="rows to print")
 
     sub = command("refresh", _refresh, "delivery", "output_dir")
     sub.add_argument("--start-at", choices=refresh.STAGES, default=refresh.STAGES[0])
+    _add_audit_option(sub.add_argument)
     _add_warehouse_options(sub, required=False)
     _add_provinces_option(sub)
 
@@ -314,6 +326,24 @@ def _add_warehouse_options(command: argparse.ArgumentParser, *, required: bool =
     )
 
 
+def _add_audit_option(add_argument: Callable) -> None:
+    add_argument(
+        "--audit",
+        type=_tolerance,
+        metavar="SHARE[,RULE=SHARE...]",
+        help=f"publish nothing if a rule has a larger share of faults: {', '.join(RULES)}",
+    )
+
+
+def _tolerance(text: str) -> Tolerance:
+    share, *exceptions = text.split(",")
+    try:
+        parts = (exception.partition("=") for exception in exceptions)
+        return Tolerance(float(share), {rule: float(limit) for rule, _, limit in parts})
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _add_provinces_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--provinces", help="table of (city, province); built in if omitted")
 

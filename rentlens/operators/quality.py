@@ -57,6 +57,17 @@ def out_of_range(observations: DataFrame, features: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, checks).withColumn("passed", passed)
 
 
+def headline_columns(edition: Edition) -> list[str]:
+    """The features that every city's headline row should have."""
+    return [
+        *(period.column(RENT) for period in edition.periods),
+        RENT_GROWTH,
+        edition.current.column(VACANCY),
+        "rent_growth_rank",
+        "vacancy_rank",
+    ]
+
+
 def completeness(
     observations: DataFrame,
     features: DataFrame,
@@ -64,16 +75,9 @@ def completeness(
     edition: Edition = DEFAULT_EDITION,
 ) -> DataFrame:
     """Whether all cities, both dates and every city's headline figures are there."""
-    headline_columns = [
-        *(period.column(RENT) for period in edition.periods),
-        RENT_GROWTH,
-        edition.current.column(VACANCY),
-        "rent_growth_rank",
-        "vacancy_rank",
-    ]
     missing_headlines = {
         f"null_{name}": (F.count_if(is_headline() & F.col(name).isNull()), 0)
-        for name in headline_columns
+        for name in headline_columns(edition)
     }
     city_dates = observations.groupBy("city", "survey_date").agg(
         F.count("*").alias("rows"), F.bool_or(has_metric()).alias("has_metric")

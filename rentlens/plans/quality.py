@@ -1,9 +1,12 @@
 """Named queries that check the data at each stage."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentlens.domain import DEFAULT_EDITION, Edition
-from rentlens.operators import geography, quality, releases
+from rentlens.operators import audit, geography, quality, releases
 from rentlens.operators.features import feature_table, tightness_variants
 from rentlens.operators.periods import period_changes, pivot_periods
 from rentlens.schemas import STAR_TABLES
@@ -57,6 +60,27 @@ def check_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.forecast_faults(DataFolder(spark, data_dir).served_forecasts())
 
 
+def release_audit(
+    spark: SparkSession,
+    data_dir: str,
+    edition: Edition = DEFAULT_EDITION,
+    tolerance: audit.Tolerance = audit.Tolerance(0.05),
+) -> DataFrame:
+    """Each publishing rule's share of faults, to choose a tolerance before jobs enforce one.
+
+    Observations should have the cities of the province lookup, and the others those observed.
+    """
+    data = DataFolder(spark, data_dir)
+    observed, forecasts = data.observations(), data.served_forecasts(optional=True)
+    audits = {
+        "observations": audit.audit_observations(observed, data.provinces(), edition),
+        "features": audit.audit_features(feature_table(observed, edition), observed, edition),
+        "forecasts": audit.audit_forecasts(forecasts, observed),
+    }
+    named = (found.select(F.lit(name).alias("dataset"), "*") for name, found in audits.items())
+    return tolerance.judge(reduce(DataFrame.union, named))
+
+
 def check_warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of facts that break column limits, or that the reports would lose or multiply."""
     warehouse = ParquetWarehouse(spark, data_dir)

@@ -1,7 +1,9 @@
 """The data-quality checks in DuckDB's SQL."""
 
 from rentlens.plans.common_sql import (
+    BASE,
     CHANGES,
+    CURRENT,
     FEATURES,
     FORECASTS,
     OBSERVATIONS,
@@ -81,6 +83,75 @@ GROUP BY forecast_date, bedroom_type
 """
 
 
+def _rule(dataset: str, rule: str, is_faulty: str, rows: str) -> str:
+    return f"""
+    SELECT '{dataset}', '{rule}', count(is_faulty), count(*) FILTER (is_faulty)
+    FROM (SELECT {is_faulty} AS is_faulty FROM {rows})"""
+
+
+def _audit(dataset: str, table: str, figures: str, expected: str, **rules: tuple[str, str]) -> str:
+    rules["no_figures"] = (f"count(coalesce({figures})) = 0", table)
+    rules["lost_cities"] = (
+        f"city NOT IN (SELECT city FROM {table} WHERE city IS NOT NULL)",
+        f"(SELECT DISTINCT city FROM {expected} WHERE city IS NOT NULL)",
+    )
+    return " UNION ALL ".join(_rule(dataset, rule, *parts) for rule, parts in rules.items())
+
+
+_OBSERVATION_AUDIT = _audit(
+    "observations",
+    "obs",
+    "vacancy_rate, avg_rent, rental_universe",
+    "city_provinces",
+    missing_period=(
+        f"count(DISTINCT survey_date) FILTER ({BASE} OR {CURRENT}) < 2",
+        "obs GROUP BY city",
+    ),
+    vacancy_range=("vacancy_rate NOT BETWEEN 0 AND 25", "obs WHERE is_cma_total"),
+    rent_range=("avg_rent NOT BETWEEN 500 AND 5000", "obs WHERE is_cma_total"),
+    repeated_totals=(
+        "count(*) > 1",
+        "obs WHERE is_cma_total GROUP BY city, survey_date, bedroom_type",
+    ),
+)
+
+_FEATURE_AUDIT = _audit(
+    "features",
+    "features",
+    """vacancy_rate_oct24, vacancy_rate_oct25, avg_rent_oct24, avg_rent_oct25,
+        rental_universe_oct24, rental_universe_oct25""",
+    "obs",
+    tightness_range=("market_tightness NOT BETWEEN 0 AND 1", "features"),
+    missing_headline=(
+        """count(avg_rent_yoy_pct + vacancy_rate_oct25 + rent_growth_rank + vacancy_rank)
+            FILTER (is_cma_total AND bedroom_type = 'Total') = 0""",
+        "features GROUP BY city",
+    ),
+    repeated_totals=("count(*) > 1", "features WHERE is_cma_total GROUP BY city, bedroom_type"),
+)
+
+_FORECAST_AUDIT = _audit(
+    "forecasts",
+    "served",
+    "predicted_rent",
+    "obs",
+    incomplete_forecast=("predicted_rent + lower_ci + upper_ci IS NULL", "served"),
+    rent_not_positive=("predicted_rent <= 0", "served"),
+    broken_interval=(
+        "predicted_rent < lower_ci OR predicted_rent > upper_ci OR upper_ci <= lower_ci",
+        "served WHERE predicted_rent + lower_ci + upper_ci IS NOT NULL",
+    ),
+)
+
+RELEASE_AUDIT = f"""
+WITH {FEATURES}, {FORECASTS},
+findings (dataset, rule, checked, faults) AS (
+    {_OBSERVATION_AUDIT} UNION ALL {_FEATURE_AUDIT} UNION ALL {_FORECAST_AUDIT}
+)
+SELECT *, faults / greatest(checked, 1) AS fault_share, fault_share <= 0.05 AS passed FROM findings
+"""
+
+
 def _integrity(table: str, other: str, figure: str) -> str:
     key = "city_id, survey_date, bedroom_type, zone"
     keyed = f"(FROM {table} WHERE zone IS NOT NULL AND bedroom_type IS NOT NULL)"

@@ -1,6 +1,7 @@
 """The whole chain in one run: ingest, features, warehouse load and forecast."""
 
 import logging
+from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from rentlens import schemas
 from rentlens.domain import DEFAULT_EDITION, Edition
 from rentlens.operators import reports
+from rentlens.operators.audit import Tolerance
 from rentlens.operators.star import city_checksums
 from rentlens.plans.features import run_features
 from rentlens.plans.forecasting import run_forecast
+from rentlens.plans.gates import audited
 from rentlens.plans.ingest import run_ingest
 from rentlens.plans.warehouse import run_load
 from rentlens.sources.tables import DataFolder, read_features, read_table
@@ -30,11 +33,13 @@ def run_refresh(
     provinces: DataFrame | None = None,
     edition: Edition = DEFAULT_EDITION,
     start_at: str = STAGES[0],
+    tolerance: Tolerance | None = None,
 ) -> dict[str, object]:
     """Run the stages from ``start_at`` on, and return each one's report by name.
 
     A stage reads only what earlier stages stored and overwrites its own outputs, so a run that
-    stopped can be resumed at the stage that failed, or repeated from any earlier one.
+    stopped can be resumed at the stage that failed, or repeated from any earlier one. With a
+    ``tolerance``, a stage whose table has more faults publishes nothing and stops the run.
     """
     if start_at not in STAGES:
         raise ValueError(f"start_at must be one of {', '.join(STAGES)}")
@@ -47,10 +52,16 @@ def run_refresh(
         "load": lambda: run_load(spark, observations, warehouse, quarantine, provinces),
         "forecast": lambda: run_forecast(spark, features, output_dir, edition),
     }
+    tables = {
+        "ingest": ("observations", observations),
+        "features": ("features", features),
+        "forecast": ("forecasts", output.path("city_forecasts")),
+    }
     outcomes = {}
     for name in STAGES[STAGES.index(start_at) :]:
         log.info("Starting stage %s", name)
-        outcomes[name] = stages[name]()
+        with audited(spark, *tables[name], tolerance, edition) if name in tables else nullcontext():
+            outcomes[name] = stages[name]()
     return outcomes
 
 

@@ -148,21 +148,28 @@ def _tiles(
 def _one_edit_apart(
     codes: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray, shorter: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs in some tiles whose shorter word has that length, and their common prefixes."""
-    lengths, columns = np.diff(bounds), np.arange(shorter)[:, None, None]
+    """The pairs in some tiles whose shorter word has that length, and their common prefixes.
+
+    Very long words are compared in bands of columns, and only while some pair is still alike.
+    """
+    lengths, band = np.diff(bounds), -(-_CODE_POINTS_AT_ONCE // left.size)
+    is_pair = (left[:, None] >= 0) & (right[None] >= 0) & (left[:, None] != right[None])
 
     def common(origins: np.ndarray, step: int) -> np.ndarray:
-        a, b = (codes.take(origins[side] + step * columns, mode="clip") for side in (left, right))
-        alike = np.ones((_TILE, *right.shape), bool)
-        total = np.zeros(alike.shape, np.min_scalar_type(2 * shorter))
-        for column in range(shorter):
-            alike &= a[column][:, None] == b[column][None]
-            total += alike
+        alike, total = is_pair, np.zeros(is_pair.shape, np.min_scalar_type(2 * shorter))
+        for start in range(0, shorter, band):
+            width = min(band, shorter - start)
+            columns = step * np.arange(start, start + width)[:, None, None]
+            a, b = (codes.take(origins[side] + columns, mode="clip") for side in (left, right))
+            to_end = np.arange(width, 0, -1).astype(np.min_scalar_type(width)).reshape(-1, 1, 1, 1)
+            from_first_difference = ((a[:, :, None] != b[:, None]) * to_end).max(axis=0)
+            total += alike * (width - from_first_difference)
+            if not (alike := alike & (from_first_difference == 0)).any():
+                break
         return total
 
     prefix = common(bounds[:-1], 1)
     shared = prefix + common(bounds[1:] - 1, -1)
-    is_pair = (left[:, None] >= 0) & (right[None] >= 0) & (left[:, None] != right[None])
     found = down, across, tile = np.nonzero(is_pair & (shared >= shorter - 1))
     first, second = left[down, tile], right[across, tile]
     least, longer = np.sort([lengths[first], lengths[second]], axis=0)

@@ -62,6 +62,19 @@ def test_tiles_find_each_near_pair_once(spark, monkeypatch, words_per_strip):
     assert found == [pair for pair in combinations(sorted(words), 2) if is_one_edit(*pair)]
 
 
+def test_words_longer_than_a_band_are_compared_to_their_ends(spark):
+    band = single_edits._CODE_POINTS_AT_ONCE // single_edits._TILE
+    word = "abc" * band
+    places = [0, band - 1, band, 2 * band + 5, len(word) - 1]
+    replaced = [word[:at] + "é" + word[at + 1 :] for at in places]
+    near = [*replaced, word[:999] + word[1000:], word[:-999] + "x" + word[-999:]]
+    twice_edited = word[: band + 9] + "yy" + word[band + 11 :]
+    numbered = [(text, number) for number, text in enumerate([word, *near, twice_edited])]
+    stored = scratch.materialize(frame(spark, numbered, "word string, n long"))
+    found = sorted(map(sorted, rows_of(near_pairs(stored), "n", "other_n")))
+    assert found == [[0, number] for number in range(1, len(near) + 1)]
+
+
 def test_a_block_with_all_words_is_divided(spark, monkeypatch):
     monkeypatch.setattr(single_edits, "WORDS_PER_STRIP", 100)
     words = [("prefix" + "".join(end), 1) for end in product("abcdefghij", repeat=3)]

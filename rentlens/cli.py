@@ -122,6 +122,11 @@ def _history(spark: SparkSession, args: Arguments) -> None:
     _deliver(warehouse.load_history(ParquetWarehouse(spark, args.warehouse)), args)
 
 
+def _restore(spark: SparkSession, args: Arguments) -> None:
+    """Undo later loads by making the facts of an earlier one current again."""
+    ParquetWarehouse(spark, args.warehouse).restore(args.load)
+
+
 def _expire(spark: SparkSession, args: Arguments) -> None:
     """Give up all but the latest loads, and print the folders that can then be deleted."""
     for folder in expire(ParquetWarehouse(spark, args.warehouse), args.keep).reclaimable:
@@ -264,6 +269,9 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_result_options(command("history", _history, "warehouse"))
 
+    sub = command("restore", _restore, "warehouse")
+    sub.add_argument("load", type=int, help="its number, as history shows it")
+
     sub = command("expire", _expire, "warehouse")
     sub.add_argument("--keep", type=int, default=KEPT_LOADS, help="loads that stay readable")
 

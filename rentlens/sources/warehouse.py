@@ -169,6 +169,19 @@ class ParquetWarehouse(Warehouse):
         self._publish(current, tables, is_load=bool(facts), batch=batch)
         return {audit.table: audit for audit in audits}
 
+    def restore(self, load: int) -> None:
+        """Publish the facts of a load that is still stored again, as a new load. No row is copied.
+
+        Cities stay as they are, so that no id is given out twice, and so do the forecasts. A stream
+        does not repeat the batches that this undoes.
+        """
+        earlier = {version.loads: version for version in self.loads()}
+        if load not in earlier:
+            raise ValueError(f"Load {load} is not among those still stored: {list(earlier)}")
+        facts = {table: earlier[load].tables.get(table, ()) for table in FACT_TABLES}
+        self._publish(self.versions.current(), facts, is_load=True)
+        log.info("The facts of load %d are current again", load)
+
     def working_copy(self, *tables: str) -> "ParquetWarehouse":
         """A scratch warehouse that starts with these tables, unchecked, to try a load on."""
         copy = ParquetWarehouse(self.spark, scratch_path(self.spark, "warehouse"))

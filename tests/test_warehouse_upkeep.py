@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from rentlens.cli import main
 from rentlens.operators.reports import flat_facts
 from rentlens.plans.warehouse import load_history, profile_tables
 from rentlens.schemas import FACT_KEY, FACT_TABLES, WAREHOUSE
@@ -183,6 +184,20 @@ def test_facts_join_without_a_shuffle_and_dates_prune_folders(spark, warehouse,
     assert flat_facts(warehouse.star().on(OCT25)).count() == 2000
 
 
+def test_restored_facts_outlive_the_load_that_wrote_them(spark, warehouse):
+    warehouse.replace(facts(spark, range(3)))
+    warehouse.replace(facts(spark, range(1)), {"cities": table(spark, "cities", (3, "Dun", None))})
+    before = stored_folders(warehouse)
+    main(["restore", warehouse.root, "1"])
+    assert stored_folders(warehouse) == before
+
+    assert len(expire(warehouse, keep=1).freed) == len(FACT_TABLES)
+    assert [rows_of(warehouse.read(name), "id") for name in FACT_TABLES] == [[(0,), (1,), (2,)]] * 2
+    assert rows_of(warehouse.read("cities"), "name") == [("Belor",), ("Dun",), ("Vey",)]
+    with pytest.raises(ValueError, match=r"still stored: \[3\]"):
+        warehouse.restore(2)
+
+
 def test_after_five_loads_only_what_the_kept_ones_use_remains(spark, warehouse, monkeypatch):
     warehouse.replace({"forecasts": table(spark, "forecasts", FORECAST)})
     for count in range(1, 6):

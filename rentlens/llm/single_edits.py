@@ -6,10 +6,13 @@ padded matrices of code points.
 
 Only words of the same block are tiled. The shorter word of a pair is cut into three segments; the
 edit falls into one, and both words agree in all that lies outside it. That outside names the block,
-so no pair is lost. A large block is divided into strips, and each pair of strips is a task's work.
+so no pair is lost. In a large block the segment is cut into three in turn, and so on, so that words
+with a long common stem are not all compared. A block that is large even around a single code point
+is divided into strips, and each pair of strips is a task's work.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,7 @@ _TILE = 8
 _CODE_POINTS_AT_ONCE = 2**18
 
 _LEFT, _RIGHT = 1, 2
-_UNIT = ["size", "segment", "outside", "strips"]
+_UNIT = ["size", "start", "stop", "outside", "strips"]
 _PAIRS = pa.schema(
     {"word": pa.string(), "n": pa.int64(), "other": pa.string(), "other_n": pa.int64()}
 )
@@ -44,7 +47,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     """
     cores = words.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, words.count() // WORDS_PER_TASK)
-    units = _in_strips(_in_blocks(words)).repartition(tasks, *_UNIT).sortWithinPartitions(*_UNIT)
+    units = _in_units(words).repartition(tasks, *_UNIT).sortWithinPartitions(*_UNIT)
 
     def compare(batches: Batches) -> Batches:
         for rows, bounds in _whole_units(batches):
@@ -53,35 +56,54 @@ def near_pairs(words: DataFrame) -> DataFrame:
     return map_batches(units, compare, _PAIRS)
 
 
-def _in_blocks(words: DataFrame) -> DataFrame:
-    """Copy each word to its blocks: those where it is the shorter word, and the longer one."""
-    length, size, segment = F.length("word"), F.col("size"), F.col("segment")
+def _in_units(words: DataFrame) -> DataFrame:
+    """Copy each word to where it is compared: as the shorter word of a pair, and as the longer.
+
+    Every level takes only the words of the large blocks before it, whose segments it cuts in three.
+    """
+    length = F.length("word")
+    spans = words.select("word", "n", F.explode(F.array(length, length - 1)).alias("size"))
+    spans = spans.withColumns({"start": F.lit(0), "stop": F.col("size")})
+    can_narrow = F.col("count").isNotNull() & (F.col("block.stop") - F.col("block.start") > 1)
+    settled = []
+    while True:
+        entries = _in_blocks(spans)
+        sizes = entries.groupBy("block").agg(F.ceil(F.count("*") / WORDS_PER_STRIP).alias("count"))
+        large = materialize(sizes.where(F.col("count") > 1))
+        counted = look_up(entries, large, "block", uses="count")
+        settled.append(counted.where(~can_narrow))
+        if large.where(can_narrow).isEmpty():
+            return _in_strips(reduce(DataFrame.union, settled))
+        spans = materialize(counted.where(can_narrow).select("word", "n", "block.*"))
+
+
+def _in_blocks(spans: DataFrame) -> DataFrame:
+    """Copy each word to one ``block`` per segment of its code points from ``start`` to ``stop``."""
+    width, segment = (F.col("stop") - F.col("start")).cast("long"), F.col("segment")
 
     def edge(number: Column) -> Column:
-        return F.floor(number * size / SEGMENTS).cast("int")
+        return F.col("start") + F.floor(number * width / SEGMENTS).cast("int")
 
-    outside = F.xxhash64(F.left("word", edge(segment)), F.right("word", size - edge(segment + 1)))
+    start, stop = edge(segment), edge(segment + 1)
+    outside = F.xxhash64(F.left("word", start), F.right("word", F.col("size") - stop))
+    block = F.struct("size", start.alias("start"), stop.alias("stop"), outside.alias("outside"))
     return (
-        words.select("word", "n", F.explode(F.array(length, length - 1)).alias("size"))
-        .withColumn("segment", F.explode(F.lit(list(range(SEGMENTS)))))
-        .where(edge(segment) < edge(segment + 1))
-        .select("word", "n", F.struct("size", "segment", outside.alias("outside")).alias("block"))
+        spans.withColumn("segment", F.explode(F.lit(list(range(SEGMENTS)))))
+        .where(start < stop)
+        .select("word", "n", block.alias("block"))
     )
 
 
 def _in_strips(entries: DataFrame) -> DataFrame:
-    """Copy each entry once per strip of its block, with the ``sides`` that it takes there.
+    """Copy each entry to its block's ``count`` strips, if several, with the ``sides`` it takes.
 
     In a unit of two strips, one is compared with the other. A single strip takes both sides.
     """
-    sizes = entries.groupBy("block").agg(F.ceil(F.count("*") / WORDS_PER_STRIP).alias("count"))
-    large = materialize(sizes.where(F.col("count") > 1))
     count = F.coalesce("count", F.lit(1))
     own, other = F.pmod(F.xxhash64("word"), count), F.col("other")
     sides = F.when(own < other, _LEFT).when(own > other, _RIGHT).otherwise(_LEFT | _RIGHT)
     return (
-        look_up(entries, large, "block", uses="count")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
+        entries.withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
         .withColumn("strips", F.least(own, other) * count + F.greatest(own, other))
         .select("block.*", "strips", sides.alias("sides"), "word", "n")
     )
@@ -103,8 +125,8 @@ def _whole_units(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]
 
 def _pairs(rows: pa.RecordBatch, units: np.ndarray) -> Batches:
     codes, bounds = texts.code_points(rows["word"])
-    size, segment, sides = (rows[name].to_numpy() for name in ("size", "segment", "sides"))
-    unit = ragged.owners(units)
+    size, start, stop = (rows[name].to_numpy() for name in ("size", "start", "stop"))
+    sides, unit = rows["sides"].to_numpy(), ragged.owners(units)
     in_company = np.diff(units)[unit] > 1
     for shorter in np.unique(size[in_company]).tolist():
         chosen = in_company & (size == shorter)
@@ -112,8 +134,8 @@ def _pairs(rows: pa.RecordBatch, units: np.ndarray) -> Batches:
         for left, right in _tiles(*members, unit, _CODE_POINTS_AT_ONCE // (_TILE * shorter) + 1):
             first, second, prefix = _one_edit_apart(codes, bounds, left, right, shorter)
             # A pair may meet in several blocks. It counts in that of its first difference.
-            place, own = np.minimum(prefix, shorter - 1), segment[first].astype(np.int64)
-            kept = (own * shorter // SEGMENTS <= place) & (place < (own + 1) * shorter // SEGMENTS)
+            place = np.minimum(prefix, shorter - 1)
+            kept = (start[first] <= place) & (place < stop[first])
             kept &= (sides[first] == _LEFT) | (first < second)
             ends = (rows[name].take(end[kept]) for end in (first, second) for name in ("word", "n"))
             yield pa.record_batch(list(ends), schema=_PAIRS)

@@ -75,12 +75,21 @@ def test_words_longer_than_a_band_are_compared_to_their_ends(spark):
     assert found == [[0, number] for number in range(1, len(near) + 1)]
 
 
+def unit_sizes(spark, words) -> list[int]:
+    stored = frame(spark, [(word, 1) for word in words], "word string, n long")
+    units = single_edits._in_units(stored).groupBy(*single_edits._UNIT).count()
+    return [size for (size,) in rows_of(units, "count")]
+
+
 def test_a_block_with_all_words_is_divided(spark, monkeypatch):
     monkeypatch.setattr(single_edits, "WORDS_PER_STRIP", 100)
-    words = [("prefix" + "".join(end), 1) for end in product("abcdefghij", repeat=3)]
-    entries = single_edits._in_blocks(frame(spark, words, "word string, n long"))
-    units = single_edits._in_strips(entries).groupBy(*single_edits._UNIT).count()
-    assert max(size for (size,) in rows_of(units, "count")) < 260
+    assert max(unit_sizes(spark, (f"prefixes{chr(0x4E00 + n)}" for n in range(1000)))) < 260
+
+
+def test_words_with_a_common_stem_meet_only_those_that_may_be_near(spark, monkeypatch):
+    monkeypatch.setattr(single_edits, "WORDS_PER_STRIP", 100)
+    words = ("prefix" + "".join(end) for end in product("abcdefghij", repeat=3))
+    assert max(unit_sizes(spark, words)) <= 100
 
 
 def test_forms_ties_and_roots_among_odd_rows(spark):

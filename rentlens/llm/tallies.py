@@ -2,7 +2,8 @@
 
 As a row of its own, a key of a dozen bytes would take four times that in a shuffle. So a task adds
 up its keys, and sends all that fall into one hash bucket as a single row. A key that is found
-everywhere thus costs one entry per batch, and a receiving task holds one bucket at a time.
+everywhere thus costs one entry per batch, and a receiving task, which adds up its rows as they
+come, holds little more than the distinct keys of one bucket.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rentlens.llm import ragged, texts
 from rentlens.llm.tasks import Batches, in_shards, map_batches
@@ -20,6 +22,8 @@ from rentlens.llm.tasks import Batches, in_shards, map_batches
 # The text whose keys are added up together before they are sent, and the text behind one bucket.
 BATCH_BYTES = 2**23
 BUCKET_BYTES = 2**24
+# Spark tracks every pair of a sending and a receiving task. Further buckets share these tasks.
+MAX_TASKS = 2**16
 
 _SEPARATOR = pa.scalar("\n", pa.large_string())
 _PARCELS = pa.schema(
@@ -50,7 +54,8 @@ def add_up(
     given a few rows of one group at a time.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    buckets, batch_bytes = max(cores, text_bytes // BUCKET_BYTES), BATCH_BYTES
+    buckets = max(cores, text_bytes // BUCKET_BYTES)
+    tasks, batch_bytes, spare_bytes = min(buckets, MAX_TASKS), BATCH_BYTES, BUCKET_BYTES
 
     def send(batches: Batches) -> Batches:
         for batch in in_shards(batches, batch_bytes):
@@ -59,9 +64,12 @@ def add_up(
 
     def receive(batches: Batches) -> Batches:
         for (group, _), runs in groupby(_runs(batches, ["group", "bucket"]), lambda run: run[0]):
-            yield from _totals(group, pa.concat_batches([run for _, run in runs]), at_least)
+            keys, counts = _folded((run for _, run in runs), spare_bytes)
+            kept = np.flatnonzero(counts >= at_least)
+            columns = [pa.repeat(group, len(kept)), keys.take(kept), counts[kept]]
+            yield from in_shards([pa.record_batch(columns, schema=_TOTALS)])
 
-    parcels = map_batches(rows, send, _PARCELS).repartitionById(buckets, "bucket")
+    parcels = map_batches(rows, send, _PARCELS).repartitionById(tasks, F.col("bucket") % tasks)
     return map_batches(parcels.sortWithinPartitions("group", "bucket"), receive, _TOTALS)
 
 
@@ -87,12 +95,21 @@ def _parcels(group: str, found: list[Keys], buckets: int) -> pa.RecordBatch:
     return pa.record_batch(columns, schema=_PARCELS)
 
 
-def _totals(group: str, parcels: pa.RecordBatch, at_least: int) -> Batches:
-    found = pc.split_pattern(parcels["keys"], _SEPARATOR.as_py()).flatten()
-    _, keys, counts = _summed(found, parcels["counts"].flatten().to_numpy())
-    kept = np.flatnonzero(counts >= at_least)
-    columns = [pa.repeat(group, len(kept)), keys.take(kept), counts[kept]]
-    return in_shards([pa.record_batch(columns, schema=_TOTALS)])
+def _folded(parcels: Batches, spare_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """The distinct keys of some parcels, and the sum of each.
+
+    What has arrived is added up whenever it outgrows the distinct keys so far by ``spare_bytes``
+    and by their own size. Memory thus follows those keys, while the work stays linear.
+    """
+    keys, counts, room = [], [], spare_bytes
+    for batch in parcels:
+        if room < 0:
+            _, distinct, sums = _summed(pa.concat_arrays(keys), np.concatenate(counts))
+            keys, counts, room = [distinct], [sums], spare_bytes + distinct.nbytes
+        keys.append(pc.split_pattern(batch["keys"], _SEPARATOR.as_py()).flatten())
+        counts.append(batch["counts"].flatten().to_numpy())
+        room -= keys[-1].nbytes
+    return _summed(pa.concat_arrays(keys), np.concatenate(counts))[1:]
 
 
 def _summed(keys: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:

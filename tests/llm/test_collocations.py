@@ -89,6 +89,8 @@ def test_odd_rows_give_what_counting_by_hand_gives(spark, monkeypatch, mining):
     if mining.max_words == 3:
         monkeypatch.setattr(prefix_free, "MAX_FILTER_BLOCKS", 1)
         monkeypatch.setattr(tallies, "BATCH_BYTES", 2000)
+        monkeypatch.setattr(tallies, "BUCKET_BYTES", 20_000)
+        monkeypatch.setattr(tallies, "MAX_TASKS", 3)
         monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", -1)
     rng = random.Random(5)
     parts = "New York City;new york;É a;é a;🙂 b;Ｚ b;ho ho ho ho ho;the;of the;x y;.;,".split(";")
@@ -99,6 +101,21 @@ def test_odd_rows_give_what_counting_by_hand_gives(spark, monkeypatch, mining):
     assert rows_of(mined) == mine_by_hand(rows, mining)
 
 
+def test_a_phrase_in_every_parcel_is_added_up_as_it_arrives(monkeypatch):
+    add_up, held = tallies._summed, []
+
+    def measure_and_add(keys, counts):
+        held.append(len(keys))
+        return add_up(keys, counts)
+
+    monkeypatch.setattr(tallies, "_summed", measure_and_add)
+    parcels = ({"keys": [f"the\n\nword{n % 5}"], "counts": [[2**40, 3, 1]]} for n in range(1000))
+    keys, counts = tallies._folded(map(pa.record_batch, parcels), spare_bytes=500)
+    expected = {"the": 1000 * 2**40, "": 3000} | {f"word{n}": 200 for n in range(5)}
+    assert dict(zip(keys.to_pylist(), counts)) == expected
+    assert max(held) < 100 and sum(held) < 2 * 3000
+
+
 def test_scores_are_exact_beyond_64_bits_and_ties_go_to_the_first_cut(spark):
     a = 2**61 + 1
     known = {"": 4 * (a - 2), "x": 3 * a, "y z": a + 1, "x y": a + 2, "z": 3 * a}

@@ -81,3 +81,18 @@ class Ring:
                 node += 1
                 offer(cell, node)
         return runs
+
+
+def overlaps(before: Sequence[Run], after: Sequence[Run]) -> tuple[np.ndarray, ...]:
+    """Cut the keys, in ring order, wherever a run of either of their two placements ends.
+
+    For each stretch of keys, this gives its shard before, its shard after, and its size.
+    """
+    ordered = [sorted(runs) for runs in (before, after)]
+    ends = [np.cumsum([run.size for run in runs], dtype=np.int64) for runs in ordered]
+    cuts = np.union1d(*ends)
+    shards = (
+        np.array([run.shard for run in runs], np.int32)[np.searchsorted(own, cuts)]
+        for runs, own in zip(ordered, ends)
+    )
+    return *shards, np.diff(cuts, prepend=0)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentlens.llm.ring import Ring, Run
+from rentlens.llm.ring import Ring, Run, overlaps
 from rentlens.operators.ranges import literal_array, with_bounds_passed
 from rentlens.operators.ranking import with_position
 from rentlens.sources import staging
@@ -60,17 +60,9 @@ def assign_shards(documents: DataFrame, sharding: Sharding) -> DataFrame:
     total = documents.count()
     pieces = min(total // ROWS_PER_CELL + 1, MAX_PIECES)
     bounds = ring.cell_bounds(pieces)
-    keyed = documents.select(
-        F.struct("*").alias("row"),
-        F.xxhash64(F.col("doc_id").cast("long")).alias("point"),
-        F.xxhash64("text").alias("text_hash"),
-    )
-    keyed = with_bounds_passed(keyed, "cell", F.col("point"), list(map(str, bounds)))
-
-    counts, sizes = np.zeros((2, len(bounds) + 1), np.int64)
-    measured = keyed.groupBy("cell").agg(F.count("*"), F.sum(size_of(F.col("row.text"))))
-    cells, *figures = (column.to_numpy() for column in measured.toArrow().columns)
-    counts[cells], sizes[cells] = figures
+    carried = F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash")
+    keyed = _in_cells(documents, bounds, *carried)
+    counts, sizes = _per_cell(keyed, bounds, F.count("*"), F.sum(size_of(F.col("row.text"))))
 
     placement = np.array(ring.place(bounds, counts.tolist(), sharding.slack), np.int64)
     columns = list(placement.reshape(-1, len(Run._fields)).T)
@@ -97,11 +89,42 @@ def write_shards(documents: DataFrame, folder: str, sharding: Sharding) -> DataF
     return spark.read.schema(placed.schema).parquet(folder)
 
 
+def count_moves(documents: DataFrame, before: Sharding, after: Sharding) -> DataFrame:
+    """How many ``rows`` a change of sharding would take from each ``shard`` to each ``new_shard``.
+
+    Rows that stay are counted too, with both shards equal. The counts are exactly those of calling
+    ``assign_shards`` twice, but only ``doc_id`` is read, once, and no row is shuffled. Null and
+    repeated ids count as they do there, and an empty table gives no rows.
+    """
+    old, new = (Ring(plan.shards, plan.virtual_nodes) for plan in (before, after))
+    bounds = np.union1d(old.points, new.points)
+    (counts,) = _per_cell(_in_cells(documents, bounds), bounds, F.count("*")).tolist()
+    placements = old.place(bounds, counts, before.slack), new.place(bounds, counts, after.slack)
+    stretches = pa.table(list(overlaps(*placements)), names=["shard", "new_shard", "rows"])
+    moves = documents.sparkSession.createDataFrame(stretches)
+    return moves.groupBy("shard", "new_shard").agg(F.sum("rows").alias("rows"))
+
+
 def size_of(text: Column) -> Column:
     """A document's bytes in UTF-8 and one more for its end, so that even a null text counts."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
+def _in_cells(documents: DataFrame, bounds: np.ndarray, *carried: Column) -> DataFrame:
+    """Each row's ``point`` on the ring and the ``cell`` that it lies in."""
+    keyed = documents.select(*carried, F.xxhash64(F.col("doc_id").cast("long")).alias("point"))
+    return with_bounds_passed(keyed, "cell", F.col("point"), list(map(str, bounds)))
+
+
+def _per_cell(keyed: DataFrame, bounds: np.ndarray, *aggregates: Column) -> np.ndarray:
+    """A row for each aggregate and a column for each cell, with zeros for the empty ones."""
+    measured = keyed.groupBy("cell").agg(*aggregates).toArrow()
+    cells, *figures = (column.to_numpy() for column in measured.columns)
+    totals = np.zeros((len(aggregates), len(bounds) + 1), np.int64)
+    totals[:, cells] = figures
+    return totals
+
+
 def _tasks(shards: np.ndarray, sizes: np.ndarray, spark: SparkSession) -> np.ndarray:
     """Deal cells to tasks by bytes. A task gets cells of one shard, and so writes few files."""
     count = max(spark.sparkContext.defaultParallelism, sizes.sum() // BYTES_PER_TASK)

@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from rentlens.operators import accuracy, boosting, forecasting, walk_forward
+from rentlens.operators import accuracy, boosting, forecasting, trees, walk_forward
 from rentlens.operators.boosting import BoostingSettings, fit_boosted_trees
 from rentlens.operators.bootstrap import with_intervals
 from rentlens.operators.estimator import RentForecaster
@@ -113,6 +113,17 @@ def test_boosting_from_summed_histograms_equals_boosting_the_rows(spark, monkeyp
     assert_same_rows(rows_of(models.predict(frame), "index", "predicted"), enumerate(expected))
 
 
+def test_models_that_take_turns_get_the_same_histograms(monkeypatch):
+    rng = np.random.default_rng(3)
+    hashes, bins = rng.integers(2**63, size=200, dtype=np.uint64), rng.integers(6, size=(2, 200))
+    block = trees.Block(0, hashes, bins, rng.random((5, 200)) < 0.8, rng.normal(size=(5, 200)))
+    grown = trees.Trees(*(rng.integers(n, size=(5, 3)) for n in (2, 5)), rng.normal(size=(5, 4)))
+    request = grown, rng.integers(2, size=(5, 2)) + [0, 2], trees.Sample([0, 1], 77, 0.8), 6
+    all_at_once = block.after([grown]).histograms(*request)
+    monkeypatch.setattr(trees, "ERRORS_AT_ONCE", 200)
+    assert np.array_equal(block.after([grown]).histograms(*request), all_at_once)
+
+
 def test_compiled_and_looked_up_trees_agree_and_need_no_python(training, validation, capsys):
     models = validation.model.models
     compiled, looked_up = models.predict(training), models.predict(training, F.lit(18))

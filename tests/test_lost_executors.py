@@ -1,5 +1,7 @@
 """Operators that lean on cached or shuffled data give the same result after it is lost."""
 
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -43,3 +45,28 @@ def test_a_model_is_the_same_when_its_blocks_are_lost_halfway(spark, monkeypatch
     undisturbed = fit()
     monkeypatch.setattr(boosting, "_split_leaves", split_and_lose)
     assert rows_of(fit().predict(rows)) == rows_of(undisturbed.predict(rows))
+
+
+def test_large_blocks_take_each_tree_once_and_recover_from_a_snapshot(spark, monkeypatch):
+    figures = (F.col("id") % 9).alias("a"), (F.col("id") % 3).alias("fold"), F.sin("id").alias("y")
+    rows, settings = spark.range(500).select("id", *figures), BoostingSettings(trees=8, depth=2)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    tally, passes = boosting._Training.histograms, []
+
+    def fit():
+        return fit_boosted_trees(rows, {"a": np.arange(8.0)}, "y", ["id"], settings, 3).as_lists()
+
+    def watch_and_lose(training, *request):
+        lineage = training._cached[-1].toDebugString().count(b"PythonRDD[")
+        passes.append((len(training._pending), lineage, len([*shared.glob("*/blocks-*")])))
+        if len(passes) in (9, 14):
+            lose_everything(spark)
+        return tally(training, *request)
+
+    undisturbed = fit()
+    monkeypatch.setattr(boosting, "ERRORS_PER_UPDATE", 1)
+    monkeypatch.setattr(boosting, "UPDATES_PER_SNAPSHOT", 3)
+    monkeypatch.setattr(boosting._Training, "histograms", watch_and_lose)
+    assert fit() == undisturbed
+    assert tuple(np.max(passes, axis=0)) == (0, 3, 1)
+    assert not any(shared.glob("*/blocks-*"))

@@ -22,7 +22,7 @@ from rentlens.plans import (
     reports,
     warehouse,
 )
-from rentlens.plans.gates import audited
+from rentlens.plans.gates import audited, check_load
 from rentlens.session import build_session
 from rentlens.sources.catalog import DEFAULT_DATABASE
 from rentlens.sources.database import Database, DatabaseWarehouse
@@ -102,6 +102,7 @@ def _merge_features(spark: SparkSession, args: Arguments) -> None:
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Add unseen cities to the warehouse and replace its facts."""
     target, provinces = _warehouse(spark, args), read_provinces(spark, args.provinces)
+    check_load(spark, args.observations, target, args.audit, args.edition)
     warehouse.run_load(spark, args.observations, target, args.quarantine, provinces)
 
 
@@ -136,7 +137,9 @@ def _expire(spark: SparkSession, args: Arguments) -> None:
 def _forecast(spark: SparkSession, args: Arguments) -> None:
     """Forecast next October's rents from the feature table."""
     if args.zones:
-        forecasting.run_zone_forecast(spark, args.features, args.output_dir, args.edition)
+        path = table_path(args.output_dir, "zone_forecasts")
+        with audited(spark, "zone forecasts", path, args.audit, args.edition):
+            forecasting.run_zone_forecast(spark, args.features, args.output_dir, args.edition)
         return
     path = table_path(args.output_dir, "city_forecasts")
     with audited(spark, "forecasts", path, args.audit, args.edition):
@@ -249,17 +252,18 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("ingest", _ingest, "delivery", "output_dir")
     sub.add_argument("--decoded", action="store_true", help="the delivery is a table of sheet rows")
     sub.add_argument("--after", help="earlier observations, if elsewhere, whose ids to go on from")
-    _add_audit_option(sub.add_argument)
+    _add_audit_option(sub)
 
     sub = command("features", _features, "observations", "features")
     sub.add_argument(
         "--growth-tightens", action="store_true", help="let fast rent growth raise tightness"
     )
-    _add_audit_option(sub.add_argument)
+    _add_audit_option(sub)
 
     command("merge-features", _merge_features, "observations", "table")
 
     sub = command("load", _load, "observations", "quarantine")
+    _add_audit_option(sub)
     _add_warehouse_options(sub)
     _add_provinces_option(sub)
 
@@ -277,22 +281,21 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("forecast", _forecast, "features", "output_dir")
     sub.add_argument("--folds", type=int, default=DEFAULT_FOLDS, help="groups of held-out cities")
-    choice = sub.add_mutually_exclusive_group()
-    choice.add_argument("--zones", action="store_true", help="forecast zones instead of cities")
-    _add_audit_option(choice.add_argument)
+    sub.add_argument("--zones", action="store_true", help="forecast zones instead of cities")
+    _add_audit_option(sub)
 
     sub = command("train", _train, "features", "model")
     sub.add_argument("--folds", type=int, default=DEFAULT_FOLDS, help="0 to do without intervals")
 
     sub = command("score", _score, "features", "model", "forecasts")
-    _add_audit_option(sub.add_argument)
+    _add_audit_option(sub)
 
     sub = command("assess", _assess, "features", "model")
     sub.add_argument("--rows", type=int, default=20, help="rows to print")
 
     sub = command("refresh", _refresh, "delivery", "output_dir")
     sub.add_argument("--start-at", choices=refresh.STAGES, default=refresh.STAGES[0])
-    _add_audit_option(sub.add_argument)
+    _add_audit_option(sub)
     _add_warehouse_options(sub, required=False)
     _add_provinces_option(sub)
 
@@ -334,8 +337,8 @@ def _add_warehouse_options(command: argparse.ArgumentParser, *, required: bool =
     )
 
 
-def _add_audit_option(add_argument: Callable) -> None:
-    add_argument(
+def _add_audit_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
         "--audit",
         type=_tolerance,
         metavar="SHARE[,RULE=SHARE...]",

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from rentlens.domain import DEFAULT_EDITION, PLAUSIBLE, RENT, VACANCY, Edition
 from rentlens.functions.markets import has_metric, is_headline
 from rentlens.operators.quality import headline_columns
+from rentlens.operators.star import split_overlong
+from rentlens.sources.warehouse import StarSchema
 
 RULES = {
     "no_figures": "the table holds no figure at all",
@@ -70,6 +72,18 @@ def audit_observations(
     return findings.union(_repeated_totals(observations, "city", "survey_date", "bedroom_type"))
 
 
+def audit_load(
+    observations: DataFrame, stored: StarSchema, edition: Edition = DEFAULT_EDITION
+) -> DataFrame:
+    """Audit what a load would put in place of the stored facts, which is all but its quarantine.
+
+    Every city that has a fact is expected. One that is merely in the dimension is not.
+    """
+    with_facts = stored.vacancy_rates.select("city_id").union(stored.avg_rents.select("city_id"))
+    accepted, _ = split_overlong(observations)
+    return audit_observations(accepted, stored.with_city(with_facts.distinct()), edition)
+
+
 def audit_features(
     features: DataFrame, expected: DataFrame, edition: Edition = DEFAULT_EDITION
 ) -> DataFrame:
@@ -100,6 +114,18 @@ def audit_forecasts(forecasts: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
+def audit_zone_forecasts(forecasts: DataFrame, expected: DataFrame) -> DataFrame:
+    """Audit the forecasts of zones, which have no intervals."""
+    predicted = F.col("predicted_rent")
+    return _over_cities(
+        forecasts,
+        expected,
+        predicted.isNotNull(),
+        incomplete_forecast=_per_row(predicted.isNull()),
+        rent_not_positive=_per_row(predicted <= 0),
+    )
+
+
 def _per_row(is_faulty: Column) -> Tally:
     """A rule that checks each row for which the condition is not null."""
     return F.count(is_faulty), F.count_if(is_faulty)

@@ -5,14 +5,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from rentlens import schemas
 from rentlens.domain import DEFAULT_EDITION, Edition
 from rentlens.operators import audit
 from rentlens.operators.audit import RULES, Tolerance
 from rentlens.sources import staging
-from rentlens.sources.tables import read_table, with_finite_figures
+from rentlens.sources.tables import read_observations, read_table, with_finite_figures
+from rentlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +43,15 @@ def audited(
 ) -> Iterator[None]:
     """Publish what a job writes in this block only if the table at ``path`` passes its audit.
 
-    ``dataset`` is observations, features or forecasts. The audit reads the draft as it was written,
-    and expects the cities of the table that it replaces. Without a ``tolerance`` there is no audit.
+    ``dataset`` is observations, features, forecasts or zone forecasts. The audit reads the draft as
+    it was written, and expects the cities of the table that it replaces. Without a ``tolerance``
+    there is no audit.
     """
     schema, findings_of = {
         "observations": (schemas.OBSERVATIONS, partial(audit.audit_observations, edition=edition)),
         "features": (schemas.features(edition), partial(audit.audit_features, edition=edition)),
         "forecasts": (schemas.FORECASTS, audit.audit_forecasts),
+        "zone forecasts": (schemas.zone_forecasts(edition), audit.audit_zone_forecasts),
     }[dataset]
     if tolerance is None:
         yield
@@ -57,8 +60,31 @@ def audited(
     with staging.together(spark):
         yield
         draft = with_finite_figures(read_table(spark, path, schema))
-        findings = tolerance.judge(findings_of(draft, earlier)).collect()
-        if failed := [finding for finding in findings if not finding.passed]:
-            raise ReleaseRefused(dataset, failed)
+        _require_sound(dataset, findings_of(draft, earlier), tolerance)
+
+
+def check_load(
+    spark: SparkSession,
+    observations_path: str,
+    warehouse: Warehouse,
+    tolerance: Tolerance | None,
+    edition: Edition = DEFAULT_EDITION,
+) -> None:
+    """Raise ``ReleaseRefused`` unless stored observations are fit to replace a warehouse's facts.
+
+    A load keeps no earlier fact, so half a delivery would take whole cities out of every report.
+    Without a ``tolerance`` there is no audit.
+    """
+    if tolerance is None:
+        return
+    observations = read_observations(spark, observations_path)
+    warehouse.create_tables()
+    _require_sound("facts", audit.audit_load(observations, warehouse.star(), edition), tolerance)
+
+
+def _require_sound(dataset: str, tallied: DataFrame, tolerance: Tolerance) -> None:
+    findings = tolerance.judge(tallied).collect()
+    if failed := [finding for finding in findings if not finding.passed]:
+        raise ReleaseRefused(dataset, failed)
     tolerated = {finding.rule: finding.faults for finding in findings if finding.faults}
     log.info("The %s passed their audit; faults tolerated: %s", dataset, tolerated or "none")

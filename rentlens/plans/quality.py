@@ -81,6 +81,20 @@ def release_audit(
     return tolerance.judge(reduce(DataFrame.union, named))
 
 
+def load_audit(
+    spark: SparkSession,
+    data_dir: str,
+    edition: Edition = DEFAULT_EDITION,
+    tolerance: audit.Tolerance = audit.Tolerance(0.05),
+) -> DataFrame:
+    """Whether the observations are fit to replace the warehouse's facts, rule by rule.
+
+    Rows bound for the quarantine do not count, and every city that now has a fact is expected.
+    """
+    observed, stored = DataFolder(spark, data_dir).observations(), ParquetWarehouse(spark, data_dir)
+    return tolerance.judge(audit.audit_load(observed, stored.star(), edition))
+
+
 def check_warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of facts that break column limits, or that the reports would lose or multiply."""
     warehouse = ParquetWarehouse(spark, data_dir)

@@ -10,6 +10,7 @@ from rentlens.plans.common_sql import (
     first_reported,
     stripped,
 )
+from rentlens.plans.warehouse_sql import LOADED
 
 TABLE_COUNTS = f"""
 WITH {CHANGES}
@@ -98,22 +99,24 @@ def _audit(dataset: str, table: str, figures: str, expected: str, **rules: tuple
     return " UNION ALL ".join(_rule(dataset, rule, *parts) for rule, parts in rules.items())
 
 
-_OBSERVATION_AUDIT = _audit(
-    "observations",
-    "obs",
-    "vacancy_rate, avg_rent, rental_universe",
-    "city_provinces",
-    missing_period=(
-        f"count(DISTINCT survey_date) FILTER ({BASE} OR {CURRENT}) < 2",
-        "obs GROUP BY city",
-    ),
-    vacancy_range=("vacancy_rate NOT BETWEEN 0 AND 25", "obs WHERE is_cma_total"),
-    rent_range=("avg_rent NOT BETWEEN 500 AND 5000", "obs WHERE is_cma_total"),
-    repeated_totals=(
-        "count(*) > 1",
-        "obs WHERE is_cma_total GROUP BY city, survey_date, bedroom_type",
-    ),
-)
+def _observation_audit(table: str, expected: str) -> str:
+    totals = f"{table} WHERE is_cma_total"
+    return _audit(
+        "observations",
+        table,
+        "vacancy_rate, avg_rent, rental_universe",
+        expected,
+        missing_period=(
+            f"count(DISTINCT survey_date) FILTER ({BASE} OR {CURRENT}) < 2",
+            f"{table} GROUP BY city",
+        ),
+        vacancy_range=("vacancy_rate NOT BETWEEN 0 AND 25", totals),
+        rent_range=("avg_rent NOT BETWEEN 500 AND 5000", totals),
+        repeated_totals=("count(*) > 1", f"{totals} GROUP BY city, survey_date, bedroom_type"),
+    )
+
+
+_OBSERVATION_AUDIT = _observation_audit("obs", "city_provinces")
 
 _FEATURE_AUDIT = _audit(
     "features",
@@ -151,6 +154,18 @@ findings (dataset, rule, checked, faults) AS (
 SELECT *, faults / greatest(checked, 1) AS fault_share, fault_share <= 0.05 AS passed FROM findings
 """
 
+LOAD_AUDIT = f"""
+WITH {LOADED},
+reported AS (
+    SELECT name AS city FROM cities
+    WHERE id IN (SELECT city_id FROM vacancy_rates) OR id IN (SELECT city_id FROM avg_rents)
+),
+findings (dataset, rule, checked, faults) AS ({_observation_audit("accepted", "reported")})
+SELECT rule, checked, faults, faults / greatest(checked, 1) AS fault_share,
+    fault_share <= 0.05 AS passed
+FROM findings
+"""
+
 
 def _integrity(table: str, other: str, figure: str) -> str:
     key = "city_id, survey_date, bedroom_type, zone"

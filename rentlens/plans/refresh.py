@@ -14,9 +14,9 @@ from rentlens.operators.audit import Tolerance
 from rentlens.operators.star import city_checksums
 from rentlens.plans.features import run_features
 from rentlens.plans.forecasting import run_forecast
-from rentlens.plans.gates import audited
+from rentlens.plans.gates import audited, check_load
 from rentlens.plans.ingest import run_ingest
-from rentlens.plans.warehouse import run_load
+from rentlens.plans.warehouse import LoadReport, run_load
 from rentlens.sources.tables import DataFolder, read_features, read_table
 from rentlens.sources.warehouse import ParquetWarehouse, Warehouse
 
@@ -45,11 +45,15 @@ def run_refresh(
         raise ValueError(f"start_at must be one of {', '.join(STAGES)}")
     output = DataFolder(spark, output_dir)
     observations, features = output.path("observations"), output.path("features")
-    quarantine = output.path("quarantine")
+
+    def load() -> LoadReport:
+        check_load(spark, observations, warehouse, tolerance, edition)
+        return run_load(spark, observations, warehouse, output.path("quarantine"), provinces)
+
     stages = {
         "ingest": lambda: run_ingest(spark, delivery, output_dir, edition),
         "features": lambda: run_features(spark, observations, features, edition),
-        "load": lambda: run_load(spark, observations, warehouse, quarantine, provinces),
+        "load": load,
         "forecast": lambda: run_forecast(spark, features, output_dir, edition),
     }
     tables = {

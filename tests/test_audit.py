@@ -6,9 +6,11 @@ import pytest
 
 from rentlens import schemas
 from rentlens.cli import main
+from rentlens.domain import DEFAULT_EDITION
 from rentlens.operators.audit import Tolerance, audit_forecasts, audit_observations
 from rentlens.plans.gates import ReleaseRefused, audited
 from rentlens.sources.tables import literal_table, write_table
+from rentlens.sources.warehouse import ParquetWarehouse
 from tests.support import OCT26, market, observation_rows, observations, rows_of, write_parquet
 from tests.workbook_builder import city_sheets, deliver, workbook
 
@@ -90,6 +92,39 @@ def test_half_a_delivery_stops_a_refresh_before_anything_is_replaced(spark, tmp_
     assert rows_of(spark.read.parquet(path), "city") == [("Belor",)] * 2
 
 
+def test_a_load_that_would_lose_a_citys_facts_is_refused(spark, tmp_path):
+    warehouse = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
+    source, quarantine = tmp_path / "observations.parquet", str(tmp_path / "quarantine")
+    options = ["--warehouse", warehouse.root, "--audit", "0"]
+
+    def offer(**carn):
+        rows = observation_rows(*market("Belor", **SOUND), *market("Carn", **SOUND, **carn))
+        return write_parquet(source, rows, schemas.OBSERVATIONS)
+
+    without_facts = literal_table(spark, [(1, "Dun", None)], schemas.WAREHOUSE["cities"])
+    warehouse.append("cities", without_facts)
+    main(["load", offer(), quarantine, *options])
+    loaded = warehouse.versions.current()
+    assert warehouse.count("avg_rents") == 4
+
+    all_quarantined = ["load", offer(zone="Z" * 201), quarantine]
+    for command in (all_quarantined, ["refresh", "unread", str(tmp_path), "--start-at", "load"]):
+        with pytest.raises(ReleaseRefused, match="lost_cities, 1 of 2"):
+            main([*command, *options])
+    assert warehouse.versions.current() == loaded
+
+
+def test_zone_forecasts_without_a_positive_rent_are_refused(spark, tmp_path):
+    path, schema = str(tmp_path / "zones"), schemas.zone_forecasts(DEFAULT_EDITION)
+    rows = [{"city": "Belor", "predicted_rent": rent} for rent in (900.0, 0.0, None, float("nan"))]
+    draft = literal_table(spark, [tuple(map(row.get, schema.names)) for row in rows], schema)
+    with pytest.raises(ReleaseRefused) as refusal:
+        with audited(spark, "zone forecasts", path, Tolerance()):
+            write_table(draft, path)
+    assert refusal.value.broken_rules == {"incomplete_forecast": 2, "rent_not_positive": 1}
+    assert not os.listdir(tmp_path)
+
+
 def test_features_without_a_headline_figure_are_refused(spark, tmp_path):
     rows = observation_rows(*market("Belor", **SOUND), *market("Carn", rent=(900.0, 950.0)))
     source = write_parquet(tmp_path / "observations.parquet", rows, schemas.OBSERVATIONS)

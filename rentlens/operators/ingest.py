@@ -103,7 +103,7 @@ def ingest_rows(
         city_from_path(F.col("path")).alias("city"),
         F.col("modified_at").alias("published_at"),
     )
-    zones = sheets.zone_rows(rows, layouts.join(described, "path"))
+    zones = sheets.zone_rows(rows, layouts.join(described.hint("merge"), "path"))
     zones = materialize(zones.select(*_LABEL, "sheet", "row_idx", "cells", "columns"))
     rejected, (labels, (total, crowded_parts)) = side_by_side(
         rows.sparkSession,

@@ -221,10 +221,15 @@ def _below_header(rows: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def _join_by_band(rows: DataFrame, sheets: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Join each sheet's entry to its rows in the bands that cover rows ``first`` to ``last``."""
+    """Join each sheet's entry to its rows in the bands that cover rows ``first`` to ``last``.
+
+    Both sides grow with the delivery, yet shrink so much in Parquet that Spark would take them for
+    small and send every cell through the driver to broadcast it. So they are merged.
+    """
 
     def band(row_idx: Column) -> Column:
         return F.floor(F.greatest(row_idx, F.lit(0)) / ROWS_PER_BAND)
 
     spread = sheets.withColumn("band", F.explode(F.sequence(band(first), band(last))))
-    return rows.withColumn("band", band(F.col("row_idx"))).join(spread, [*_SHEET, "band"])
+    banded = rows.withColumn("band", band(F.col("row_idx")))
+    return banded.join(spread.hint("merge"), [*_SHEET, "band"])

@@ -409,3 +409,15 @@ def test_awkward_workbooks_give_what_their_rows_give(spark, awkward_dir):
     expected = rows_of(ingest_rows(rows).observations, *schemas.PUBLISHED_COLUMNS)
     assert len(expected) > 500
     assert rows_of(ingest.ingest_workbooks(spark, awkward_dir)) == expected
+
+
+def test_neither_cells_nor_layouts_are_broadcast(spark, tmp_path, monkeypatch, capsys):
+    def explained(frame):
+        frame.explain()
+        return materialize(frame)
+
+    (tmp_path / "rmr-belor-2025-en.xlsx").write_bytes(workbook(city_sheets(ZONES)))
+    decoded = decode_workbooks(read_workbooks(spark, str(tmp_path)))
+    monkeypatch.setattr(merging, "materialize", explained)
+    assert not ingest_rows(decoded.rows, files=decoded.files).observations.isEmpty()
+    assert set(re.findall(r"(\w+Join) \[path#", capsys.readouterr().out)) == {"SortMergeJoin"}

@@ -1,6 +1,7 @@
 """Exact figures that describe a stored table, to compare with what was meant to be stored."""
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +10,25 @@ from rentlens.functions.numbers import finite
 
 
 def column_profile(table: DataFrame, required: Collection[str] = ()) -> DataFrame:
-    """One row per column, even of an empty table, with its nulls and distinct values. One scan."""
-    columns = (
-        F.struct(
+    """One row per column, even of an empty table, with its nulls and distinct values.
+
+    Each column is read and counted by itself. In one aggregation over all of them, a task would
+    hold every distinct value in a row as wide as the table, with a counter for every column.
+    """
+
+    def profile(position: int, name: str) -> DataFrame:
+        values = table.groupBy(F.col(name).alias("value")).count()
+        nulls = F.when(F.col("value").isNull(), F.col("count"))
+        return values.agg(
             F.lit(name).alias("column_name"),
             F.lit(position).alias("position"),
             F.lit(name in required).alias("is_required"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(nulls), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
         )
-        for position, name in enumerate(table.columns, start=1)
-    )
-    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return reduce(DataFrame.union, (profile(*column) for column in enumerate(table.columns, 1)))
 
 
 def table_checksum(table: DataFrame, figure: str | None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Upserts into plain Parquet, at a cost that follows the batch and not the table."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -12,6 +13,9 @@ from rentlens.sources.numbered import NumberedParts
 # number: fewer are cheap to read as they are, and more would be slow to list.
 MIN_PENDING, MAX_PENDING = 8, 1000
 
+# About so many stored rows are combined by one task, however large the table is.
+ROWS_PER_TASK = 2**18
+
 
 class KeyedTable:
     """A table with one row per key, stored as a snapshot and the batches of changes since.
@@ -20,6 +24,9 @@ class KeyedTable:
     whether rows reach it together or in parts. So a batch is stored without reading the table, no
     row is ever too late, and Spark has no per-key state to hold.
 
+    A stored part has each key once, so combining rows in the task that scans them would hold them
+    all and save nothing. If the ``key`` columns are named, parts are dealt out by them first.
+
     Only the newest folder in ``snapshots`` and later ones in ``changes`` are ever read. Older
     ones are left for the owner of the storage to expire.
     """
@@ -30,9 +37,11 @@ class KeyedTable:
         path: str,
         schema: T.StructType,
         combine: Callable[[DataFrame], DataFrame],
+        key: Sequence[str] = (),
     ):
         self.spark = spark
         self.combine = combine
+        self.key = key
         self.snapshots = NumberedParts(spark, f"{path}/snapshots", "batch", schema)
         self.changes = NumberedParts(spark, f"{path}/changes", "batch", schema)
 
@@ -50,7 +59,10 @@ class KeyedTable:
         """The current row of every key."""
         snapshot, pending = self._live_parts()
         stored = self.snapshots.read(*snapshot)
-        return self.combine(stored.unionByName(self.changes.read(*pending))) if pending else stored
+        if not pending:
+            return stored
+        rows = stored.unionByName(self.changes.read(*pending))
+        return self.combine(self._dealt_out(rows) if self.key else rows)
 
     def compact(self) -> None:
         """Fold the pending batches into a new snapshot, which any Parquet reader can use."""
@@ -58,6 +70,11 @@ class KeyedTable:
         if pending:
             self.snapshots.write(self.read(), pending[-1])
 
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        """Tasks follow the row count in the files' footers, as compressed sizes say little."""
+        tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+        return rows.repartition(max(tasks, self.spark.sparkContext.defaultParallelism), *self.key)
+
     def _live_parts(self) -> tuple[list[int], list[int]]:
         snapshot = self.snapshots.numbers()[-1:]
         covered = max(snapshot, default=-1)

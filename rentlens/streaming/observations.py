@@ -22,7 +22,7 @@ class LatestObservations:
     def __init__(self, spark: SparkSession, path: str):
         schema = releases.as_releases(_no_observations(spark)).schema
         self.path = path
-        self.table = KeyedTable(spark, path, schema, releases.latest_releases)
+        self.table = KeyedTable(spark, path, schema, releases.latest_releases, releases.FIGURE_KEY)
 
     def start(self, observations: DataFrame, every: str | None = None) -> StreamingQuery:
         rows = releases.as_releases(observations)

@@ -174,3 +174,18 @@ def test_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_path)
     table.upsert(batch("b"), 1)
     table.upsert(batch("a", "c"), 2)
     assert rows_of(table.read()) == [("a", 3), ("b", 2), ("c", 1)]
+
+
+def below_the_shuffle(job, feed, capsys) -> str:
+    """Run a job, and give the part of its table's plan that the scanning tasks carry out."""
+    job.start(feed).awaitTermination()
+    job.read().explain()
+    _, scanning = capsys.readouterr().out.split("Exchange")
+    return scanning
+
+
+def test_stored_releases_are_dealt_out_before_they_are_sorted(spark, tmp_path, capsys):
+    feed = feed_of(spark, tmp_path / "in", [{"avg_rent": 9.0}], [{"obs_id": 2, "avg_rent": 8.0}])
+    latest = LatestObservations(spark, str(tmp_path / "out"))
+    assert "Sort" not in below_the_shuffle(latest, feed, capsys)
+    assert rows_of(latest.read(), "avg_rent", "versions") == [(8.0, 2)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlens import schemas
-from rentlens.domain import DEFAULT_EDITION, Edition
+from rentlens.domain import DEFAULT_EDITION, MARKET_KEY, Edition
 from rentlens.operators import periods, releases
 from rentlens.sources.numbered import NumberedParts
 from rentlens.sources.tables import literal_table
@@ -39,7 +39,7 @@ class PeriodChanges:
         self.path = path
         self.edition = edition
         schema = self._combine(periods.period_values(_no_observations(spark), edition)).schema
-        self.table = KeyedTable(spark, path, schema, self._combine)
+        self.table = KeyedTable(spark, path, schema, self._combine, MARKET_KEY)
 
     def start(self, observations: DataFrame, every: str | None = None) -> StreamingQuery:
         rows = periods.period_values(observations, self.edition)

@@ -189,3 +189,10 @@ def test_stored_releases_are_dealt_out_before_they_are_sorted(spark, tmp_path, c
     latest = LatestObservations(spark, str(tmp_path / "out"))
     assert "Sort" not in below_the_shuffle(latest, feed, capsys)
     assert rows_of(latest.read(), "avg_rent", "versions") == [(8.0, 2)]
+
+
+def test_stored_periods_are_dealt_out_before_they_are_combined(spark, tmp_path, capsys):
+    feed = feed_of(spark, tmp_path / "in", [{"obs_id": 2, "avg_rent": 8.0}], [{"avg_rent": 9.0}])
+    changes = PeriodChanges(spark, str(tmp_path / "out"))
+    assert "Aggregate" not in below_the_shuffle(changes, feed, capsys)
+    assert rows_of(changes.read(), "avg_rent_oct25") == [(9.0,)]
